@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# Task-side functions travel with their jobs, so executors need NumPy and Arrow but not this package.
+# Task-side code travels with its jobs, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

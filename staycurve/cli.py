@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = builder.config(map=SESSION_SETTINGS | dict(conf)).getOrCreate()
     try:
         result = Folder(spark, output).write_table(name, job(spark, source, **options))
-    except (SourceError, ModelError, DatabaseError) as error:
+    except (SourceError, ModelError, DatabaseError, FileExistsError) as error:
         logger.error("%s", error)
         return 1
     logger.info("Wrote %d rows to %s", result.count(), (Folder(spark, output) / name).path)

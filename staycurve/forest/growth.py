@@ -11,26 +11,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from staycurve.forest.draws import bootstrap_weights
+from staycurve.forest.parcels import PARCELS, deliver, parcel_batch
 from staycurve.forest.splitting import SPLIT, SplitSearch
 from staycurve.forest.training_set import CHUNK_ROWS, TrainingSet
 from staycurve.forest.trees import ROOT, Trees
-from staycurve.functions.arrays import columns_of, matrix_of, positions_by, rebatch, unpack
+from staycurve.functions.arrays import Batches, columns_of, matrix_of, positions_by, rebatch, unpack
 from staycurve.operators.binning import bin_numbers
-from staycurve.runtime import task_count
 
-PARCELS = "tree int, part int, parcel binary"
 
-Batches = Iterator[pa.RecordBatch]
-
-
-def grow_trees(training: TrainingSet) -> tuple[Trees, np.ndarray]:
-    """The trees, and for each tree and node an upper bound on its distinct drawn rows."""
+def grow_trees(training: TrainingSet) -> Trees:
+    """Grow every tree to the limits of the settings."""
     settings, thresholds = training.settings, training.thresholds
     search = SplitSearch(settings, len(thresholds))
     trees = Trees.unsplit(settings.n_trees, settings.max_depth)
+    # Each node's distinct drawn rows. For a root, all rows serve as an upper bound.
     sizes = np.zeros(trees.feature.shape, dtype=np.int64)
     sizes[:, ROOT] = training.n_rows
     searched = np.zeros(sizes.shape, dtype=bool)
@@ -45,27 +42,7 @@ def grow_trees(training: TrainingSet) -> tuple[Trees, np.ndarray]:
     if (small := open_nodes()).any():
         step = _Pass(search, trees, small, thresholds, training.time_edges)
         _record(step.finish_small(training.rows, int(sizes[small].sum())), thresholds, trees, sizes)
-    return trees, sizes
-
-
-def parcel_batch(tree: int, parcels: dict[int, np.ndarray]) -> pa.RecordBatch:
-    """Rows of ``PARCELS`` that carry arrays to the tasks for some parts of one tree."""
-    return pa.record_batch(
-        {
-            "tree": pa.array([tree] * len(parcels), pa.int32()),
-            "part": pa.array(list(parcels), pa.int32()),
-            "parcel": pa.array([parcel.tobytes() for parcel in parcels.values()], pa.binary()),
-        }
-    )
-
-
-def deliver(parcels: DataFrame, n_records: int) -> GroupedData:
-    """Group parcels by their addressee, over as many tasks as their records are worth.
-
-    Left to itself, Spark would size the tasks by bytes, and these bytes are a lot of work.
-    """
-    n_tasks = task_count(parcels.sparkSession, n_records, fewest=5_000, most=4_000_000)
-    return parcels.repartition(n_tasks, "tree", "part").groupBy("tree", "part")
+    return trees
 
 
 @dataclass(frozen=True)
@@ -117,7 +94,8 @@ class _Pass:
 
     def _row_parcels(self, batches: Batches) -> Batches:
         for tree, node, drawn in self._drawn_rows(batches):
-            yield parcel_batch(tree, {part: drawn.take(rows) for part, rows in positions_by(node)})
+            parts = positions_by(node.astype(np.min_scalar_type(self.trees.width)))
+            yield parcel_batch(tree, {part: drawn.take(rows) for part, rows in parts})
 
     def _drawn_rows(self, batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per chunk and tree: the drawn rows that reach a chosen node, and those nodes."""

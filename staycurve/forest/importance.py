@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.forest.model import SurvivalForest
-from staycurve.functions.arrays import lists_of, matrix_of
+from staycurve.functions.arrays import chunks, lists_of, matrix_of
 from staycurve.functions.stats import draw
 from staycurve.operators.concordance import concordance
 from staycurve.operators.ordered import ranked
@@ -68,8 +68,7 @@ def _risks_with_swaps(model: SurvivalForest) -> Column:
     """A subject's risk with each feature in turn taken from its donor, and last with none."""
     trees, leaf_risks, n_features = model.trees, model.leaf_risks(), len(model.scaler.features)
 
-    def risks(own_lists: pa.Array, donated_lists: pa.Array) -> pa.Array:
-        own, donated = matrix_of(own_lists, n_features), matrix_of(donated_lists, n_features)
+    def swapped_risks(own: np.ndarray, donated: np.ndarray) -> np.ndarray:
         is_swapped = np.eye(n_features, dtype=bool)
         swapped = np.where(is_swapped, donated[:, None], own[:, None]).reshape(-1, n_features)
         total = np.zeros((len(own), n_features + 1))
@@ -81,6 +80,11 @@ def _risks_with_swaps(model: SurvivalForest) -> Column:
             moved = trees.route(tree, swapped, row * n_features + feature)
             risk[row, feature] = leaf_risks[tree, moved]
             total += risk
-        return lists_of(total / len(trees))
+        return total / len(trees)
+
+    def risks(own_lists: pa.Array, donated_lists: pa.Array) -> pa.Array:
+        own, donated = matrix_of(own_lists, n_features), matrix_of(donated_lists, n_features)
+        parts = [swapped_risks(own[part], donated[part]) for part in chunks(len(own), 1_500)]
+        return lists_of(np.concatenate(parts))
 
     return F.arrow_udf(risks, "array<double>")("own", "donated")

@@ -1,17 +1,17 @@
 """What the leaves of a forest know: their exact curves, and how many rows reach them."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycurve.forest.draws import bootstrap_weights
-from staycurve.forest.growth import PARCELS, Batches, deliver, parcel_batch
+from staycurve.forest.parcels import PARCELS, deliver, parcel_batch
+from staycurve.forest.timeline import period_length, period_starts
 from staycurve.forest.training_set import CHUNK_ROWS, TrainingSet
 from staycurve.forest.trees import Trees
 from staycurve.functions.arrays import (
+    Batches,
     columns_of,
     matrix_of,
     positions_by,
@@ -19,8 +19,7 @@ from staycurve.functions.arrays import (
     run_starts,
     unpack,
 )
-from staycurve.operators.life_tables import life_table, tally
-from staycurve.operators.ordered import following
+from staycurve.runtime import materialize
 from staycurve.schemas import ddl
 
 # One row per leaf and event time. Its values hold until ``until_us``, or forever if that is null.
@@ -35,44 +34,46 @@ LEAF_CURVES = {
     "cumulative_hazard": "double",
 }
 
-_OUTCOME = np.dtype([("leaf", "i4"), ("time_us", "i8"), ("event", "?"), ("weight", "i1")])
+# The drawn rows of one leaf that end at one time.
+_ENDING = np.dtype([("leaf", "i4"), ("time_us", "i8"), ("weight", "i4"), ("events", "i4")])
+
+# What a leaf's curve in one period inherits from the others, and its value if there are none.
+_INHERITED = {"later_weight": 0, "survival_before": 1.0, "hazard_before": 0.0, "next_event_us": -1}
+
+_PERIOD_CURVES = f"part int, {ddl(LEAF_CURVES)}"
 
 
-def leaf_curves(training: TrainingSet, trees: Trees, sizes: np.ndarray) -> DataFrame:
+def leaf_curves(training: TrainingSet, trees: Trees, timeline: DataFrame) -> DataFrame:
     """The Kaplan-Meier and Nelson-Aalen curves of each leaf's drawn rows, on unbinned durations.
 
-    Small leaves are bundled, up to twice ``task_rows`` rows, and worked out by one task each. A
-    larger leaf, which may hold most of the data, goes through the block-wise life table.
+    A leaf may hold most of the data, so the work is divided by tree and period of time, with about
+    ``task_rows`` rows in a period. With several periods, two earlier passes find what each
+    inherits: first the weight that outlasts it, then the curve that leads up to it.
     """
-    task_rows, n_features = training.settings.task_rows, len(training.thresholds)
-    sizes = np.where(trees.is_leaf, sizes[: len(trees), : trees.width], 0)
-    is_large = sizes > task_rows
-    bundle = np.where(is_large, 0, sizes).cumsum(axis=1) // task_rows
-
-    def small_parcels(batches: Batches) -> Batches:
-        for tree, drawn in _outcomes(batches, trees, ~is_large, n_features):
-            parts = positions_by(bundle[tree, drawn["leaf"]])
-            yield parcel_batch(tree, {part: drawn.take(rows) for part, rows in parts})
-
-    def small_curves(address: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-        return _curves(address[0].as_py(), unpack(parcels["parcel"], _OUTCOME))
-
-    def large_rows(batches: Batches) -> Batches:
-        for tree, drawn in _outcomes(batches, trees, is_large, n_features):
-            columns = {name: np.ascontiguousarray(drawn[name]) for name in _OUTCOME.names}
-            yield pa.record_batch({"tree": np.full(len(drawn), tree, np.int32), **columns})
-
-    parcels = deliver(training.rows.mapInArrow(small_parcels, PARCELS), int(sizes[~is_large].sum()))
-    curves = parcels.applyInArrow(small_curves, ddl(LEAF_CURVES))
-    if not is_large.any():
-        return curves
-    drawn_rows = training.rows.mapInArrow(
-        large_rows, "tree int, leaf int, time_us bigint, event boolean, weight tinyint"
+    n_features, n_records = len(training.thresholds), training.n_rows * len(trees)
+    length = period_length(training.n_rows, training.settings.task_rows)
+    edges = period_starts(timeline, length)[1:] if training.n_rows > length else np.empty(0, int)
+    parcels = training.rows.mapInArrow(
+        lambda batches: _ending_parcels(batches, trees, edges, n_features), PARCELS
     )
-    by = ["tree", "leaf"]
-    steps = life_table(tally(drawn_rows, by, F.col("weight")), by).where(F.col("n_events") > 0)
-    large_curves = steps.scan(until_us=following(F.col("time_us"))).frame
-    return curves.unionByName(large_curves.select(*LEAF_CURVES))
+
+    def curves(group: pa.Table, inherited: pa.Table) -> pa.Table:
+        return _period_curves(group, inherited, trees.width)
+
+    if not len(edges):
+        whole = deliver(parcels, n_records).applyInArrow(
+            lambda group: curves(group, pa.table({})), _PERIOD_CURVES
+        )
+        return whole.drop("part")
+
+    parcels = materialize(parcels)
+
+    def curves_given(inherited: DataFrame) -> DataFrame:
+        groups = deliver(parcels, n_records).cogroup(deliver(inherited, n_records))
+        return groups.applyInArrow(curves, _PERIOD_CURVES)
+
+    outlasting = materialize(_later_weights(parcels))
+    return curves_given(materialize(_handovers(outlasting, curves_given(outlasting)))).drop("part")
 
 
 def node_counts(training: TrainingSet, trees: Trees) -> DataFrame:
@@ -99,45 +100,98 @@ def node_counts(training: TrainingSet, trees: Trees) -> DataFrame:
     )
 
 
-def _outcomes(
-    batches: Batches, trees: Trees, chosen: np.ndarray, n_features: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Per chunk and tree, the outcomes of the drawn rows that reach a chosen leaf."""
+def _ending_parcels(batches: Batches, trees: Trees, edges: np.ndarray, n_features: int) -> Batches:
+    """Sum the drawn rows by leaf and time before they are sent, so that no tie is a hot key."""
     for chunk in rebatch(batches, CHUNK_ROWS):
-        draws, times, events = columns_of(chunk, "draw", "time_us", "event")
-        values = matrix_of(chunk["values"], n_features)
-        for tree in np.flatnonzero(chosen.any(axis=1)).tolist():
-            weights = bootstrap_weights(draws, tree)
+        in_order = chunk.sort_by("time_us")
+        draws, times, events = columns_of(in_order, "draw", "time_us", "event")
+        values = matrix_of(in_order["values"], n_features)
+        period = edges.searchsorted(times, "right").astype(np.int16)
+        for tree in range(len(trees)):
+            weights = bootstrap_weights(draws, tree).astype(np.int32)
             rows = np.flatnonzero(weights)
-            leaf = trees.route(tree, values, rows)
-            wanted = chosen[tree, leaf]
-            rows = rows[wanted]
-            drawn = np.empty(len(rows), _OUTCOME)
-            drawn["leaf"], drawn["weight"] = leaf[wanted], weights[rows]
-            drawn["time_us"], drawn["event"] = times[rows], events[rows]
-            yield tree, drawn
-
-
-def _curves(tree: int, drawn: np.ndarray) -> pa.Table:
-    drawn = drawn.take(np.lexsort((drawn["time_us"], drawn["leaf"])))
-    weights = drawn["weight"].astype(np.int64)
-    starts = run_starts(drawn["leaf"], drawn["time_us"])
-    n_events = np.add.reduceat(weights * drawn["event"], starts)
+            leaf = trees.route(tree, values, rows).astype(np.min_scalar_type(trees.width))
+            by_leaf = np.argsort(leaf, kind="stable")
+            rows, leaf = rows[by_leaf], leaf[by_leaf]
+            starts = run_starts(leaf, times[rows])
+            endings = np.empty(len(starts), _ENDING)
+            endings["leaf"], endings["time_us"] = leaf[starts], times[rows[starts]]
+            endings["weight"] = np.add.reduceat(weights[rows], starts)
+            endings["events"] = np.add.reduceat((weights * events)[rows], starts)
+            parts = positions_by(period[rows[starts]])
+            yield parcel_batch(tree, {part: endings.take(own) for part, own in parts})
+
+
+def _later_weights(parcels: DataFrame) -> DataFrame:
+    def weigh(batches: Batches) -> Batches:
+        for batch in batches:
+            for tree, part, parcel in zip(*batch.to_pydict().values()):
+                endings = np.frombuffer(parcel, _ENDING)
+                starts = run_starts(endings["leaf"])
+                address = np.full((len(starts), 2), [tree, part], np.int32).T
+                weights = np.add.reduceat(endings["weight"], starts, dtype=np.int64)
+                yield pa.record_batch(
+                    [*address, endings["leaf"][starts], weights], ["tree", "part", "leaf", "weight"]
+                )
+
+    later = Window.partitionBy("tree", "leaf").orderBy(F.desc("part"))
+    return (
+        parcels.mapInArrow(weigh, "tree int, part int, leaf int, weight bigint")
+        .groupBy("tree", "part", "leaf")
+        .agg((F.sum(F.sum("weight")).over(later) - F.sum("weight")).alias("later_weight"))
+    )
+
+
+def _handovers(outlasting: DataFrame, unlinked_curves: DataFrame) -> DataFrame:
+    """Add what each period takes over, from curves that start afresh in every period."""
+    piece = ["tree", "part", "leaf"]
+    ends = unlinked_curves.groupBy(*piece).agg(
+        F.min("survival").alias("kept"),
+        F.max("cumulative_hazard").alias("hazard"),
+        F.min("time_us").alias("first_event_us"),
+    )
+    others = Window.partitionBy("tree", "leaf").rowsBetween(Window.unboundedPreceding, -1)
+    earlier, later = others.orderBy("part"), others.orderBy(F.desc("part"))
+    return outlasting.join(ends, piece).select(
+        *outlasting.columns,
+        F.product("kept").over(earlier).alias("survival_before"),
+        F.sum("hazard").over(earlier).alias("hazard_before"),
+        F.min("first_event_us").over(later).alias("next_event_us"),
+    )
+
+
+def _period_curves(parcels: pa.Table, inherited: pa.Table, width: int) -> pa.Table:
+    """The curves of one tree's leaves over one period."""
+    endings = unpack(parcels["parcel"], _ENDING)
+    endings = endings.take(np.lexsort((endings["time_us"], endings["leaf"])))
+    starts = run_starts(endings["leaf"], endings["time_us"])
+    n_events = np.add.reduceat(endings["events"], starts, dtype=np.int64)
     starts, n_events = starts[n_events > 0], n_events[n_events > 0]
-    leaf, times = drawn["leaf"][starts], drawn["time_us"][starts]
+    leaf, times = endings["leaf"][starts], endings["time_us"][starts]
+    later_weight, survival_before, hazard_before, next_event_us = (
+        _by_leaf(inherited, name, default, width)[leaf] for name, default in _INHERITED.items()
+    )
 
-    weight_before = np.r_[0, weights.cumsum()]
-    at_risk = weight_before[drawn["leaf"].searchsorted(leaf, "right")] - weight_before[starts]
+    weight_before = np.r_[0, endings["weight"].cumsum(dtype=np.int64)]
+    leaf_end = np.bincount(endings["leaf"], minlength=width).cumsum()[leaf]
+    at_risk = weight_before[leaf_end] - weight_before[starts] + later_weight
     hazards = np.split(n_events / at_risk, run_starts(leaf)[1:])
-    is_last = np.diff(leaf, append=-1) != 0
+    until_us = np.where(np.diff(leaf, append=-1) == 0, np.roll(times, -1), next_event_us)
     columns = [
-        np.full(len(leaf), tree, np.int32),
+        *(pa.repeat(parcels[name][0], len(leaf)) for name in ("part", "tree")),
         leaf,
         times,
-        pa.array(np.roll(times, -1), mask=is_last),
+        pa.array(until_us, mask=until_us < 0),
         at_risk,
         n_events,
-        np.concatenate([(1 - hazard).cumprod() for hazard in hazards]),
-        np.concatenate([hazard.cumsum() for hazard in hazards]),
+        survival_before * np.concatenate([(1 - hazard).cumprod() for hazard in hazards]),
+        hazard_before + np.concatenate([hazard.cumsum() for hazard in hazards]),
     ]
-    return pa.table(columns, list(LEAF_CURVES))
+    return pa.table(columns, ["part", *LEAF_CURVES])
+
+
+def _by_leaf(inherited: pa.Table, name: str, default: float, width: int) -> np.ndarray:
+    values = np.full(width, default)
+    if name in inherited.column_names:
+        values[inherited["leaf"].to_numpy()] = inherited[name].fill_null(default).to_numpy()
+    return values

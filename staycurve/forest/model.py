@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from staycurve.forest.growth import grow_trees
 from staycurve.forest.leaves import leaf_curves
 from staycurve.forest.settings import DEFAULT_FOREST, ForestSettings
+from staycurve.forest.timeline import build_timeline
 from staycurve.forest.training_set import TrainingSet
 from staycurve.forest.trees import NO_SPLIT, Trees
-from staycurve.functions.arrays import columns_of, lists_of, matrix_of
+from staycurve.functions.arrays import add_rows, columns_of, lists_of, matrix_of
 from staycurve.functions.times import DAY_US, steps_to_cover
 from staycurve.operators.grids import TimeGrid
 from staycurve.operators.joins import fits_broadcast
-from staycurve.operators.life_tables import life_table, tally
-from staycurve.operators.ordered import sum_onwards
 from staycurve.operators.scaling import FeatureScaler
 from staycurve.runtime import concurrently
 from staycurve.schemas import FEATURES, KEY
@@ -67,15 +66,15 @@ class SurvivalForest:
     @classmethod
     def grow(cls, training: TrainingSet, depths: Sequence[int] = ()) -> dict[int, SurvivalForest]:
         """The forest under its depth, and the shallower ones that it contains at ``depths``."""
-        (trees, sizes), timeline = concurrently(
+        trees, timeline = concurrently(
             training.rows.sparkSession,
             lambda: grow_trees(training),
-            lambda: _timeline(training.rows),
+            lambda: build_timeline(training.rows),
         )
 
         def at_depth(depth: int) -> SurvivalForest:
             shallow = trees.cut_back(len(trees), depth)
-            curves = leaf_curves(training, shallow, sizes)
+            curves = leaf_curves(training, shallow, timeline)
             risks = cache(lambda: _leaf_risks(curves, timeline, training.n_rows, shallow))
             settings = replace(training.settings, max_depth=depth)
             return cls(settings, training.scaler, shallow, training.n_rows, timeline, curves, risks)
@@ -153,7 +152,7 @@ class SurvivalForest:
             values = matrix_of(features, n_features)
             total = np.zeros((len(values), per_leaf.shape[1]))
             for tree in range(len(trees)):
-                total += per_leaf.take(row_of_leaf[tree, trees.route(tree, values)], axis=0)
+                add_rows(total, per_leaf, row_of_leaf[tree][trees.route(tree, values)])
             return lists_of(total / len(trees))
 
         return F.arrow_udf(average, "array<double>")(self.scaler.filled_array())
@@ -173,11 +172,6 @@ def leaf_values(
     return np.minimum.accumulate(table[:, :-1], axis=1)
 
 
-def _timeline(subjects: DataFrame) -> DataFrame:
-    is_event_time = (F.col("n_events") > 0).cast("int")
-    return life_table(tally(subjects), event_times_left=sum_onwards(is_event_time)).frame
-
-
 def _leaf_risks(curves: DataFrame, timeline: DataFrame, n_rows: int, trees: Trees) -> np.ndarray:
     """Each rise of a leaf's hazard counts once for every training event time from then on."""
     event_times = timeline.where(F.col("n_events") > 0).select("time_us", "event_times_left")

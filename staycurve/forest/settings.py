@@ -20,8 +20,8 @@ class ForestSettings:
     seed: int = 42
     n_bins: int = 32
     """The split search sees features and durations in this many bins. Leaf curves stay exact."""
-    task_rows: int = 100_000
-    """The most rows of one node that a task is given. It changes the speed, never the trees."""
+    task_rows: int = 50_000
+    """The most rows of one tree that meet in a task. It changes the speed, never the trees."""
 
     def __post_init__(self) -> None:
         if min(self.n_trees, self.min_split_rows, self.min_leaf_rows, self.task_rows) < 1:

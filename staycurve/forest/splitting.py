@@ -68,31 +68,26 @@ class SplitSearch:
 
     def best_splits(self, tree: int, nodes: np.ndarray, histograms: list[np.ndarray]) -> np.ndarray:
         """The allowed split with the largest log-rank statistic, for each node that has one."""
-        n_nodes, n_bins = len(nodes), self.settings.n_bins
+        n_bins = self.settings.n_bins
         weights, rows, events, deaths = histograms
-        left = weights.reshape(n_nodes, -1, n_bins, n_bins).cumsum(axis=3).cumsum(axis=2)
-        left = left.reshape(n_nodes, -1, n_bins)
-        n_left, observed = (
-            part.reshape(n_nodes, -1, n_bins).cumsum(axis=2).reshape(n_nodes, -1)
-            for part in (rows, events)
+        rows = rows.reshape(len(nodes), -1, n_bins)
+        n_left = rows.cumsum(axis=2)
+        n_right = n_left[:, :, -1:] - n_left
+        # An empty bin would only repeat the split of the bin before it.
+        allowed = (rows > 0) & (np.minimum(n_left, n_right) >= self.settings.min_leaf_rows)
+        statistic = np.full(rows.shape, -1.0)
+        statistic[allowed] = _chi_squares(
+            weights.reshape(*rows.shape, n_bins), events.reshape(rows.shape), deaths, allowed
         )
-        at_risk, n_right = np.maximum(left[:, -1], 1), n_left[:, -1:] - n_left
-
-        spread = deaths * (at_risk - deaths) / np.maximum(at_risk - 1, 1) / at_risk**2
-        expected = np.einsum("nct,nt->nc", left, deaths / at_risk)
-        variance = np.einsum("nct,nt->nc", left * (at_risk[:, None] - left), spread)
-        allowed = (np.minimum(n_left, n_right) >= self.settings.min_leaf_rows) & (variance > 0)
-        statistic = np.full(variance.shape, -1.0)
-        np.divide((observed - expected) ** 2, variance, out=statistic, where=allowed)
-
-        slots = np.flatnonzero(allowed.any(axis=1))
-        highest = statistic[slots].max(axis=1, keepdims=True)
-        best = np.argmax(statistic[slots] >= highest * (1 - 1e-9), axis=1)
+
+        highest = statistic.max(axis=(1, 2))
+        is_best = statistic.reshape(len(nodes), -1) >= highest[:, None] * (1 - 1e-9)
+        slots = np.flatnonzero(highest >= 0)
+        best = slots, *np.divmod(is_best[slots].argmax(axis=1), n_bins)
         splits = np.empty(len(slots), SPLIT)
         splits["tree"], splits["node"] = tree, nodes[slots]
-        splits["feature"] = self._tried(tree, nodes)[slots, best // n_bins]
-        splits["last_bin"] = best % n_bins
-        splits["n_left"], splits["n_right"] = n_left[slots, best], n_right[slots, best]
+        splits["feature"], splits["last_bin"] = self._tried(tree, nodes)[best[:2]], best[2]
+        splits["n_left"], splits["n_right"] = n_left[best], n_right[best]
         return splits
 
     def grow_subtree(self, tree: int, root: int, rows: np.ndarray) -> np.ndarray:
@@ -122,6 +117,21 @@ class SplitSearch:
         return shuffled[:, : self.settings.tried_features(self.n_features)]
 
 
+def _chi_squares(
+    weights: np.ndarray, events: np.ndarray, deaths: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
+    """The log-rank statistic of each chosen node, feature and last bin; -1 without variance."""
+    up_to = np.tri(weights.shape[-1])
+    ending_left = up_to @ weights
+    at_risk = np.maximum(ending_left[:, 0, -1] @ up_to.T, 1)
+    spread = deaths * (at_risk - deaths) / np.maximum(at_risk - 1, 1) / at_risk**2
+
+    node, left = np.nonzero(chosen)[0], ending_left[chosen] @ up_to.T
+    excess = events.cumsum(axis=2)[chosen] - np.einsum("ct,ct->c", left, (deaths / at_risk)[node])
+    variance = np.einsum("ct,ct,ct->c", left, at_risk[node] - left, spread[node])
+    return np.divide(excess**2, variance, out=np.full(len(node), -1.0), where=variance > 0)
+
+
 def _bins_of(rows: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Each row's bin of the feature at its own position. The bins are a row's first bytes."""
     return rows.view(np.uint8).take(np.arange(len(rows)) * rows.itemsize + features)

@@ -16,11 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staycurve.forest.growth import Batches
 from staycurve.forest.model import SurvivalForest, leaf_values
+from staycurve.forest.timeline import period_length, period_starts
 from staycurve.forest.trees import Trees
-from staycurve.functions.arrays import columns_of, lists_of, matrix_of, positions_by, unpack
-from staycurve.functions.times import whole_steps
+from staycurve.functions.arrays import (
+    Batches,
+    add_rows,
+    columns_of,
+    lists_of,
+    matrix_of,
+    positions_by,
+    unpack,
+)
 from staycurve.operators.grids import TimeGrid
 from staycurve.runtime import materialize, small_table
 from staycurve.schemas import KEY
@@ -29,9 +36,8 @@ from staycurve.schemas import KEY
 TILE_VALUES = 2**23
 TILE_ROWS = 200_000
 
-# A period of the training timeline spans at most this many subjects, unless that gives too many.
+# The training subjects in one period. Each can add a step to one leaf of every tree.
 PERIOD_SUBJECTS = 16_384
-MAX_PERIODS = 16_384
 
 _STEP = np.dtype([("leaf_id", np.int32), ("time_us", np.int64), ("survival", np.float64)])
 
@@ -169,14 +175,9 @@ class _Tiling:
 def _timeline_periods(model: SurvivalForest) -> tuple[np.ndarray, int]:
     """Where the training timeline's periods start, and the most durations that one holds."""
     cores = model.timeline.sparkSession.sparkContext.defaultParallelism
-    length = min(max(math.ceil(model.n_rows / cores), 512), PERIOD_SUBJECTS)
-    length = max(length, math.ceil(model.n_rows / MAX_PERIODS))
-    starts = (
-        model.timeline.groupBy(whole_steps(F.col("n_ended"), length))
-        .agg(F.min("time_us").alias("start_us"))
-        .toArrow()
-    )
-    return np.sort(columns_of(starts, "start_us")[0]), length
+    per_core = max(math.ceil(model.n_rows / cores), 512)
+    length = period_length(model.n_rows, min(per_core, PERIOD_SUBJECTS))
+    return period_starts(model.timeline, length), length
 
 
 def _on_times(trees: Trees, values: np.ndarray, steps: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -185,7 +186,7 @@ def _on_times(trees: Trees, values: np.ndarray, steps: np.ndarray, times: np.nda
     for leaf_id, own_steps in _per_tree(trees, values, steps):
         reached, slot = np.unique(leaf_id, return_inverse=True)
         needed = own_steps[np.isin(own_steps["leaf_id"], reached)]
-        total += leaf_values(*(needed[name] for name in _STEP.names), reached, times)[slot]
+        add_rows(total, leaf_values(*(needed[name] for name in _STEP.names), reached, times), slot)
     return total / len(trees)
 
 

@@ -47,21 +47,25 @@ class TrainingSet:
         Means and scales are learned from them, unless a ``scaler`` of the same features is given.
         """
         spark = subjects.sparkSession
-        timed = subjects.withColumn("event_us", F.when(F.col("event"), F.col("time_us")))
-        n_rows, fitted, (*feature_cuts, time_cuts) = concurrently(
-            spark,
-            subjects.count,
-            lambda: scaler or FeatureScaler.fit(subjects, features),
-            lambda: quantile_cuts(timed, [*features, "event_us"], settings.n_bins),
-        )
-        rows = subjects.select(
-            draw("bootstrap", settings.seed, key).alias("draw"),
-            "time_us",
-            "event",
-            fitted.filled_array().alias("values"),
-        ).repartition(task_count(spark, n_rows, fewest=2_000, most=CHUNK_ROWS), "draw")
-        thresholds = [_thresholds(cuts) for cuts in feature_cuts]
-        return cls(materialize(rows), n_rows, fitted, thresholds, time_cuts.values, settings)
+
+        def fill() -> tuple[DataFrame, int, FeatureScaler]:
+            n_rows, fitted = subjects.count(), scaler or FeatureScaler.fit(subjects, features)
+            rows = subjects.select(
+                draw("bootstrap", settings.seed, key).alias("draw"),
+                "time_us",
+                "event",
+                fitted.filled_array().alias("values"),
+            )
+            n_tasks = task_count(spark, n_rows, fewest=2_000, most=CHUNK_ROWS)
+            # A task whose rows are close in time has few periods and time bins to report on.
+            return materialize(rows.repartitionByRange(n_tasks, "time_us", "draw")), n_rows, fitted
+
+        def cut() -> list[Cuts]:
+            timed = subjects.withColumn("event_us", F.expr("IF(event, time_us, NULL)"))
+            return quantile_cuts(timed, [*features, "event_us"], settings.n_bins, exact=False)
+
+        filled, (*feature_cuts, time_cuts) = concurrently(spark, fill, cut)
+        return cls(*filled, list(map(_thresholds, feature_cuts)), time_cuts.values, settings)
 
 
 def _thresholds(cuts: Cuts) -> np.ndarray:

@@ -6,9 +6,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from staycurve.functions.arrays import chunks
+
 ROOT = 1
 NO_SPLIT = -1
 
+# Few enough rows to stay in the processor's cache all the way down a tree.
+_ROUTED_AT_ONCE = 5_000
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -58,11 +63,14 @@ class Trees:
         left = np.arange(self.width) << is_split
         cells = values.ravel()
         row_start = (np.arange(len(values)) if rows is None else rows) * values.shape[1]
-        node = np.full(len(row_start), ROOT)
-        for _ in range(int(np.flatnonzero(is_split).max(initial=0)).bit_length()):
-            goes_right = cells.take(row_start + column.take(node)) > threshold.take(node)
-            node = left.take(node) + goes_right
-        return node
+        depth = int(np.flatnonzero(is_split).max(initial=0)).bit_length()
+        leaves = np.empty(len(row_start), dtype=np.intp)
+        for chunk in chunks(len(row_start), _ROUTED_AT_ONCE):
+            starts, node = row_start[chunk], ROOT
+            for _ in range(depth):
+                node = left[node] + (cells[starts + column[node]] > threshold[node])
+            leaves[chunk] = node
+        return leaves
 
     def features_on_path(self, tree: int, n_features: int) -> np.ndarray:
         """For each node and feature, whether a split above the node looks at the feature."""

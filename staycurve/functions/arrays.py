@@ -1,14 +1,14 @@
 """Moving data between Arrow batches and NumPy inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-Batch = pa.RecordBatch | pa.Table
+Batches = Iterator[pa.RecordBatch]
 
 
-def columns_of(batch: Batch, *names: str) -> list[np.ndarray]:
+def columns_of(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     """The named columns as NumPy arrays."""
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
@@ -34,7 +34,7 @@ def unpack(parcels: pa.Array | pa.ChunkedArray, record: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(parcels.to_pylist()), dtype=record)
 
 
-def rebatch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+def rebatch(batches: Batches, rows: int) -> Iterator[pa.Table]:
     """Join a task's small batches into tables of about ``rows`` rows."""
     held, held_rows = [], 0
     for batch in batches:
@@ -47,6 +47,17 @@ def rebatch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def chunks(length: int, size: int) -> Iterator[slice]:
+    """Consecutive slices of at most ``size`` positions that cover ``length``."""
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
+def add_rows(total: np.ndarray, table: np.ndarray, rows: np.ndarray) -> None:
+    """``total += table[rows]``, in pieces whose copies fit the processor's cache."""
+    for chunk in chunks(len(rows), 1 + 16_000 // max(table.shape[1], 1)):
+        total[chunk] += table.take(rows[chunk], axis=0)
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The positions at which a new run of equal keys begins."""
     begins = np.zeros(len(keys[0]), dtype=bool)

@@ -1,35 +1,16 @@
 """Row-wise statistics and repeatable random draws."""
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SMALLEST_P_VALUE = 1e-300
 
 
-def indicator(condition: Column) -> Column:
-    """1 where the condition is true; 0 where it is false or null."""
-    return F.when(condition, 1).otherwise(0)
-
-
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 where it is undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def row_variance(values: Sequence[Column]) -> Column:
-    """Population variance across a few columns of one row.
-
-    Differences are taken in the columns' own exact type, so equal values give exactly 0.
-    """
-    gaps = [(first - second).cast("double") for first, second in combinations(values, 2)]
-    return reduce(add, (gap * gap for gap in gaps)) / len(values) ** 2
-
-
 def chi_square_tail(statistic: Column, degrees_of_freedom: int = 1) -> Column:
     """Upper tail of the chi-square distribution, from the maths library that ships with Spark."""
     tail = F.reflect(

@@ -12,12 +12,12 @@ def moment(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     if value.tzinfo is not None:
         raise ValueError(f"{value} has a time zone, but the source timestamps have none.")
-    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def interval(**length: float) -> Column:
     """A fixed-length interval literal, from the keywords of ``timedelta``."""
-    return F.lit(f"{timedelta(**length).total_seconds():.6f}").cast("interval second")
+    return F.expr(f"INTERVAL '{timedelta(**length).total_seconds():.6f}' SECOND")
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycurve.functions.stats import indicator
 from staycurve.functions.times import micros_between, moment, to_days
 from staycurve.schemas import KEY
 
@@ -22,22 +21,21 @@ def signup_month() -> Column:
 
 def account_features(restaurants: DataFrame, as_of: datetime) -> DataFrame:
     """Each account as 0/1 product flags, its lifetime in days and a cancellation indicator."""
-    in_chain = F.col("is_multistore") | F.col("is_multistore_child")
-    return restaurants.select(
-        F.col("id").alias(KEY),
+    return restaurants.withColumn("survival_days", to_days(lifetime_us(as_of))).selectExpr(
+        f"id AS {KEY}",
         "fantasy_name",
-        indicator(F.col("has_clube")).alias("has_club"),
-        indicator(F.col("has_ifood")).alias("has_ifood"),
-        indicator(in_chain).alias("is_multistore_related"),
-        indicator(F.col("has_nfce")).alias("has_fiscal"),
-        indicator(F.col("only_delivery")).alias("only_delivery"),
-        indicator(F.col("has_stone_pos")).alias("has_stone"),
+        "int(has_clube IS TRUE) AS has_club",
+        "int(has_ifood IS TRUE) AS has_ifood",
+        "int((is_multistore OR is_multistore_child) IS TRUE) AS is_multistore_related",
+        "int(has_nfce IS TRUE) AS has_fiscal",
+        "int(only_delivery IS TRUE) AS only_delivery",
+        "int(has_stone_pos IS TRUE) AS has_stone",
         "sessions_count",
-        F.col("mrr").cast("double"),
+        "double(mrr) AS mrr",
         "created_at",
         "deleted_at",
-        to_days(lifetime_us(as_of)).alias("survival_days"),
-        indicator(F.col("deleted_at").isNotNull()).alias("is_deleted"),
+        "survival_days",
+        "int(deleted_at IS NOT NULL) AS is_deleted",
     )
 
 

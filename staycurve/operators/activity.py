@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycurve.functions.stats import row_variance
-from staycurve.functions.times import interval, moment
+from staycurve.functions import exact
+from staycurve.functions.times import moment
 from staycurve.operators.joins import attach
 from staycurve.schemas import KEY, PRICE
 
@@ -21,6 +21,9 @@ DAY_START_HOURS = 3
 
 AVERAGE_TICKET = "average_table_session"
 
+_YEAR_BOUNDS = ("last_created_at - INTERVAL 1 YEAR AS year_start", "last_created_at AS year_end")
+_IN_YEAR = "created_at BETWEEN year_start AND year_end"
+
 
 @dataclass(frozen=True)
 class Periods:
@@ -97,14 +100,14 @@ def paid_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def last_year_sessions(sessions: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The sessions priced 0 or more in the calendar year up to their restaurant's anchor."""
-    joined = _with_bounds(sessions, anchors, [KEY], {"year_start": year_start()})
-    return joined.where(F.col("created_at") >= F.col("year_start"))
+    """The sessions priced 0 or more, in ``cents``, in the calendar year up to their anchor."""
+    return _with_bounds(sessions, anchors, [KEY], _YEAR_BOUNDS).where(_IN_YEAR)
 
 
-def year_start() -> Column:
-    """Where the average ticket's range begins: one calendar year before the anchor."""
-    return F.col("last_created_at") - F.make_ym_interval(F.lit(1))
+def average_tickets(sessions: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The mean price of each restaurant's :func:`last_year_sessions`."""
+    ticket = F.expr(exact.mean("cents")).alias(AVERAGE_TICKET)
+    return last_year_sessions(sessions, anchors).groupBy(KEY).agg(ticket)
 
 
 def activity_features(
@@ -121,58 +124,54 @@ def activity_features(
     identifies its rows. The period columns are 0 for an empty period and null if the restaurant
     never had a paid tab. The ticket is null if no session of the last year has a usable price.
     """
-    opened, price = F.col("created_at"), F.col(PRICE)
     n_periods = len(periods.revenue)
-    bounds = {
-        f"edge_{index}": F.col("last_created_at")
-        - interval(days=index * periods.days, hours=periods.offset_hours)
-        for index in range(n_periods + 1)
-    }
-    wanted = opened.between(F.col(f"edge_{n_periods}"), F.col("edge_0"))
-    measures = []
+    hours_back = [n * periods.days * 24 + periods.offset_hours for n in range(n_periods + 1)]
+    bounds = [
+        f"last_created_at - INTERVAL {hours} HOURS AS edge_{index}"
+        for index, hours in enumerate(hours_back)
+    ]
+    wanted, measures = f"created_at BETWEEN edge_{n_periods} AND edge_0", {}
     for index, (revenue, tabs) in enumerate(zip(periods.revenue, periods.tabs, strict=True)):
-        inside = opened.between(F.col(f"edge_{index + 1}"), F.col(f"edge_{index}"))
-        paid = F.when(inside & (price > 0), price)
-        measures += [F.sum(paid).alias(revenue), F.count(paid).alias(tabs)]
+        inside = f"created_at BETWEEN edge_{index + 1} AND edge_{index}"
+        paid = f"IF(cents > 0 AND {inside}, cents, NULL)"
+        measures |= {revenue: exact.total(paid), tabs: f"count({paid})"}
+    zero_filled = {name: F.expr(f"IF(has_paid, coalesce({name}, 0), NULL)") for name in measures}
     if with_ticket:
-        bounds |= {"year_start": year_start(), "year_end": F.col("last_created_at")}
-        in_year = opened.between(F.col("year_start"), F.col("year_end"))
-        measures.append(mean_price(F.when(in_year, price)).alias(AVERAGE_TICKET))
-        wanted |= in_year
-
-    totals = _with_bounds(sessions, anchors, by, bounds).where(wanted).groupBy(*by).agg(*measures)
-    zero_filled = {
-        name: F.when(F.col("has_paid"), F.coalesce(name, F.lit(0)))
-        for name in (*periods.revenue, *periods.tabs)
-    }
+        bounds, wanted = [*bounds, *_YEAR_BOUNDS], f"{_IN_YEAR} OR {wanted}"
+        measures[AVERAGE_TICKET] = exact.mean(f"IF({_IN_YEAR}, cents, NULL)")
+
+    totals = (
+        _with_bounds(sessions, anchors, by, bounds)
+        .where(wanted)
+        .groupBy(*by)
+        .agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
+    )
     return (
         anchors.join(totals, list(by), "left")
         .withColumns(zero_filled)
-        .withColumns(
-            _spread(periods.revenue, periods.revenue_spread)
-            | _spread(periods.tabs, periods.tabs_spread)
-            | {name: F.col(name).cast("double") for name in periods.revenue}
+        .selectExpr(
+            *by,
+            *(f"double({name}) AS {name}" for name in periods.revenue),
+            *_spread(periods.revenue, *periods.revenue_spread),
+            *periods.tabs,
+            *_spread(periods.tabs, *periods.tabs_spread),
+            *([AVERAGE_TICKET] if with_ticket else []),
         )
-        .select(*by, *periods.columns, *([AVERAGE_TICKET] if with_ticket else []))
     )
 
 
-def mean_price(price: Column) -> Column:
-    """The unrounded mean of a decimal column; ``avg`` would keep only six decimals."""
-    return F.try_divide(F.sum(price).cast("double"), F.count(price))
-
-
 def _with_bounds(
-    sessions: DataFrame, anchors: DataFrame, by: Sequence[str], bounds: dict[str, Column]
+    sessions: DataFrame, anchors: DataFrame, by: Sequence[str], bounds: Sequence[str]
 ) -> DataFrame:
     """Priced sessions beside their range bounds, which are worked out once per anchor."""
-    priced = sessions.where((F.col(PRICE) >= 0) & F.col("created_at").isNotNull())
-    dated = anchors.where(F.col("last_created_at").isNotNull())
-    ranges = dated.select(*by, *(bound.alias(name) for name, bound in bounds.items()))
+    priced = sessions.where(f"{PRICE} >= 0 AND created_at IS NOT NULL").selectExpr(
+        "id", KEY, "created_at", f"{exact.cents(PRICE)} AS cents"
+    )
+    ranges = anchors.where("last_created_at IS NOT NULL").selectExpr(*by, *bounds)
     counts = anchors.groupBy(KEY).agg(F.max("n_sessions").alias("count"))
     return attach(priced, ranges, KEY, fact_id="id", fact_counts=counts)
 
 
-def _spread(values: Sequence[str], names: tuple[str, str]) -> dict[str, Column]:
-    variance = row_variance([F.col(value) for value in values])
-    return dict(zip(names, (variance, F.sqrt(variance))))
+def _spread(values: Sequence[str], variance_name: str, std_dev_name: str) -> list[str]:
+    variance = exact.row_variance(values)
+    return [f"{variance} AS {variance_name}", f"sqrt({variance}) AS {std_dev_name}"]

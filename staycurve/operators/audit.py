@@ -44,7 +44,8 @@ def audit_sources(
     }
     by_restaurant = {
         "restaurants": {
-            name: F.when(problem, F.col("restaurants")) for name, problem in account_problems.items()
+            name: F.when(applies, F.col("restaurants"))
+            for name, applies in account_problems.items()
         },
         "restaurant_users": _orphans("restaurant_users", "restaurant", "restaurants"),
         "table_sessions": _orphans("table_sessions", "restaurant", "restaurants")

@@ -14,7 +14,7 @@ RECENT_DAYS = 30
 
 
 def recent_sessions(sessions: DataFrame, as_of: datetime) -> DataFrame:
-    """``session_id`` and restaurant of the sessions in the 30 days up to and including ``as_of``."""
+    """Id and restaurant of the sessions in the 30 days up to ``as_of``, inclusive."""
     start = moment(as_of - timedelta(days=RECENT_DAYS))
     return _session_keys(sessions.where(F.col("created_at").between(start, moment(as_of))))
 

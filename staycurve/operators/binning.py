@@ -1,4 +1,4 @@
-"""Coarsening numeric columns into bins at their exact quantiles."""
+"""Coarsening numeric columns into bins at their quantiles."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,9 +19,11 @@ class Cuts(NamedTuple):
     next_values: np.ndarray
 
 
-def quantile_cuts(rows: DataFrame, columns: Sequence[str], n_bins: int) -> list[Cuts]:
+def quantile_cuts(
+    rows: DataFrame, columns: Sequence[str], n_bins: int, *, exact: bool
+) -> list[Cuts]:
     """The fewer than ``n_bins`` values that cut each column into equally full bins."""
-    found = cut_points(feature_values(rows, columns), n_bins, ["feature"]).toArrow()
+    found = cut_points(feature_values(rows, columns), n_bins, ["feature"], exact=exact).toArrow()
     names, values, following = columns_of(found.sort_by("value"), "feature", "value", "next_value")
     return [Cuts(values[names == column], following[names == column]) for column in columns]
 

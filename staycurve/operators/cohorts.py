@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.schemas import SEGMENT_FLAGS
@@ -44,27 +44,16 @@ COHORTS = {arm.name: arm for pair in COMPARISONS for arm in (pair.a, pair.b)}
 
 
 def tag_cohorts(rows: DataFrame, comparisons: Sequence[Comparison] = COMPARISONS) -> DataFrame:
-    """Repeat each row for every arm that it fits, adding ``comparison``, ``cohort`` and ``in_a``."""
+    """Repeat each row for every arm it fits, adding ``comparison``, ``cohort`` and ``in_a``."""
     tags = [
-        F.when(
-            F.expr(arm.condition),
-            F.struct(
-                F.lit(pair.name).alias("comparison"),
-                F.lit(arm.name).alias("cohort"),
-                F.lit(in_a).alias("in_a"),
-            ),
-        )
+        F.when(F.expr(arm.condition), F.struct(F.lit(pair.name), F.lit(arm.name), F.lit(in_a)))
         for pair in comparisons
         for arm, in_a in ((pair.a, True), (pair.b, False))
     ]
-    tagged = rows.withColumn("_tag", F.explode(F.array(*tags))).where(F.col("_tag").isNotNull())
-    return tagged.select(*rows.columns, "_tag.*")
+    named = F.array(*tags).cast("array<struct<comparison: string, cohort: string, in_a: boolean>>")
+    return rows.select("*", F.inline(named)).where("cohort IS NOT NULL")
 
 
 def with_segment(rows: DataFrame) -> DataFrame:
     """Add ``segment``, a restaurant's combination of products as five digits such as ``01001``."""
-    return rows.withColumn("segment", F.concat(*map(_digit, SEGMENT_FLAGS)))
-
-
-def _digit(flag: str) -> Column:
-    return F.when(F.col(flag) == 1, "1").otherwise("0")
+    return rows.withColumn("segment", F.concat_ws("", *SEGMENT_FLAGS))

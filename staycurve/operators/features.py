@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.functions.times import moment
@@ -35,8 +35,7 @@ def build_feature_table(
 def accounts_with_logins(restaurants: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame:
     """Account features and ``total_users``. An account without a login keeps only its id."""
     accounts = account_features(restaurants, as_of)
-    has_login = F.col("total_users").isNotNull()
-    blanked = {name: F.when(has_login, F.col(name)) for name in accounts.columns if name != KEY}
+    blanked = _only_if("total_users IS NOT NULL", accounts.drop(KEY).columns)
     return accounts.join(user_counts(users), KEY, "left").withColumns(blanked)
 
 
@@ -60,9 +59,9 @@ def past_activity(
 
     Only sessions up to that moment count. All moments share the two passes over the sessions.
     """
-    then, by = F.col("as_of"), ["as_of", KEY]
+    by = ["as_of", KEY]
     live = accounts.withColumn("as_of", F.explode(F.array(*map(moment, moments)))).where(
-        (F.col("created_at") <= then) & (F.col("deleted_at").isNull() | (F.col("deleted_at") > then))
+        "created_at <= as_of AND (deleted_at IS NULL OR deleted_at > as_of)"
     )
     anchors = live.select(*by).join(past_anchors(sessions, moments), by, "left")
     return activity_features(sessions, materialize(anchors), by=by)
@@ -70,6 +69,9 @@ def past_activity(
 
 def _beside_accounts(activity: DataFrame, accounts: DataFrame, how: str) -> DataFrame:
     """Weekly figures count only for ids that have an account; the average ticket for any id."""
-    weekly = {name: F.when(F.col("has_account"), F.col(name)) for name in WEEKS.columns}
     joined = activity.join(accounts.withColumn("has_account", F.lit(True)), KEY, how)
-    return joined.withColumns(weekly).drop("has_account")
+    return joined.withColumns(_only_if("has_account", WEEKS.columns)).drop("has_account")
+
+
+def _only_if(condition: str, columns: Sequence[str]) -> dict[str, Column]:
+    return {name: F.expr(f"IF({condition}, {name}, NULL)") for name in columns}

@@ -70,8 +70,8 @@ def compare_flag_groups(subjects: DataFrame, flags: Sequence[str]) -> DataFrame:
 
     freedom = max(len(present) - 1, 0)
     rows = [
-        (*groups[arm], *(sums[f"{name}_{arm}"] for name in ("n", "observed", "expected")), statistic)
-        for arm in present
+        (*groups[g], sums[f"n_{g}"], sums[f"observed_{g}"], sums[f"expected_{g}"], statistic)
+        for g in present
     ]
     schema = "".join(f"{flag} int, " for flag in flags) + (
         "n_subjects bigint, observed bigint, expected double, chi_square double"

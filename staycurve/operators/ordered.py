@@ -103,10 +103,6 @@ class Ordered:
         """The rows, with every column scanned so far."""
         return self.blocks.drop(_BLOCK)
 
-    def where(self, condition: Column) -> Ordered:
-        """Leave rows out of later scans."""
-        return replace(self, blocks=self.blocks.where(condition))
-
     def scan(self, **scans: Scan) -> Ordered:
         """Add one column per keyword."""
         rows = Window.partitionBy(_BLOCK, *self.by).orderBy(*self.order)

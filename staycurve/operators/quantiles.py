@@ -1,4 +1,4 @@
-"""Exact order statistics of a ``value`` column, for groups of any size.
+"""Order statistics of a ``value`` column, for groups of any size.
 
 Spark's ``percentile`` gathers all of a group's distinct values in one task. Here equal values are
 counted first and then positioned by a block-wise scan.
@@ -6,7 +6,7 @@ counted first and then positioned by a block-wise scan.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycurve.functions.times import whole_steps
@@ -17,13 +17,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and feature, with ``feature`` and ``value``. NaN becomes null."""
-    values = F.expr(f"array({', '.join(f'double(`{name}`)' for name in features)})")
-    long = rows.select(*keep, F.posexplode(values).alias("position", "value"))
-    return long.select(
-        *keep,
-        F.lit(list(features))[F.col("position")].alias("feature"),
-        F.nanvl("value", F.lit(None).cast("double")).alias("value"),
-    )
+    doubles = [f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in features]
+    return rows.selectExpr(*keep, *doubles).unpivot(list(keep), None, "feature", "value")
 
 
 def quartiles(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -45,17 +40,33 @@ def sketched_quartiles(value: str, rank_error: float) -> list[Column]:
     return [sketch[index].alias(name) for index, name in enumerate(QUARTILES)]
 
 
-def cut_points(values: DataFrame, n_parts: int, by: Sequence[str] = ()) -> DataFrame:
+def sketched_price_quartiles(cents: str, rank_error: float) -> list[Column]:
+    """The same for prices in cents, from a KLL sketch, which unlike a double keeps all 18 digits.
+
+    The sketch is randomized. At this size, ``rank_error`` is over ten standard deviations.
+    """
+    sketch = F.kll_sketch_agg_bigint(cents, round(16 / rank_error))
+    found = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUARTILES.values())))
+    return [
+        (found[index].cast("decimal(18)") / 100).cast("decimal(18,2)").alias(name)
+        for index, name in enumerate(QUARTILES)
+    ]
+
+
+def cut_points(values: DataFrame, n_parts: int, by: Sequence[str], *, exact: bool) -> DataFrame:
     """The distinct values at the sorted positions ``ceil(k * n / n_parts)``, ``0 < k < n_parts``.
 
     Each comes with ``next_value``, the next larger value of its group, or null if there is none.
+    Unless ``exact``, a cut may move up to a value that is at most 0.1% larger. That spares the
+    sort, and the result still depends on the values alone and not on their layout.
     """
 
     def cuts_up_to(position: Column) -> Column:
         return F.least(whole_steps(position * n_parts, F.col("n_values")), F.lit(n_parts - 1))
 
     holds_a_cut = cuts_up_to(F.col("before") + F.col("count")) > cuts_up_to(F.col("before"))
-    return _positions(values, by).where(holds_a_cut).select(*by, "value", "next_value")
+    positions = _positions(values, by) if exact else _coarse_positions(values, by)
+    return positions.where(holds_a_cut).select(*by, "value", "next_value")
 
 
 def _positions(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -69,6 +80,25 @@ def _positions(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return scanned.frame.withColumn("n_values", F.col("before") + F.col("onwards"))
 
 
+def _coarse_positions(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same per bucket of a logarithmic scale, which spans all doubles in 3 million buckets."""
+    bucket = F.expr("signum(value) * floor(1000 * (ln(abs(value)) + 750))").alias("bucket")
+    buckets = (
+        values.where(F.col("value").isNotNull())
+        .groupBy(*by, bucket)
+        .agg(*map(F.expr, ["count(*) AS count", "min(value) AS low", "max(value) AS value"]))
+    )
+    ascending = Window.partitionBy(*by).orderBy("value")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return buckets.withColumns(
+        {
+            "before": F.sum("count").over(ascending) - F.col("count"),
+            "n_values": F.sum("count").over(whole),
+            "next_value": F.lead("low").over(ascending),
+        }
+    )
+
+
 def _interpolated(share: float) -> Column:
     position = (F.col("n_values") - 1) * share
     below = F.max(F.when(F.col("before") <= F.floor(position), F.col("value")))

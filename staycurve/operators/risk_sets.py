@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycurve.functions.arrays import columns_of, matrix_of, run_starts
+from staycurve.functions.arrays import Batches, columns_of, matrix_of, run_starts
 from staycurve.operators.ordered import range_blocks
 from staycurve.runtime import task_count
 
@@ -101,7 +101,7 @@ class RiskSets:
     def _per_piece(self, compute: Callable[[_Rows], _Results]) -> list[tuple[_Piece, np.ndarray]]:
         """Run ``compute`` over each block's rows, in order, and fetch its sums per piece."""
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Batches) -> Batches:
             sums = defaultdict(float)
             for piece, result in compute(_pieces(batches)):
                 sums[piece] += result.ravel()
@@ -113,7 +113,7 @@ class RiskSets:
         return [((block, group), np.frombuffer(sums)) for block, group, sums in sorted(found)]
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> _Rows:
+def _pieces(batches: Batches) -> _Rows:
     for batch in batches:
         blocks, groups = columns_of(batch, "block", "group")
         starts = run_starts(blocks, groups)

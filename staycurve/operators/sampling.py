@@ -37,6 +37,6 @@ def split_holdout(
 def assign_folds(
     rows: DataFrame, n_folds: int = N_FOLDS, seed: int = FOLD_SEED, key: str = KEY
 ) -> DataFrame:
-    """Add ``fold``, from 1 up: the shuffled rows are dealt in turn, so sizes differ by at most 1."""
+    """Add ``fold``, from 1 up: shuffled rows are dealt in turn, so sizes differ by at most 1."""
     shuffled = ranked(rows, [draw("fold", seed, key), key], "fold")
     return shuffled.withColumn("fold", ((F.col("fold") - 1) % n_folds + 1).cast("int"))

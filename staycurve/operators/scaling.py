@@ -130,5 +130,7 @@ def _pool(parts: Sequence[Row]) -> tuple[float | None, float | None]:
         return low, 1.0
     n_values = sum(part.n_values for part in valued)
     mean = math.fsum(part.mean * (part.n_values / n_values) for part in valued)
-    squares = math.fsum(part.n_values * (part.variance + (part.mean - mean) ** 2) for part in valued)
+    squares = math.fsum(
+        part.n_values * (part.variance + (part.mean - mean) ** 2) for part in valued
+    )
     return mean, math.sqrt(squares / sum(part.n_rows for part in parts)) or 1.0

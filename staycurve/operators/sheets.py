@@ -17,7 +17,7 @@ def curve_arrays(points: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def curve_points(curves: DataFrame, days: Sequence[float]) -> DataFrame:
-    """Unfold ``survival`` arrays, which hold a value for each of ``days``, into one row per time."""
+    """Unfold ``survival`` arrays, with a value for each of ``days``, into one row per time."""
     others = [name for name in curves.columns if name != "survival"]
     # The plain form would add an emptiness filter that computes a predicted array a second time.
     points = curves.select(*others, F.posexplode_outer("survival").alias("step", "survival"))

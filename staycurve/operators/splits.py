@@ -104,7 +104,7 @@ def grow_tree(
 
 def _bin(subjects: DataFrame, features: Sequence[str]) -> tuple[_Candidates, DataFrame]:
     """The candidates, and the subjects with bins in place of features, all in node 1."""
-    cuts = [found.values for found in quantile_cuts(subjects, features, N_BINS)]
+    cuts = [found.values for found in quantile_cuts(subjects, features, N_BINS, exact=True)]
     candidates = _Candidates(
         features,
         position=np.repeat(np.arange(len(cuts)), [len(values) for values in cuts]),

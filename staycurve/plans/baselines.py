@@ -69,8 +69,8 @@ def flag_mean_brier(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_
     grid = followup_grid(subjects)
     scores = group_model_brier(subjects, models, grid)
     means = scores.groupBy("model").agg(F.avg("brier").alias("mean_brier"))
-    names = [(model, grid.size) for model in models]
-    return small_table(spark, names, "model string, grid_points bigint").join(means, "model", "left")
+    names = small_table(spark, product(models, [grid.size]), "model string, grid_points bigint")
+    return names.join(means, "model", "left")
 
 
 @job

@@ -51,7 +51,7 @@ def cohort_study(
 
 @job
 def cohort_sizes(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Count the members, the usable lifetimes and the cancellations of each of the eight cohorts."""
+    """Count the members, the usable lifetimes and the cancellations of each cohort."""
     counts = (
         tag_cohorts(Inputs(spark, data_dir, as_of).customers)
         .groupBy("cohort")
@@ -61,7 +61,8 @@ def cohort_sizes(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF)
             F.count_if(is_labelled() & (F.col("is_deleted") == 1)).alias("n_events"),
         )
     )
-    return small_table(spark, zip(COHORTS), "cohort string").join(counts, "cohort", "left").fillna(0)
+    names = small_table(spark, zip(COHORTS), "cohort string")
+    return names.join(counts, "cohort", "left").fillna(0)
 
 
 @job
@@ -125,7 +126,7 @@ def logrank_multi_group(
 
 @job
 def hazard_ratios(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Estimate by Cox regression how each product changes the rate of cancelling, all else equal."""
+    """Estimate by Cox regression how each product changes the churn rate, all else equal."""
     return flag_hazard_ratios(Inputs(spark, data_dir, as_of).subjects, PRODUCT_FLAGS)
 
 

@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 from staycurve.catalog import job
 from staycurve.operators.accounts import user_counts, without_ignored
 from staycurve.operators.activity import (
-    AVERAGE_TICKET,
     MONTHS,
     WEEKS,
     Periods,
     activity_anchors,
     activity_features,
-    last_year_sessions,
-    mean_price,
+    average_tickets,
 )
 from staycurve.operators.features import past_activity
 from staycurve.plans.inputs import Inputs
-from staycurve.schemas import KEY, PRICE
+from staycurve.schemas import KEY
 from staycurve.settings import AS_OF
 from staycurve.sources.feature_csv import read_snapshot, write_snapshot
 from staycurve.sources.folders import output_folder
@@ -40,7 +38,9 @@ def feature_table(
 
 
 @job
-def restaurant_features(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def restaurant_features(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+) -> DataFrame:
     """Describe every account by its products, its lifetime and whether it has cancelled."""
     return Inputs(spark, data_dir, as_of).accounts
 
@@ -81,12 +81,13 @@ def monthly_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the tabs of the year up to each restaurant's latest session."""
     inputs = Inputs(spark, data_dir)
-    sessions = last_year_sessions(inputs.sessions, inputs.anchors)
-    return sessions.groupBy(KEY).agg(mean_price(F.col(PRICE)).alias(AVERAGE_TICKET))
+    return average_tickets(inputs.sessions, inputs.anchors)
 
 
 @job
-def append_feature_rows(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def append_feature_rows(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+) -> DataFrame:
     """Stack the accounts and the valid scoring records by column name, keeping every row."""
     inputs = Inputs(spark, data_dir, as_of)
     records = valid_records(inputs.lines).drop("line_id")
@@ -97,7 +98,7 @@ def append_feature_rows(spark: SparkSession, data_dir: str, *, as_of: datetime =
 def feature_snapshot(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the feature table as CSV under ``snapshots``, stamped with ``as_of``, and read it back."""
+    """Save the feature table as CSV under ``snapshots``, stamped with ``as_of``, and reread it."""
     snapshots = output_folder(spark, output_dir) / "snapshots"
     stamp = write_snapshot(Inputs(spark, data_dir, as_of).build_features(), snapshots, as_of)
     return read_snapshot(snapshots, stamp).select(F.lit(stamp).alias("snapshot"), "*")

@@ -21,7 +21,7 @@ from staycurve.operators.ordered import ranked
 from staycurve.operators.outlook import churn_outlook
 from staycurve.operators.sheets import curve_points
 from staycurve.plans.inputs import Inputs
-from staycurve.runtime import concurrently
+from staycurve.runtime import over_all_cores
 from staycurve.schemas import FEATURES, KEY
 from staycurve.settings import AS_OF, HORIZON_DAYS, MONTHLY_GRID
 from staycurve.sources.folders import output_folder
@@ -57,7 +57,8 @@ def predict_risk(
     """Score every restaurant with one number that is higher the earlier it should cancel."""
     inputs = Inputs(spark, data_dir, as_of)
     model = SurvivalForest.fit(inputs.training_rows, settings=forest)
-    return inputs.features.select(KEY, "survival_days", "is_deleted", model.risk().alias("risk"))
+    rows = over_all_cores(inputs.features, KEY)
+    return rows.select(KEY, "survival_days", "is_deleted", model.risk().alias("risk"))
 
 
 @job
@@ -71,7 +72,8 @@ def predict_survival_curves(
     """Predict every restaurant's chance of still being a customer, in steps of 30 days."""
     inputs = Inputs(spark, data_dir, as_of)
     model = SurvivalForest.fit(inputs.training_rows, settings=forest)
-    curves = inputs.features.select(KEY, model.survival(MONTHLY_GRID).alias("survival"))
+    rows = over_all_cores(inputs.features, KEY)
+    curves = rows.select(KEY, model.survival(MONTHLY_GRID).alias("survival"))
     points = curve_points(curves, MONTHLY_GRID.days)
     return points.withColumn("time_days", F.col("time_days").cast("int"))
 
@@ -114,7 +116,7 @@ def model_store_reload(
     fitted = SurvivalForest.fit(inputs.training_rows, settings=forest)
     save_model(fitted, folder)
     loaded = load_model(folder)
-    return inputs.features.select(
+    return over_all_cores(inputs.features, KEY).select(
         KEY,
         fitted.risk().alias("risk_before"),
         loaded.risk().alias("risk_after"),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from staycurve.operators.accounts import account_features, customers, lifetime_u
 from staycurve.operators.activity import activity_anchors
 from staycurve.operators.features import build_feature_table
 from staycurve.operators.labels import labelled
-from staycurve.runtime import materialize, small_table
+from staycurve.runtime import concurrently, materialize, over_all_cores, small_table
 from staycurve.schemas import SOURCES, ddl
 from staycurve.settings import AS_OF
 from staycurve.sources.scoring_lines import parse_lines
@@ -27,6 +27,10 @@ class Inputs:
     as_of: datetime = AS_OF
     ignored_ids: Sequence[int] | None = None
 
+    def open(self, *names: str) -> list[DataFrame]:
+        """Several of the tables below. Opening one lists its files, so they open side by side."""
+        return concurrently(self.spark, *(partial(getattr, self, name) for name in names))
+
     @cached_property
     def restaurants(self) -> DataFrame:
         """One row per account."""
@@ -57,7 +61,8 @@ class Inputs:
     @cached_property
     def lines(self) -> DataFrame:
         """The lines handed in for scoring, parsed and judged."""
-        return parse_lines(read_source(self.spark, self.location, "scoring_lines"))
+        lines = read_source(self.spark, self.location, "scoring_lines")
+        return parse_lines(over_all_cores(lines, "line_id"))
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -67,7 +72,7 @@ class Inputs:
     @cached_property
     def customers(self) -> DataFrame:
         """The accounts that have a login and are not ignored."""
-        return customers(self.accounts, self.users, self.ignored)
+        return customers(*self.open("accounts", "users", "ignored"))
 
     @cached_property
     def subjects(self) -> DataFrame:
@@ -81,9 +86,8 @@ class Inputs:
 
     def build_features(self) -> DataFrame:
         """The plan of the feature table, for a job that reads it once."""
-        return build_feature_table(
-            self.restaurants, self.users, self.sessions, self.ignored, self.as_of
-        )
+        sources = self.open("restaurants", "users", "sessions", "ignored")
+        return build_feature_table(*sources, self.as_of)
 
     @cached_property
     def features(self) -> DataFrame:

@@ -17,12 +17,12 @@ from staycurve.operators.profiling import (
     missing_counts,
     sketch_profile,
 )
-from staycurve.operators.quantiles import sketched_quartiles
+from staycurve.operators.quantiles import sketched_price_quartiles
 from staycurve.operators.reports import outlier_records
 from staycurve.operators.usage import rolling_active
 from staycurve.plans.inputs import Inputs
 from staycurve.runtime import materialize
-from staycurve.schemas import FEATURES, KEY, PRICE
+from staycurve.schemas import FEATURES, KEY
 from staycurve.settings import AS_OF
 from staycurve.sources.folders import output_folder
 
@@ -30,8 +30,8 @@ from staycurve.sources.folders import output_folder
 @job
 def source_audit(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Count the source rows with missing or impossible ids, times and prices."""
-    inputs = Inputs(spark, data_dir)
-    return audit_sources(inputs.restaurants, inputs.users, inputs.sessions, inputs.bills, as_of)
+    sources = Inputs(spark, data_dir).open("restaurants", "users", "sessions", "bills")
+    return audit_sources(*sources, as_of)
 
 
 @job
@@ -93,7 +93,7 @@ def approx_ticket_quartiles(
     return (
         last_year_sessions(inputs.sessions, inputs.anchors)
         .groupBy(KEY)
-        .agg(F.count("*").alias("n_sessions"), *sketched_quartiles(PRICE, rank_error))
+        .agg(F.count("*").alias("n_sessions"), *sketched_price_quartiles("cents", rank_error))
     )
 
 

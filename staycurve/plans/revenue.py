@@ -17,8 +17,7 @@ def recent_active_revenue(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Sum the bills of the last 30 days for each restaurant that is still a customer."""
-    inputs = Inputs(spark, data_dir)
-    return active_revenue(inputs.restaurants, inputs.sessions, inputs.bills, as_of)
+    return active_revenue(*Inputs(spark, data_dir).open("restaurants", "sessions", "bills"), as_of)
 
 
 @job
@@ -33,12 +32,10 @@ def recent_revenue_total(
 @job
 def cancelled_last_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the bills of each cancelled restaurant's final 30 days."""
-    inputs = Inputs(spark, data_dir)
-    return final_revenue(inputs.restaurants, inputs.sessions, inputs.bills)
+    return final_revenue(*Inputs(spark, data_dir).open("restaurants", "sessions", "bills"))
 
 
 @job
 def bill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per restaurant where session totals and the bills behind them disagree."""
-    inputs = Inputs(spark, data_dir)
-    return reconcile(inputs.sessions, inputs.bills)
+    return reconcile(*Inputs(spark, data_dir).open("sessions", "bills"))

@@ -94,7 +94,8 @@ def forest_calibration(
 ) -> DataFrame:
     """Set cross-validated survival predictions against observed survival, decile by decile."""
     folds = Folds(Inputs(spark, data_dir, as_of).training_rows, settings=forest)
-    predicted = folds.predict(folds.fit_all(), survival=lambda model: model.survival_at(horizon_days))
+    forests = folds.fit_all()
+    predicted = folds.predict(forests, survival=lambda model: model.survival_at(horizon_days))
     return calibration(predicted, horizon_days).withColumnRenamed("group", "decile")
 
 

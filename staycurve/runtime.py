@@ -42,6 +42,12 @@ def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
     return max(worthwhile, math.ceil(rows / most), 1)
 
 
+def over_all_cores(frame: DataFrame, key: str) -> DataFrame:
+    """Spread a stored table that has fewer partitions than there are cores, before costly work."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() < cores else frame
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few computed or configured rows, held in the plan itself."""
     struct = StructType.fromDDL(schema)

@@ -14,7 +14,7 @@ class BatchLog:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store the rows of a batch."""
-        path = (self._folder / f"batch={batch}").path
+        path = self._folder.claim(f"batch={batch}").path
         rows.write.parquet(path, mode="overwrite", partitionBy=self._partition_by)
 
     def read(self, through: int | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from staycurve.sources.tables import SourceError
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -25,7 +26,7 @@ _SNAPSHOT_PREFIX = "snapshot="
 def write_feature_csv(rows: DataFrame, folder: Folder, name: str) -> None:
     """Write the feature columns to the subfolder ``name``, in place of an earlier copy."""
     writer = rows.select(*FEATURE_TABLE).write.options(**_DIALECT)
-    writer.csv((folder / name).path, mode="overwrite")
+    writer.csv(folder.claim(name).path, mode="overwrite")
 
 
 def read_feature_csv(folder: Folder, name: str) -> DataFrame:

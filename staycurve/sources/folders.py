@@ -44,9 +44,18 @@ class Folder:
         names = (status.getPath().getName() for status in listed)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def claim(self, name: str) -> Folder:
+        """A subfolder that a job may write, and write again. One made by anyone else is refused."""
+        marker = f".{name}.staycurve"
+        if not (self / marker).exists():
+            if (self / name).exists():
+                raise FileExistsError(f"{(self / name).path} is not ours to replace.")
+            self.publish_text(marker, "")
+        return self / name
+
     def write_table(self, name: str, table: DataFrame) -> DataFrame:
-        """Store a table as Parquet in the subfolder ``name``, over an earlier one, and read it."""
-        path = (self / name).path
+        """Store a table as Parquet in the claimed subfolder ``name``, and read it back."""
+        path = self.claim(name).path
         table.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(table.schema).parquet(path)
 
@@ -59,18 +68,19 @@ class Folder:
         self, name: str, table: DataFrame, column: str, values: Collection[date | int]
     ) -> DataFrame:
         """Replace the given partitions of the table ``name``, and read them. Others stay."""
-        folder, rows = self / name, materialize(table)
+        folder, rows = self.claim(name), materialize(table)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(folder.path, mode="overwrite", partitionBy=column)
         filled = {row[column] for row in rows.select(column).distinct().collect()}
         for value in set(values) - filled:
-            folder.write_table(f"{column}={value}", rows.drop(column).where(F.lit(False)))
+            nothing = rows.drop(column).where(F.lit(False))
+            nothing.write.parquet((folder / f"{column}={value}").path, mode="overwrite")
         stored = self.spark.read.schema(table.schema).parquet(folder.path)
         return stored.where(F.col(column).isin(list(values))).select(*table.columns)
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        files, draft = (self / f"_{name}.{uuid.uuid4().hex}")._hadoop()
+        files, draft = (self / f".{name}.{uuid.uuid4().hex}")._hadoop()
         stream = files.create(draft)
         try:
             stream.write(text.encode())

@@ -18,7 +18,8 @@ MAX_LAYERS = 16
 class KeyedTable:
     """A batch stores only the rows that it changes, and reading takes each key's latest row.
 
-    A batch number that is already committed changes nothing, so replays are harmless.
+    A batch number that is already committed changes nothing, so replays are harmless. Keys must not
+    be null.
     """
 
     def __init__(self, folder: Folder, schema: StructType | str, key: Sequence[str]) -> None:
@@ -51,10 +52,14 @@ class KeyedTable:
         return self._merge([(batch, "changes")])
 
     def combine(self, batch: int, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Upsert ``rows``, one per key, after aggregating each with its key's stored row."""
+        """Upsert ``rows``, one per key, after aggregating each with its key's stored row.
+
+        Files are sorted by key, so only the range of the first key column in ``rows`` is read.
+        """
         if self.versions.committed(before=batch):
-            fresh = materialize(rows)
-            stored = self.read(before=batch).join(fresh, self._key, "left_semi")
+            fresh, leading = materialize(rows), F.col(self._key[0])
+            in_range = leading.between(*fresh.agg(F.min(leading), F.max(leading)).first())
+            stored = self.read(before=batch).where(in_range).join(fresh, self._key, "left_semi")
             columns = (aggregate.alias(name) for name, aggregate in aggregates.items())
             rows = stored.unionByName(fresh).groupBy(*self._key).agg(*columns)
         return self.upsert(batch, rows)
@@ -74,7 +79,7 @@ class KeyedTable:
             # A stateful stream saves its state only if the replayed rows are computed again.
             rows.write.format("noop").mode("append").save()
             return False
-        self.versions.folder(batch).write_table(part, rows)
+        self.versions.folder(batch).write_table(part, rows.sortWithinPartitions(*self._key))
         return True
 
     def _layers(self, before: int | None) -> list[tuple[int, str]]:

@@ -47,7 +47,7 @@ def stream_daily_activity(
     out = output_folder(spark, output_dir)
     sessions = stream_source(spark, data_dir, "table_sessions", files_per_batch)
     table = KeyedTable(
-        out / "daily_activity", daily_activity(sessions).schema, [KEY, "business_day"]
+        out / "daily_activity", daily_activity(sessions).schema, ["business_day", KEY]
     )
 
     def add(batch: int, rows: DataFrame) -> None:

@@ -28,7 +28,7 @@ def incremental_feature_refresh(
     n_batches: int = 3,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge the sessions that the stored ``features`` have not seen yet, in batches of rising id."""
+    """Merge the sessions that the stored ``features`` have not seen, in batches of rising id."""
     refresh = FeatureRefresh(Inputs(spark, data_dir, as_of), output_folder(spark, output_dir))
     refresh.plan(n_batches)
     for batch in refresh.pending():
@@ -80,7 +80,7 @@ class FeatureRefresh:
         if batch in self.features.versions.committed():
             return
         if self.pending()[:1] != [batch]:
-            raise ValueError(f"Batch {batch} is not the next one due; {self.pending()} are pending.")
+            raise ValueError(f"Batch {batch} is not the next one of those due, {self.pending()}.")
         ids = self._ranges.note(batch)
         sessions = self._sessions.where(F.col("id").between(ids["first_id"], ids["last_id"]))
         affected, activity = self._ledger.absorb(batch, without_ignored(sessions, self._ignored))

@@ -59,9 +59,9 @@ def stream_recent_revenue(
 
 
 def _newly_matched(logged: DataFrame, batch: int) -> DataFrame:
-    """The logged bills, with their restaurant, whose session or who themselves came in ``batch``."""
-    session_id = F.col("session_id")
-    low, high = logged.where(F.col("batch") == batch).agg(F.min(session_id), F.max(session_id)).first()
+    """The logged bills, with their restaurant, that ``batch`` has brought to their session."""
+    session_id, arrived = F.col("session_id"), logged.where(F.col("batch") == batch)
+    low, high = arrived.agg(F.min(session_id), F.max(session_id)).first()
     # Ids follow arrival, so this range lets the reader skip most of the older files.
     nearby = logged.where(session_id.between(low, high))
     sessions = nearby.where(F.col(KEY).isNotNull()).select(

@@ -33,7 +33,8 @@ def pair_counts(times, events, risks):
     outlasted = (times > times[:, None]) | ((times == times[:, None]) & ~events)
     gaps = (risks[:, None] - risks)[outlasted & events[:, None]]
     gaps = gaps[~np.isnan(gaps)]
-    return len(gaps), *(int(np.sum(kind)) for kind in (gaps > 1e-8, gaps < -1e-8, abs(gaps) <= 1e-8))
+    kinds = gaps > 1e-8, gaps < -1e-8, abs(gaps) <= 1e-8
+    return len(gaps), *(int(kind.sum()) for kind in kinds)
 
 
 def c_index(times, events, risks):

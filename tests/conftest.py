@@ -7,21 +7,21 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import awkward_tables, write_sources
-from tests.support import settings
+from tests.support import SPREAD_OUT, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     # The tests run many small queries, which the quick compiler and a large code cache suit best.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", f"{java_options} -Dderby.system.home={scratch}")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -34,15 +34,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def spread_out(spark):
-    """Make small data take the paths of large data: many blocks, and no broadcast by size."""
-    with settings(
-        spark,
-        {
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        },
-    ):
+    with settings(spark, SPREAD_OUT):
         yield
 
 

@@ -24,7 +24,7 @@ NAMES = [
     "a\\b\\",
     "#1\t🍕",
     "Café",
-    "Café",
+    "Cafe\u0301",
     "Longo " * 900,
 ]
 
@@ -38,7 +38,7 @@ _ARROW_TYPES = {
 
 
 def write_sources(folder, part="0", **tables):
-    """Add one file to each source table, from rows given as dicts or tuples, and return the path."""
+    """Add one file to each source table, from rows as dicts or tuples, and return the path."""
     for name, columns in SOURCES.items():
         rows = [r if isinstance(r, dict) else dict(zip(columns, r)) for r in tables.get(name, [])]
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
@@ -83,15 +83,16 @@ def awkward_tables(seed=1):
         )
 
     # The last of these times does not exist on the clocks of New York.
-    ends = [AS_OF, AS_OF + timedelta(days=2), datetime(2024, 2, 29, 5), datetime(2024, 3, 10, 2, 30)]
-    sessions = []
+    ends = [AS_OF, AS_OF + timedelta(2), datetime(2024, 2, 29, 5), datetime(2024, 3, 10, 2, 30)]
+    edges, sessions = [0, 7, 14, 21, 30, 60, 90, 365, 366], []
     for number in range(2400):
         restaurant = 1 if number % 3 == 0 else int(rng.triangular(2, 135, 2))
-        days = rng.choice([0, 7, 14, 21, 30, 60, 90, 365, 366, rng.randrange(9), rng.random() * 500])
+        days = rng.choice([*edges, rng.randrange(9), rng.random() * 500])
         back = timedelta(days, hours=rng.choice([0, 3]), microseconds=rng.choice([0, 0, 0, 1]))
         opened = ends[max(restaurant % 7 - 3, 0)] - back
         sessions.append((number - 5, sometimes_null(restaurant), sometimes_null(opened), amount()))
-    sessions += [(3000, 119, None, Decimal(5)), (3001, 500, AS_OF, Decimal(0)), (3002, 1, AS_OF, None)]
+    sessions += [(3000, 119, None, Decimal(5)), (3001, 500, AS_OF, Decimal(0))]
+    sessions += [(3002, 1, AS_OF, None)]
 
     bills = [
         (sometimes_null(3002 if number % 3 == 0 else rng.randrange(2500)), amount())
@@ -103,7 +104,9 @@ def awkward_tables(seed=1):
         "",
         record(),
         record(),
-        record(restaurant_id="8.0", fantasy_name='"O ""Bom"", Bar"', mrr="1234.125", has_club="1.0"),
+        record(
+            restaurant_id="8.0", fantasy_name='"O ""Bom"", Bar"', mrr="1234.125", has_club="1.0"
+        ),
         record(restaurant_id='"9"', fantasy_name='""', mrr="2.675", average_table_session="1e21"),
         record(restaurant_id="8", sessions_count="3", created_at="2024-02-29 01:02:03.4"),
         record(restaurant_id="8", created_at="2023-02-29 01:02:03"),
@@ -130,7 +133,8 @@ def planted_subjects(n_rows, seed=0, n_noise=2):
     strong, weak = rng.random(n_rows), rng.random(n_rows)
     lifetime = rng.exponential(3000 / np.exp(3 * strong + weak))
     followed = rng.uniform(0, 1500, n_rows)
-    noise = np.where(rng.random((n_noise, n_rows)) < 0.1, np.nan, rng.integers(0, 9, (n_noise, n_rows)))
+    is_missing = rng.random((n_noise, n_rows)) < 0.1
+    noise = np.where(is_missing, np.nan, rng.integers(0, 9, is_missing.shape))
     return pd.DataFrame(
         {
             "restaurant_id": np.arange(n_rows),

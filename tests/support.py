@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,6 +11,13 @@ import pyarrow as pa
 from staycurve.schemas import SOURCES
 from staycurve.sql_definitions import definition
 
+# Settings under which small data takes the paths of large data: many blocks, no broadcast by size.
+SPREAD_OUT = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @contextmanager
 def settings(spark, values):
@@ -24,6 +32,18 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def run_selected(request, run):
+    """Call ``run`` with the ``name`` of each selected test that uses the requesting fixture.
+
+    Small jobs mostly wait on Spark's scheduling, so a few run at a time. Each test then takes its
+    own finished future, which raises whatever its job raised.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return {name: pool.submit(run, name) for name in names}
+
+
 def to_spark(spark, table):
     """A pandas table as a DataFrame, with nulls for NaN."""
     return spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
@@ -35,14 +55,19 @@ def fetch(frame, *order):
     return table.sort_values(list(order), ignore_index=True) if order else table
 
 
-def defined(name, data_dir):
-    """What the SQL definition ``name`` gives on a folder of source tables."""
+def run_sql(statement, data_dir):
+    """What a DuckDB statement gives on a folder of source tables."""
     with duckdb.connect() as connection:
         for table in SOURCES:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)
-        return connection.sql(definition(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+def defined(name, data_dir):
+    """What the SQL definition ``name`` gives on a folder of source tables."""
+    return run_sql(definition(name), data_dir)
 
 
 def assert_as_defined(frame, name, data_dir):

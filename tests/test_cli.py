@@ -17,8 +17,8 @@ def test_every_job_is_a_subcommand():
 
 
 def test_options_are_typed():
-    line = "forest_tuning tables --output out --as-of 2024-06-01 --depths 2,4 --forest seed=1,n_bins=8"
-    options = build_parser().parse_args(line.split())
+    line = "tables --output out --as-of 2024-06-01 --depths 2,4 --forest seed=1,n_bins=8"
+    options = build_parser().parse_args(["forest_tuning", *line.split()])
     assert (options.as_of, options.depths) == (datetime(2024, 6, 1), [2, 4])
     assert options.forest == ForestSettings(seed=1, n_bins=8)
 

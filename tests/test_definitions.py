@@ -3,20 +3,30 @@
 import pytest
 
 from staycurve.catalog import all_jobs
+from staycurve.runtime import materialize
 from staycurve.sql_definitions import defined_names
-from tests.support import assert_as_defined, settings
+from tests.support import SPREAD_OUT, assert_as_defined, run_selected, settings
 
 JOBS = all_jobs()
 DEFINED_JOBS = [name for name in defined_names() if name in JOBS]
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_data):
+    return run_selected(request, lambda name: materialize(JOBS[name](spark, small_data)))
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_data):
+    with settings(spark, SPREAD_OUT | {"spark.sql.session.timeZone": "America/New_York"}):
+        return run_selected(request, lambda name: materialize(JOBS[name](spark, awkward_data)))
+
+
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_the_sample_tables(spark, small_data, name):
-    assert_as_defined(JOBS[name](spark, small_data), name, small_data)
+def test_on_the_sample_tables(sample_results, small_data, name):
+    assert_as_defined(sample_results[name].result(), name, small_data)
 
 
-@pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_awkward_rows_spread_over_many_tasks(spark, awkward_data, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_as_defined(JOBS[name](spark, awkward_data), name, awkward_data)
+def test_on_awkward_rows_spread_over_many_tasks(awkward_results, awkward_data, name):
+    assert_as_defined(awkward_results[name].result(), name, awkward_data)

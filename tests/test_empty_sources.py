@@ -3,6 +3,7 @@
 import pytest
 
 from staycurve.catalog import all_jobs
+from tests.support import run_selected
 
 ROWS = {
     "approx_concordance": 152,
@@ -31,9 +32,15 @@ ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_data):
+    jobs = all_jobs()
+    return run_selected(request, lambda name: jobs[name](spark, empty_data).collect())
+
+
 @pytest.mark.parametrize("name", ROWS)
-def test_row_count(spark, empty_data, name):
-    assert len(all_jobs()[name](spark, empty_data).collect()) == ROWS[name]
+def test_row_count(empty_results, name):
+    assert len(empty_results[name].result()) == ROWS[name]
 
 
 def test_revenue_total_is_zero_not_null(spark, empty_data):

@@ -67,7 +67,8 @@ def test_a_year_before_a_leap_day_is_the_28th(spark, tmp_path):
         (2, 1, datetime(2023, 2, 28, 5), Decimal(20)),
         (3, 1, datetime(2023, 2, 28, 4, 59), Decimal(900)),
     ]
-    assert_rows(average_ticket(spark, write_sources(tmp_path, table_sessions=sessions)), [(1, 15.0)])
+    data = write_sources(tmp_path, table_sessions=sessions)
+    assert_rows(average_ticket(spark, data), [(1, 15.0)])
 
 
 def test_the_largest_prices_do_not_overflow(spark, tmp_path):
@@ -94,7 +95,8 @@ def test_a_backfill_rerun_replaces_only_its_own_dates(spark, hand_worked, empty_
     def backfill(data, month, n_months):
         as_of = datetime(2024, month, 15)
         feature_backfill(spark, data, as_of=as_of, n_months=n_months, output_dir=str(tmp_path))
-        return dict(spark.read.parquet(str(tmp_path / "backfill")).groupBy("as_of").count().collect())
+        stored = spark.read.parquet(str(tmp_path / "backfill"))
+        return dict(stored.groupBy("as_of").count().collect())
 
     february, march, april = (date(2024, month, 1) for month in (2, 3, 4))
     assert backfill(hand_worked, month=4, n_months=3) == {february: 4, march: 4, april: 4}

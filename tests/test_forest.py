@@ -4,7 +4,6 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from staycurve.forest import tiles
 from staycurve.forest.draws import bootstrap_weights, shuffled_features
@@ -198,7 +197,7 @@ def test_brier_score(spark, subjects, model, oracle, unseen, unseen_values):
         np.testing.assert_allclose(scores, brute_force.brier(subjects, unseen, times, survival))
 
 
-def test_a_loaded_model_predicts_the_same_and_supersedes_earlier_ones(spark, model, unseen, tmp_path):
+def test_the_last_saved_model_loads_and_predicts_the_same(spark, model, unseen, tmp_path):
     folder = Folder(spark, str(tmp_path))
     save_model(model.first_trees(2), folder)
     save_model(model, folder)

@@ -43,7 +43,8 @@ def test_held_out_concordance_comes_close_to_that_of_the_true_risk(subjects, val
         brute_force.c_index(rows.time_us, rows.event, rows.risk)
         for _, rows in fetch(risks).groupby("fold")
     ]
-    best = brute_force.c_index(subjects.time_us, subjects.event, 3 * subjects.strong + subjects.weak)
+    true_risk = 3 * subjects.strong + subjects.weak
+    best = brute_force.c_index(subjects.time_us, subjects.event, true_risk)
     assert (scores.n_test.tolist(), scores.n_train.tolist()) == ([751, 750], [750, 751])
     np.testing.assert_allclose(scores.c_index, recomputed)
     assert scores.mean_c_index[0] == pytest.approx(np.mean(recomputed))
@@ -67,7 +68,8 @@ def test_tuning_scores_each_option_as_its_own_cross_validation_would(spark, subj
     options = fetch(validated[0].tune([20, 3], [4, 1]), "n_trees", "max_depth")
     folds, _, risks = cross_validate(spark, subjects, replace(SETTINGS, n_trees=3, max_depth=1))
     alone = fetch(folds.scores(risks)).c_index
-    assert options.iloc[0, :5].tolist() == pytest.approx([3, 1, alone.mean(), alone.min(), alone.max()])
+    expected = [3, 1, alone.mean(), alone.min(), alone.max()]
+    assert options.iloc[0, :5].tolist() == pytest.approx(expected)
     assert np.flatnonzero(options.chosen).tolist() == [options.mean_c_index.idxmax()]
 
 
@@ -88,7 +90,7 @@ def test_importance_matches_shuffling_each_feature_by_hand(spark, validated):
 
     base = c_index(rows)
     for feature, importance, _, reported_base in ranking.itertuples(index=False):
-        shuffled = [rows.assign(**{feature: rows[feature][donors].values}) for donors in permutations]
+        shuffled = [rows.assign(**{feature: rows[feature][ids].values}) for ids in permutations]
         assert importance == pytest.approx(base - np.mean([c_index(table) for table in shuffled]))
         assert reported_base == pytest.approx(base)
     assert ranking.feature[0] == "strong"
@@ -97,7 +99,8 @@ def test_importance_matches_shuffling_each_feature_by_hand(spark, validated):
 
 @pytest.mark.usefixtures("spread_out")
 def test_calibration_groups_by_rank_and_corrects_for_censoring(spark, subjects):
-    predicted = subjects.assign(survival=(1 - subjects.strong).round(1)).sort_values(["survival", KEY])
+    predicted = subjects.assign(survival=(1 - subjects.strong).round(1))
+    predicted = predicted.sort_values(["survival", KEY])
     expected = [
         (
             group,

@@ -98,7 +98,8 @@ def test_listed_nodes_describe_the_labelled_rows(spark, small_data):
 
 def test_predictions_order_the_cancellations_and_survive_a_reload(spark, small_data, features):
     risks = fetch(forecasts.predict_risk(spark, small_data), KEY).set_index(KEY)
-    curves = as_curves(fetch(forecasts.predict_survival_curves(spark, small_data)), KEY, "time_days")
+    points = fetch(forecasts.predict_survival_curves(spark, small_data))
+    curves = as_curves(points, KEY, "time_days")
     reloaded = fetch(forecasts.model_store_reload(spark, small_data), KEY)
     assert risks.index.equals(features.index) and curves.index.equals(features.index)
     assert concordance_of(features, risks.risk) >= 0.78
@@ -116,7 +117,8 @@ def test_the_watchlist_ranks_every_active_customer(spark, small_data, features):
     assert listed.place.tolist() == list(range(1, len(active) + 1))
     assert listed.equals(listed.sort_values(["churn_probability", KEY], ascending=[False, True]))
     assert listed.survival_later.between(0, listed.survival_now).all()
-    np.testing.assert_allclose(listed.churn_probability, 1 - listed.survival_later / listed.survival_now)
+    retained = listed.survival_later / listed.survival_now
+    np.testing.assert_allclose(listed.churn_probability, 1 - retained)
     fees = active.mrr[listed[KEY]].to_numpy()
     np.testing.assert_allclose(listed.mrr_at_risk, fees * listed.churn_probability)
 
@@ -139,13 +141,15 @@ def test_the_forest_beats_the_overall_curve(spark, small_data, tmp_path):
 
 def test_usage_is_the_most_important_feature(spark, small_data):
     ranking = fetch(validation.permutation_importance(spark, small_data), "place")
-    assert sorted(ranking.feature) == sorted(FEATURES) and ranking.importance.is_monotonic_decreasing
+    assert sorted(ranking.feature) == sorted(FEATURES)
+    assert ranking.importance.is_monotonic_decreasing
     assert ranking.feature[0] == "sessions_count" and ranking.importance[0] > 0.1
 
 
 def test_predictions_are_calibrated(spark, small_data):
     deciles = fetch(validation.forest_calibration(spark, small_data), "decile")
-    assert deciles.decile.tolist() == list(range(1, 11)) and deciles.predicted.is_monotonic_increasing
+    assert deciles.decile.tolist() == list(range(1, 11))
+    assert deciles.predicted.is_monotonic_increasing
     assert (deciles.predicted - deciles.observed).abs().mean() <= 0.15
     assert deciles.observed[9] - deciles.observed[0] >= 0.5
 
@@ -179,13 +183,14 @@ def test_the_backtest_knows_nothing_of_what_came_later(spark, awkward_data, tmp_
     assert real.cancelled.tolist() == expected and any(expected)
 
 
-def test_the_study_delivers_everything_and_restarts_from_its_snapshot(spark, awkward_data, tmp_path):
+def test_the_study_delivers_and_restarts_from_its_snapshot(spark, awkward_data, tmp_path):
     first, second = tmp_path / "first", tmp_path / "second"
     study = survival_study(spark, awkward_data, forest=FEW_TREES, output_dir=str(first))
     figures = {(row.metric, row.item): row.result for row in study.collect()}
     assert len(figures) == 57 and figures["holdout_rows", ""] == 25
     for row in defined("missing_profile", awkward_data).to_pylist():
-        assert (figures["missing", row["feature"]], figures["rows", ""]) == (row["missing"], row["n_rows"])
+        assert figures["missing", row["feature"]] == row["missing"]
+        assert figures["rows", ""] == row["n_rows"]
     for row in defined("cohort_study", awkward_data).to_pylist():
         assert figures["p_value", row["comparison"]] == pytest.approx(row["p_value"])
 

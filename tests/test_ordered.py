@@ -17,7 +17,7 @@ def rows():
     rng = np.random.default_rng(0)
     return pd.DataFrame(
         {
-            "group": rng.choice(np.array(["hot", None, "a", "b"]), 600, p=[0.55, 0.4, 0.045, 0.005]),
+            "group": rng.choice(["hot", None, "a", "b"], 600, p=[0.55, 0.4, 0.045, 0.005]),
             "position": np.arange(600),
             "count": rng.integers(0, 5, 600),
             "factor": rng.uniform(0.98, 1, 600),

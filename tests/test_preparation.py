@@ -78,6 +78,10 @@ def test_integer_constant_empty_and_nan_features(spark):
     )
     assert_rows(
         scaler.standardize(rows),
-        [(-unit, -unit, 0.0, None, -unit), (0.0, unit, 0.0, None, 0.0), (unit, 0.0, 0.0, None, unit)],
+        [
+            (-unit, -unit, 0.0, None, -unit),
+            (0.0, unit, 0.0, None, 0.0),
+            (unit, 0.0, 0.0, None, unit),
+        ],
     )
     assert FeatureScaler.from_frame(scaler.to_frame(spark)) == scaler

@@ -46,7 +46,7 @@ def test_ticket_quartiles(spark, awkward_data):
 
 def test_ticket_quartiles_of_a_restaurant_spread_over_many_files(spark, tmp_path):
     cents = np.random.default_rng(0).lognormal(8, 1, (8, 10_000)).astype(int).tolist()
-    prices = [[Decimal(value * (part + 1)) / 100 for value in row] for part, row in enumerate(cents)]
+    prices = [[Decimal(value * part) / 100 for value in row] for part, row in enumerate(cents, 1)]
     for part, own in enumerate(prices):
         sessions = [(part * len(own) + index, 1, AS_OF, price) for index, price in enumerate(own)]
         write_sources(tmp_path, part, table_sessions=sessions)

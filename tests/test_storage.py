@@ -3,7 +3,6 @@
 from datetime import datetime
 from types import SimpleNamespace
 
-import pandas as pd
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -32,9 +31,9 @@ def feature_rows(spark, names):
 
 
 @settings(max_examples=6, deadline=None, database=None)
-@given(st.lists(st.text(',"\\\r\n\t #a﻿\x00') | st.text(), min_size=20, max_size=40))
+@given(st.lists(st.text(',"\\\r\n\t #a\ufeff\x00') | st.text(), min_size=20, max_size=40))
 @example(NAMES)
-@example(['"', '""', "\r", "\n", " ", "\x00", "a\x00b", '\\"', "NaN"])
+@example(['"', '""', "\r", "\n", " ", "\x00", "a\x00b", '"\x00', '\\"', "NaN"])
 def test_a_snapshot_keeps_any_name(spark, tmp_path_factory, names):
     snapshots = Folder(spark, str(tmp_path_factory.mktemp("snapshots")))
     stamp = write_snapshot(feature_rows(spark, names), snapshots, MORNING)
@@ -69,19 +68,26 @@ def test_keyed_table_through_updates_removals_replays_and_compaction(spark, tmp_
         assert_rows(replayed, rows.items())
         assert_rows(table.read(), expected.items())
         assert_rows(table.read(before=batch), before.items())
-    assert [table.versions.note(batch)["whole"] for batch in range(4)] == [False, False, True, False]
+    assert [batch for batch in range(4) if table.versions.note(batch)["whole"]] == [2]
 
 
 def test_a_batch_that_was_not_committed_is_invisible_and_redone(spark, tmp_path):
     table = KeyedTable(Folder(spark, str(tmp_path)), "id bigint", ["id"])
-    (tmp_path / "version-0" / "changes").mkdir(parents=True)
-    half_written = pd.DataFrame({"id": [99], "_removed": [False]})
-    half_written.to_parquet(tmp_path / "version-0" / "changes" / "part.parquet")
+    table.versions.folder(0).write_table("changes", spark.sql("SELECT 99L id, false _removed"))
     assert_rows(table.read(), [])
     table.upsert(0, spark.range(2))
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_only_folders_that_a_job_made_are_written_over(spark, tmp_path):
+    out = Folder(spark, str(tmp_path))
+    out.write_table("ours", spark.range(5))
+    assert_rows(out.write_table("ours", spark.range(1)), [(0,)])
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(FileExistsError, match="not ours"):
+        out.write_table("theirs", spark.range(1))
+
+
 def test_checkpoints_are_reliable_and_in_the_shared_folder(spark):
     lineage = materialize(spark.range(3)).rdd.toDebugString().decode()
     assert "ReliableCheckpointRDD" in lineage

@@ -124,7 +124,8 @@ def test_a_refresh_that_stops_inside_a_batch_is_continued(spark, awkward_data, t
 def test_a_refresh_removes_a_row_when_nothing_qualifies_any_more(spark, tmp_path):
     def refreshed(session, **options):
         data = write_sources(tmp_path / "data", session[0], table_sessions=[session])
-        table = incremental_feature_refresh(spark, data, output_dir=str(tmp_path / "out"), **options)
+        output = str(tmp_path / "output")
+        table = incremental_feature_refresh(spark, data, output_dir=output, **options)
         return table.select(KEY, "average_table_session")
 
     assert_rows(refreshed((1, 404, datetime(2022, 1, 1), Decimal(12))), [(404, 12.0)])

@@ -34,8 +34,9 @@ def trial(spark):
 
 
 def test_curves_with_an_event_and_a_censoring_at_one_time(spark):
-    subjects = pd.DataFrame({"time_us": [1, 2, 2, 3, 4, 5, 6, 7], "event": [1, 1, 0, 1, 0, 1, 0, 1]})
-    curve = fetch(survival_curves(to_spark(spark, subjects.astype({"event": bool}))), "time_us")
+    events = np.array([1, 1, 0, 1, 0, 1, 0, 1], dtype=bool)
+    subjects = pd.DataFrame({"time_us": [1, 2, 2, 3, 4, 5, 6, 7], "event": events})
+    curve = fetch(survival_curves(to_spark(spark, subjects)), "time_us")
     assert curve.at_risk.tolist() == [8, 8, 7, 5, 4, 3, 2, 1]
     np.testing.assert_allclose(curve.survival, [1, 7 / 8, 3 / 4, 3 / 5, 3 / 5, 2 / 5, 2 / 5, 0])
     np.testing.assert_allclose(curve.uncensored, [1, 1, 5 / 6, 5 / 6, 5 / 8, 5 / 8, 5 / 16, 5 / 16])
@@ -60,7 +61,8 @@ def test_published_logrank_test_either_way_and_with_an_empty_arm(trial):
     assert (forward.expected_a, forward.variance_a) == pytest.approx((19.250501, 6.256961))
     assert (forward.chi_square, forward.p_value) == pytest.approx((16.792941, 4.168809e-05))
     assert swapped.chi_square == pytest.approx(forward.chi_square)
-    assert (lonely.n_b, lonely.chi_square, lonely.p_value, lonely.significant) == (0, None, None, False)
+    assert (lonely.n_b, lonely.chi_square, lonely.p_value) == (0, None, None)
+    assert lonely.significant is False
 
 
 def test_two_groups_give_the_two_sample_test_and_one_group_none(trial):
@@ -125,7 +127,7 @@ def test_cox_with_a_tie_across_blocks_and_degenerate_flags(spark):
     subjects = subjects.assign(a=harmful, a_again=harmful, always=1, b=rng.integers(0, 2, 9000))
     flags = ["a", "a_again", "always", "b"]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        actual = fetch(flag_hazard_ratios(to_spark(spark, subjects), flags), "flag").set_index("flag")
+        actual = fetch(flag_hazard_ratios(to_spark(spark, subjects), flags)).set_index("flag")
     np.testing.assert_allclose(actual, cox_by_brute_force(subjects, flags), rtol=1e-8)
     assert actual.loc["always"].tolist() == [1, 1]
 
