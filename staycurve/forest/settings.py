@@ -20,7 +20,7 @@ class ForestSettings:
     seed: int = 42
     n_bins: int = 32
     """The split search sees features and durations in this many bins. Leaf curves stay exact."""
-    task_rows: int = 50_000
+    task_rows: int = 250_000
     """The most rows of one tree that meet in a task. It changes the speed, never the trees."""
 
     def __post_init__(self) -> None:

@@ -1,9 +1,10 @@
-"""Comparing predicted survival with what happened."""
+"""Comparing predictions with what happened."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.functions.times import DAY_US, whole_steps
+from staycurve.operators.concordance import concordance
 from staycurve.operators.life_tables import survival_curves
 from staycurve.operators.ordered import Ordered, sum_before, sum_onwards
 from staycurve.schemas import KEY
@@ -31,3 +32,21 @@ def calibration(subjects: DataFrame, days: float, n_groups: int = 10, key: str =
         .agg(F.min(survival).alias("observed"))
     )
     return predicted.join(observed, "group")
+
+
+def forecast_skill(forecasts: DataFrame) -> DataFrame:
+    """Sum up how well ``churn_probability`` foretold the boolean ``cancelled``, in one row.
+
+    ``auc`` is the share of pairs of a cancelled and a retained customer in which the cancelled one
+    had the higher probability, with ties counting half.
+    """
+    probability, outcome = F.col("churn_probability"), F.col("cancelled").cast("double")
+    at_one_time = forecasts.selectExpr("0L time_us", "cancelled event", "churn_probability risk")
+    auc = concordance(at_one_time).first().c_index
+    return forecasts.agg(
+        F.count("*").alias("n_restaurants"),
+        F.avg(probability).alias("predicted_rate"),
+        F.avg(outcome).alias("observed_rate"),
+        F.avg((probability - outcome) ** 2).alias("brier"),
+        F.lit(auc).cast("double").alias("auc"),
+    )

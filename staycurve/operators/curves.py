@@ -4,14 +4,16 @@ A curve holds its value from one row's ``time_us`` to the next, and past its las
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staycurve.functions.stats import ratio_or_zero
 from staycurve.functions.times import DAY_US, steps_to_cover, to_days, whole_steps
 from staycurve.operators.grids import TimeGrid
 from staycurve.operators.life_tables import life_table, tally
-from staycurve.operators.ordered import Ordered, following, latest
+from staycurve.operators.ordered import Ordered, following, latest, running_sum
 
 # A product that is one half in exact arithmetic may come out a hair above it.
 _HALF = 0.5 + 1e-10
@@ -111,6 +113,22 @@ def lifetime_summary(subjects: DataFrame, by: Sequence[str], limit_days: float)
     )
 
 
+def confidence_bands(
+    subjects: DataFrame, grid: TimeGrid, by: Sequence[str], confidence: float
+) -> DataFrame:
+    """Each group's survival on a grid, with pointwise ``lower`` and ``upper`` confidence limits.
+
+    Greenwood's variance is applied on the log(-log) scale, which keeps the limits within [0, 1].
+    Where survival is exactly 0 or 1, so are the limits.
+    """
+    events, at_risk, survival = F.col("n_events"), F.col("at_risk"), F.col("survival")
+    greenwood = running_sum(ratio_or_zero(events / at_risk, at_risk - events))
+    points = read_on_grid(life_table(tally(subjects, by), by, greenwood=greenwood).frame, grid, by)
+    deviations = NormalDist().inv_cdf((1 + confidence) / 2)
+    reach = F.exp(deviations * ratio_or_zero(F.sqrt("greenwood"), -F.ln(survival)))
+    return points.withColumns({"lower": survival**reach, "upper": survival ** (1 / reach)})
+
+
 def compact(curves: DataFrame, by: Sequence[str], max_knots: int = 256) -> DataFrame:
     """Shrink each survival curve to ``max_knots`` rows, off by less than ``1 / (max_knots - 1)``.
 

@@ -1,10 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+from staycurve.runtime import materialize
+
+# The most that a join holds in memory, as a broadcast table or as one task's hash table.
+MEMORY_BYTES = 64 * 1024 * 1024
+
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 
@@ -16,11 +22,7 @@ def fits_broadcast(frame: DataFrame, n_rows: int | None = None) -> bool:
     """
     if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    fields = frame.schema.fields
-    if not all(isinstance(field.dataType, _FIXED_WIDTH) for field in fields):
-        return False
-    row_bytes = 8 * (len(fields) + 1)
-    return (frame.count() if n_rows is None else n_rows) * row_bytes <= BROADCAST_BYTES
+    return _bytes(frame, frame.count() if n_rows is None else n_rows) <= MEMORY_BYTES
 
 
 def attach(
@@ -37,11 +39,13 @@ def attach(
     dimension rows are repeated for each slice. ``fact_counts`` (``key``, ``count``) saves the pass
     that finds those keys; it shapes only the layout, so an estimate will do.
     """
-    if fits_broadcast(dimension):
+    n_rows = dimension.count()
+    if fits_broadcast(dimension, n_rows):
         return facts.join(F.broadcast(dimension), key)
 
-    counts = facts.groupBy(key).count() if fact_counts is None else fact_counts
-    hot_keys = F.broadcast(_hot_keys(counts, key))
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(facts.groupBy(key).count()) if fact_counts is None else fact_counts
+    hot_keys = F.broadcast(materialize(_hot_keys(counts, key, partitions)))
     n_slices = F.coalesce(F.col("_slices"), F.lit(1))
     sliced_facts = facts.join(hot_keys, key, "left").withColumn(
         "_slice", F.pmod(F.xxhash64(fact_id), n_slices)
@@ -49,13 +53,19 @@ def attach(
     repeated = dimension.join(hot_keys, key, "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), n_slices - 1))
     )
-    joined = sliced_facts.drop("_slices").join(repeated.drop("_slices"), [key, "_slice"])
-    return joined.drop("_slice")
+    # Hashing a task's share of the dimension, where that fits, spares sorting the facts.
+    method = "shuffle_hash" if _bytes(dimension, n_rows) / partitions <= MEMORY_BYTES else "merge"
+    return sliced_facts.join(repeated.hint(method), [key, "_slice"]).drop("_slice", "_slices")
+
 
+def _hot_keys(counts: DataFrame, key: str, partitions: int) -> DataFrame:
+    """The keys above a partition's fair share, of which there are fewer than ``partitions``."""
+    fair_share = (counts.agg(F.sum("count")).first()[0] or 1) / partitions
+    slices = F.ceil(F.col("count") / fair_share).alias("_slices")
+    return counts.where(F.col("count") > fair_share).select(key, slices)
 
-def _hot_keys(counts: DataFrame, key: str) -> DataFrame:
-    """Keys above a partition's fair share. There are fewer of them than shuffle partitions."""
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = counts.agg(F.sum("count") / partitions).scalar()
-    slices = F.ceil(F.try_divide(F.col("count"), fair_share))
-    return counts.select(key, slices.alias("_slices")).where(F.col("_slices") > 1)
+
+def _bytes(frame: DataFrame, n_rows: int) -> float:
+    fields = frame.schema.fields
+    is_fixed = all(isinstance(field.dataType, _FIXED_WIDTH) for field in fields)
+    return n_rows * 8 * (len(fields) + 1) if is_fixed else math.inf

@@ -10,7 +10,7 @@ from staycurve.functions.times import to_days
 from staycurve.operators.accounts import lifetime_us, signup_month
 from staycurve.operators.cohorts import COHORTS, tag_cohorts
 from staycurve.operators.cox import flag_hazard_ratios
-from staycurve.operators.curves import at_risk_by_day, compact, read_on_grid
+from staycurve.operators.curves import at_risk_by_day, compact, confidence_bands, read_on_grid
 from staycurve.operators.grids import followup_overlap
 from staycurve.operators.labels import is_labelled, label_counts, labelled
 from staycurve.operators.life_tables import kaplan_meier_table, survival_curves
@@ -18,8 +18,8 @@ from staycurve.operators.logrank import SIGNIFICANCE, compare_cohorts, compare_f
 from staycurve.operators.reports import club_chain_records
 from staycurve.plans.inputs import Inputs
 from staycurve.runtime import concurrently, materialize, small_table
-from staycurve.schemas import PRODUCT_FLAGS
-from staycurve.settings import AS_OF, HALF_DAY_GRID
+from staycurve.schemas import KEY, PRODUCT_FLAGS
+from staycurve.settings import AS_OF, HALF_DAY_GRID, MONTHLY_GRID
 from staycurve.sources.folders import output_folder
 
 
@@ -49,6 +49,13 @@ def cohort_study(
     return tests
 
 
+@job
+def cohort_membership(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """List the customers of each cohort, so that a finding can be traced to its restaurants."""
+    members = tag_cohorts(Inputs(spark, data_dir, as_of).customers)
+    return members.select("cohort", KEY, "fantasy_name", "survival_days", "is_deleted")
+
+
 @job
 def cohort_sizes(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Count the members, the usable lifetimes and the cancellations of each cohort."""
@@ -84,6 +91,17 @@ def cohort_curves_on_grid(
     )
 
 
+@job
+def cohort_confidence_bands(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, confidence: float = 0.95
+) -> DataFrame:
+    """Show how sure each cohort's curve is every 30 days, which matters where few are left."""
+    members = tag_cohorts(Inputs(spark, data_dir, as_of).subjects)
+    return confidence_bands(members, MONTHLY_GRID, ["cohort"], confidence).select(
+        "cohort", to_days("time_us").alias("time_days"), "at_risk", "survival", "lower", "upper"
+    )
+
+
 @job
 def compact_survival_curves(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, max_knots: int = 256

@@ -14,18 +14,23 @@ from staycurve.operators.labels import labelled
 from staycurve.runtime import concurrently, materialize, over_all_cores, small_table
 from staycurve.schemas import SOURCES, ddl
 from staycurve.settings import AS_OF
-from staycurve.sources.scoring_lines import parse_lines
+from staycurve.sources.scoring_lines import parse_lines, read_lines
 from staycurve.sources.tables import read_source
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The sources at ``location`` as of one time. ``ignored_ids`` overrides their ignore list."""
+    """The sources at ``location`` as of one time.
+
+    ``ignored_ids`` takes the place of their ignore list, and the CSV ``files`` at a path that of
+    their scoring lines.
+    """
 
     spark: SparkSession
     location: str
     as_of: datetime = AS_OF
     ignored_ids: Sequence[int] | None = None
+    files: str | None = None
 
     def open(self, *names: str) -> list[DataFrame]:
         """Several of the tables below. Opening one lists its files, so they open side by side."""
@@ -61,6 +66,8 @@ class Inputs:
     @cached_property
     def lines(self) -> DataFrame:
         """The lines handed in for scoring, parsed and judged."""
+        if self.files is not None:
+            return parse_lines(read_lines(self.spark, self.files))
         lines = read_source(self.spark, self.location, "scoring_lines")
         return parse_lines(over_all_cores(lines, "line_id"))
 

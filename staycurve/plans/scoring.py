@@ -1,4 +1,8 @@
-"""Jobs that check records handed in for scoring and apply a saved model to them."""
+"""Jobs that check records handed in for scoring and apply a saved model to them.
+
+The records are the source table ``scoring_lines`` or, where a job is given ``files``, the CSV files
+at that path.
+"""
 
 from datetime import datetime
 
@@ -28,16 +32,17 @@ from staycurve.sources.scoring_lines import rejected_lines, valid_records
 
 @job
 def scoring_file_ingest(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, files: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Sort the handed-in lines into typed ``records`` and ``rejected`` lines with a reason."""
-    return _ingest(Inputs(spark, data_dir), output_folder(spark, output_dir))
+    return _ingest(Inputs(spark, data_dir, files=files), output_folder(spark, output_dir))
 
 
 @job
-def scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_report(spark: SparkSession, data_dir: str, *, files: str | None = None) -> DataFrame:
     """Describe each valid handed-in record in words and formatted amounts."""
-    return scoring_records(valid_records(Inputs(spark, data_dir).lines), keep=["line_id"])
+    records = valid_records(Inputs(spark, data_dir, files=files).lines)
+    return scoring_records(records, keep=["line_id"])
 
 
 @job
@@ -103,6 +108,7 @@ def score_feature_files(
     data_dir: str,
     *,
     as_of: datetime = AS_OF,
+    files: str | None = None,
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -111,7 +117,7 @@ def score_feature_files(
     Uses the model in ``model_dir``, or else fits and saves one. Delivers ``curve_sheet``, with a
     column per time, the scored ``records`` and the ``rejected`` lines.
     """
-    inputs, out = Inputs(spark, data_dir, as_of), output_folder(spark, output_dir)
+    inputs, out = Inputs(spark, data_dir, as_of, files=files), output_folder(spark, output_dir)
     model, records = concurrently(
         spark, lambda: scoring_model(inputs, model_dir, out), lambda: _ingest(inputs, out)
     )

@@ -14,7 +14,7 @@ from staycurve.forest.validation import Folds, forest_brier
 from staycurve.functions.times import moment
 from staycurve.operators.accounts import as_known_at
 from staycurve.operators.brier import on_whole_grid
-from staycurve.operators.calibration import calibration
+from staycurve.operators.calibration import calibration, forecast_skill
 from staycurve.operators.features import build_feature_table
 from staycurve.operators.grids import followup_grid
 from staycurve.operators.labels import labelled
@@ -144,6 +144,20 @@ def churn_backtest(
     return outlook.join(outcomes, KEY).select(KEY, "age_days", "churn_probability", "cancelled")
 
 
+@job
+def backtest_skill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = BACKTEST_CUTOFF,
+    horizon_days: float = HORIZON_DAYS,
+    forest: ForestSettings = DEFAULT_FOREST,
+) -> DataFrame:
+    """Reduce the backtest to the figures that say whether the watchlist can be trusted."""
+    options = {"cutoff": cutoff, "horizon_days": horizon_days, "forest": forest}
+    return forecast_skill(materialize(churn_backtest(spark, data_dir, **options)))
+
+
 def half_day_brier(folds: Folds, model: SurvivalForest) -> DataFrame:
     """The last fold's Brier curve, with nulls where it or the other folds were not followed."""
     test = folds.test(folds.last)

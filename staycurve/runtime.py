@@ -33,7 +33,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    # Renamed columns are new to the analyzer, so the result can be joined back to its own source.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:

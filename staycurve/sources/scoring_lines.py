@@ -4,9 +4,10 @@ Spark's CSV reader forgives stray quotes and accepts ``inf`` or padded numbers,
 matched against the record format here, with built-in functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycurve.operators.ordered import ranked
 from staycurve.schemas import FEATURE_TABLE, KEY
 
 VALID, REJECTED, SKIPPED = "valid", "rejected", "skipped"
@@ -25,6 +26,19 @@ _FORMATS = {
 }
 
 
+def read_lines(spark: SparkSession, files: str) -> DataFrame:
+    """The lines of some CSV files in the shape of ``scoring_lines``, numbered in order of path."""
+    lines = spark.read.text(files).selectExpr(
+        "_metadata.file_name",
+        "value AS line",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS place_in_block",
+    )
+    numbered = ranked(lines, ["file_path", "file_block_start", "place_in_block"], "line_id")
+    return numbered.select("line_id", "file_name", "line")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed values, its ``status`` and, if it is rejected, the ``reason``.
 

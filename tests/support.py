@@ -14,7 +14,7 @@ from staycurve.sql_definitions import definition
 # Settings under which small data takes the paths of large data: many blocks, no broadcast by size.
 SPREAD_OUT = {
     "spark.sql.shuffle.partitions": "4",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -32,18 +32,22 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
-def run_selected(request, run):
-    """Call ``run`` with the ``name`` of each selected test that uses the requesting fixture.
+def run_all(run, names):
+    """Call ``run`` with each name, and return the finished futures by name.
 
-    Small jobs mostly wait on Spark's scheduling, so a few run at a time. Each test then takes its
-    own finished future, which raises whatever its job raised.
+    Small jobs mostly wait on Spark's scheduling, so a few run at a time. A test then takes its own
+    future, which raises whatever its job raised.
     """
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=5) as pool:
         return {name: pool.submit(run, name) for name in names}
 
 
+def run_selected(request, run):
+    """:func:`run_all` for the ``name`` of each selected test that uses the requesting fixture."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    return run_all(run, [test.callspec.params["name"] for test in tests])
+
+
 def to_spark(spark, table):
     """A pandas table as a DataFrame, with nulls for NaN."""
     return spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))

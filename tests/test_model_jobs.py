@@ -1,23 +1,39 @@
 """The model jobs end to end: accuracy on the sample tables, and what they deliver."""
 
 from datetime import timedelta
+from inspect import signature
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from staycurve.catalog import all_jobs
 from staycurve.forest.settings import ForestSettings
-from staycurve.plans import forecasts, scoring, validation
+from staycurve.plans import scoring, validation
 from staycurve.plans.study import survival_study
-from staycurve.plans.training import train_churn_model
+from staycurve.runtime import materialize
 from staycurve.schemas import FEATURES, KEY
 from staycurve.settings import BACKTEST_CUTOFF
 from staycurve.sources.folders import Folder
 from staycurve.sources.model_store import load_model
 from tests import brute_force
 from tests.made_up import awkward_tables, write_sources
-from tests.support import assert_as_defined, assert_rows, defined, fetch
-
+from tests.support import assert_as_defined, assert_rows, defined, fetch, run_all
+
+SAMPLE_JOBS = [
+    "churn_watchlist",
+    "cross_validated_risk",
+    "forest_brier_curve",
+    "forest_calibration",
+    "forest_tuning",
+    "model_store_reload",
+    "permutation_importance",
+    "predict_risk",
+    "predict_survival_curves",
+    "score_feature_files",
+    "survival_forest_fit",
+    "train_churn_model",
+]
 FEW_TREES = ForestSettings(n_trees=6)
 
 
@@ -38,13 +54,26 @@ def features(small_data):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, small_data, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("trained")
-    return folder, fetch(train_churn_model(spark, small_data, output_dir=str(folder)), "fold")
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def result(spark, small_data, outputs):
+    """Gives a job's result on the sample tables. Each job delivers to its folder in ``outputs``."""
+    jobs = all_jobs()
 
+    def run(name):
+        delivers = "output_dir" in signature(jobs[name]).parameters
+        options = {"output_dir": str(outputs / name)} if delivers else {}
+        return materialize(jobs[name](spark, small_data, **options))
 
-def test_training_validates_saves_and_accounts_for_every_row(spark, features, trained):
-    folder, scores = trained
+    futures = run_all(run, SAMPLE_JOBS)
+    return lambda name, *order: fetch(futures[name].result(), *order)
+
+
+def test_training_validates_saves_and_accounts_for_every_row(spark, features, result, outputs):
+    folder, scores = outputs / "train_churn_model", result("train_churn_model", "fold")
     counts = pd.read_parquet(folder / "label_counts").set_index("status").n_rows
     brier = pd.read_parquet(folder / "brier_curve")
     assert scores.fold.tolist() == [1, 2, 3, 4, 5]
@@ -56,8 +85,9 @@ def test_training_validates_saves_and_accounts_for_every_row(spark, features, tr
     assert load_model(Folder(spark, str(folder / "model"))).n_rows == scores.n_train[4]
 
 
-def test_the_holdout_is_scored_without_the_sources(spark, features, trained, tmp_path):
-    folders = {"training_dir": str(trained[0]), "output_dir": str(tmp_path)}
+@pytest.mark.usefixtures("result")
+def test_the_holdout_is_scored_without_the_sources(spark, features, outputs, tmp_path):
+    folders = {"training_dir": str(outputs / "train_churn_model"), "output_dir": str(tmp_path)}
     points = fetch(scoring.score_holdout(spark, "no sources here", **folders))
     curves = as_curves(points, KEY, "time_days")
     outcomes = points.drop_duplicates(KEY).set_index(KEY).sort_index()
@@ -70,19 +100,19 @@ def test_the_holdout_is_scored_without_the_sources(spark, features, trained, tmp
         assert sorted(pd.read_parquet(tmp_path / name)[KEY]) == curves.index.tolist()
 
 
-def test_handed_in_records_are_scored_and_exported(spark, small_data, tmp_path):
-    points = fetch(scoring.score_feature_files(spark, small_data, output_dir=str(tmp_path)))
+def test_handed_in_records_are_scored_and_exported(result, small_data, outputs):
+    points = result("score_feature_files")
     curves = as_curves(points, "line_id", "time_days")
     lines = defined("scoring_file_ingest", small_data).to_pandas().set_index("line_id").sort_index()
-    sheet = pd.read_parquet(tmp_path / "curve_sheet").sort_values("line_id")
+    sheet = pd.read_parquet(outputs / "score_feature_files/curve_sheet").sort_values("line_id")
     assert curves.index.equals(lines.index) and curves.columns.tolist() == list(range(0, 1501, 30))
     assert concordance_of(lines, 1 - curves[210]) >= 0.70
     np.testing.assert_array_equal(sheet["Day_210.0000000"], curves[210])
-    assert pd.read_parquet(tmp_path / "rejected").reason.notna().all()
+    assert pd.read_parquet(outputs / "score_feature_files/rejected").reason.notna().all()
 
 
-def test_listed_nodes_describe_the_labelled_rows(spark, small_data):
-    nodes = fetch(forecasts.survival_forest_fit(spark, small_data), "tree", "node")
+def test_listed_nodes_describe_the_labelled_rows(result, small_data):
+    nodes = result("survival_forest_fit", "tree", "node")
     filled = defined("mean_impute", small_data).to_pandas()
     values = {feature: filled[feature].to_numpy() for feature in FEATURES}
     assert nodes.tree.nunique() == 100 and nodes.depth.max() == 10
@@ -96,11 +126,11 @@ def test_listed_nodes_describe_the_labelled_rows(spark, small_data):
     assert not pending
 
 
-def test_predictions_order_the_cancellations_and_survive_a_reload(spark, small_data, features):
-    risks = fetch(forecasts.predict_risk(spark, small_data), KEY).set_index(KEY)
-    points = fetch(forecasts.predict_survival_curves(spark, small_data))
+def test_predictions_order_the_cancellations_and_survive_a_reload(result, features):
+    risks = result("predict_risk", KEY).set_index(KEY)
+    points = result("predict_survival_curves")
     curves = as_curves(points, KEY, "time_days")
-    reloaded = fetch(forecasts.model_store_reload(spark, small_data), KEY)
+    reloaded = result("model_store_reload", KEY)
     assert risks.index.equals(features.index) and curves.index.equals(features.index)
     assert concordance_of(features, risks.risk) >= 0.78
     assert concordance_of(features, 1 - curves[210]) >= 0.78
@@ -110,8 +140,8 @@ def test_predictions_order_the_cancellations_and_survive_a_reload(spark, small_d
     np.testing.assert_allclose(reloaded.survival_after, curves[210])
 
 
-def test_the_watchlist_ranks_every_active_customer(spark, small_data, features):
-    listed = fetch(forecasts.churn_watchlist(spark, small_data), "place")
+def test_the_watchlist_ranks_every_active_customer(result, features):
+    listed = result("churn_watchlist", "place")
     active = features.query("survival_days >= 0 and is_deleted == 0")
     assert sorted(listed[KEY]) == active.index.tolist()
     assert listed.place.tolist() == list(range(1, len(active) + 1))
@@ -123,39 +153,39 @@ def test_the_watchlist_ranks_every_active_customer(spark, small_data, features):
     np.testing.assert_allclose(listed.mrr_at_risk, fees * listed.churn_probability)
 
 
-def test_cross_validated_concordance_can_be_recomputed(spark, small_data):
-    risks = fetch(validation.cross_validated_risk(spark, small_data))
+def test_cross_validated_concordance_can_be_recomputed(result):
+    risks = result("cross_validated_risk")
     indexes = {fold: concordance_of(rows, rows.risk) for fold, rows in risks.groupby("fold")}
     np.testing.assert_allclose(risks.fold_c_index, risks.fold.map(indexes))
     np.testing.assert_allclose(risks.mean_c_index, np.mean(list(indexes.values())))
     assert len(indexes) == 5 and risks.mean_c_index[0] >= 0.75
 
 
-def test_the_forest_beats_the_overall_curve(spark, small_data, tmp_path):
-    curve = fetch(validation.forest_brier_curve(spark, small_data, output_dir=str(tmp_path)))
-    reported = pd.read_parquet(tmp_path / "mean_brier")
+def test_the_forest_beats_the_overall_curve(result, outputs):
+    curve = result("forest_brier_curve")
+    reported = pd.read_parquet(outputs / "forest_brier_curve/mean_brier")
     assert len(curve) == 2998 and curve.brier.isna().equals(curve.baseline_brier.isna())
     assert reported.mean_brier[0] == pytest.approx(curve.brier.mean())
     assert curve.brier.mean() < curve.baseline_brier.mean()
 
 
-def test_usage_is_the_most_important_feature(spark, small_data):
-    ranking = fetch(validation.permutation_importance(spark, small_data), "place")
+def test_usage_is_the_most_important_feature(result):
+    ranking = result("permutation_importance", "place")
     assert sorted(ranking.feature) == sorted(FEATURES)
     assert ranking.importance.is_monotonic_decreasing
     assert ranking.feature[0] == "sessions_count" and ranking.importance[0] > 0.1
 
 
-def test_predictions_are_calibrated(spark, small_data):
-    deciles = fetch(validation.forest_calibration(spark, small_data), "decile")
+def test_predictions_are_calibrated(result):
+    deciles = result("forest_calibration", "decile")
     assert deciles.decile.tolist() == list(range(1, 11))
     assert deciles.predicted.is_monotonic_increasing
     assert (deciles.predicted - deciles.observed).abs().mean() <= 0.15
     assert deciles.observed[9] - deciles.observed[0] >= 0.5
 
 
-def test_tuning_chooses_an_accurate_forest(spark, small_data):
-    options = fetch(validation.forest_tuning(spark, small_data))
+def test_tuning_chooses_an_accurate_forest(result):
+    options = result("forest_tuning")
     (chosen,) = options.mean_c_index[options.chosen]
     assert len(options) == 6 and chosen == options.mean_c_index.max() >= 0.75
 
@@ -182,6 +212,12 @@ def test_the_backtest_knows_nothing_of_what_came_later(spark, awkward_data, tmp_
     pd.testing.assert_frame_equal(real.drop(columns="cancelled"), blind.drop(columns="cancelled"))
     assert real.cancelled.tolist() == expected and any(expected)
 
+    chance, cancelled = real.churn_probability, real.cancelled
+    lead = np.mean(np.sign(chance[cancelled].to_numpy()[:, None] - chance[~cancelled].to_numpy()))
+    figures = chance.mean(), cancelled.mean(), ((chance - cancelled) ** 2).mean(), (1 + lead) / 2
+    skill = validation.backtest_skill(spark, awkward_data, forest=forest)
+    assert_rows(skill, [(len(real), *figures)])
+
 
 def test_the_study_delivers_and_restarts_from_its_snapshot(spark, awkward_data, tmp_path):
     first, second = tmp_path / "first", tmp_path / "second"

@@ -10,7 +10,7 @@ from staycurve.plans.scoring import scoring_file_ingest
 from staycurve.schemas import FEATURE_TABLE
 from staycurve.sources.scoring_lines import parse_lines
 from tests.made_up import record
-from tests.support import to_spark
+from tests.support import settings, to_spark
 
 VALID = [
     ("restaurant_id", "-9223372036854775808", -(2**63)),
@@ -82,6 +82,15 @@ def test_ingest_accounts_for_every_line(spark, awkward_data, tmp_path):
     assert set(rejected.file_name) == {"a.csv"} and rejected.reason.notna().all()
 
 
+def test_csv_files_are_numbered_in_order_even_when_split(spark, tmp_path):
+    for name, ids in (("a.csv", range(2, 400)), ("b.csv", range(401, 450))):
+        lines = [",".join(FEATURE_TABLE), *(record(restaurant_id=str(key)) for key in ids)]
+        (tmp_path / name).write_text("\r\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        records = scoring_file_ingest(spark, "no tables here", files=str(tmp_path)).collect()
+    assert len(records) == 447 and all(row.line_id == row.restaurant_id for row in records)
+
+
 def test_money_is_rounded_from_the_exact_binary_value(spark):
     amounts = [1234.125, 2.675, 0.005, 0.375, -0.001, 0.995, 99.999, 1e15 + 0.125, 1e23, None]
     texts = to_spark(spark, pd.DataFrame({"amount": amounts})).select(money("amount", "R$"))

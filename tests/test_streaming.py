@@ -18,7 +18,7 @@ from staycurve.streaming.activity import stream_silent_spells
 from staycurve.streaming.refresh import FeatureRefresh, incremental_feature_refresh
 from staycurve.streaming.scoring import stream_scoring
 from tests.made_up import awkward_tables, write_sources
-from tests.support import assert_as_defined, assert_rows
+from tests.support import assert_as_defined, assert_rows, run_selected
 
 STREAMED_TABLES = {
     "stream_last_activity": ["table_sessions"],
@@ -47,9 +47,9 @@ def lose_last_acknowledgement(output):
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_batches_with_a_crash_and_a_restart(spark, tmp_path, name):
-    data, output = tmp_path / "data", tmp_path / "output"
+def follow_deliveries(spark, folder, name):
+    """Check a job after two deliveries, and after a crash and a third. Returns its batch count."""
+    data, output = folder / "data", folder / "output"
 
     def run():
         result = all_jobs()[name](spark, str(data), files_per_batch=1, output_dir=str(output))
@@ -62,6 +62,18 @@ def test_shuffled_batches_with_a_crash_and_a_restart(spark, tmp_path, name):
     lose_last_acknowledgement(output)
     write_sources(data, "third", **third)
     run()
+    return len(list(output.glob("checkpoint/commits/[0-9]*")))
+
+
+@pytest.fixture(scope="module")
+def batches_followed(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+    return run_selected(request, lambda name: follow_deliveries(spark, folder / name, name))
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_shuffled_batches_with_a_crash_and_a_restart(batches_followed, name):
+    assert batches_followed[name].result() == 3
 
 
 def test_late_sessions_shorten_and_withdraw_a_warning(spark, tmp_path):
