@@ -20,7 +20,7 @@ from staycurve.operators.scaling import FeatureScaler
 from staycurve.operators.sheets import from_sheet, to_sheet
 from staycurve.plans.inputs import Inputs
 from staycurve.plans.preparation import saved_scaler
-from staycurve.plans.training import train_churn_model, training_folder
+from staycurve.plans.training import train_churn_model
 from staycurve.runtime import concurrently, materialize
 from staycurve.schemas import FEATURES, KEY
 from staycurve.settings import AS_OF, MONTHLY_GRID
@@ -83,7 +83,7 @@ def score_holdout(
     ``training_dir`` is the output of ``train_churn_model``, which is run first if it is not there.
     Delivers ``curves``, the ``scored_rows`` as read and as ``prepared_rows``, and a ``report``.
     """
-    trained = training_folder(spark, data_dir, as_of, training_dir)
+    trained = output_folder(spark, training_dir)
     if not (has_model(trained / "model") and (trained / "holdout").exists()):
         train_churn_model(spark, data_dir, as_of=as_of, output_dir=trained.path)
     model, rows = load_model(trained / "model"), read_feature_csv(trained, "holdout")

@@ -103,10 +103,10 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-def output_folder(spark: SparkSession, output_dir: str | None, name: str | None = None) -> Folder:
-    """Where a job delivers: ``output_dir``, or else a new or named folder in the shared one."""
+def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
+    """Where a job delivers: ``output_dir``, or else a new folder in the session's shared one."""
     if output_dir is not None:
         return Folder(spark, output_dir)
-    folder = Folder(spark, shared_folder(spark)) / "staycurve" / (name or uuid.uuid4().hex)
+    folder = Folder(spark, shared_folder(spark)) / "staycurve" / uuid.uuid4().hex
     logger.info("No output folder was given; delivering to %s", folder.path)
     return folder

@@ -31,9 +31,7 @@ class KeyedTable:
         """The current rows, or the rows as they stood before a batch."""
         return self._merge(self._layers(before))
 
-    def upsert(
-        self, batch: int, rows: DataFrame, replacing: DataFrame | None = None, **note: object
-    ) -> DataFrame:
+    def upsert(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Insert or update ``rows``, and remove the keys in ``replacing`` that they do not renew.
 
         Returns the batch's rows as stored, which are cheaper to use again than their source.
@@ -48,7 +46,7 @@ class KeyedTable:
             if whole:
                 merged = self._merge([(batch, "changes"), *layers])
                 self._write(batch, "whole", self._marked(merged))
-            self.versions.commit(batch, {"whole": whole, **note})
+            self.versions.commit(batch, {"whole": whole})
         return self._merge([(batch, "changes")])
 
     def combine(self, batch: int, rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -56,7 +54,7 @@ class KeyedTable:
 
         Files are sorted by key, so only the range of the first key column in ``rows`` is read.
         """
-        if self.versions.committed(before=batch):
+        if self._layers(batch):
             fresh, leading = materialize(rows), F.col(self._key[0])
             in_range = leading.between(*fresh.agg(F.min(leading), F.max(leading)).first())
             stored = self.read(before=batch).where(in_range).join(fresh, self._key, "left_semi")
@@ -75,7 +73,7 @@ class KeyedTable:
 
     def _write(self, batch: int, part: str, rows: DataFrame) -> bool:
         """Store a part of a batch unless the batch is committed, and say whether it was stored."""
-        if batch in self.versions.committed():
+        if batch in self.versions:
             # A stateful stream saves its state only if the replayed rows are computed again.
             rows.write.format("noop").mode("append").save()
             return False
@@ -84,8 +82,8 @@ class KeyedTable:
 
     def _layers(self, before: int | None) -> list[tuple[int, str]]:
         """The batches and parts that make up the table, newest first."""
-        layers = []
-        for batch in reversed(self.versions.committed(before)):
+        end, layers = self.versions.next_number() if before is None else before, []
+        for batch in (number for number in reversed(range(end)) if number in self.versions):
             if self.versions.note(batch)["whole"]:
                 return [*layers, (batch, "whole")]
             layers.append((batch, "changes"))

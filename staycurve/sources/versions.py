@@ -16,10 +16,12 @@ class Versions:
 
     root: Folder
 
-    def committed(self, before: int | None = None) -> list[int]:
-        """The committed version numbers, ascending; with ``before``, only those below it."""
-        numbers = (int(name.removesuffix(".json")) for name in (self.root / "commits").names())
-        return sorted(number for number in numbers if before is None or number < before)
+    def __contains__(self, number: int) -> bool:
+        return (self.root / "commits" / f"{number}.json").exists()
+
+    def committed(self) -> list[int]:
+        """The committed version numbers, ascending."""
+        return sorted(int(name.removesuffix(".json")) for name in (self.root / "commits").names())
 
     def next_number(self) -> int:
         """The number after the latest committed one, starting from 0."""

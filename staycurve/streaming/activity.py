@@ -105,9 +105,9 @@ def stream_silent_spells(
 
     def revise(batch: int, changed: DataFrame) -> None:
         affected = stretches.upsert(batch, changed).select(KEY).distinct()
-        current = silent_spells(stretches.read().join(affected, KEY, "left_semi"), as_of)
+        known = stretches.read(before=batch + 1).join(affected, KEY, "left_semi")
         previous = spells.read(before=batch).join(affected, KEY, "left_semi")
-        spells.upsert(batch, current, replacing=previous)
+        spells.upsert(batch, silent_spells(known, as_of), replacing=previous)
 
     catch_up(updates, out, revise, mode="update")
     return spells.read()

@@ -52,7 +52,7 @@ def stream_cohort_life_table(
 
     def rebuild(batch: int, changed: DataFrame) -> None:
         counts.upsert(batch, changed)
-        curves = life_table(counts.read(), ["cohort"]).frame
+        curves = life_table(counts.read(before=batch + 1), ["cohort"]).frame
         tables.replace(batch, curves.withColumn("age_days", whole_steps(F.col("time_us"), DAY_US)))
 
     catch_up(updates, out, rebuild, mode="update")

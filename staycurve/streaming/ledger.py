@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.operators.activity import activity_anchors, activity_features
+from staycurve.runtime import concurrently
 from staycurve.schemas import KEY, PRICE, SOURCES, ddl
 from staycurve.sources.batch_log import BatchLog
 from staycurve.sources.folders import Folder
@@ -28,21 +29,26 @@ class ActivityLedger:
     def absorb(self, batch: int, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Take in a batch of sessions, and return its restaurants' ids and activity features."""
         named = sessions.where(F.col(KEY).isNotNull())
-        anchors = self._anchors.combine(
-            batch,
-            activity_anchors(named),
-            last_created_at=F.max("last_created_at"),
-            n_sessions=F.sum("n_sessions"),
-            has_paid=F.bool_or("has_paid"),
-        )
         priced = named.where(F.col("created_at").isNotNull() & (F.col(PRICE) >= 0))
-        self._log.write(batch, priced.withColumn("quarter", _quarter("created_at")))
-
+        anchors, _ = concurrently(
+            sessions.sparkSession,
+            lambda: self._move_anchors(batch, named),
+            lambda: self._log.write(batch, priced.withColumn("quarter", _quarter("created_at"))),
+        )
         latest = anchors.select(_quarter("last_created_at")).dropna().distinct().collect()
         reached = sorted({quarter - back for (quarter,) in latest for back in range(5)})
         history = self._log.read(through=batch).where(F.col("quarter").isin(reached))
         return anchors.select(KEY), activity_features(history, anchors)
 
+    def _move_anchors(self, batch: int, sessions: DataFrame) -> DataFrame:
+        return self._anchors.combine(
+            batch,
+            activity_anchors(sessions),
+            last_created_at=F.max("last_created_at"),
+            n_sessions=F.sum("n_sessions"),
+            has_paid=F.bool_or("has_paid"),
+        )
+
 
 def _quarter(time: str) -> Column:
     day = F.col(time).cast("date")

@@ -52,7 +52,7 @@ class FeatureRefresh:
         self._accounts = materialize(without_ignored(accounts, inputs.ignored))
 
         as_of = inputs.as_of.isoformat()
-        if not self.features.versions.committed():
+        if 0 not in self.features.versions:
             with_login = self._accounts.where(F.col("total_users").isNotNull())
             rows = with_login.unionByName(self.features.read(), allowMissingColumns=True)
             self.features.replace(0, rows, as_of=as_of)
@@ -77,7 +77,7 @@ class FeatureRefresh:
 
     def apply(self, batch: int) -> None:
         """Update, insert or remove the rows of a batch's restaurants, unless that is done."""
-        if batch in self.features.versions.committed():
+        if batch in self.features.versions:
             return
         if self.pending()[:1] != [batch]:
             raise ValueError(f"Batch {batch} is not the next one of those due, {self.pending()}.")
