@@ -127,6 +127,11 @@ class SurvivalForest:
         time_us = round(days * DAY_US)
         return self.survival(TimeGrid(time_us, time_us + 1))[0]
 
+    @property
+    def durations(self) -> DataFrame:
+        """The distinct training durations, in ``time_us``."""
+        return self.timeline.where("n_events + n_censored > 0").select("time_us")
+
     @property
     def max_grid_size(self) -> int:
         """For how many times a task can hold the values of all leaves."""

@@ -50,21 +50,21 @@ class SplitSearch:
         weight by feature and bin; and event weight by time.
         """
         n_bins, tried = self.settings.n_bins, self._tried(tree, nodes)
-        n_tried = tried.shape[1]
         weight, time_bin = rows["weight"].astype(float), rows["time_bin"].astype(np.intp)
-        events = weight * rows["event"]
-        bins = _bins_of(rows, tried.T.take(slot, axis=1))
-        cell = (slot * n_tried + np.arange(n_tried)[:, None]) * n_bins + bins
-        parts = [
-            (cell * n_bins + time_bin, np.tile(weight, n_tried)),
-            (cell, None),
-            (cell, np.tile(events, n_tried)),
-            (slot * n_bins + time_bin, events),
-        ]
-        return [
-            np.bincount(cells.ravel(), amounts, len(nodes) * size).reshape(len(nodes), size)
-            for (cells, amounts), size in zip(parts, self.histogram_sizes)
-        ]
+        events, first_cell = weight * rows["event"], slot * n_bins
+
+        def count(cells: np.ndarray, amounts: np.ndarray | None, size: int) -> np.ndarray:
+            return np.bincount(cells, amounts, len(nodes) * size).reshape(len(nodes), size)
+
+        def of_feature(feature_by_node: np.ndarray) -> tuple[np.ndarray, ...]:
+            cells = first_cell + _bins_of(rows, feature_by_node[slot])
+            by_bin = count(cells, None, n_bins), count(cells, events, n_bins)
+            cells *= n_bins
+            cells += time_bin
+            return count(cells, weight, n_bins * n_bins), *by_bin
+
+        parts = zip(*map(of_feature, tried.T))
+        return [*map(np.hstack, parts), count(first_cell + time_bin, events, n_bins)]
 
     def best_splits(self, tree: int, nodes: np.ndarray, histograms: list[np.ndarray]) -> np.ndarray:
         """The allowed split with the largest log-rank statistic, for each node that has one."""
@@ -134,4 +134,4 @@ def _chi_squares(
 
 def _bins_of(rows: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Each row's bin of the feature at its own position. The bins are a row's first bytes."""
-    return rows.view(np.uint8).take(np.arange(len(rows)) * rows.itemsize + features)
+    return rows.view(np.uint8).take(np.arange(0, rows.nbytes, rows.itemsize) + features)

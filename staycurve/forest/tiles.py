@@ -73,8 +73,7 @@ def map_curves(
     """Call ``summarize`` on each tile's rows, its times and their matrix of predicted survival."""
     spark, trees, n_features = rows.sparkSession, model.trees, len(model.scaler.features)
     if grid is None:
-        starts, length = _timeline_periods(model)
-        times = model.timeline.where(F.col("n_events") + F.col("n_censored") > 0)
+        (starts, length), times = _timeline_periods(model), model.durations
     else:
         per_core = math.ceil(grid.size / spark.sparkContext.defaultParallelism)
         length = min(max(per_core, 64), model.max_grid_size)

@@ -6,14 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from staycurve.functions.arrays import chunks
+from staycurve.functions.arrays import CACHED_ROWS, chunks
 
 ROOT = 1
 NO_SPLIT = -1
 
-# Few enough rows to stay in the processor's cache all the way down a tree.
-_ROUTED_AT_ONCE = 5_000
-
 
 @dataclass(frozen=True)
 class Trees:
@@ -65,7 +62,7 @@ class Trees:
         row_start = (np.arange(len(values)) if rows is None else rows) * values.shape[1]
         depth = int(np.flatnonzero(is_split).max(initial=0)).bit_length()
         leaves = np.empty(len(row_start), dtype=np.intp)
-        for chunk in chunks(len(row_start), _ROUTED_AT_ONCE):
+        for chunk in chunks(len(row_start), CACHED_ROWS):
             starts, node = row_start[chunk], ROOT
             for _ in range(depth):
                 node = left[node] + (cells[starts + column[node]] > threshold[node])

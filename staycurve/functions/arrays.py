@@ -7,6 +7,9 @@ import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
 
+# Few enough rows for a chain of NumPy operations to stay in the processor's cache.
+CACHED_ROWS = 8_000
+
 
 def columns_of(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     """The named columns as NumPy arrays."""

@@ -36,6 +36,28 @@ def brier_score(event_loss: Column, survivor_loss: Column, n_subjects: Column) -
     return (event_loss + ratio_or_zero(survivor_loss, F.col("uncensored"))) / n_subjects
 
 
+def prediction_brier(
+    points: DataFrame, subjects: DataFrame, curve: DataFrame, grid: TimeGrid, key: str = KEY
+) -> DataFrame:
+    """Score any model from its ``points``: a predicted ``survival`` per subject and grid time.
+
+    ``curve`` is the life table of the model's training subjects. The result has ``time_us``,
+    ``n_subjects`` and ``brier``.
+    """
+    outcomes = censoring_weights(subjects.select(key, "time_us", "event"), curve, key)
+    survival, survives = F.col("survival"), F.col("duration_us") > F.col("time_us")
+    losses = (
+        points.join(outcomes.select(key, F.col("time_us").alias("duration_us"), "weight"), key)
+        .groupBy("time_us")
+        .agg(
+            F.sum(F.when(survives, 0).otherwise(survival**2 * F.col("weight"))).alias("event_loss"),
+            F.sum(F.when(survives, (1 - survival) ** 2).otherwise(0)).alias("survivor_loss"),
+            F.count("*").alias("n_subjects"),
+        )
+    )
+    return _scored(losses, curve, grid).select("time_us", "n_subjects", "brier")
+
+
 def group_model_brier(
     subjects: DataFrame, models: Mapping[str, Column], grid: TimeGrid
 ) -> DataFrame:
@@ -66,12 +88,16 @@ def group_model_brier(
             F.sum(F.col("n_ended") + F.col("at_risk")).alias("n_subjects"),
         )
     )
-    score = brier_score(F.col("event_loss"), F.col("survivor_loss"), F.col("n_subjects"))
-    censoring = read_on_grid(overall, grid).select("time_us", "uncensored")
-    return losses.join(censoring, "time_us").select("model", "time_us", score.alias("brier"))
+    return _scored(losses, overall, grid).select("model", "time_us", "brier")
 
 
 def on_whole_grid(scores: DataFrame, grid: TimeGrid, columns: Sequence[str]) -> DataFrame:
     """One row per grid time, in ``time_days``, with nulls where there is no score."""
     padded = grid.frame(scores.sparkSession).join(scores, "time_us", "left")
     return padded.select(to_days("time_us").alias("time_days"), *columns)
+
+
+def _scored(losses: DataFrame, curve: DataFrame, grid: TimeGrid) -> DataFrame:
+    censoring = read_on_grid(curve, grid).select("time_us", "uncensored")
+    score = brier_score(F.col("event_loss"), F.col("survivor_loss"), F.col("n_subjects"))
+    return losses.join(censoring, "time_us").withColumn("brier", score)

@@ -88,15 +88,14 @@ class Ordered:
     n_blocks: int
     order: Sequence[Column | str]
     by: Sequence[str]
+    is_placed: bool = False
+    """Whether Spark knows that each block has a task to itself."""
 
     @classmethod
     def of(cls, frame: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> Ordered:
         """Cut ``frame``. ``order`` should tell a group's rows apart, since ties share a block."""
         blocks = range_blocks(frame, [*by, *order], _BLOCK)
-        n_blocks = blocks.rdd.getNumPartitions()
-        if n_blocks > 1:
-            blocks = blocks.repartitionById(n_blocks, F.col(_BLOCK))
-        return cls(blocks, n_blocks, order, by)
+        return cls(blocks, blocks.rdd.getNumPartitions(), order, by)
 
     @property
     def frame(self) -> DataFrame:
@@ -106,17 +105,25 @@ class Ordered:
     def scan(self, **scans: Scan) -> Ordered:
         """Add one column per keyword."""
         rows = Window.partitionBy(_BLOCK, *self.by).orderBy(*self.order)
-        local = self.blocks.withColumns({name: scan.within(rows) for name, scan in scans.items()})
+        within = {name: scan.within(rows) for name, scan in scans.items()}
         if self.n_blocks <= 1:
-            return replace(self, blocks=local)
+            return replace(self, blocks=self.blocks.withColumns(within))
 
-        carries = self._carries(local.withColumn(_POSITION, F.row_number().over(rows)), scans)
+        numbered = self.blocks.withColumns(within | {_POSITION: F.row_number().over(rows)})
+        carries = self._carries(numbered, scans)
         same_block = [F.col(key).eqNullSafe(F.col(f"_carry_{key}")) for key in (_BLOCK, *self.by)]
         finals = {
             name: scan.combine(F.col(name), F.col(f"_carry_{name}")) for name, scan in scans.items()
         }
-        joined = local.join(F.broadcast(carries), same_block, "left")
-        return replace(self, blocks=joined.withColumns(finals).drop(*carries.columns))
+        joined = self._placed().withColumns(within).join(F.broadcast(carries), same_block, "left")
+        scanned = joined.withColumns(finals).drop(*carries.columns)
+        return replace(self, blocks=scanned, is_placed=True)
+
+    def _placed(self) -> DataFrame:
+        """One block per task. The window's own hash shuffle would give some tasks several."""
+        if self.is_placed:
+            return self.blocks
+        return self.blocks.repartitionById(self.n_blocks, F.col(_BLOCK))
 
     def _carries(self, local: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         summaries = local.groupBy(_BLOCK, *self.by).agg(

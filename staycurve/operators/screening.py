@@ -70,7 +70,7 @@ def _cells(
     columns = [*features, "time_us"]
     edges = [
         np.union1d(cuts.values, np.nextafter(cuts.values, -np.inf))
-        for cuts in quantile_cuts(subjects, columns, n_bins, exact=False)
+        for cuts in quantile_cuts(subjects, columns, n_bins, exact=True)
     ]
     binned = subjects.withColumn("bins", bin_array(columns, edges))
     position = F.array_position(F.lit(list(features)), F.col("feature")) - 1

@@ -14,6 +14,9 @@ from staycurve.forest.model import SurvivalForest
 from staycurve.forest.tiles import predict_points
 from staycurve.functions.text import yes_no_or_blank
 from staycurve.functions.times import to_days
+from staycurve.operators.brier import prediction_brier
+from staycurve.operators.grids import followup_grid
+from staycurve.operators.labels import labelled
 from staycurve.operators.profiling import missing_counts
 from staycurve.operators.reports import scoring_records
 from staycurve.operators.scaling import FeatureScaler
@@ -128,6 +131,30 @@ def score_feature_files(
     )
 
 
+@job
+def scoring_brier_curve(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    files: str | None = None,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Check a saved model against the handed-in records that carry their own outcome.
+
+    Gives the Brier score every 30 days, over the range for which both those records and the
+    model's training rows were followed.
+    """
+    inputs = Inputs(spark, data_dir, as_of, files=files)
+    model = scoring_model(inputs, model_dir, output_folder(spark, output_dir))
+    subjects = materialize(labelled(valid_records(inputs.lines)).drop("fantasy_name"))
+    grid = MONTHLY_GRID.within(followup_grid(subjects, model.durations))
+    points = predict_points(model, subjects.drop("time_us"), grid, key="line_id")
+    scores = prediction_brier(points, subjects, model.timeline, grid, key="line_id")
+    return scores.select(to_days("time_us").alias("time_days"), "n_subjects", "brier")
+
+
 def scoring_model(inputs: Inputs, model_dir: str | None, out: Folder) -> SurvivalForest:
     """Load the model in ``model_dir``. Without one, first fit and save a model in ``out``, once."""
     if model_dir is not None:

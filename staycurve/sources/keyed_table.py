@@ -62,10 +62,10 @@ class KeyedTable:
             rows = stored.unionByName(fresh).groupBy(*self._key).agg(*columns)
         return self.upsert(batch, rows)
 
-    def replace(self, batch: int, rows: DataFrame, **note: object) -> None:
+    def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         if self._write(batch, "whole", self._marked(rows)):
-            self.versions.commit(batch, {"whole": True, **note})
+            self.versions.commit(batch, {"whole": True})
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]

@@ -15,7 +15,7 @@ from staycurve.sources.folders import output_folder
 from staycurve.sources.keyed_table import KeyedTable
 from staycurve.sources.tables import read_source, stream_source
 from staycurve.streaming.ledger import ActivityLedger
-from staycurve.streaming.runner import catch_up
+from staycurve.streaming.runner import catch_up, pin_as_of
 
 
 @job
@@ -96,6 +96,7 @@ def stream_silent_spells(
     A late session that falls inside a gap shortens the warning, splits it or withdraws it.
     """
     out = output_folder(spark, output_dir)
+    pin_as_of(out, as_of)
     sessions = stream_source(spark, data_dir, "table_sessions", files_per_batch)
     updates = active_stretches(sessions, as_of)
     stretches = KeyedTable(out / "stretches", updates.schema, [KEY, "stretch"])

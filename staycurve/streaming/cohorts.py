@@ -16,7 +16,7 @@ from staycurve.settings import AS_OF
 from staycurve.sources.folders import output_folder
 from staycurve.sources.keyed_table import KeyedTable
 from staycurve.sources.tables import stream_source
-from staycurve.streaming.runner import catch_up
+from staycurve.streaming.runner import catch_up, pin_as_of
 
 _LIFE_TABLE = (
     "cohort string, age_days int, at_risk bigint, n_events bigint, n_censored bigint, "
@@ -39,6 +39,7 @@ def stream_cohort_life_table(
     cohort and day, and the curves are derived from them again after each batch.
     """
     inputs, out = Inputs(spark, data_dir, as_of), output_folder(spark, output_dir)
+    pin_as_of(out, as_of)
     restaurants = stream_source(spark, data_dir, "restaurants", files_per_batch)
     members = customers(account_features(restaurants, as_of), inputs.users, inputs.ignored)
     subjects = labelled(members, whole_steps(lifetime_us(as_of), DAY_US) * DAY_US)

@@ -17,6 +17,7 @@ from staycurve.sources.folders import Folder, output_folder
 from staycurve.sources.keyed_table import KeyedTable
 from staycurve.sources.versions import Versions
 from staycurve.streaming.ledger import ActivityLedger
+from staycurve.streaming.runner import pin_as_of
 
 
 @job
@@ -44,6 +45,7 @@ class FeatureRefresh:
     """
 
     def __init__(self, inputs: Inputs, folder: Folder) -> None:
+        pin_as_of(folder, inputs.as_of)
         self.features = KeyedTable(folder / "features", ddl(FEATURE_TABLE), [KEY])
         self._ranges = Versions(folder / "batches")
         self._ledger = ActivityLedger(folder / "ledger")
@@ -51,13 +53,10 @@ class FeatureRefresh:
         accounts = accounts_with_logins(inputs.restaurants, inputs.users, inputs.as_of)
         self._accounts = materialize(without_ignored(accounts, inputs.ignored))
 
-        as_of = inputs.as_of.isoformat()
         if 0 not in self.features.versions:
             with_login = self._accounts.where(F.col("total_users").isNotNull())
             rows = with_login.unionByName(self.features.read(), allowMissingColumns=True)
-            self.features.replace(0, rows, as_of=as_of)
-        if (stored_as_of := self.features.versions.note(0)["as_of"]) != as_of:
-            raise ValueError(f"The table in {folder.path} is as of {stored_as_of}, not {as_of}.")
+            self.features.replace(0, rows)
 
     def plan(self, n_batches: int) -> None:
         """Divide the session ids above those already planned into equally wide ranges."""

@@ -13,7 +13,7 @@ from staycurve.sources.batch_log import BatchLog
 from staycurve.sources.folders import output_folder
 from staycurve.sources.keyed_table import KeyedTable
 from staycurve.sources.tables import read_source, stream_source
-from staycurve.streaming.runner import catch_up
+from staycurve.streaming.runner import catch_up, pin_as_of
 
 _TOTALS = f"{KEY} bigint, n_bills bigint, revenue {MONEY_TOTAL}"
 
@@ -33,6 +33,7 @@ def stream_recent_revenue(
     came, and the sum of the bills that came. A session with very many bills is thus no hot key.
     """
     out = output_folder(spark, output_dir)
+    pin_as_of(out, as_of)
     active = active_ids(read_source(spark, data_dir, "restaurants"))
     sessions = stream_source(spark, data_dir, "table_sessions", files_per_batch)
     bills = stream_source(spark, data_dir, "individual_bills", files_per_batch)

@@ -1,12 +1,21 @@
 """Running a stream until it has caught up with its sources."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from staycurve.sources.folders import Folder
 
 
+def pin_as_of(out: Folder, as_of: datetime) -> None:
+    """Refuse to continue stored results that were begun as of another time."""
+    if not (out / "as_of.txt").exists():
+        out.publish_text("as_of.txt", as_of.isoformat())
+    if (pinned := out.read_text("as_of.txt")) != as_of.isoformat():
+        raise ValueError(f"What is stored in {out.path} is as of {pinned}, not {as_of}.")
+
+
 def catch_up(
     stream: DataFrame, out: Folder, store: Callable[[int, DataFrame], object], mode: str = "append"
 ) -> None:

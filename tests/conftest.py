@@ -9,22 +9,28 @@ from pyspark.sql import SparkSession
 from tests.made_up import awkward_tables, write_sources
 from tests.support import SPREAD_OUT, settings
 
+# The tests run thousands of small queries, so these favour a quick start over throughput.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+SMALL_QUERY_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    # The tests run many small queries, which the quick compiler and a large code cache suit best.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"{java_options} -Dderby.system.home={scratch}")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.driver.extraJavaOptions", f"{JAVA_OPTIONS} -Dderby.system.home={scratch}")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SMALL_QUERY_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from staycurve.operators import screening
 from staycurve.operators.concordance import concordance
 from staycurve.operators.screening import bounded_screen
 from staycurve.plans.baselines import approx_concordance
@@ -77,6 +78,16 @@ def test_estimates_from_cells_keep_their_bound(spark, max_error):
         assert np.isnan(estimate) if exact is None else abs(estimate - exact) <= max_error
 
 
+def test_frequent_times_and_values_need_no_recount(spark, monkeypatch):
+    monkeypatch.delattr(screening, "concordance")
+    subjects = planted_subjects(3000)
+    subjects.loc[::3, "time_us"], subjects.loc[::2, "weak"] = 10**12, 0.5
+    subjects.loc[1, ["time_us", "weak"]] = [10**12 + 1, 0.500001]
+    found = bounded_screen(to_spark(spark, subjects), ["weak"], [], 0.005, task_rows=100).first()
+    exact = brute_force.c_index(subjects.time_us, subjects.event, subjects.weak)
+    assert found.c_index == pytest.approx(exact, abs=0.005)
+
+
 def test_every_cohort_and_feature_is_screened(spark, awkward_data):
     features = defined("feature_table", awkward_data).to_pandas()
     members = defined("cohort_members", awkward_data).to_pandas().query("time_us >= 0")

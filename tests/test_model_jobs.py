@@ -9,6 +9,7 @@ import pytest
 
 from staycurve.catalog import all_jobs
 from staycurve.forest.settings import ForestSettings
+from staycurve.functions.times import DAY_US
 from staycurve.plans import scoring, validation
 from staycurve.plans.study import survival_study
 from staycurve.runtime import materialize
@@ -111,6 +112,18 @@ def test_handed_in_records_are_scored_and_exported(result, small_data, outputs):
     assert pd.read_parquet(outputs / "score_feature_files/rejected").reason.notna().all()
 
 
+def test_a_saved_model_is_rated_on_the_records_with_outcomes(spark, result, small_data, outputs):
+    curves = as_curves(result("score_feature_files"), "line_id", "time_days")
+    model_dir = str(outputs / "score_feature_files/model")
+    scores = fetch(scoring.scoring_brier_curve(spark, small_data, model_dir=model_dir), "time_days")
+    known = defined("scoring_file_ingest", small_data).to_pandas().query("survival_days >= 0")
+    test = known.assign(time_us=(known.survival_days * DAY_US).round(), event=known.is_deleted == 1)
+    train, days = defined("subjects", small_data).to_pandas(), scores.time_days.to_numpy(int)
+    expected = brute_force.brier(train, test, days * DAY_US, curves.loc[test.line_id, days].values)
+    assert len(scores) > 40 and set(scores.n_subjects) == {len(test)}
+    np.testing.assert_allclose(scores.brier, expected)
+
+
 def test_listed_nodes_describe_the_labelled_rows(result, small_data):
     nodes = result("survival_forest_fit", "tree", "node")
     filled = defined("mean_impute", small_data).to_pandas()
