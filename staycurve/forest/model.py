@@ -18,7 +18,7 @@ from staycurve.forest.timeline import build_timeline
 from staycurve.forest.training_set import TrainingSet
 from staycurve.forest.trees import NO_SPLIT, Trees
 from staycurve.functions.arrays import add_rows, columns_of, lists_of, matrix_of
-from staycurve.functions.times import DAY_US, steps_to_cover
+from staycurve.functions.times import DAY_US
 from staycurve.operators.grids import TimeGrid
 from staycurve.operators.joins import fits_broadcast
 from staycurve.operators.scaling import FeatureScaler
@@ -141,10 +141,7 @@ class SurvivalForest:
         """The leaf curves' rows by ``leaf_id``; with a grid, only those in force at a grid time."""
         steps = self.leaf_curves
         if grid is not None:
-            first, end = (
-                F.least(steps_to_cover(time - grid.start_us, grid.step_us), F.lit(grid.size))
-                for time in (F.col("time_us"), F.coalesce("until_us", F.lit(grid.stop_us)))
-            )
+            first, end = grid.steps_between(F.col("time_us"), F.col("until_us"))
             steps = steps.where(first < end)
         leaf_id = F.col("tree") * self.trees.width + F.col("leaf")
         return steps.select(leaf_id.alias("leaf_id"), "time_us", "until_us", "survival")

@@ -121,6 +121,7 @@ def _chi_squares(
     weights: np.ndarray, events: np.ndarray, deaths: np.ndarray, chosen: np.ndarray
 ) -> np.ndarray:
     """The log-rank statistic of each chosen node, feature and last bin; -1 without variance."""
+    # Multiplying by a triangle of ones gives running sums: over bins here, over time below.
     up_to = np.tri(weights.shape[-1])
     ending_left = up_to @ weights
     at_risk = np.maximum(ending_left[:, 0, -1] @ up_to.T, 1)

@@ -44,10 +44,11 @@ def prediction_brier(
     ``curve`` is the life table of the model's training subjects. The result has ``time_us``,
     ``n_subjects`` and ``brier``.
     """
-    outcomes = censoring_weights(subjects.select(key, "time_us", "event"), curve, key)
+    weighted = censoring_weights(subjects.select(key, "time_us", "event"), curve, key)
+    outcomes = weighted.select(key, F.col("time_us").alias("duration_us"), "weight")
     survival, survives = F.col("survival"), F.col("duration_us") > F.col("time_us")
     losses = (
-        points.join(outcomes.select(key, F.col("time_us").alias("duration_us"), "weight"), key)
+        points.join(outcomes.hint("merge"), key)  # Spark underestimates exploded points.
         .groupBy("time_us")
         .agg(
             F.sum(F.when(survives, 0).otherwise(survival**2 * F.col("weight"))).alias("event_loss"),
@@ -80,7 +81,7 @@ def group_model_brier(
     curves = life_table(counts, by, event_weight=running_sum(weight)).frame
     survival = F.col("survival")
     losses = (
-        read_on_grid(curves, grid, by)
+        read_on_grid(curves, grid)
         .groupBy("model", "time_us")
         .agg(
             F.sum(survival * survival * F.col("event_weight")).alias("event_loss"),

@@ -12,50 +12,37 @@ from pyspark.sql import functions as F
 from staycurve.functions.stats import ratio_or_zero
 from staycurve.functions.times import DAY_US, steps_to_cover, to_days, whole_steps
 from staycurve.operators.grids import TimeGrid
-from staycurve.operators.life_tables import life_table, tally
-from staycurve.operators.ordered import Ordered, following, latest, running_sum
+from staycurve.operators.life_tables import life_table, survival_curves, tally
+from staycurve.operators.ordered import Ordered, latest, running_sum
 
 # A product that is one half in exact arithmetic may come out a hair above it.
 _HALF = 0.5 + 1e-10
 
 
-def read_on_grid(
-    curves: DataFrame, grid: TimeGrid, by: Sequence[str] = (), *, extend: bool = True
-) -> DataFrame:
+def read_on_grid(curves: DataFrame, grid: TimeGrid, *, extend: bool = True) -> DataFrame:
     """Each group's life table at each grid time, numbered in ``step``.
 
     ``at_risk`` counts the subjects lasting at least that long and ``n_beyond`` those lasting
-    longer. Without ``extend``, a group's rows end at its longest duration. The curves are thinned
-    to one row per grid time first, so the window here never sees more rows than the grid has.
+    longer. Without ``extend``, a group's rows end at its longest duration. Each row of the
+    table yields the grid times at which it is in force, so nothing is shuffled.
     """
-    time = F.col("time_us")
-    values = [name for name in curves.columns if name not in by]
-    thinned = (
-        curves.withColumn("first_step", steps_to_cover(time - grid.start_us, grid.step_us))
-        .where(F.col("first_step") < grid.size)
-        .groupBy(*by, "first_step")
-        .agg(*(F.max_by(name, time).alias(name) for name in values))
-        .withColumn("n_beyond", F.col("at_risk") - F.col("n_events") - F.col("n_censored"))
-    )
-    end = F.lit(grid.size)
-    if not extend:
-        steps_reached = steps_to_cover(time + 1 - grid.start_us, grid.step_us)
-        end = F.when(F.col("n_beyond") == 0, steps_reached).otherwise(end)
-    next_step = F.lead("first_step").over(Window.partitionBy(*by).orderBy("first_step"))
+    time, until = F.col("time_us"), F.col("until_us")
+    first, end = grid.steps_between(time, until if extend else F.coalesce(until, time + 1))
     grid_time = F.col("step") * grid.step_us + grid.start_us
-    at_risk = F.when(time == grid_time, F.col("at_risk")).otherwise(F.col("n_beyond"))
+    n_beyond = F.expr("at_risk - n_events - n_censored")
+    at_risk = F.when(time == grid_time, F.col("at_risk")).otherwise(n_beyond)
     return (
-        thinned.withColumn("last_step", F.coalesce(next_step, end) - 1)
-        .where(F.col("last_step") >= F.col("first_step"))
-        .withColumn("step", F.explode(F.sequence("first_step", "last_step")))
+        curves.where(first < end)
+        .withColumn("step", F.explode(F.sequence(first, end - 1)))
         .withColumns(
             {
                 "time_us": grid_time,
                 "at_risk": at_risk,
+                "n_beyond": n_beyond,
                 "n_ended": F.col("n_ended") + F.col("at_risk") - at_risk,
             }
         )
-        .drop("first_step", "last_step", "n_events", "n_censored")
+        .drop("until_us", "n_events", "n_censored")
     )
 
 
@@ -103,7 +90,7 @@ def look_up(
 def lifetime_summary(subjects: DataFrame, by: Sequence[str], limit_days: float) -> DataFrame:
     """Per group, the median lifetime and the area under its survival curve up to a limit."""
     time, limit = F.col("time_us"), F.lit(round(limit_days * DAY_US))
-    curves = life_table(tally(subjects, by), by, until_us=following(time)).frame
+    curves = survival_curves(subjects, by)
     width = F.least(F.col("until_us"), limit) - F.least(time, limit)
     return curves.groupBy(*by).agg(
         F.max("at_risk").alias("n_subjects"),
@@ -123,7 +110,7 @@ def confidence_bands(
     """
     events, at_risk, survival = F.col("n_events"), F.col("at_risk"), F.col("survival")
     greenwood = running_sum(ratio_or_zero(events / at_risk, at_risk - events))
-    points = read_on_grid(life_table(tally(subjects, by), by, greenwood=greenwood).frame, grid, by)
+    points = read_on_grid(life_table(tally(subjects, by), by, greenwood=greenwood).frame, grid)
     deviations = NormalDist().inv_cdf((1 + confidence) / 2)
     reach = F.exp(deviations * ratio_or_zero(F.sqrt("greenwood"), -F.ln(survival)))
     return points.withColumns({"lower": survival**reach, "upper": survival ** (1 / reach)})

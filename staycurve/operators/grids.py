@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycurve.functions.times import DAY_US
+from staycurve.functions.times import DAY_US, steps_to_cover
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,17 @@ class TimeGrid:
         start_us = self.start_us + skipped * self.step_us
         return TimeGrid(start_us, min(self.stop_us, other.stop_us), self.step_us)
 
+    def steps_between(self, since: Column, until: Column) -> tuple[Column, Column]:
+        """The half-open range of positions of the grid times in ``[since, until)``.
+
+        A null ``until`` means forever.
+        """
+        first, end = (
+            F.least(steps_to_cover(time - self.start_us, self.step_us), F.lit(self.size))
+            for time in (since, F.coalesce(until, F.lit(self.stop_us)))
+        )
+        return first, end
+
     def frame(self, spark: SparkSession) -> DataFrame:
         """The grid as a table with the column ``time_us``."""
         time_us = F.col("id") * self.step_us + self.start_us

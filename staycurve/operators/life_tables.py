@@ -10,6 +10,7 @@ from staycurve.functions.times import to_days
 from staycurve.operators.ordered import (
     Ordered,
     Scan,
+    following,
     running_product,
     running_sum,
     sum_before,
@@ -39,6 +40,7 @@ def life_table(counts: DataFrame, by: Sequence[str] = (), **extra: Scan) -> Orde
     * ``survival``: the Kaplan-Meier estimate.
     * ``cumulative_hazard``: the Nelson-Aalen estimate.
     * ``uncensored``: the chance of not yet being censored. At a tie, events leave first.
+    * ``until_us``: the next row's time, up to which these curves hold; null on the last row.
     """
     events, censored, at_risk = F.col("n_events"), F.col("n_censored"), F.col("at_risk")
     return (
@@ -48,6 +50,7 @@ def life_table(counts: DataFrame, by: Sequence[str] = (), **extra: Scan) -> Orde
             survival=running_product(1 - events / at_risk),
             cumulative_hazard=running_sum(events / at_risk),
             uncensored=running_product(1 - ratio_or_zero(censored, at_risk - events)),
+            until_us=following(F.col("time_us")),
             **extra,
         )
     )

@@ -86,7 +86,7 @@ def cohort_curves_on_grid(
 ) -> DataFrame:
     """Read all cohorts' curves at the same half-day times, for comparing them point by point."""
     curves = survival_curves(tag_cohorts(Inputs(spark, data_dir, as_of).subjects), ["cohort"])
-    return read_on_grid(curves, HALF_DAY_GRID, ["cohort"]).select(
+    return read_on_grid(curves, HALF_DAY_GRID).select(
         "cohort", to_days("time_us").alias("time_days"), "at_risk", "survival"
     )
 

@@ -50,7 +50,7 @@ def signup_cohort_retention(
     by = ["signup_month"]
     subjects = Inputs(spark, data_dir, as_of).subjects.withColumn("signup_month", signup_month())
     ages = TimeGrid.endless(step_days * DAY_US)
-    return read_on_grid(survival_curves(subjects, by), ages, by, extend=False).select(
+    return read_on_grid(survival_curves(subjects, by), ages, extend=False).select(
         *by,
         (F.col("step") * step_days).cast("int").alias("age_days"),
         (F.col("n_ended") + F.col("at_risk")).alias("n_subjects"),
@@ -128,5 +128,5 @@ def curve_overlay(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
 
 def _segment_curves(subjects: DataFrame) -> DataFrame:
     """One array of monthly survival values for each of the at most 32 segments."""
-    points = read_on_grid(survival_curves(subjects, ["segment"]), MONTHLY_GRID, ["segment"])
+    points = read_on_grid(survival_curves(subjects, ["segment"]), MONTHLY_GRID)
     return F.broadcast(curve_arrays(points, ["segment"]))
