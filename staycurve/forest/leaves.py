@@ -43,7 +43,7 @@ _INHERITED = {"later_weight": 0, "survival_before": 1.0, "hazard_before": 0.0, "
 _PERIOD_CURVES = f"part int, {ddl(LEAF_CURVES)}"
 
 
-def leaf_curves(training: TrainingSet, trees: Trees, timeline: DataFrame) -> DataFrame:
+def leaf_curves(training: TrainingSet, trees: Trees) -> DataFrame:
     """The Kaplan-Meier and Nelson-Aalen curves of each leaf's drawn rows, on unbinned durations.
 
     A leaf may hold most of the data, so the work is divided by tree and period of time, with about
@@ -52,7 +52,9 @@ def leaf_curves(training: TrainingSet, trees: Trees, timeline: DataFrame) -> Dat
     """
     n_features, n_records = len(training.thresholds), training.n_rows * len(trees)
     length = period_length(training.n_rows, training.settings.task_rows)
-    edges = period_starts(timeline, length)[1:] if training.n_rows > length else np.empty(0, int)
+    edges = np.empty(0, np.int64)
+    if training.n_rows > length:
+        edges = period_starts(training.timeline, length)[1:]
     parcels = training.rows.mapInArrow(
         lambda batches: _ending_parcels(batches, trees, edges, n_features), PARCELS
     )

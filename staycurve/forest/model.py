@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from staycurve.forest.growth import grow_trees
 from staycurve.forest.leaves import leaf_curves
 from staycurve.forest.settings import DEFAULT_FOREST, ForestSettings
-from staycurve.forest.timeline import build_timeline
 from staycurve.forest.training_set import TrainingSet
 from staycurve.forest.trees import NO_SPLIT, Trees
 from staycurve.functions.arrays import add_rows, columns_of, lists_of, matrix_of
@@ -22,7 +21,6 @@ from staycurve.functions.times import DAY_US
 from staycurve.operators.grids import TimeGrid
 from staycurve.operators.joins import fits_broadcast
 from staycurve.operators.scaling import FeatureScaler
-from staycurve.runtime import concurrently
 from staycurve.schemas import FEATURES, KEY
 
 # The most leaf values (leaves times grid times) that are sent to a task at once: 64 MB.
@@ -66,15 +64,11 @@ class SurvivalForest:
     @classmethod
     def grow(cls, training: TrainingSet, depths: Sequence[int] = ()) -> dict[int, SurvivalForest]:
         """The forest under its depth, and the shallower ones that it contains at ``depths``."""
-        trees, timeline = concurrently(
-            training.rows.sparkSession,
-            lambda: grow_trees(training),
-            lambda: build_timeline(training.rows),
-        )
+        trees, timeline = grow_trees(training), training.timeline
 
         def at_depth(depth: int) -> SurvivalForest:
             shallow = trees.cut_back(len(trees), depth)
-            curves = leaf_curves(training, shallow, timeline)
+            curves = leaf_curves(training, shallow)
             risks = cache(lambda: _leaf_risks(curves, timeline, training.n_rows, shallow))
             settings = replace(training.settings, max_depth=depth)
             return cls(settings, training.scaler, shallow, training.n_rows, timeline, curves, risks)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.forest.settings import ForestSettings
+from staycurve.forest.timeline import build_timeline
 from staycurve.functions.stats import draw
 from staycurve.operators.binning import Cuts, quantile_cuts
 from staycurve.operators.scaling import FeatureScaler
@@ -22,7 +23,7 @@ CHUNK_ROWS = 500_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed ``rows`` (``draw``, ``time_us``, ``event``, ``values``) and their bins."""
+    """Checkpointed ``rows`` (``draw``, ``time_us``, ``event``, ``values``), bins and timeline."""
 
     rows: DataFrame
     n_rows: int
@@ -31,6 +32,7 @@ class TrainingSet:
     """Per feature, the thresholds that a node may split at, in the feature's own units."""
     time_edges: np.ndarray
     """The quantiles of the event times, at which the split search's time bins begin."""
+    timeline: DataFrame
     settings: ForestSettings
 
     @classmethod
@@ -64,8 +66,10 @@ class TrainingSet:
             timed = subjects.withColumn("event_us", F.expr("IF(event, time_us, NULL)"))
             return quantile_cuts(timed, [*features, "event_us"], settings.n_bins, exact=False)
 
-        filled, (*feature_cuts, time_cuts) = concurrently(spark, fill, cut)
-        return cls(*filled, list(map(_thresholds, feature_cuts)), time_cuts.values, settings)
+        filled, cuts, timeline = concurrently(spark, fill, cut, lambda: build_timeline(subjects))
+        *feature_cuts, time_cuts = cuts
+        thresholds = list(map(_thresholds, feature_cuts))
+        return cls(*filled, thresholds, time_cuts.values, timeline, settings)
 
 
 def _thresholds(cuts: Cuts) -> np.ndarray:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staycurve.functions import exact
 from staycurve.functions.times import moment
 from staycurve.operators.joins import attach
+from staycurve.runtime import materialize
 from staycurve.schemas import KEY, PRICE
 
 # A business day runs from 03:00 to 03:00, and periods end that long before the anchor.
@@ -79,13 +80,13 @@ def past_anchors(sessions: DataFrame, moments: Sequence[datetime]) -> DataFrame:
         )
         for then in map(moment, moments)
     ]
+    per_restaurant = sessions.groupBy(KEY).agg(
+        F.count("*").alias("n_sessions"),
+        F.min(F.when(F.col(PRICE) > 0, opened)).alias("first_paid_at"),
+        F.array(*states).alias("states"),
+    )
     return (
-        sessions.groupBy(KEY)
-        .agg(
-            F.count("*").alias("n_sessions"),
-            F.min(F.when(F.col(PRICE) > 0, opened)).alias("first_paid_at"),
-            F.array(*states).alias("states"),
-        )
+        materialize(per_restaurant)
         .select(KEY, "n_sessions", "first_paid_at", F.inline("states"))
         .withColumn("has_paid", F.col("first_paid_at") <= F.col("as_of"))
         .drop("first_paid_at")
@@ -117,12 +118,16 @@ def activity_features(
     *,
     with_ticket: bool = True,
     by: Sequence[str] = (KEY,),
+    all_anchors: DataFrame | None = None,
 ) -> DataFrame:
     """Revenue and paid tabs per period, their spread and the average ticket, for each anchor.
 
     ``anchors`` is read several times, so it should be a stored or checkpointed table; ``by``
     identifies its rows. The period columns are 0 for an empty period and null if the restaurant
     never had a paid tab. The ticket is null if no session of the last year has a usable price.
+
+    If ``anchors`` leaves out some restaurants of ``sessions``, pass ``all_anchors`` too: a busy
+    restaurant's sessions have to be spread over tasks even when the join then drops them.
     """
     n_periods = len(periods.revenue)
     hours_back = [n * periods.days * 24 + periods.offset_hours for n in range(n_periods + 1)]
@@ -141,7 +146,7 @@ def activity_features(
         measures[AVERAGE_TICKET] = exact.mean(f"IF({_IN_YEAR}, cents, NULL)")
 
     totals = (
-        _with_bounds(sessions, anchors, by, bounds)
+        _with_bounds(sessions, anchors, by, bounds, all_anchors)
         .where(wanted)
         .groupBy(*by)
         .agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
@@ -161,14 +166,19 @@ def activity_features(
 
 
 def _with_bounds(
-    sessions: DataFrame, anchors: DataFrame, by: Sequence[str], bounds: Sequence[str]
+    sessions: DataFrame,
+    anchors: DataFrame,
+    by: Sequence[str],
+    bounds: Sequence[str],
+    all_anchors: DataFrame | None = None,
 ) -> DataFrame:
     """Priced sessions beside their range bounds, which are worked out once per anchor."""
     priced = sessions.where(f"{PRICE} >= 0 AND created_at IS NOT NULL").selectExpr(
         "id", KEY, "created_at", f"{exact.cents(PRICE)} AS cents"
     )
     ranges = anchors.where("last_created_at IS NOT NULL").selectExpr(*by, *bounds)
-    counts = anchors.groupBy(KEY).agg(F.max("n_sessions").alias("count"))
+    everyone = anchors if all_anchors is None else all_anchors
+    counts = everyone.groupBy(KEY).agg(F.max("n_sessions").alias("count"))
     return attach(priced, ranges, KEY, fact_id="id", fact_counts=counts)
 
 

@@ -63,8 +63,9 @@ def past_activity(
     live = accounts.withColumn("as_of", F.explode(F.array(*map(moment, moments)))).where(
         "created_at <= as_of AND (deleted_at IS NULL OR deleted_at > as_of)"
     )
-    anchors = live.select(*by).join(past_anchors(sessions, moments), by, "left")
-    return activity_features(sessions, materialize(anchors), by=by)
+    anchors = past_anchors(sessions, moments)
+    live_anchors = materialize(live.select(*by).join(anchors, by, "left"))
+    return activity_features(sessions, live_anchors, by=by, all_anchors=anchors)
 
 
 def _beside_accounts(activity: DataFrame, accounts: DataFrame, how: str) -> DataFrame:

@@ -36,8 +36,8 @@ def attach(
 
     A dimension that fits is broadcast, and the facts stay where they are. Otherwise each key with
     more than a partition's fair share of the facts is cut into slices by ``fact_id``, and its
-    dimension rows are repeated for each slice. ``fact_counts`` (``key``, ``count``) saves the pass
-    that finds those keys; it shapes only the layout, so an estimate will do.
+    dimension rows are repeated for each slice. ``fact_counts``, a ``count`` for every key of the
+    facts, saves the pass that finds those keys. It shapes only the layout, so estimates will do.
     """
     n_rows = dimension.count()
     if fits_broadcast(dimension, n_rows):

@@ -17,6 +17,8 @@ from staycurve.operators.concordance import (
 from staycurve.operators.quantiles import feature_values
 from staycurve.runtime import materialize, task_count
 
+_MAX_PICKED_GROUPS = 10_000
+
 
 def exact_screen(subjects: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The :func:`concordance` of every feature, taken as the risk, within every group."""
@@ -50,11 +52,13 @@ def bounded_screen(
         *keys, "n_rows", ((F.col("lowest") + F.col("highest")) / 2).alias("c_index")
     )
     doubtful = ranges.where(~settled)
-    largest, total = doubtful.agg(F.max("n_rows"), F.sum("n_rows")).first()
-    if largest is None:
+    if not (n_doubtful := doubtful.count()):
         return estimates
-    recounted = _as_risks(subjects, features, by).join(doubtful, keys, "left_semi")
-    exact = concordance(recounted, keys, sizes=(largest, total))
+    # Each group is a hot key, so rows are picked by broadcast or not at all.
+    risks = _as_risks(subjects, features, by)
+    if n_doubtful <= _MAX_PICKED_GROUPS:
+        risks = risks.join(F.broadcast(doubtful), keys, "left_semi")
+    exact = concordance(risks, keys).join(doubtful, keys, "left_semi")
     return estimates.unionByName(exact.select(*estimates.columns))
 
 

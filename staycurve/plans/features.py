@@ -134,6 +134,6 @@ def feature_backfill(
 
 def _period_features(inputs: Inputs, periods: Periods) -> DataFrame:
     """The period columns of the known restaurants that ever had a paid tab."""
-    paying = inputs.anchors.where("has_paid")
-    features = activity_features(inputs.sessions, paying, periods, with_ticket=False)
-    return features.join(inputs.restaurants.select(F.col("id").alias(KEY)), KEY, "left_semi")
+    features = activity_features(inputs.sessions, inputs.anchors, periods, with_ticket=False)
+    paying = features.dropna(subset=periods.tabs[0])
+    return paying.join(inputs.restaurants.select(F.col("id").alias(KEY)), KEY, "left_semi")

@@ -38,7 +38,8 @@ class ActivityLedger:
         latest = anchors.select(_quarter("last_created_at")).dropna().distinct().collect()
         reached = sorted({quarter - back for (quarter,) in latest for back in range(5)})
         history = self._log.read(through=batch).where(F.col("quarter").isin(reached))
-        return anchors.select(KEY), activity_features(history, anchors)
+        everyone = self._anchors.read(before=batch + 1)
+        return anchors.select(KEY), activity_features(history, anchors, all_anchors=everyone)
 
     def _move_anchors(self, batch: int, sessions: DataFrame) -> DataFrame:
         return self._anchors.combine(

@@ -82,6 +82,6 @@ class FeatureRefresh:
             raise ValueError(f"Batch {batch} is not the next one of those due, {self.pending()}.")
         ids = self._ranges.note(batch)
         sessions = self._sessions.where(F.col("id").between(ids["first_id"], ids["last_id"]))
-        affected, activity = self._ledger.absorb(batch, without_ignored(sessions, self._ignored))
+        affected, activity = self._ledger.absorb(batch, sessions)
         rows = feature_rows(self._accounts.join(affected, KEY, "left_semi"), activity)
-        self.features.upsert(batch, rows, replacing=affected)
+        self.features.upsert(batch, without_ignored(rows, self._ignored), replacing=affected)

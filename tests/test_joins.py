@@ -3,7 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from staycurve.operators import joins
 from staycurve.operators.joins import attach, fits_broadcast
+from staycurve.plans.features import feature_backfill
+from staycurve.settings import AS_OF
+from staycurve.streaming.activity import stream_activity_features
+from tests.made_up import awkward_tables, write_sources
 from tests.support import assert_rows, fetch, settings
 
 
@@ -28,6 +33,30 @@ def test_a_hot_key_is_split_without_changing_the_result(spark, facts, dimension)
     assert per_task.max() < 0.15 * per_task.sum()
 
 
+@pytest.fixture
+def keys_split(monkeypatch):
+    """Records, for each join of sessions, the keys that it cut into slices."""
+    found, find = [], joins._hot_keys
+
+    def recording(*arguments):
+        hot_keys = find(*arguments)
+        found.append({key for key, _ in hot_keys.collect()})
+        return hot_keys
+
+    monkeypatch.setattr(joins, "_hot_keys", recording)
+    return found
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_a_busy_restaurant_is_split_even_where_a_job_has_no_use_for_it(spark, tmp_path, keys_split):
+    data = write_sources(tmp_path / "data", **awkward_tables() | {"ignored_restaurants": [(1,)]})
+    feature_backfill(spark, data)
+    stream_activity_features(spark, data, output_dir=str(tmp_path / "output"))
+    write_sources(tmp_path / "data", "later", table_sessions=[(9000, 2, AS_OF, None)])
+    stream_activity_features(spark, data, output_dir=str(tmp_path / "output"))
+    assert keys_split == [{1}, {1}, {1}]
+
+
 def test_only_provably_small_tables_are_broadcast(dimension):
     assert fits_broadcast(dimension)
     assert not fits_broadcast(dimension, n_rows=10**7)
