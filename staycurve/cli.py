@@ -37,12 +37,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"staycurve {name}")
     spark = builder.config(map=SESSION_SETTINGS | dict(conf)).getOrCreate()
+    out = Folder(spark, output)
     try:
-        result = Folder(spark, output).write_table(name, job(spark, source, **options))
+        target = out.fresh(name)
+        result = out.write_table(name, job(spark, source, **options))
     except (SourceError, ModelError, DatabaseError, FileExistsError) as error:
         logger.error("%s", error)
         return 1
-    logger.info("Wrote %d rows to %s", result.count(), (Folder(spark, output) / name).path)
+    logger.info("Wrote %d rows to %s", result.count(), target.path)
     if show:
         result.show(show)
     return 0
@@ -98,7 +100,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         kind = keyword.annotation
         if isinstance(kind, UnionType):
             (kind,) = set(get_args(kind)) - {NoneType}
-        if keyword.name != "output_dir":
+        if keyword.name == "store_dir":
+            command.add_argument("--store-dir", required=True, help="the folder kept between runs")
+        elif keyword.name != "output_dir":
             command.add_argument(
                 "--" + keyword.name.replace("_", "-"),
                 type=_READERS.get(kind, kind),

@@ -1,5 +1,6 @@
 """The batch jobs. Each takes a session and the location of the sources, and returns a DataFrame.
 
-Jobs that deliver more than their result write it to ``output_dir``, or else to a new folder inside
-the session's shared folder.
+Jobs that deliver more than their result write it to ``output_dir``, which is new for every run.
+What is kept from run to run, such as snapshots, lies in a ``store_dir``. Either defaults to a new
+folder inside the session's shared folder.
 """

@@ -96,10 +96,10 @@ def append_feature_rows(
 
 @job
 def feature_snapshot(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_dir: str | None = None
 ) -> DataFrame:
     """Save the feature table as CSV under ``snapshots``, stamped with ``as_of``, and reread it."""
-    snapshots = output_folder(spark, output_dir) / "snapshots"
+    snapshots = output_folder(spark, store_dir) / "snapshots"
     stamp = write_snapshot(Inputs(spark, data_dir, as_of).build_features(), snapshots, as_of)
     return read_snapshot(snapshots, stamp).select(F.lit(stamp).alias("snapshot"), "*")
 
@@ -111,7 +111,7 @@ def feature_backfill(
     *,
     as_of: datetime = AS_OF,
     n_months: int = 12,
-    output_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the activity features as they stood on the last ``n_months`` firsts of the month.
 
@@ -124,7 +124,7 @@ def feature_backfill(
     inputs = Inputs(spark, data_dir)
     accounts = without_ignored(inputs.restaurants.withColumnRenamed("id", KEY), inputs.ignored)
     history = past_activity(accounts, inputs.sessions, moments)
-    return output_folder(spark, output_dir).write_partitions(
+    return output_folder(spark, store_dir).write_partitions(
         "backfill",
         history.withColumn("as_of", F.col("as_of").cast("date")),
         column="as_of",

@@ -35,12 +35,12 @@ def survival_forest_fit(
     *,
     as_of: datetime = AS_OF,
     forest: ForestSettings = DEFAULT_FOREST,
-    output_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Train the forest, save it with its leaf curves as ``model``, and list its nodes."""
     training = TrainingSet.of(Inputs(spark, data_dir, as_of).training_rows, FEATURES, forest)
     model = SurvivalForest.grow(training)[forest.max_depth]
-    save_model(model, output_folder(spark, output_dir) / "model")
+    save_model(model, output_folder(spark, store_dir) / "model")
     nodes = spark.createDataFrame(model.nodes())
     counted = nodes.join(node_counts(training, model.trees), ["tree", "node"], "left")
     return counted.fillna(0, ["n_rows", "n_events"])
@@ -109,10 +109,10 @@ def model_store_reload(
     *,
     as_of: datetime = AS_OF,
     forest: ForestSettings = DEFAULT_FOREST,
-    output_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Save a fitted forest as ``model``, load it, and set the predictions of both side by side."""
-    inputs, folder = Inputs(spark, data_dir, as_of), output_folder(spark, output_dir) / "model"
+    inputs, folder = Inputs(spark, data_dir, as_of), output_folder(spark, store_dir) / "model"
     fitted = SurvivalForest.fit(inputs.training_rows, settings=forest)
     save_model(fitted, folder)
     loaded = load_model(folder)

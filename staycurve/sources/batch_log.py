@@ -1,24 +1,29 @@
-"""A Parquet table that only grows, by one partition per batch."""
+"""A Parquet table that only grows, by one version per batch."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staycurve.sources.folders import Folder
+from staycurve.sources.versions import Versions
 
 
 class BatchLog:
-    """Writing a batch number again takes the place of the first attempt, so nothing is doubled."""
+    """A batch number that is already committed is not written again, so nothing is doubled."""
 
     def __init__(self, folder: Folder, schema: str, partition_by: str | None = None) -> None:
         self._folder, self._schema, self._partition_by = folder, schema, partition_by
+        self._versions = Versions(folder)
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store the rows of a batch."""
-        path = self._folder.claim(f"batch={batch}").path
-        rows.write.parquet(path, mode="overwrite", partitionBy=self._partition_by)
+        if batch not in self._versions:
+            with self._versions.attempt(batch) as (folder, _):
+                rows.write.parquet(folder.path, partitionBy=self._partition_by)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to a number, with their ``batch``."""
-        reader = self._folder.spark.read.schema(f"{self._schema}, batch bigint")
-        rows = reader.parquet(self._folder.path)
-        return rows if through is None else rows.where(F.col("batch") <= through)
+        batches = [n for n in self._versions.committed() if through is None or n <= through]
+        reader = self._folder.spark.read.schema(f"{self._schema}, version bigint, attempt string")
+        rows = reader.option("basePath", self._folder.path).parquet(
+            *(self._versions.folder(batch).path for batch in batches)
+        )
+        return rows.withColumnRenamed("version", "batch").drop("attempt")

@@ -3,7 +3,7 @@
 from datetime import datetime
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from staycurve.schemas import FEATURE_TABLE, ddl
 from staycurve.sources.folders import Folder
@@ -24,9 +24,8 @@ _SNAPSHOT_PREFIX = "snapshot="
 
 
 def write_feature_csv(rows: DataFrame, folder: Folder, name: str) -> None:
-    """Write the feature columns to the subfolder ``name``, in place of an earlier copy."""
-    writer = rows.select(*FEATURE_TABLE).write.options(**_DIALECT)
-    writer.csv(folder.claim(name).path, mode="overwrite")
+    """Write the feature columns to the new subfolder ``name``."""
+    _writer(rows).csv(folder.fresh(name).path)
 
 
 def read_feature_csv(folder: Folder, name: str) -> DataFrame:
@@ -47,9 +46,9 @@ def snapshot_stamp(time: datetime) -> str:
 
 
 def write_snapshot(features: DataFrame, snapshots: Folder, run_time: datetime) -> str:
-    """Save the feature table under its stamp, which is returned. Other snapshots are untouched."""
+    """Save the feature table as the one snapshot with its stamp, which is returned."""
     stamp = snapshot_stamp(run_time)
-    write_feature_csv(features, snapshots, _folder_name(stamp))
+    _writer(features).csv(snapshots.claim(_folder_name(stamp)).path, mode="overwrite")
     return stamp
 
 
@@ -66,6 +65,10 @@ def snapshot_stamps(snapshots: Folder) -> list[str]:
     return [unquote(name.removeprefix(_SNAPSHOT_PREFIX)) for name in names]
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.select(*FEATURE_TABLE).write.options(**_DIALECT)
+
+
 def _folder_name(stamp: str) -> str:
     # Hadoop paths cannot hold the stamp's colon.
     return _SNAPSHOT_PREFIX + quote(stamp, safe="")

@@ -44,8 +44,14 @@ class Folder:
         names = (status.getPath().getName() for status in listed)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def fresh(self, name: str) -> Folder:
+        """A subfolder that does not exist yet."""
+        if (self / name).exists():
+            raise FileExistsError(f"{(self / name).path} exists; give each run a new folder.")
+        return self / name
+
     def claim(self, name: str) -> Folder:
-        """A subfolder that a job may write, and write again. One made by anyone else is refused."""
+        """A subfolder for snapshots, which reruns replace. One made by anyone else is refused."""
         marker = f".{name}.staycurve"
         if not (self / marker).exists():
             if (self / name).exists():
@@ -54,9 +60,9 @@ class Folder:
         return self / name
 
     def write_table(self, name: str, table: DataFrame) -> DataFrame:
-        """Store a table as Parquet in the claimed subfolder ``name``, and read it back."""
-        path = self.claim(name).path
-        table.write.parquet(path, mode="overwrite")
+        """Store a table as Parquet in the new subfolder ``name``, and read it back."""
+        path = self.fresh(name).path
+        table.write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 
     def write_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:

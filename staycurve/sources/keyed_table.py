@@ -40,14 +40,16 @@ class KeyedTable:
         if replacing is not None:
             keys = replacing.select(*self._key)
             changes = changes.join(keys, self._key, "full").fillna(True, ["_removed"])
-        if self._write(batch, "changes", changes):
-            layers = self._layers(batch)
-            whole = len(layers) >= MAX_LAYERS
-            if whole:
-                merged = self._merge([(batch, "changes"), *layers])
-                self._write(batch, "whole", self._marked(merged))
-            self.versions.commit(batch, {"whole": whole})
-        return self._merge([(batch, "changes")])
+        if batch in self.versions:
+            # A stateful stream saves its state only if the replayed rows are computed again.
+            rows.write.format("noop").mode("append").save()
+        else:
+            with self.versions.attempt(batch) as (folder, note):
+                stored, layers = self._write(folder, "changes", changes), self._layers(batch)
+                note["whole"] = len(layers) >= MAX_LAYERS
+                if note["whole"]:
+                    self._write(folder, "whole", self._marked(self._merge([stored, *layers])))
+        return self._merge([self.versions.folder(batch) / "changes"])
 
     def combine(self, batch: int, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Upsert ``rows``, one per key, after aggregating each with its key's stored row.
@@ -64,42 +66,39 @@ class KeyedTable:
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        if self._write(batch, "whole", self._marked(rows)):
-            self.versions.commit(batch, {"whole": True})
+        if batch not in self.versions:
+            with self.versions.attempt(batch) as (folder, note):
+                note["whole"] = True
+                self._write(folder, "whole", self._marked(rows))
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
         return rows.select(*typed, F.lit(False).alias("_removed"))
 
-    def _write(self, batch: int, part: str, rows: DataFrame) -> bool:
-        """Store a part of a batch unless the batch is committed, and say whether it was stored."""
-        if batch in self.versions:
-            # A stateful stream saves its state only if the replayed rows are computed again.
-            rows.write.format("noop").mode("append").save()
-            return False
-        self.versions.folder(batch).write_table(part, rows.sortWithinPartitions(*self._key))
-        return True
+    def _write(self, folder: Folder, part: str, rows: DataFrame) -> Folder:
+        folder.write_table(part, rows.sortWithinPartitions(*self._key))
+        return folder / part
 
-    def _layers(self, before: int | None) -> list[tuple[int, str]]:
-        """The batches and parts that make up the table, newest first."""
+    def _layers(self, before: int | None) -> list[Folder]:
+        """The stored parts that make up the table, newest first."""
         end, layers = self.versions.next_number() if before is None else before, []
         for batch in (number for number in reversed(range(end)) if number in self.versions):
             if self.versions.note(batch)["whole"]:
-                return [*layers, (batch, "whole")]
-            layers.append((batch, "changes"))
+                return [*layers, self.versions.folder(batch) / "whole"]
+            layers.append(self.versions.folder(batch) / "changes")
         return layers
 
-    def _merge(self, layers: list[tuple[int, str]]) -> DataFrame:
+    def _merge(self, layers: list[Folder]) -> DataFrame:
         if not layers:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(0).select(nulls)
-        rows = reduce(DataFrame.union, (self._read_layer(*layer) for layer in layers))
+        schema = StructType([*self._schema, StructField("_removed", BooleanType())])
+        aged = [
+            self._spark.read.schema(schema).parquet(layer.path).withColumn("_age", F.lit(age))
+            for age, layer in enumerate(layers)
+        ]
+        rows = reduce(DataFrame.union, aged)
         if len(layers) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_batch")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+            place = F.row_number().over(Window.partitionBy(*self._key).orderBy("_age"))
+            rows = rows.withColumn("_place", place).where(F.col("_place") == 1)
         return rows.where(~F.col("_removed")).select(*self._schema.names)
-
-    def _read_layer(self, batch: int, part: str) -> DataFrame:
-        schema = StructType([*self._schema, StructField("_removed", BooleanType())])
-        stored = self._spark.read.schema(schema).parquet((self.versions.folder(batch) / part).path)
-        return stored.withColumn("_batch", F.lit(batch))

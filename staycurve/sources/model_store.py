@@ -33,8 +33,6 @@ def save_model(model: SurvivalForest, folder: Folder) -> None:
     leaves that version in force.
     """
     spark, versions = folder.spark, Versions(folder)
-    number = versions.next_number()
-    target = versions.folder(number)
     parts = {
         "scaler": lambda: model.scaler.to_frame(spark),
         "nodes": lambda: spark.createDataFrame(_to_nodes(model)),
@@ -42,14 +40,14 @@ def save_model(model: SurvivalForest, folder: Folder) -> None:
         "leaf_curves": lambda: model.leaf_curves,
     }
 
-    def save(name: str) -> dict:
+    def save(target: Folder, name: str) -> dict:
         stored = target.write_table(name, parts[name]())
         return {"files": len((target / name).names()), "schema": stored.schema.toDDL()}
 
-    saved = dict(zip(parts, concurrently(spark, *(partial(save, name) for name in parts))))
-    versions.commit(
-        number, {"settings": asdict(model.settings), "n_rows": model.n_rows, "parts": saved}
-    )
+    with versions.attempt(versions.next_number()) as (attempt, note):
+        saved = concurrently(spark, *(partial(save, attempt, name) for name in parts))
+        note["settings"], note["n_rows"] = asdict(model.settings), model.n_rows
+        note["parts"] = dict(zip(parts, saved))
 
 
 def load_model(folder: Folder) -> SurvivalForest:

@@ -1,40 +1,53 @@
 """Numbered versions of a stored result. A version counts only once it is committed."""
 
 import json
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from staycurve.sources.folders import Folder
 
 
-@dataclass(frozen=True)
 class Versions:
-    """Data goes to ``version-N``; a small note in ``commits`` then makes it visible.
+    """Each attempt at a version has its own folder; a small note in ``_commits`` names the winner.
 
-    A job that stops halfway leaves no note, so readers keep seeing the version before. Committed
-    versions are never changed or removed. There must be one writer at a time.
+    A job that stops halfway leaves no note, so readers keep seeing the version before, and the
+    next attempt starts afresh. Nothing is ever changed or removed. There must be one writer at a
+    time.
     """
 
-    root: Folder
+    def __init__(self, root: Folder) -> None:
+        self._root, self._commits = root, root / "_commits"
+        self._notes: dict[int, dict] = {}
 
     def __contains__(self, number: int) -> bool:
-        return (self.root / "commits" / f"{number}.json").exists()
+        return number in self._notes or (self._commits / f"{number}.json").exists()
 
     def committed(self) -> list[int]:
         """The committed version numbers, ascending."""
-        return sorted(int(name.removesuffix(".json")) for name in (self.root / "commits").names())
+        return sorted(int(name.removesuffix(".json")) for name in self._commits.names())
 
     def next_number(self) -> int:
         """The number after the latest committed one, starting from 0."""
         return max(self.committed(), default=-1) + 1
 
-    def folder(self, number: int) -> Folder:
-        """Where a version's data lies."""
-        return self.root / f"version-{number}"
+    @contextmanager
+    def attempt(self, number: int) -> Iterator[tuple[Folder, dict]]:
+        """A new folder and a note to fill. Leaving the block without an error commits both."""
+        note = {"folder": f"version={number}/attempt={uuid.uuid4().hex}"}
+        yield self._root / note["folder"], note
+        self.commit(number, note)
 
     def commit(self, number: int, note: dict) -> None:
         """Make a version visible, and keep ``note`` with it."""
-        (self.root / "commits").publish_text(f"{number}.json", json.dumps(note))
+        self._commits.publish_text(f"{number}.json", json.dumps(note))
 
     def note(self, number: int) -> dict:
         """The note that a version was committed with."""
-        return json.loads((self.root / "commits").read_text(f"{number}.json"))
+        if number not in self._notes:
+            self._notes[number] = json.loads(self._commits.read_text(f"{number}.json"))
+        return self._notes[number]
+
+    def folder(self, number: int) -> Folder:
+        """Where a committed version's data lies."""
+        return self._root / self.note(number)["folder"]

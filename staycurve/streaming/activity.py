@@ -24,14 +24,14 @@ def stream_last_activity(
     data_dir: str,
     *,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Keep every restaurant's latest session time and number of sessions in ``last_activity``."""
-    out = output_folder(spark, output_dir)
+    store = output_folder(spark, store_dir)
     sessions = stream_source(spark, data_dir, "table_sessions", files_per_batch)
     latest = activity_anchors(sessions.where(F.col(KEY).isNotNull())).drop("has_paid")
-    table = KeyedTable(out / "last_activity", latest.schema, [KEY])
-    catch_up(latest, out, table.upsert, mode="update")
+    table = KeyedTable(store / "last_activity", latest.schema, [KEY])
+    catch_up(latest, store, table.upsert, mode="update")
     return table.read()
 
 
@@ -41,13 +41,13 @@ def stream_daily_activity(
     data_dir: str,
     *,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Keep paid tabs and revenue per business day in ``daily_activity``, correcting past days."""
-    out = output_folder(spark, output_dir)
+    store = output_folder(spark, store_dir)
     sessions = stream_source(spark, data_dir, "table_sessions", files_per_batch)
     table = KeyedTable(
-        out / "daily_activity", daily_activity(sessions).schema, ["business_day", KEY]
+        store / "daily_activity", daily_activity(sessions).schema, ["business_day", KEY]
     )
 
     def add(batch: int, rows: DataFrame) -> None:
@@ -55,7 +55,7 @@ def stream_daily_activity(
             batch, daily_activity(rows), n_sessions=F.sum("n_sessions"), revenue=F.sum("revenue")
         )
 
-    catch_up(sessions, out, add)
+    catch_up(sessions, store, add)
     return table.read()
 
 
@@ -65,20 +65,20 @@ def stream_activity_features(
     data_dir: str,
     *,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Keep the weekly figures and the average ticket in ``activity_features`` as anchors move."""
-    out = output_folder(spark, output_dir)
+    store = output_folder(spark, store_dir)
     account_ids = read_source(spark, data_dir, "restaurants").select(F.col("id").alias(KEY))
     columns = {name: FEATURE_TABLE[name] for name in (KEY, *WEEKS.columns, AVERAGE_TICKET)}
-    table = KeyedTable(out / "activity_features", ddl(columns), [KEY])
-    ledger = ActivityLedger(out / "ledger")
+    table = KeyedTable(store / "activity_features", ddl(columns), [KEY])
+    ledger = ActivityLedger(store / "ledger")
 
     def merge(batch: int, sessions: DataFrame) -> None:
         affected, activity = ledger.absorb(batch, sessions)
         table.upsert(batch, activity_rows(account_ids, activity), replacing=affected)
 
-    catch_up(stream_source(spark, data_dir, "table_sessions", files_per_batch), out, merge)
+    catch_up(stream_source(spark, data_dir, "table_sessions", files_per_batch), store, merge)
     return table.read()
 
 
@@ -89,19 +89,19 @@ def stream_silent_spells(
     *,
     as_of: datetime = AS_OF,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Keep every gap of over three weeks without a session in ``silent_spells``.
 
     A late session that falls inside a gap shortens the warning, splits it or withdraws it.
     """
-    out = output_folder(spark, output_dir)
-    pin_as_of(out, as_of)
+    store = output_folder(spark, store_dir)
+    pin_as_of(store, as_of)
     sessions = stream_source(spark, data_dir, "table_sessions", files_per_batch)
     updates = active_stretches(sessions, as_of)
-    stretches = KeyedTable(out / "stretches", updates.schema, [KEY, "stretch"])
+    stretches = KeyedTable(store / "stretches", updates.schema, [KEY, "stretch"])
     spells = KeyedTable(
-        out / "silent_spells", silent_spells(stretches.read(), as_of).schema, [KEY, "silent_from"]
+        store / "silent_spells", silent_spells(stretches.read(), as_of).schema, [KEY, "silent_from"]
     )
 
     def revise(batch: int, changed: DataFrame) -> None:
@@ -110,5 +110,5 @@ def stream_silent_spells(
         previous = spells.read(before=batch).join(affected, KEY, "left_semi")
         spells.upsert(batch, silent_spells(known, as_of), replacing=previous)
 
-    catch_up(updates, out, revise, mode="update")
+    catch_up(updates, store, revise, mode="update")
     return spells.read()

@@ -31,15 +31,15 @@ def stream_cohort_life_table(
     *,
     as_of: datetime = AS_OF,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Keep each cohort's survival by whole days of age in ``life_tables`` as accounts arrive.
 
     One new account changes its cohorts' whole curves, so the stream keeps only ``counts`` per
     cohort and day, and the curves are derived from them again after each batch.
     """
-    inputs, out = Inputs(spark, data_dir, as_of), output_folder(spark, output_dir)
-    pin_as_of(out, as_of)
+    inputs, store = Inputs(spark, data_dir, as_of), output_folder(spark, store_dir)
+    pin_as_of(store, as_of)
     restaurants = stream_source(spark, data_dir, "restaurants", files_per_batch)
     members = customers(account_features(restaurants, as_of), inputs.users, inputs.ignored)
     subjects = labelled(members, whole_steps(lifetime_us(as_of), DAY_US) * DAY_US)
@@ -48,13 +48,13 @@ def stream_cohort_life_table(
         .groupBy("cohort", "time_us")
         .agg(F.count_if("event").alias("n_events"), F.count_if(~F.col("event")).alias("n_censored"))
     )
-    counts = KeyedTable(out / "counts", updates.schema, ["cohort", "time_us"])
-    tables = KeyedTable(out / "life_tables", _LIFE_TABLE, ["cohort", "age_days"])
+    counts = KeyedTable(store / "counts", updates.schema, ["cohort", "time_us"])
+    tables = KeyedTable(store / "life_tables", _LIFE_TABLE, ["cohort", "age_days"])
 
     def rebuild(batch: int, changed: DataFrame) -> None:
         counts.upsert(batch, changed)
         curves = life_table(counts.read(before=batch + 1), ["cohort"]).frame
         tables.replace(batch, curves.withColumn("age_days", whole_steps(F.col("time_us"), DAY_US)))
 
-    catch_up(updates, out, rebuild, mode="update")
+    catch_up(updates, store, rebuild, mode="update")
     return tables.read()

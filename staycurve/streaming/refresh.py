@@ -27,10 +27,10 @@ def incremental_feature_refresh(
     *,
     as_of: datetime = AS_OF,
     n_batches: int = 3,
-    output_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Merge the sessions that the stored ``features`` have not seen, in batches of rising id."""
-    refresh = FeatureRefresh(Inputs(spark, data_dir, as_of), output_folder(spark, output_dir))
+    refresh = FeatureRefresh(Inputs(spark, data_dir, as_of), output_folder(spark, store_dir))
     refresh.plan(n_batches)
     for batch in refresh.pending():
         refresh.apply(batch)

@@ -25,23 +25,23 @@ def stream_recent_revenue(
     *,
     as_of: datetime = AS_OF,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Keep each active restaurant's bills of the 30 days up to ``as_of`` in ``recent_revenue``.
 
     Each batch logs one row per session that it mentions: the restaurant, if the session itself
     came, and the sum of the bills that came. A session with very many bills is thus no hot key.
     """
-    out = output_folder(spark, output_dir)
-    pin_as_of(out, as_of)
+    store = output_folder(spark, store_dir)
+    pin_as_of(store, as_of)
     active = active_ids(read_source(spark, data_dir, "restaurants"))
     sessions = stream_source(spark, data_dir, "table_sessions", files_per_batch)
     bills = stream_source(spark, data_dir, "individual_bills", files_per_batch)
     arrivals = recent_sessions(sessions, as_of).unionByName(
         bills.where(F.col("session_id").isNotNull()), allowMissingColumns=True
     )
-    log = BatchLog(out / "arrivals", f"session_id bigint, {_TOTALS}")
-    totals = KeyedTable(out / "recent_revenue", _TOTALS, [KEY])
+    log = BatchLog(store / "arrivals", f"session_id bigint, {_TOTALS}")
+    totals = KeyedTable(store / "recent_revenue", _TOTALS, [KEY])
     sums = {"n_bills": F.sum("n_bills"), "revenue": F.sum("revenue")}
 
     def match(batch: int, rows: DataFrame) -> None:
@@ -55,7 +55,7 @@ def stream_recent_revenue(
         gains = matched.groupBy(KEY).agg(*(total.alias(name) for name, total in sums.items()))
         totals.combine(batch, gains.join(active, KEY, "left_semi"), **sums)
 
-    catch_up(arrivals, out, match)
+    catch_up(arrivals, store, match)
     return totals.read()
 
 

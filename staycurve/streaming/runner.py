@@ -8,25 +8,25 @@ from pyspark.sql import DataFrame
 from staycurve.sources.folders import Folder
 
 
-def pin_as_of(out: Folder, as_of: datetime) -> None:
+def pin_as_of(store: Folder, as_of: datetime) -> None:
     """Refuse to continue stored results that were begun as of another time."""
-    if not (out / "as_of.txt").exists():
-        out.publish_text("as_of.txt", as_of.isoformat())
-    if (pinned := out.read_text("as_of.txt")) != as_of.isoformat():
-        raise ValueError(f"What is stored in {out.path} is as of {pinned}, not {as_of}.")
+    if not (store / "as_of.txt").exists():
+        store.publish_text("as_of.txt", as_of.isoformat())
+    if (pinned := store.read_text("as_of.txt")) != as_of.isoformat():
+        raise ValueError(f"What is stored in {store.path} is as of {pinned}, not {as_of}.")
 
 
 def catch_up(
-    stream: DataFrame, out: Folder, store: Callable[[int, DataFrame], object], mode: str = "append"
+    stream: DataFrame, store: Folder, save: Callable[[int, DataFrame], object], mode: str = "append"
 ) -> None:
-    """Hand each new micro-batch and its number to ``store``, which must tolerate a replay."""
+    """Hand each new micro-batch and its number to ``save``, which must tolerate a replay."""
 
     def handle(rows: DataFrame, batch: int) -> None:
-        store(batch, rows)
+        save(batch, rows)
 
     query = (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", (out / "checkpoint").path)
+        .option("checkpointLocation", (store / "checkpoint").path)
         .foreachBatch(handle)
         .trigger(availableNow=True)
         .start()

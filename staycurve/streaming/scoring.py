@@ -31,18 +31,18 @@ def stream_scoring(
     as_of: datetime = AS_OF,
     model_dir: str | None = None,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Keep in ``predictions`` the score of each restaurant's valid line with the highest id.
 
     Uses the model in ``model_dir``, or else fits and saves one on the first run. Malformed lines
     go to ``rejected`` and never displace a prediction.
     """
-    out = output_folder(spark, output_dir)
-    model = scoring_model(Inputs(spark, data_dir, as_of), model_dir, out)
+    store = output_folder(spark, store_dir)
+    model = scoring_model(Inputs(spark, data_dir, as_of), model_dir, store)
     scores = {"risk": model.risk(), _SURVIVAL: model.survival_at(HORIZON_DAYS)}
-    predictions = KeyedTable(out / "predictions", _PREDICTIONS, [KEY])
-    rejected = BatchLog(out / "rejected", _REJECTED)
+    predictions = KeyedTable(store / "predictions", _PREDICTIONS, [KEY])
+    rejected = BatchLog(store / "rejected", _REJECTED)
 
     def score(batch: int, lines: DataFrame) -> None:
         parsed = materialize(lines)
@@ -55,5 +55,5 @@ def stream_scoring(
         )
 
     lines = stream_source(spark, data_dir, "scoring_lines", files_per_batch)
-    catch_up(parse_lines(lines), out, score)
+    catch_up(parse_lines(lines), store, score)
     return predictions.read()

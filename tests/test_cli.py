@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import datetime
+from inspect import signature
 
 import pandas as pd
 import pytest
@@ -12,8 +13,9 @@ from staycurve.forest.settings import ForestSettings
 
 def test_every_job_is_a_subcommand():
     parser = build_parser()
-    for name in all_jobs():
-        assert parser.parse_args([name, "tables", "--output", "results"]).job == name
+    for name, job in all_jobs().items():
+        store = ["--store-dir", "kept"] if "store_dir" in signature(job).parameters else []
+        assert parser.parse_args([name, "tables", "--output", "results", *store]).job == name
 
 
 def test_options_are_typed():
@@ -29,6 +31,7 @@ def test_a_job_delivers_its_result_beside_its_other_tables(tiny_data, tmp_path):
     assert pd.read_parquet(tmp_path / "cohort_study").significant.tolist() == [True] * 4
     assert pd.read_parquet(tmp_path / "cohort_curves").cohort.nunique() == 8
     assert "usable" in set(pd.read_parquet(tmp_path / "label_counts").status)
+    assert main(["cohort_study", tiny_data, "--output", str(tmp_path)]) == 1
 
 
 @pytest.mark.usefixtures("spark")

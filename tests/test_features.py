@@ -94,7 +94,7 @@ def test_a_missing_column_is_named(spark, tmp_path):
 def test_a_backfill_rerun_replaces_only_its_own_dates(spark, hand_worked, empty_data, tmp_path):
     def backfill(data, month, n_months):
         as_of = datetime(2024, month, 15)
-        feature_backfill(spark, data, as_of=as_of, n_months=n_months, output_dir=str(tmp_path))
+        feature_backfill(spark, data, as_of=as_of, n_months=n_months, store_dir=str(tmp_path))
         stored = spark.read.parquet(str(tmp_path / "backfill"))
         return dict(stored.groupBy("as_of").count().collect())
 

@@ -212,7 +212,7 @@ def test_an_incomplete_model_does_not_load(spark, model, tmp_path):
     with pytest.raises(ModelError, match="No model"):
         load_model(folder)
     save_model(model, folder)
-    next(tmp_path.glob("*/leaf_curves/*.parquet")).unlink()
+    next(tmp_path.glob("**/leaf_curves/*.parquet")).unlink()
     with pytest.raises(ModelError, match="leaf_curves"):
         load_model(folder)
 

@@ -51,9 +51,9 @@ def keys_split(monkeypatch):
 def test_a_busy_restaurant_is_split_even_where_a_job_has_no_use_for_it(spark, tmp_path, keys_split):
     data = write_sources(tmp_path / "data", **awkward_tables() | {"ignored_restaurants": [(1,)]})
     feature_backfill(spark, data)
-    stream_activity_features(spark, data, output_dir=str(tmp_path / "output"))
+    stream_activity_features(spark, data, store_dir=str(tmp_path / "output"))
     write_sources(tmp_path / "data", "later", table_sessions=[(9000, 2, AS_OF, None)])
-    stream_activity_features(spark, data, output_dir=str(tmp_path / "output"))
+    stream_activity_features(spark, data, store_dir=str(tmp_path / "output"))
     assert keys_split == [{1}, {1}, {1}]
 
 

@@ -10,10 +10,12 @@ from hypothesis import strategies as st
 from staycurve.runtime import materialize, shared_folder, small_table
 from staycurve.schemas import FEATURE_TABLE, ddl
 from staycurve.sources import keyed_table
+from staycurve.sources.batch_log import BatchLog
 from staycurve.sources.feature_csv import read_snapshot, snapshot_stamps, write_snapshot
 from staycurve.sources.folders import Folder
 from staycurve.sources.keyed_table import KeyedTable
 from staycurve.sources.tables import SourceError
+from staycurve.sources.versions import Versions
 from tests.made_up import NAMES
 from tests.support import assert_rows
 
@@ -73,19 +75,35 @@ def test_keyed_table_through_updates_removals_replays_and_compaction(spark, tmp_
 
 def test_a_batch_that_was_not_committed_is_invisible_and_redone(spark, tmp_path):
     table = KeyedTable(Folder(spark, str(tmp_path)), "id bigint", ["id"])
-    table.versions.folder(0).write_table("changes", spark.sql("SELECT 99L id, false _removed"))
+    with pytest.raises(InterruptedError), table.versions.attempt(0) as (folder, _):
+        folder.write_table("changes", spark.sql("SELECT 99L id, false _removed"))
+        raise InterruptedError
     assert_rows(table.read(), [])
     table.upsert(0, spark.range(2))
     assert_rows(table.read(), [(0,), (1,)])
 
 
-def test_only_folders_that_a_job_made_are_written_over(spark, tmp_path):
+def test_a_log_counts_each_batch_once(spark, tmp_path):
+    root = Folder(spark, str(tmp_path))
+    with pytest.raises(InterruptedError), Versions(root).attempt(0) as (folder, _):
+        spark.range(90, 99).write.parquet(folder.path)
+        raise InterruptedError
+    log = BatchLog(root, "id bigint")
+    for batch, first_id in ((0, 5), (1, 7), (1, 8)):
+        log.write(batch, spark.range(first_id, first_id + 1))
+    assert_rows(log.read(), [(5, 0), (7, 1)])
+    assert_rows(log.read(through=0), [(5, 0)])
+
+
+def test_earlier_results_and_foreign_folders_are_not_written_over(spark, tmp_path):
     out = Folder(spark, str(tmp_path))
-    out.write_table("ours", spark.range(5))
-    assert_rows(out.write_table("ours", spark.range(1)), [(0,)])
-    (tmp_path / "theirs").mkdir()
+    first = out.write_table("result", spark.range(1))
+    with pytest.raises(FileExistsError, match="new folder"):
+        out.write_table("result", spark.range(5))
+    assert_rows(first, [(0,)])
+    (tmp_path / "snapshot=5-3-2025AT9%3A7").mkdir()
     with pytest.raises(FileExistsError, match="not ours"):
-        out.write_table("theirs", spark.range(1))
+        write_snapshot(feature_rows(spark, ["a"]), out, MORNING)
 
 
 def test_checkpoints_are_reliable_and_in_the_shared_folder(spark):

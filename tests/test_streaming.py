@@ -52,7 +52,7 @@ def follow_deliveries(spark, folder, name):
     data, output = folder / "data", folder / "output"
 
     def run():
-        result = all_jobs()[name](spark, str(data), files_per_batch=1, output_dir=str(output))
+        result = all_jobs()[name](spark, str(data), files_per_batch=1, store_dir=str(output))
         assert_as_defined(result, name, data)
 
     first, second, third = deliveries(STREAMED_TABLES[name])
@@ -80,7 +80,7 @@ def test_late_sessions_shorten_and_withdraw_a_warning(spark, tmp_path):
     def spells_after(*days_ago):
         sessions = [(days, 1, AS_OF - timedelta(days), None) for days in days_ago]
         data = write_sources(tmp_path / "data", days_ago[0], table_sessions=sessions)
-        spells = stream_silent_spells(spark, data, output_dir=str(tmp_path / "output"))
+        spells = stream_silent_spells(spark, data, store_dir=str(tmp_path / "output"))
         return [(row.silent_days, row.resumed_at) for row in spells.collect()]
 
     assert spells_after(50) == [(50, None)]
@@ -92,17 +92,17 @@ def test_scoring_keeps_each_restaurants_newest_valid_line(spark, tmp_path):
     tables, output = awkward_tables(), tmp_path / "output"
     lines = tables.pop("scoring_lines")
     data = write_sources(tmp_path / "data", "newer", scoring_lines=lines[5:], **tables)
-    stream_scoring(spark, data, output_dir=str(output))
+    stream_scoring(spark, data, store_dir=str(output))
     lose_last_acknowledgement(output)
     write_sources(tmp_path / "data", "older", scoring_lines=lines[:5])
-    predictions = stream_scoring(spark, data, output_dir=str(output))
+    predictions = stream_scoring(spark, data, store_dir=str(output))
 
     model = load_model(Folder(spark, str(output / "model")))
     newest = valid_records(Inputs(spark, data).lines).where("line_id IN (3, 5, 6)")
     in_a_batch = newest.select(KEY, "line_id", model.risk(), model.survival_at(210))
     assert_rows(predictions, in_a_batch.collect())
     assert sorted(pd.read_parquet(output / "rejected").line_id) == list(range(7, 14))
-    assert len(list(output.glob("model/version-*"))) == 1
+    assert len(list(output.glob("model/version=*"))) == 1
 
 
 def test_a_refresh_that_stops_inside_a_batch_is_continued(spark, awkward_data, tmp_path):
@@ -129,7 +129,7 @@ def test_a_refresh_that_stops_inside_a_batch_is_continued(spark, awkward_data, t
     with pytest.raises(InterruptedError):
         refresh.apply(2)
     assert_covers_ids_below(1499)
-    resumed = incremental_feature_refresh(spark, awkward_data, n_batches=5, output_dir=output)
+    resumed = incremental_feature_refresh(spark, awkward_data, n_batches=5, store_dir=output)
     assert_as_defined(resumed, "feature_table", awkward_data)
 
 
@@ -137,7 +137,7 @@ def test_a_refresh_removes_a_row_when_nothing_qualifies_any_more(spark, tmp_path
     def refreshed(session, **options):
         data = write_sources(tmp_path / "data", session[0], table_sessions=[session])
         output = str(tmp_path / "output")
-        table = incremental_feature_refresh(spark, data, output_dir=output, **options)
+        table = incremental_feature_refresh(spark, data, store_dir=output, **options)
         return table.select(KEY, "average_table_session")
 
     assert_rows(refreshed((1, 404, datetime(2022, 1, 1), Decimal(12))), [(404, 12.0)])
