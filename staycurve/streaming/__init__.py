@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current as source rows arrive.
 
-A run takes in whatever is new, stores the outcome in ``store_dir`` and stops. The next run with
+A run takes in whatever is new, stores it under ``store_dir`` and stops. The next run with
 the same folder and the same ``as_of`` carries on from there, also after a crash. Rows may be late
 by any amount, so nothing has a watermark. State that grows with the number of restaurants lives
 in Spark's state store; state that grows with the sessions lives in Parquet.

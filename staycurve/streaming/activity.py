@@ -11,11 +11,10 @@ from staycurve.operators.features import activity_rows
 from staycurve.operators.usage import active_stretches, daily_activity, silent_spells
 from staycurve.schemas import FEATURE_TABLE, KEY, ddl
 from staycurve.settings import AS_OF
-from staycurve.sources.folders import output_folder
 from staycurve.sources.keyed_table import KeyedTable
 from staycurve.sources.tables import read_source, stream_source
 from staycurve.streaming.ledger import ActivityLedger
-from staycurve.streaming.runner import catch_up, pin_as_of
+from staycurve.streaming.runner import catch_up, job_store, pin_as_of
 
 
 @job
@@ -27,7 +26,7 @@ def stream_last_activity(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Keep every restaurant's latest session time and number of sessions in ``last_activity``."""
-    store = output_folder(spark, store_dir)
+    store = job_store(spark, store_dir, stream_last_activity)
     sessions = stream_source(spark, data_dir, "table_sessions", files_per_batch)
     latest = activity_anchors(sessions.where(F.col(KEY).isNotNull())).drop("has_paid")
     table = KeyedTable(store / "last_activity", latest.schema, [KEY])
@@ -44,7 +43,7 @@ def stream_daily_activity(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Keep paid tabs and revenue per business day in ``daily_activity``, correcting past days."""
-    store = output_folder(spark, store_dir)
+    store = job_store(spark, store_dir, stream_daily_activity)
     sessions = stream_source(spark, data_dir, "table_sessions", files_per_batch)
     table = KeyedTable(
         store / "daily_activity", daily_activity(sessions).schema, ["business_day", KEY]
@@ -68,7 +67,7 @@ def stream_activity_features(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Keep the weekly figures and the average ticket in ``activity_features`` as anchors move."""
-    store = output_folder(spark, store_dir)
+    store = job_store(spark, store_dir, stream_activity_features)
     account_ids = read_source(spark, data_dir, "restaurants").select(F.col("id").alias(KEY))
     columns = {name: FEATURE_TABLE[name] for name in (KEY, *WEEKS.columns, AVERAGE_TICKET)}
     table = KeyedTable(store / "activity_features", ddl(columns), [KEY])
@@ -95,7 +94,7 @@ def stream_silent_spells(
 
     A late session that falls inside a gap shortens the warning, splits it or withdraws it.
     """
-    store = output_folder(spark, store_dir)
+    store = job_store(spark, store_dir, stream_silent_spells)
     pin_as_of(store, as_of)
     sessions = stream_source(spark, data_dir, "table_sessions", files_per_batch)
     updates = active_stretches(sessions, as_of)

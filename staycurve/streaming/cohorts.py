@@ -13,10 +13,9 @@ from staycurve.operators.labels import labelled
 from staycurve.operators.life_tables import life_table
 from staycurve.plans.inputs import Inputs
 from staycurve.settings import AS_OF
-from staycurve.sources.folders import output_folder
 from staycurve.sources.keyed_table import KeyedTable
 from staycurve.sources.tables import stream_source
-from staycurve.streaming.runner import catch_up, pin_as_of
+from staycurve.streaming.runner import catch_up, job_store, pin_as_of
 
 _LIFE_TABLE = (
     "cohort string, age_days int, at_risk bigint, n_events bigint, n_censored bigint, "
@@ -38,7 +37,8 @@ def stream_cohort_life_table(
     One new account changes its cohorts' whole curves, so the stream keeps only ``counts`` per
     cohort and day, and the curves are derived from them again after each batch.
     """
-    inputs, store = Inputs(spark, data_dir, as_of), output_folder(spark, store_dir)
+    inputs = Inputs(spark, data_dir, as_of)
+    store = job_store(spark, store_dir, stream_cohort_life_table)
     pin_as_of(store, as_of)
     restaurants = stream_source(spark, data_dir, "restaurants", files_per_batch)
     members = customers(account_features(restaurants, as_of), inputs.users, inputs.ignored)

@@ -13,11 +13,11 @@ from staycurve.plans.inputs import Inputs
 from staycurve.runtime import materialize
 from staycurve.schemas import FEATURE_TABLE, KEY, ddl
 from staycurve.settings import AS_OF
-from staycurve.sources.folders import Folder, output_folder
+from staycurve.sources.folders import Folder
 from staycurve.sources.keyed_table import KeyedTable
 from staycurve.sources.versions import Versions
 from staycurve.streaming.ledger import ActivityLedger
-from staycurve.streaming.runner import pin_as_of
+from staycurve.streaming.runner import job_store, pin_as_of
 
 
 @job
@@ -30,7 +30,8 @@ def incremental_feature_refresh(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Merge the sessions that the stored ``features`` have not seen, in batches of rising id."""
-    refresh = FeatureRefresh(Inputs(spark, data_dir, as_of), output_folder(spark, store_dir))
+    store = job_store(spark, store_dir, incremental_feature_refresh)
+    refresh = FeatureRefresh(Inputs(spark, data_dir, as_of), store)
     refresh.plan(n_batches)
     for batch in refresh.pending():
         refresh.apply(batch)

@@ -10,10 +10,9 @@ from staycurve.operators.billing import active_ids, recent_sessions
 from staycurve.schemas import KEY, MONEY_TOTAL, PRICE
 from staycurve.settings import AS_OF
 from staycurve.sources.batch_log import BatchLog
-from staycurve.sources.folders import output_folder
 from staycurve.sources.keyed_table import KeyedTable
 from staycurve.sources.tables import read_source, stream_source
-from staycurve.streaming.runner import catch_up, pin_as_of
+from staycurve.streaming.runner import catch_up, job_store, pin_as_of
 
 _TOTALS = f"{KEY} bigint, n_bills bigint, revenue {MONEY_TOTAL}"
 
@@ -32,7 +31,7 @@ def stream_recent_revenue(
     Each batch logs one row per session that it mentions: the restaurant, if the session itself
     came, and the sum of the bills that came. A session with very many bills is thus no hot key.
     """
-    store = output_folder(spark, store_dir)
+    store = job_store(spark, store_dir, stream_recent_revenue)
     pin_as_of(store, as_of)
     active = active_ids(read_source(spark, data_dir, "restaurants"))
     sessions = stream_source(spark, data_dir, "table_sessions", files_per_batch)

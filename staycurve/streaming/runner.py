@@ -3,9 +3,15 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from staycurve.sources.folders import Folder
+from staycurve.catalog import Job
+from staycurve.sources.folders import Folder, output_folder
+
+
+def job_store(spark: SparkSession, store_dir: str | None, job: Job) -> Folder:
+    """A job's own part of ``store_dir``, so that several jobs can be given the same folder."""
+    return output_folder(spark, store_dir) / job.__name__
 
 
 def pin_as_of(store: Folder, as_of: datetime) -> None:

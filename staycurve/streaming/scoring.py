@@ -12,11 +12,10 @@ from staycurve.runtime import materialize
 from staycurve.schemas import KEY
 from staycurve.settings import AS_OF, HORIZON_DAYS
 from staycurve.sources.batch_log import BatchLog
-from staycurve.sources.folders import output_folder
 from staycurve.sources.keyed_table import KeyedTable
 from staycurve.sources.scoring_lines import parse_lines, rejected_lines, valid_records
 from staycurve.sources.tables import stream_source
-from staycurve.streaming.runner import catch_up
+from staycurve.streaming.runner import catch_up, job_store
 
 _SURVIVAL = f"survival_{HORIZON_DAYS}"
 _PREDICTIONS = f"{KEY} bigint, line_id bigint, risk double, {_SURVIVAL} double"
@@ -38,7 +37,7 @@ def stream_scoring(
     Uses the model in ``model_dir``, or else fits and saves one on the first run. Malformed lines
     go to ``rejected`` and never displace a prediction.
     """
-    store = output_folder(spark, store_dir)
+    store = job_store(spark, store_dir, stream_scoring)
     model = scoring_model(Inputs(spark, data_dir, as_of), model_dir, store)
     scores = {"risk": model.risk(), _SURVIVAL: model.survival_at(HORIZON_DAYS)}
     predictions = KeyedTable(store / "predictions", _PREDICTIONS, [KEY])

@@ -49,10 +49,11 @@ def lose_last_acknowledgement(output):
 
 def follow_deliveries(spark, folder, name):
     """Check a job after two deliveries, and after a crash and a third. Returns its batch count."""
-    data, output = folder / "data", folder / "output"
+    data, store = folder / "data" / name, folder / "shared_store"
+    output = store / name
 
     def run():
-        result = all_jobs()[name](spark, str(data), files_per_batch=1, store_dir=str(output))
+        result = all_jobs()[name](spark, str(data), files_per_batch=1, store_dir=str(store))
         assert_as_defined(result, name, data)
 
     first, second, third = deliveries(STREAMED_TABLES[name])
@@ -68,7 +69,7 @@ def follow_deliveries(spark, folder, name):
 @pytest.fixture(scope="module")
 def batches_followed(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("streams")
-    return run_selected(request, lambda name: follow_deliveries(spark, folder / name, name))
+    return run_selected(request, lambda name: follow_deliveries(spark, folder, name))
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
@@ -89,13 +90,13 @@ def test_late_sessions_shorten_and_withdraw_a_warning(spark, tmp_path):
 
 
 def test_scoring_keeps_each_restaurants_newest_valid_line(spark, tmp_path):
-    tables, output = awkward_tables(), tmp_path / "output"
+    tables, output = awkward_tables(), tmp_path / "stream_scoring"
     lines = tables.pop("scoring_lines")
     data = write_sources(tmp_path / "data", "newer", scoring_lines=lines[5:], **tables)
-    stream_scoring(spark, data, store_dir=str(output))
+    stream_scoring(spark, data, store_dir=str(tmp_path))
     lose_last_acknowledgement(output)
     write_sources(tmp_path / "data", "older", scoring_lines=lines[:5])
-    predictions = stream_scoring(spark, data, store_dir=str(output))
+    predictions = stream_scoring(spark, data, store_dir=str(tmp_path))
 
     model = load_model(Folder(spark, str(output / "model")))
     newest = valid_records(Inputs(spark, data).lines).where("line_id IN (3, 5, 6)")
@@ -107,7 +108,8 @@ def test_scoring_keeps_each_restaurants_newest_valid_line(spark, tmp_path):
 
 def test_a_refresh_that_stops_inside_a_batch_is_continued(spark, awkward_data, tmp_path):
     output = str(tmp_path / "output")
-    refresh = FeatureRefresh(Inputs(spark, awkward_data), Folder(spark, output))
+    store = Folder(spark, output) / "incremental_feature_refresh"
+    refresh = FeatureRefresh(Inputs(spark, awkward_data), store)
     tables = awkward_tables()
 
     def assert_covers_ids_below(limit):
