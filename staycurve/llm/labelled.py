@@ -14,7 +14,7 @@ class SampleBound:
     """The most that a fit brings into one process."""
 
     max_documents: int = 20_000
-    max_text_bytes: int = 48 << 20
+    max_bytes: int = 48 << 20
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -28,17 +28,20 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max(F.col(column).cast("int")).alias("label"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound, bulk: str = "text"
+) -> DataFrame:
     """The rows of ``docs`` whose labelled ids come first in a hashed order, with their ``label``.
 
-    An id is passed over if its rows would break the bound. Only ids and sizes are shuffled.
+    An id is passed over if its rows, or the bytes of their column ``bulk``, would break the bound.
+    Only ids and sizes are shuffled.
     """
     sizes = docs.groupBy("doc_id").agg(
-        F.count("*").alias("n_rows"), F.sum(F.nvl(F.octet_length("text"), F.lit(0))).alias("size")
+        F.count("*").alias("n_rows"), F.sum(F.nvl(F.octet_length(bulk), F.lit(0))).alias("size")
     )
     first = sizes.join(labels, "doc_id").orderBy(F.xxhash64("doc_id")).limit(bound.max_documents)
     candidates = first.toArrow()
-    room, fits = np.array([bound.max_documents, bound.max_text_bytes]), []
+    room, fits = np.array([bound.max_documents, bound.max_bytes]), []
     for need in np.column_stack(columns_of(candidates, "n_rows", "size")):
         fits.append((need <= room).all())
         room -= need * fits[-1]

@@ -22,24 +22,21 @@ def mini_batches(n_rows: int, size: int, min_steps: int, min_epochs: int) -> Ite
             yield order[chunk]
 
 
-def logistic_fit(inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
-    """Weights for a few input columns, then an intercept, by Newton's method.
+def platt_scaling(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The slope and intercept that calibrate ``log_odds`` (Platt, 1999), by Newton's method.
 
-    As in Platt (1999), the labels are moved a little off 0 and 1, and more so the fewer they are.
+    A weak prior holds them at 1 and 0, so few labels, or labels of one kind, change little.
     """
-    design = np.column_stack([inputs, np.ones(len(inputs))])
-    n_ones = labels.sum()
-    targets = np.where(labels, (n_ones + 1) / (n_ones + 2), 1 / (len(labels) - n_ones + 2))
-    ridge = np.diag([penalty] * inputs.shape[1] + [1e-6])
-    weights = np.zeros(design.shape[1])
+    design, prior = np.column_stack([log_odds, np.ones(len(labels))]), np.array([1.0, 0.0])
+    line = prior.copy()
     for _ in range(100):
-        scores = sigmoid(design @ weights)
-        curvature = design.T * (scores * (1 - scores)) @ design + ridge
-        step = np.linalg.solve(curvature, design.T @ (targets - scores) - ridge @ weights)
-        weights += step / max(np.abs(step).max(), 1)
+        scores = sigmoid(design @ line)
+        curvature = design.T * (scores * (1 - scores)) @ design + np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (labels - scores) + prior - line)
+        line += step / max(4 * np.abs(step).max(), 1)
         if np.abs(step).max() < 1e-8:
             break
-    return weights
+    return line
 
 
 class Adam:

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycurve.llm.cotraining import QualityClassifier
 from staycurve.llm.credentials import STRONG_KINDS, scan_secrets
 from staycurve.llm.jaccard import jaccard_join
+from staycurve.llm.labelled import binary_labels, is_held_out
 from staycurve.llm.main_text import extract_main_text
 from staycurve.llm.mixing import mix_sources
 from staycurve.llm.neighbours import nearest_neighbours
@@ -14,6 +16,7 @@ from staycurve.llm.substrings import remove_repeats
 from staycurve.llm.tables import read_documents, read_table
 from staycurve.llm.text_statistics import with_text_statistics
 from staycurve.llm.tokens import token_count, token_pieces
+from staycurve.llm.toxicity import DEFAULT_THRESHOLD, ToxicityClassifier
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +24,23 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join(read_documents(spark, folder))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, cut at the default threshold and at that of its language.
+
+    The labels of the ``held_out`` documents are not used, so they can judge the scores.
+    """
+    docs = read_documents(spark, folder)
+    classifier = ToxicityClassifier.fit(docs, _training_labels(spark, folder, "toxic"))
+    return classifier.transform(docs).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text statistics, and whether the quality rules keep it."""
     statistics = with_text_statistics(read_table(spark, folder, "documents")).drop("text")
@@ -78,3 +98,20 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*STRONG_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good, overall and by view, and whether it is kept.
+
+    The labels of the ``held_out`` documents are not used, so they can judge the scores.
+    """
+    docs = read_documents(spark, folder)
+    classifier = QualityClassifier.fit(docs, _training_labels(spark, folder, "quality"))
+    held_out = is_held_out(F.col("doc_id")).alias("held_out")
+    scores = ["score", "kept", "content_score", "metadata_score"]
+    return classifier.transform(docs).select("doc_id", held_out, *scores)
+
+
+def _training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    labels = read_table(spark, folder, "labels")
+    return binary_labels(labels.where(~is_held_out(F.col("doc_id"))), column)
