@@ -44,14 +44,26 @@ def spread_out(spark):
         yield
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1."
+        pytest.fail(message, pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def medium_data():
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
