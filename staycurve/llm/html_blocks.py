@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Elements by the part that they play in HTML.
@@ -12,10 +12,7 @@ _BLOCKS = frozenset(
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
+_UNREAD = frozenset("audio button canvas iframe noscript object select svg template video".split())
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
@@ -32,6 +29,19 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|categor
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Whatever is opened and never closed runs to the end of the page, so matching takes linear time.
+_MARKUP = re.compile(
+    r"""<(?: !-- .*? (?:-->|\Z)
+           | (?P<raw>script|style|textarea|title) (?=[\s/>]) .*? (?:</(?P=raw)[^>]*>?|\Z)
+           | (?P<closes>/?) (?P<tag>[a-z][^\s/>]*)
+             (?P<attributes>(?: [^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | = )*+) >?
+           | [!?/] [^>]* >? )""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A number this long names no character, and Python refuses to convert the longest ones.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
+
 
 class Block(NamedTuple):
     """The text between two block-level tags, decoded and with single spaces."""
@@ -57,35 +67,43 @@ class _Element(NamedTuple):
 
 def blocks_of(html: str) -> list[Block]:
     """The visible blocks of a page, in order. Unclosed and stray tags are tolerated."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader, done = _BlockReader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[done : markup.start()])
+        if markup["closes"]:
+            reader.close(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.open(markup["tag"].lower(), markup["attributes"])
+        done = markup.end()
+    reader.add_text(html[done:])
     reader.end_block()
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._path, self._open = [_Element()], Counter()
         self._parts: list[str] = []
         self._linked = self._kinship = 0
         self._after_line_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: str) -> None:
+        """Enter an element. One line break is a space, and two in a row end a block."""
         while tag in _ENDED_BY.get(self._path[-1].block_tag, ()):
-            self.handle_endtag(self._path[-1].block_tag)
+            self.close(self._path[-1].block_tag)
         if tag in _BLOCKS or (tag == "br" and self._after_line_break):
             self.end_block()
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
             self._after_line_break = True
-        if tag not in _VOID:
-            self._path.append(_child(self._path[-1], tag, dict(attrs)))
+        if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
+            named = {key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)}
+            self._path.append(_child(self._path[-1], tag, named))
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
+        """Leave the innermost such element, if there is one, and whatever is still open in it."""
         if tag in _BLOCKS:
             self.end_block()
         still_open = self._open[tag] - 1
@@ -95,11 +113,13 @@ class _BlockReader(HTMLParser):
             self._open[self._path.pop().tag] -= 1
         self._kinship = min(self._kinship, len(self._path))
 
-    def handle_data(self, data: str) -> None:
-        if not self._path[-1].is_unread:
-            self._parts.append(data)
-            self._linked += len(" ".join(data.split())) if self._path[-1].is_link else 0
-            self._after_line_break &= data.isspace()
+    def add_text(self, raw: str) -> None:
+        """Take in the text between two tags."""
+        if raw and not self._path[-1].is_unread:
+            text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw))
+            self._parts.append(text)
+            self._linked += len(" ".join(text.split())) if self._path[-1].is_link else 0
+            self._after_line_break &= text.isspace()
 
     def end_block(self) -> None:
         """Turn the text read since the last block into a block, unless it is blank."""
@@ -112,19 +132,19 @@ class _BlockReader(HTMLParser):
         self._parts, self._linked = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     role = attributes.get("role")
     is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
     centrality = 2 if is_article else int("main" in (tag, role))
     names = {tag} & _FURNITURE
     if attributes and tag not in ("html", "body", "main"):
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         words = map(str.lower, _NAME.findall(_DESCRIPTIVE_CLASS.sub("", labels)))
         names |= _FURNITURE_NAMES.intersection(words)
     if parent.centrality == 2:
         # An article's own header holds its headline.
         names.discard("header")
-    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
+    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
     is_block = tag in _BLOCKS
     return _Element(
         tag,
