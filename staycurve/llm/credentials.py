@@ -44,7 +44,7 @@ def _looks_random(value: str) -> bool:
 
 
 _IS_SET_TO = r"""["']? *[:=] *["']?"""
-_URL_PART = r"""[^\s:/@"'<>]+"""
+_URL_PART = r"""[^\s:/@"'\[\]<>]+"""
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?"
 
 STRONG_RULES = (
