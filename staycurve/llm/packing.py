@@ -58,7 +58,7 @@ def pack(
     while True:
         parts = waiting.withColumn("part", F.col("part").cast("int"))
         placed = parts.repartitionById(n_parts, "part").groupBy("part")
-        packed = placed.applyInArrow(pack_part, parts.schema.toNullable())
+        packed = placed.applyInArrow(pack_part, parts.schema)
         if n_parts == 1:
             return unwrap(reduce(DataFrame.union, levels, packed), "sequence_id", "offset")
         packed = materialize(packed)
