@@ -14,7 +14,7 @@ from staycurve.llm.packing import pack
 from staycurve.llm.quality_rules import apply_quality_rules
 from staycurve.llm.substrings import remove_repeats
 from staycurve.llm.tables import read_documents, read_table
-from staycurve.llm.text_statistics import with_text_statistics
+from staycurve.llm.text_statistics import with_text_statistics, words_of
 from staycurve.llm.tokens import token_count, token_pieces
 from staycurve.llm.toxicity import DEFAULT_THRESHOLD, ToxicityClassifier
 
@@ -57,7 +57,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those it keeps."""
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    kept_words = F.concat_ws(" ", words_of(F.col("text")))
     return remove_repeats(read_documents(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed"
     )

@@ -12,8 +12,13 @@ _NOT_SPACE = r"[^\x20\x09-\x0D]"
 _SYMBOLS = r"[#*$%&|<>]"
 
 
+def words_of(text: Column) -> Column:
+    """The array of a text's words, which are parted by ASCII white space."""
+    return F.array_remove(F.split(text, _SPACES), "")
+
+
 def with_text_statistics(docs: DataFrame) -> DataFrame:
-    """Add these counts of ``text``, whose words are parted by ASCII white space.
+    """Add these counts of ``text``.
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols`` and ``n_capitals``, such
     characters; ``n_lines``, the lines with a word; ``n_dup_lines``, those equal to an earlier line;
@@ -22,7 +27,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     All are 0 for a null or empty text. Every row comes back, whatever its other columns hold.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.array_remove(F.split(text, _SPACES), "")
+    words = words_of(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_NOT_SPACE))
 
     def counts(words: Column, lines: Column) -> Column:
