@@ -1,6 +1,7 @@
 """Token ids and token counts of texts, from a ``tokenizers`` file."""
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,9 +20,10 @@ from staycurve.llm.ragged import as_binaries, byte_lengths, offsets_of, owners,
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PORTION_BYTES = 4 << 20
-_BYTES_PER_CALL = 1 << 16
-_REMEMBERED_BYTES = 48 << 20
+_BYTES_PER_CALL = 1 << 14
+_REMEMBERED_BYTES = 64 << 20
 _ID_LISTS = pa.large_list(pa.uint32())
+_PLAIN_TOKEN = re.compile(r"[\w<>|/\[\]]+", re.ASCII)
 
 
 def token_count(spark: SparkSession, text: Column, tokenizer_path: str | None = None) -> Column:
@@ -29,11 +31,11 @@ def token_count(spark: SparkSession, text: Column, tokenizer_path: str | None =
 
     ``tokenizer_path`` defaults to ``DEFAULT_TOKENIZER`` in the folder ``$TOKENIZER_DIR``.
     """
-    definition = _share_tokenizer(spark, tokenizer_path)
+    shared = _share_tokenizer(spark, tokenizer_path)
 
     @F.arrow_udf("bigint")
     def count_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition.value)
+        encoder = _worker_encoder(shared)
         for texts in columns:
             for rows in portions(byte_lengths(texts), _PORTION_BYTES):
                 yield pa.array(np.diff(encoder.encode(texts[rows])[1]))
@@ -51,10 +53,10 @@ def token_pieces(
     one piece with just ``end_id``. Every row gives its own pieces, also one whose id is null or
     repeated. Other columns are ignored.
     """
-    definition = _share_tokenizer(docs.sparkSession, tokenizer_path)
+    shared = _share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Batches:
-        encoder = Encoder(definition.value)
+        encoder = _worker_encoder(shared)
         for batch in batches:
             for rows in portions(byte_lengths(batch["text"]), _PORTION_BYTES):
                 ids, offsets = encoder.encode(batch["text"][rows])
@@ -68,8 +70,9 @@ def token_pieces(
 class Encoder:
     """A tokenizer that works out each distinct word once and looks it up afterwards.
 
-    A byte-level tokenizer never lets a token run from a word into the white space after it, so
-    cutting a text there leaves its ids unchanged. Any other tokenizer is given whole texts.
+    A byte-level tokenizer never lets a token run from a word into the white space or the full stop
+    after it, so cutting or joining texts there leaves their ids unchanged. Any other tokenizer is
+    given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -78,17 +81,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's ids begin."""
-        data = b"".join(texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
-        data, text_offsets = np.frombuffer(data, np.uint8), offsets_of(byte_lengths(texts))
-        is_cut = np.zeros(len(data) + 1, bool)
+        if self._token_bytes is None:
+            return self._tokenize(texts.fill_null("").to_pylist())
+        data, text_offsets = _joined(texts)
+        is_cut = _safe_cuts(data)
         is_cut[text_offsets] = True
-        if self._by_word:
-            is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binaries(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
@@ -97,18 +99,28 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.LargeListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        asked_for = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked_for[asked_for >= 0]] = np.flatnonzero(asked_for >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         calls = portions(byte_lengths(new), _BYTES_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *(self._tokenize(new[rows]) for rows in calls)])
+        self._ids = pa.concat_arrays([self._ids, *(self._work_out(new[rows]) for rows in calls)])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places)
 
-    def _tokenize(self, words: pa.Array) -> pa.LargeListArray:
-        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+    def _work_out(self, words: pa.Array) -> pa.LargeListArray:
+        """Tokenize words joined together, which is faster, and part the ids by their bytes."""
+        data, offsets = _joined(words)
+        edges = offsets[~_safe_cuts(data)[offsets]]
+        ids, _ = self._tokenize(as_binaries(data, edges).cast(pa.large_string()).to_pylist())
+        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(id_offsets, ids)
+
+    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+        ids = pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
@@ -116,27 +128,46 @@ class Encoder:
 
 def _share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
+
+
+def _worker_encoder(shared: Broadcast) -> Encoder:
+    """Kept with a worker's copy of the broadcast, the encoder also serves its next tasks."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
 
 
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for, if the tokenizer is of the plain byte-level kind."""
+    splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
-    )
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+        and all(_PLAIN_TOKEN.fullmatch(t.content) and not (t.lstrip or t.rstrip) for t in added)
+    ):
+        return None
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data = b"".join(texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False))
+    return np.frombuffer(data, np.uint8), offsets_of(byte_lengths(texts))
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Spaces and line feeds whose preceding character is certainly not white space."""
-    at = 3 + np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n")))
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Marks a space or line feed after anything but white space, and a stop after a letter."""
+    is_cut, later = np.zeros(len(data) + 1, bool), data[3:]
+    is_letter = (data[2:-1] | 0x20) - ord("a") < 26
+    is_cut[3:-1] = is_letter & ((later == ord(".")) | (later == ord(",")))
     # In UTF-8, white space beyond ASCII has two bytes led by C2, or three led by E1 to E3.
-    third_last = data[at - 3]
-    maybe_space = (data[at - 2] == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    return at[(data[at - 1] > ord(" ")) & ~maybe_space]
+    is_visible = (data[2:-1] > ord(" ")) & (data[1:-2] != 0xC2) & (data[:-3] - 0xE1 > 2)
+    is_cut[3:-1] |= is_visible & ((later == ord(" ")) | (later == ord("\n")))
+    return is_cut
 
 
 def _pieces(
