@@ -3,7 +3,7 @@
 One classifier reads a document's content and another its page metadata; see
 :mod:`staycurve.llm.views`. Both start from the labelled documents. In each round they score all
 unlabelled ones, and each adds its most confident verdicts to the training set of the other. In the
-end both are calibrated on labels that neither was fitted on, and their evidence is multiplied.
+end both are calibrated on labels that neither was fitted on, and their log-odds are blended.
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ class QualityClassifier:
     """The calibrated weights of both views."""
 
     weights: dict[str, np.ndarray]
-    prior_log_odds: float
+    blend: list[float]
+    """What each view's log-odds count for in the combined ones, and an intercept."""
     metadata_columns: tuple[str, ...]
     n_lessons: dict[str, int]
     """How many pseudo-labels each view received."""
@@ -90,10 +91,11 @@ class QualityClassifier:
                 training[view] = pa.concat_tables([training[view], from_other.drop("teacher")])
                 weights[view] = fit_view(*columns_of(training[view], view, "label"))
 
-        calibrated = {v: _calibrated(weights[v], sample.filter(is_spare), v) for v in VIEWS}
-        n_lessons = {view: len(training[view]) - int((~is_spare).sum()) for view in VIEWS}
-        prior = math.log(good_share / (1 - good_share))
-        return cls(calibrated, prior, settings.metadata_columns, n_lessons)
+        spare = sample.filter(is_spare)
+        calibrated = {view: _calibrated(weights[view], spare, view) for view in VIEWS}
+        blend = _blend(calibrated, spare, good_share)
+        n_lessons = {view: len(training[view]) + len(spare) - len(sample) for view in VIEWS}
+        return cls(calibrated, blend, settings.metadata_columns, n_lessons)
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add ``content_score``, ``metadata_score``, their combination ``score``, and ``kept``.
@@ -103,7 +105,8 @@ class QualityClassifier:
         whatever else it holds, and nothing is shuffled.
         """
         odds = _margins(docs.sparkSession, self.weights, _views(self.metadata_columns))
-        combined = sum(odds[view] for view in VIEWS) - self.prior_log_odds
+        *shares, intercept = self.blend
+        combined = intercept + sum(share * odds[view] for view, share in zip(VIEWS, shares))
         scores = {f"{view}_score": odds[view] for view in VIEWS} | {"score": combined}
         fields = [(1 / (1 + F.exp(-value))).alias(name) for name, value in scores.items()]
         return with_fields(docs, F.struct(*fields, (combined >= 0).alias("kept")))
@@ -127,20 +130,25 @@ def _margins(spark: SparkSession, weights: dict[str, np.ndarray], views: Column)
     def log_odds(both: pa.Array) -> pa.Array:
         odds = np.zeros((len(VIEWS), len(both)))
         for rows in chunks(len(both), _ROWS_PER_PORTION):
-            odds[:, rows] = [margins(shared.value[v], both[rows].field(v).to_pylist()) for v in VIEWS]
+            for own, view in zip(odds, VIEWS):
+                own[rows] = margins(shared.value[view], both[rows].field(view).to_pylist())
         return pa.StructArray.from_arrays(list(odds), VIEWS)
 
     return log_odds(views)
 
 
 def _most_confident(scored: DataFrame, good_share: float, settings: CoTraining) -> DataFrame:
-    """The identities that each ``teacher`` view is surest to give each ``label``."""
+    """The identities that each ``teacher`` view is surest to give each ``label``.
+
+    A view does not teach what the other is even surer to be wrong.
+    """
     least = math.log(settings.min_confidence / (1 - settings.min_confidence))
     lists = []
     for view in VIEWS:
         for label, share in enumerate([1 - good_share, good_share]):
-            confidence = F.col("margins")[view] * (2 * label - 1)
-            surest = scored.where(confidence >= least).orderBy(confidence.desc(), *IDENTITY)
+            support = {name: F.col("margins")[name] * (2 * label - 1) for name in VIEWS}
+            confident = scored.where((support[view] >= least) & (sum(support.values()) > 0))
+            surest = confident.orderBy(support[view].desc(), *IDENTITY)
             surest = surest.limit(math.ceil(share * settings.lessons_per_round))
             verdict = [F.lit(label).alias("label"), F.lit(view).alias("teacher")]
             lists.append(surest.select(*IDENTITY, *verdict))
@@ -158,3 +166,11 @@ def _calibrated(weights: np.ndarray, spare: pa.Table, view: str) -> np.ndarray:
     views, labels = columns_of(spare, view, "label")
     slope, intercept = platt_scaling(margins(weights, views), labels)
     return np.append(slope * weights[:-1], slope * weights[-1] + intercept)
+
+
+def _blend(weights: dict[str, np.ndarray], spare: pa.Table, good_share: float) -> list[float]:
+    """Start from independent views, whose evidence adds up, and let the labels correct that."""
+    half_prior = math.log(good_share / (1 - good_share)) / 2
+    odds = np.column_stack([margins(weights[view], spare[view].to_pylist()) for view in VIEWS])
+    *shares, intercept = platt_scaling(odds - half_prior, spare["label"].to_numpy()).tolist()
+    return [*shares, intercept - half_prior * sum(shares)]

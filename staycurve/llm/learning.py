@@ -23,15 +23,16 @@ def mini_batches(n_rows: int, size: int, min_steps: int, min_epochs: int) -> Ite
 
 
 def platt_scaling(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The slope and intercept that calibrate ``log_odds`` (Platt, 1999), by Newton's method.
+    """A slope for each column of ``log_odds``, and an intercept, that calibrate them (Platt, 1999).
 
     A weak prior holds them at 1 and 0, so few labels, or labels of one kind, change little.
     """
-    design, prior = np.column_stack([log_odds, np.ones(len(labels))]), np.array([1.0, 0.0])
+    design = np.column_stack([log_odds, np.ones(len(labels))])
+    prior = np.append(np.ones(design.shape[1] - 1), 0)
     line = prior.copy()
     for _ in range(100):
         scores = sigmoid(design @ line)
-        curvature = design.T * (scores * (1 - scores)) @ design + np.eye(2)
+        curvature = design.T * (scores * (1 - scores)) @ design + np.eye(len(line))
         step = np.linalg.solve(curvature, design.T @ (labels - scores) + prior - line)
         line += step / max(4 * np.abs(step).max(), 1)
         if np.abs(step).max() < 1e-8:

@@ -24,12 +24,15 @@ _LIKE_CHARACTERS = bytes.maketrans(
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
 )
 _BINS_PER_UNIT = np.array([1, 2, 4])
+_WEIGHT_DECAY = 1e-4
 
 
 def both_views(texts: pa.Array, origins: np.ndarray) -> pa.StructArray:
     """The views of some texts. ``origins`` has a row of hashed metadata values for each."""
     words = Words.of(texts)
-    metadata = np.column_stack([origins.view(np.uint64), _layout(words)])
+    # A value counts as often as a measure of the layout does, with its several bins.
+    values = origins.view(np.uint64).repeat(len(_BINS_PER_UNIT), axis=1)
+    metadata = np.column_stack([values, _layout(words)])
     views = {
         "content": _bags(np.column_stack(_wording(words)), words.counts),
         "metadata": _bags(metadata, np.ones(len(texts), np.int64)),
@@ -53,6 +56,7 @@ def fit_view(views: Sequence[bytes], labels: np.ndarray) -> np.ndarray:
         errors = (sigmoid(margins(weights, chosen)) - labels[batch]) / len(batch)
         features, owner = _unpacked(chosen)
         gradient = np.bincount(features["index"], errors[owner] * features["value"], len(weights))
+        gradient = gradient + _WEIGHT_DECAY * weights
         gradient[-1] = 0.1 * errors.sum()
         velocity = 0.9 * velocity - 2 * gradient
         weights += velocity
