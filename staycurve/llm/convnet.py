@@ -111,7 +111,7 @@ class ConvNet:
 
     def _train(self, example: Callable[[int], tuple], labels: np.ndarray) -> None:
         """Descend the log loss. ``example`` gives a text's embedding rows and counted channels."""
-        optimisers = [Adam(array, 0.01) for array in (self.filters, self.filter_biases, self.output)]
+        optimisers = [Adam(part, 0.01) for part in (self.filters, self.filter_biases, self.output)]
         for batch in mini_batches(len(labels), size=32, min_steps=300, min_epochs=1):
             rows, evidence = zip(*map(example, batch))
             rows, counts = np.concatenate(rows), np.array([len(text) for text in rows])
@@ -164,7 +164,7 @@ def _windows(vectors: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _without_near_copies(texts: Sequence[np.ndarray], labels: np.ndarray) -> list[int]:
-    """Copies would make each rare word of their text look telling. Pairs of min-hashes find most."""
+    """Copies would make their rare words look telling. Pairs of min-hashes find most of them."""
     kept, seen = [], set()
     for row, text in enumerate(texts):
         phrases = gram_hashes(np.append(text[:, 0], [0, 0, 0]).astype(np.uint64), 3)

@@ -1,4 +1,4 @@
-"""An FM-index (Ferragina and Manzini, 2000) over integer symbols, searched for many phrases at once.
+"""An FM-index (Ferragina and Manzini, 2000) of integer symbols, for many searches at once.
 
 Neither the text nor its suffix array is kept. All that remains is the Burrows-Wheeler transform in
 a wavelet tree, at one and a half bits per symbol and level, and one number per distinct symbol.

@@ -127,8 +127,8 @@ def _form_groups(sets: DataFrame, group_size: int, min_percent: int) -> DataFram
     n_tasks = task_count(sets.sparkSession, sets.count(), fewest=4 * group_size, most=50_000)
     order = ["typical_token", "size", "digest"]
     ranged = sets.withColumn(order[0], _typical_token()).repartitionByRange(n_tasks, *order)
-    members = ranged.sortWithinPartitions(order).select("node", "copies", "size", "tokens", "weights")
-    return members.mapInArrow(
+    ordered = ranged.sortWithinPartitions(order)
+    return ordered.select("node", "copies", "size", "tokens", "weights").mapInArrow(
         cut,
         f"group bigint, members {_MEMBERS}, union array<bigint>, probes array<bigint>, "
         "min_size bigint, max_size bigint",

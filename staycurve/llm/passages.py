@@ -59,7 +59,7 @@ class Passages:
         return Passages(self.words, self.width, *(column[chosen] for column in columns))
 
     def split(self, is_split: np.ndarray) -> Passages:
-        """Cut the marked passages into single windows, each anchored on the hash of all its words."""
+        """Cut the marked passages into single windows, each anchored on all its words."""
         if not is_split.any():
             return self
         counts = np.where(is_split, self.n_windows, 1)

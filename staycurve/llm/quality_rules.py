@@ -58,8 +58,8 @@ def apply_quality_rules(statistics: DataFrame, rules: QualityRules = QualityRule
         )
     )
     passed = rows.where("NOT base_failed")
-    scopes = F.array("group", "language", _scope())
-    fit = RobustFit(passed.withColumn("scope", F.explode(scopes)), [*FEATURES.values()], rules.support)
+    in_each_scope = passed.withColumn("scope", F.explode(F.array("group", "language", _scope())))
+    fit = RobustFit(in_each_scope, [*FEATURES.values()], rules.support)
 
     large = fit.estimates.where(F.col("n") >= rules.min_group_size)
     for level in ("group", "language"):

@@ -52,7 +52,8 @@ def shared_tokens(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
 
     def read(roll: pa.Table, answers: np.ndarray) -> pa.Table:
         shared = np.bincount(answers["holder"], answers["weight"], len(roll))
-        answers = answers[(100 * shared >= min_percent * roll["size"].to_numpy())[answers["holder"]]]
+        may_link = 100 * shared >= min_percent * roll["size"].to_numpy()
+        answers = answers[may_link[answers["holder"]]]
         offsets = offsets_of(np.bincount(answers["holder"], minlength=len(roll)))
         roll = roll.append_column("tokens", as_lists(answers["token"].copy(), offsets))
         return roll.append_column("weights", as_lists(answers["weight"].copy(), offsets))

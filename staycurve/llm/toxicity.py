@@ -47,7 +47,7 @@ class ToxicityClassifier:
         columns = ["doc_id", _hashed("text").alias("hashes"), "label", half]
         sample = sample.select(columns).toArrow()
         sample = sample.sort_by([("doc_id", "ascending"), ("hashes", "ascending")])
-        texts = [np.frombuffer(text.as_buffer(), np.uint32).reshape(-1, 2) for text in sample["hashes"]]
+        texts = [np.frombuffer(text.as_buffer(), (np.uint32, 2)) for text in sample["hashes"]]
         targets, halves = columns_of(sample, "label", "half")
 
         others = (np.flatnonzero(halves != own) for own in (0, 1))
@@ -57,7 +57,7 @@ class ToxicityClassifier:
         return cls(ConvNet.fit(texts, targets), materialize(calibrate(scored)))
 
     def transform(self, docs: DataFrame) -> DataFrame:
-        """Add ``score`` (0 to 1, from the whole text), its language's ``threshold``, and ``flagged``.
+        """Add the whole text's ``score`` (0 to 1), its language's ``threshold`` and ``flagged``.
 
         A null text scores like an empty one. A null language is a language of its own, and one with
         few toxic labels gets ``DEFAULT_THRESHOLD``. Every row comes back, whatever else it holds.
@@ -94,7 +94,8 @@ def calibrate(scored: DataFrame) -> DataFrame:
         .withColumn("best", F.max("f1").over(Window.partitionBy("lang")))
         .where("f1 = best")
         .groupBy("lang")
-        .agg((F.percentile_approx("step", 0.5) / _STEPS).alias("threshold"), F.max("f1").alias("f1"))
+        .agg(F.percentile_approx("step", 0.5).alias("step"), F.max("f1").alias("f1"))
+        .select("lang", (F.col("step") / _STEPS).alias("threshold"), "f1")
     )
 
 

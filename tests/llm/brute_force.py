@@ -26,7 +26,8 @@ def jaccard_rows(docs, width=5, min_percent=75):
     for row, shingles in enumerate(sets):
         for shingle in shingles:
             holders[shingle].append(row)
-    overlapping = {pair for rows in set(map(tuple, holders.values())) for pair in combinations(rows, 2)}
+    sharing = set(map(tuple, holders.values()))
+    overlapping = {pair for rows in sharing for pair in combinations(rows, 2)}
     component, n_links = [{row} for row in range(len(docs))], Counter()
     for a, b in overlapping:
         if 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b]):
@@ -62,12 +63,13 @@ def text_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
-    repeated = {at + step for at, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
+    starts = [at for at, triple in enumerate(triples) if counts[triple] > 1]
+    repeated = {at + step for at in starts for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def nearest(vectors, query_id, k=20):
     """The ids of the ``k`` largest inner products with one of ``vectors``, a mapping by id."""
-    scores = {i: np.dot(vector, vectors[query_id]) for i, vector in vectors.items() if i != query_id}
+    scores = {i: np.dot(vectors[i], vectors[query_id]) for i in vectors if i != query_id}
     return sorted(scores, key=lambda i: (-scores[i], i))[:k]
