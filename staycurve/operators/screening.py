@@ -28,23 +28,15 @@ def exact_screen(subjects: DataFrame, features: Sequence[str], by: Sequence[str]
 
 
 def bounded_screen(
-    subjects: DataFrame,
-    features: Sequence[str],
-    by: Sequence[str],
-    max_error: float,
-    task_rows: int = TASK_ROWS,
+    subjects: DataFrame, features: Sequence[str], by: Sequence[str], max_error: float
 ) -> DataFrame:
     """``n_rows`` and a ``c_index`` that is provably within ``max_error`` of the exact one.
 
     Subjects are counted into cells of a time bin and a value bin, which replaces the exact
     method's sorts by one aggregation. The cells give a lowest and a highest possible index. Where
-    those are too far apart, or the groups are small enough for one task anyway, pairs are counted
-    exactly.
+    those are too far apart, pairs are counted exactly.
     """
     keys = [*by, "feature"]
-    if group_sizes(subjects, by)[0] <= task_rows:
-        return exact_screen(subjects, features, by).select(*keys, "n_rows", "c_index")
-
     cells = materialize(_cells(subjects, features, by, n_bins=round(3 / max_error)))
     ranges = materialize(_index_ranges(cells, keys))
     settled = F.coalesce(F.col("highest") - F.col("lowest") <= 2 * max_error, F.lit(True))
@@ -74,7 +66,7 @@ def _cells(
     columns = [*features, "time_us"]
     edges = [
         np.union1d(cuts.values, np.nextafter(cuts.values, -np.inf))
-        for cuts in quantile_cuts(subjects, columns, n_bins, exact=True)
+        for cuts in quantile_cuts(subjects, columns, n_bins)
     ]
     binned = subjects.withColumn("bins", bin_array(columns, edges))
     position = F.array_position(F.lit(list(features)), F.col("feature")) - 1

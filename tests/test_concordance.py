@@ -69,7 +69,7 @@ def test_estimates_from_cells_keep_their_bound(spark, max_error):
     subjects.loc[:39, ["group", "time_us"]] = [["narrow", 10**13 + index] for index in range(40)]
     subjects.loc[40:49, ["group", "time_us", "event"]] = ["no_pairs", 5, True]
     features = ["strong", "weak", "noise_0"]
-    found = fetch(bounded_screen(to_spark(spark, subjects), features, ["group"], max_error, 100))
+    found = fetch(bounded_screen(to_spark(spark, subjects), features, ["group"], max_error))
     assert len(found) == 9
     for group, feature, n_rows, estimate in found.itertuples(index=False):
         rows = subjects[subjects.group == group]
@@ -83,16 +83,18 @@ def test_frequent_times_and_values_need_no_recount(spark, monkeypatch):
     subjects = planted_subjects(3000)
     subjects.loc[::3, "time_us"], subjects.loc[::2, "weak"] = 10**12, 0.5
     subjects.loc[1, ["time_us", "weak"]] = [10**12 + 1, 0.500001]
-    found = bounded_screen(to_spark(spark, subjects), ["weak"], [], 0.005, task_rows=100).first()
+    found = bounded_screen(to_spark(spark, subjects), ["weak"], [], 0.005).first()
     exact = brute_force.c_index(subjects.time_us, subjects.event, subjects.weak)
     assert found.c_index == pytest.approx(exact, abs=0.005)
 
 
-def test_every_cohort_and_feature_is_screened(spark, awkward_data):
-    features = defined("feature_table", awkward_data).to_pandas()
-    members = defined("cohort_members", awkward_data).to_pandas().query("time_us >= 0")
+@pytest.mark.parametrize("tables", ["awkward_data", "small_data"])
+def test_every_cohort_and_feature_is_screened(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    features = defined("feature_table", data).to_pandas()
+    members = defined("cohort_members", data).to_pandas().query("time_us >= 0")
     cohorts = members.merge(features, on="restaurant_id").groupby("cohort")
-    found = approx_concordance(spark, awkward_data).collect()
+    found = approx_concordance(spark, data).collect()
     assert len(found) == 152
     for cohort, feature, n_rows, estimate in found:
         rows = cohorts.get_group(cohort)
