@@ -20,6 +20,12 @@ def interval(**length: float) -> Column:
     return F.expr(f"INTERVAL '{timedelta(**length).total_seconds():.6f}' SECOND")
 
 
+def month_starts(as_of: datetime, count: int) -> list[datetime]:
+    """The last ``count`` firsts of a month at or before ``as_of``, in order."""
+    last = as_of.year * 12 + as_of.month - 1
+    return [datetime(month // 12, month % 12 + 1, 1) for month in range(last - count + 1, last + 1)]
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Exact microseconds from ``start`` to ``end``.
 
@@ -28,6 +34,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
+def day_number(time: Column) -> Column:
+    """The calendar day of a time, counted from 1970."""
+    return F.unix_date(time.cast("date"))
+
+
 def to_days(micros: Column | str) -> Column:
     """Microseconds as fractional days of 86,400 seconds."""
     return (F.col(micros) if isinstance(micros, str) else micros) / float(DAY_US)

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.functions import exact
-from staycurve.functions.times import moment
-from staycurve.operators.joins import attach
+from staycurve.functions.times import day_number, moment
+from staycurve.operators.joins import attach, sift
 from staycurve.runtime import materialize
 from staycurve.schemas import KEY, PRICE
 
@@ -45,6 +45,11 @@ class Periods:
         """Revenue per period, its variance and standard deviation, then the same for tabs."""
         return (*self.revenue, *self.revenue_spread, *self.tabs, *self.tabs_spread)
 
+    @property
+    def edge_hours(self) -> list[int]:
+        """How long before the anchor each period ends, and then when the earliest one starts."""
+        return [n * self.days * 24 + self.offset_hours for n in range(len(self.revenue) + 1)]
+
 
 WEEKS = Periods(
     days=7,
@@ -129,57 +134,99 @@ def activity_features(
     If ``anchors`` leaves out some restaurants of ``sessions``, pass ``all_anchors`` too: a busy
     restaurant's sessions have to be spread over tasks even when the join then drops them.
     """
-    n_periods = len(periods.revenue)
-    hours_back = [n * periods.days * 24 + periods.offset_hours for n in range(n_periods + 1)]
+    totals = range_totals(sessions, anchors, periods, with_ticket, by, all_anchors)
+    return features_of_totals(anchors.join(totals, list(by), "left"), periods, by)
+
+
+def range_totals(
+    sessions: DataFrame,
+    anchors: DataFrame,
+    periods: Periods,
+    with_ticket: bool,
+    by: Sequence[str],
+    all_anchors: DataFrame | None,
+) -> DataFrame:
+    """The sums behind :func:`activity_features`, which add up over any split of the sessions.
+
+    They are the periods' revenue and tabs, and ``year_revenue`` and ``year_tabs`` for the ticket.
+    ``by`` may name columns of the sessions as well as of the anchors.
+    """
     bounds = [
         f"last_created_at - INTERVAL {hours} HOURS AS edge_{index}"
-        for index, hours in enumerate(hours_back)
+        for index, hours in enumerate(periods.edge_hours)
     ]
-    wanted, measures = f"created_at BETWEEN edge_{n_periods} AND edge_0", {}
+    earliest = f"edge_{len(periods.revenue)}"
+    wanted, measures = f"created_at BETWEEN {earliest} AND edge_0", {}
     for index, (revenue, tabs) in enumerate(zip(periods.revenue, periods.tabs, strict=True)):
         inside = f"created_at BETWEEN edge_{index + 1} AND edge_{index}"
         paid = f"IF(cents > 0 AND {inside}, cents, NULL)"
         measures |= {revenue: exact.total(paid), tabs: f"count({paid})"}
-    zero_filled = {name: F.expr(f"IF(has_paid, coalesce({name}, 0), NULL)") for name in measures}
     if with_ticket:
         bounds, wanted = [*bounds, *_YEAR_BOUNDS], f"{_IN_YEAR} OR {wanted}"
-        measures[AVERAGE_TICKET] = exact.mean(f"IF({_IN_YEAR}, cents, NULL)")
+        priced = f"IF({_IN_YEAR}, cents, NULL)"
+        measures |= {"year_revenue": exact.total(priced), "year_tabs": f"count({priced})"}
 
-    totals = (
-        _with_bounds(sessions, anchors, by, bounds, all_anchors)
+    # A year holds most of the sessions, so only the periods alone are worth sifting for.
+    reach = None if with_ticket else (earliest, "edge_0", periods.days)
+    return (
+        _with_bounds(sessions, anchors, by, bounds, all_anchors, reach)
         .where(wanted)
         .groupBy(*by)
         .agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
     )
-    return (
-        anchors.join(totals, list(by), "left")
-        .withColumns(zero_filled)
-        .selectExpr(
-            *by,
-            *(f"double({name}) AS {name}" for name in periods.revenue),
-            *_spread(periods.revenue, *periods.revenue_spread),
-            *periods.tabs,
-            *_spread(periods.tabs, *periods.tabs_spread),
-            *([AVERAGE_TICKET] if with_ticket else []),
-        )
+
+
+def features_of_totals(totals: DataFrame, periods: Periods, by: Sequence[str]) -> DataFrame:
+    """Turn rows with ``has_paid`` and the sums of :func:`range_totals` into activity features."""
+    sums = (*periods.revenue, *periods.tabs)
+    zero_filled = {name: F.expr(f"IF(has_paid, coalesce({name}, 0), NULL)") for name in sums}
+    ticket = f"try_divide(double(year_revenue), year_tabs) AS {AVERAGE_TICKET}"
+    return totals.withColumns(zero_filled).selectExpr(
+        *by,
+        *(f"double({name}) AS {name}" for name in periods.revenue),
+        *_spread(periods.revenue, *periods.revenue_spread),
+        *periods.tabs,
+        *_spread(periods.tabs, *periods.tabs_spread),
+        *([ticket] if "year_tabs" in totals.columns else []),
     )
 
 
+def near_ranges(
+    sessions: DataFrame, ranges: DataFrame, start: str, end: str, days: int
+) -> DataFrame:
+    """Drop, without a shuffle, most sessions over ``days`` outside their restaurant's range."""
+
+    def stretch(time: str) -> Column:
+        return F.floor(day_number(F.col(time)) / days)
+
+    reached = ranges.withColumn("_stretch", F.explode(F.sequence(stretch(start), stretch(end))))
+    dated = sessions.withColumn("_stretch", stretch("created_at"))
+    return sift(dated, reached, [KEY, "_stretch"]).drop("_stretch")
+
+
 def _with_bounds(
     sessions: DataFrame,
     anchors: DataFrame,
     by: Sequence[str],
     bounds: Sequence[str],
     all_anchors: DataFrame | None = None,
+    reach: tuple[str, str, int] | None = None,
 ) -> DataFrame:
-    """Priced sessions beside their range bounds, which are worked out once per anchor."""
-    priced = sessions.where(f"{PRICE} >= 0 AND created_at IS NOT NULL").selectExpr(
-        "id", KEY, "created_at", f"{exact.cents(PRICE)} AS cents"
-    )
-    ranges = anchors.where("last_created_at IS NOT NULL").selectExpr(*by, *bounds)
+    """Priced sessions beside their range bounds, which are worked out once per anchor.
+
+    ``reach`` gives the last three arguments of :func:`near_ranges`.
+    """
+    priced = sessions.where(f"{PRICE} >= 0 AND created_at IS NOT NULL")
+    priced = priced.withColumn("cents", F.expr(exact.cents(PRICE))).drop(PRICE)
+    own = [name for name in by if name in anchors.columns]
+    ranges = anchors.where("last_created_at IS NOT NULL").selectExpr(*own, *bounds)
     everyone = anchors if all_anchors is None else all_anchors
     counts = everyone.groupBy(KEY).agg(F.max("n_sessions").alias("count"))
-    return attach(priced, ranges, KEY, fact_id="id", fact_counts=counts)
+
+    def thin_out(rows: DataFrame) -> DataFrame:
+        return rows if reach is None else near_ranges(rows, ranges, *reach)
+
+    return attach(priced, ranges, KEY, fact_id="id", fact_counts=counts, thin_out=thin_out)
 
 
 def _spread(values: Sequence[str], variance_name: str, std_dev_name: str) -> list[str]:

@@ -1,12 +1,14 @@
 """Revenue from the individual bills behind the sessions."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.functions.times import interval, moment
-from staycurve.operators.joins import attach, fits_broadcast
+from staycurve.operators.activity import near_ranges
+from staycurve.operators.joins import attach, fits_broadcast, sift
 from staycurve.runtime import materialize
 from staycurve.schemas import KEY, MONEY_TOTAL, PRICE
 
@@ -37,7 +39,8 @@ def final_revenue(restaurants: DataFrame, sessions: DataFrame, bills: DataFrame)
     end = F.col("deleted_at")
     cancelled = restaurants.where(end.isNotNull()).select(F.col("id").alias(KEY), end)
     ranges = cancelled.withColumn("start", end - interval(days=RECENT_DAYS))
-    final_sessions = attach(sessions, ranges, KEY, fact_id="id").where(
+    nearby = partial(near_ranges, ranges=ranges, start="start", end="deleted_at", days=10)
+    final_sessions = attach(sessions, ranges, KEY, fact_id="id", thin_out=nearby).where(
         F.col("created_at").between(F.col("start"), end)
     )
     return cancelled.join(_billed_revenue(_session_keys(final_sessions), bills), KEY)
@@ -77,8 +80,11 @@ def _bills_per_session(bills: DataFrame) -> DataFrame:
 def _billed_revenue(session_keys: DataFrame, bills: DataFrame) -> DataFrame:
     """Sum the chosen sessions' bills per restaurant, in place if the sessions fit a broadcast."""
     chosen = materialize(session_keys)
-    if fits_broadcast(chosen):
+    n_chosen, *id_range = chosen.agg(F.count("*"), F.min("session_id"), F.max("session_id")).first()
+    # Ids follow arrival, so for recent sessions this range lets the reader skip most of the files.
+    bills = bills.where(F.col("session_id").between(*id_range))
+    if fits_broadcast(chosen, n_chosen):
         billed = bills.withColumnRenamed(PRICE, "billed").join(F.broadcast(chosen), "session_id")
     else:
-        billed = _bills_per_session(bills).join(chosen, "session_id")
+        billed = _bills_per_session(sift(bills, chosen, ["session_id"])).join(chosen, "session_id")
     return billed.groupBy(KEY).agg(F.sum("billed").cast(MONEY_TOTAL).alias("revenue"))

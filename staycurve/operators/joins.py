@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from staycurve.runtime import materialize
 # The most that a join holds in memory, as a broadcast table or as one task's hash table.
 MEMORY_BYTES = 64 * 1024 * 1024
 
+# The 64-bit words of a bitmap of wanted keys. Its non-zero words fit in ``MEMORY_BYTES``.
+SIEVE_WORDS = 2**21
+
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 
@@ -31,6 +35,7 @@ def attach(
     key: str,
     fact_id: str,
     fact_counts: DataFrame | None = None,
+    thin_out: Callable[[DataFrame], DataFrame] = lambda facts: facts,
 ) -> DataFrame:
     """Inner-join a large table to one that has a few rows per key and is cheap to read twice.
 
@@ -38,6 +43,7 @@ def attach(
     more than a partition's fair share of the facts is cut into slices by ``fact_id``, and its
     dimension rows are repeated for each slice. ``fact_counts``, a ``count`` for every key of the
     facts, saves the pass that finds those keys. It shapes only the layout, so estimates will do.
+    ``thin_out`` drops facts that the caller would discard anyway, before they are shuffled.
     """
     n_rows = dimension.count()
     if fits_broadcast(dimension, n_rows):
@@ -47,7 +53,7 @@ def attach(
     counts = materialize(facts.groupBy(key).count()) if fact_counts is None else fact_counts
     hot_keys = F.broadcast(materialize(_hot_keys(counts, key, partitions)))
     n_slices = F.coalesce(F.col("_slices"), F.lit(1))
-    sliced_facts = facts.join(hot_keys, key, "left").withColumn(
+    sliced_facts = thin_out(facts).join(hot_keys, key, "left").withColumn(
         "_slice", F.pmod(F.xxhash64(fact_id), n_slices)
     )
     repeated = dimension.join(hot_keys, key, "left").withColumn(
@@ -58,6 +64,20 @@ def attach(
     return sliced_facts.join(repeated.hint(method), [key, "_slice"]).drop("_slice", "_slices")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the rows whose ``key`` is in ``wanted``, and by chance a few others, with no shuffle.
+
+    The wanted keys, whose types must be those of the rows, are hashed into a bitmap of fixed size.
+    Only that is broadcast, however many they are.
+    """
+    hashed = F.xxhash64(*key)
+    word = F.pmod(hashed, F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.expr("1L"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 def _hot_keys(counts: DataFrame, key: str, partitions: int) -> DataFrame:
     """The keys above a partition's fair share, of which there are fewer than ``partitions``."""
     fair_share = (counts.agg(F.sum("count")).first()[0] or 1) / partitions

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycurve.operators import joins
-from staycurve.operators.joins import attach, fits_broadcast
+from staycurve.operators.joins import attach, fits_broadcast, sift
 from staycurve.plans.features import feature_backfill
 from staycurve.settings import AS_OF
 from staycurve.streaming.activity import stream_activity_features
@@ -57,6 +57,12 @@ def test_a_busy_restaurant_is_split_even_where_a_job_has_no_use_for_it(spark, tm
     assert keys_split == [{1}, {1}, {1}]
 
 
+def test_a_crowded_sieve_lets_strays_through_but_loses_nothing(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 16)
+    passed = {key for (key,) in sift(spark.range(9000), spark.range(100), ["id"]).collect()}
+    assert passed > set(range(100)) and len(passed) < 1200
+
+
 def test_only_provably_small_tables_are_broadcast(dimension):
     assert fits_broadcast(dimension)
     assert not fits_broadcast(dimension, n_rows=10**7)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from staycurve.catalog import all_jobs
 from staycurve.plans.features import feature_table, last_activity
 from staycurve.plans.revenue import bill_reconciliation
 
@@ -44,3 +45,27 @@ def test_bills_are_summed_before_their_only_shuffle(spark, tiny_data, plan_of):
     plan = plan_of(bill_reconciliation(spark, tiny_data))
     before_shuffle, _ = plan.split("hashpartitioning(session_id")
     assert "partial_sum(total_service_price" in before_shuffle
+
+
+def below_shuffle(plan, table, key):
+    """The part of a plan between the scan of a table and the shuffle that follows it."""
+    return plan.split(f"/{table}.parquet")[1].split(f"Arguments: hashpartitioning({key}")[0]
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize(
+    "name", ["recent_active_revenue", "recent_revenue_total", "cancelled_last_month_revenue"]
+)
+def test_bills_are_pruned_in_the_scan_and_sifted_before_their_shuffle(
+    spark, tiny_data, plan_of, name
+):
+    plan = plan_of(all_jobs()[name](spark, tiny_data))
+    steps = below_shuffle(plan, "individual_bills", "session_id")
+    assert "GreaterThanOrEqual(session_id" in steps and "LeftSemi" in steps
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize("name", ["weekly_revenue", "weekly_sessions", "monthly_activity_features"])
+def test_sessions_are_sifted_before_their_shuffle(spark, tiny_data, plan_of, name):
+    plan = plan_of(all_jobs()[name](spark, tiny_data))
+    assert "LeftSemi" in below_shuffle(plan, "table_sessions", "restaurant_id")
