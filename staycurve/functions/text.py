@@ -1,6 +1,7 @@
 """Labels and amounts as they appear in readable records."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,12 +22,19 @@ def yes_no_or_blank(flag: str) -> Column:
 def money(amount: str, prefix: str) -> Column:
     """An amount with two decimals, rounded from its exact binary value with ties to even.
 
-    The JVM's formatters start from a double's shortest decimal form, which changes the cents of
-    halfway or very large amounts, so the digits come from Python.
+    The JVM's formatter does just that while a double is precise to well below a cent. Only the
+    digits of larger amounts come from Python.
     """
 
     def two_decimals(amounts: pa.Array) -> pa.Array:
-        texts = [None if value is None else f"{value:.2f}" for value in amounts.to_pylist()]
-        return pa.array(texts, pa.string())
+        texts = pa.array([f"{value:.2f}" for value in amounts.drop_null().to_pylist()], pa.string())
+        return pc.replace_with_mask(pa.nulls(len(amounts), pa.string()), amounts.is_valid(), texts)
 
-    return F.concat(F.lit(prefix), F.arrow_udf(two_decimals, "string")(amount))
+    is_huge = F.abs(amount) >= 1e12
+    huge = F.arrow_udf(two_decimals, "string")(F.when(is_huge, F.col(amount)))
+    return F.concat(F.lit(prefix), F.coalesce(huge, decimals(F.col(amount), 2)))
+
+
+def decimals(number: Column, places: int) -> Column:
+    """A number as text with so many decimals, and no separator between thousands."""
+    return F.call_function("format_number", number, F.lit("0." + "0" * places))
