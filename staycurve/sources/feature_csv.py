@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from staycurve.schemas import FEATURE_TABLE, ddl
 from staycurve.sources.folders import Folder
 from staycurve.sources.tables import SourceError
+from staycurve.sources.versions import Versions
 
 # Plain CSV that loses nothing: quotes are doubled, nothing is trimmed, times keep microseconds.
 _DIALECT = {
@@ -46,23 +47,31 @@ def snapshot_stamp(time: datetime) -> str:
 
 
 def write_snapshot(features: DataFrame, snapshots: Folder, run_time: datetime) -> str:
-    """Save the feature table as the one snapshot with its stamp, which is returned."""
+    """Save the feature table as the one snapshot with its stamp, which is returned.
+
+    It takes the place of an earlier one with that stamp only once it is complete.
+    """
     stamp = snapshot_stamp(run_time)
-    _writer(features).csv(snapshots.claim(_folder_name(stamp)).path, mode="overwrite")
+    versions = Versions(snapshots.claim(_folder_name(stamp)))
+    with versions.attempt(versions.next_number()) as (folder, _):
+        write_feature_csv(features, folder, "features")
     return stamp
 
 
 def read_snapshot(snapshots: Folder, stamp: str) -> DataFrame:
     """The feature table that was saved under a stamp."""
-    if stamp not in (stamps := snapshot_stamps(snapshots)):
+    versions = Versions(snapshots / _folder_name(stamp))
+    if not (numbers := versions.committed()):
+        stamps = snapshot_stamps(snapshots)
         raise SourceError(f"{snapshots.path} has no snapshot {stamp}; it has {stamps}.")
-    return read_feature_csv(snapshots, _folder_name(stamp))
+    return read_feature_csv(versions.folder(numbers[-1]), "features")
 
 
 def snapshot_stamps(snapshots: Folder) -> list[str]:
-    """The stamps of the saved snapshots."""
+    """The stamps of the complete snapshots."""
     names = (name for name in snapshots.names() if name.startswith(_SNAPSHOT_PREFIX))
-    return [unquote(name.removeprefix(_SNAPSHOT_PREFIX)) for name in names]
+    complete = (name for name in names if Versions(snapshots / name).committed())
+    return [unquote(name.removeprefix(_SNAPSHOT_PREFIX)) for name in complete]
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
