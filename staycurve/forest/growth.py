@@ -94,7 +94,7 @@ class _Pass:
 
     def _row_parcels(self, batches: Batches) -> Batches:
         for tree, node, drawn in self._drawn_rows(batches):
-            parts = positions_by(node.astype(np.min_scalar_type(self.trees.width)))
+            parts = positions_by(node.astype(self.trees.node_type))
             yield parcel_batch(tree, {part: drawn.take(rows) for part, rows in parts})
 
     def _drawn_rows(self, batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

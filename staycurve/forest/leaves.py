@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from staycurve.forest.draws import bootstrap_weights
 from staycurve.forest.parcels import PARCELS, deliver, parcel_batch
 from staycurve.forest.timeline import period_length, period_starts
-from staycurve.forest.training_set import CHUNK_ROWS, TrainingSet
-from staycurve.forest.trees import Trees
+from staycurve.forest.training_set import CHUNK_ROWS, TrainingRows
+from staycurve.forest.trees import ROOT, Trees
 from staycurve.functions.arrays import (
     Batches,
     columns_of,
@@ -43,20 +43,22 @@ _INHERITED = {"later_weight": 0, "survival_before": 1.0, "hazard_before": 0.0, "
 _PERIOD_CURVES = f"part int, {ddl(LEAF_CURVES)}"
 
 
-def leaf_curves(training: TrainingSet, trees: Trees) -> DataFrame:
+def leaf_curves(training: TrainingRows, trees: Trees, with_inner_nodes: bool = False) -> DataFrame:
     """The Kaplan-Meier and Nelson-Aalen curves of each leaf's drawn rows, on unbinned durations.
 
     A leaf may hold most of the data, so the work is divided by tree and period of time, with about
     ``task_rows`` rows in a period. With several periods, two earlier passes find what each
     inherits: first the weight that outlasts it, then the curve that leads up to it.
+    ``with_inner_nodes`` lists every node as if it were a leaf.
     """
-    n_features, n_records = len(training.thresholds), training.n_rows * len(trees)
+    n_features, n_records = len(training.scaler.features), training.n_rows * len(trees)
     length = period_length(training.n_rows, training.settings.task_rows)
     edges = np.empty(0, np.int64)
     if training.n_rows > length:
         edges = period_starts(training.timeline, length)[1:]
+    n_levels = trees.width.bit_length() - 1 if with_inner_nodes else 1
     parcels = training.rows.mapInArrow(
-        lambda batches: _ending_parcels(batches, trees, edges, n_features), PARCELS
+        lambda batches: _ending_parcels(batches, trees, edges, n_features, n_levels), PARCELS
     )
 
     def curves(group: pa.Table, inherited: pa.Table) -> pa.Table:
@@ -78,9 +80,9 @@ def leaf_curves(training: TrainingSet, trees: Trees) -> DataFrame:
     return curves_given(materialize(_handovers(outlasting, curves_given(outlasting)))).drop("part")
 
 
-def node_counts(training: TrainingSet, trees: Trees) -> DataFrame:
+def node_counts(training: TrainingRows, trees: Trees) -> DataFrame:
     """``n_rows`` and ``n_events`` of the training rows that reach each node, drawn or not."""
-    n_features = len(training.thresholds)
+    n_features = len(training.scaler.features)
 
     def count(batches: Batches) -> Batches:
         totals = np.zeros((2, len(trees), trees.width), dtype=np.int64)
@@ -102,8 +104,13 @@ def node_counts(training: TrainingSet, trees: Trees) -> DataFrame:
     )
 
 
-def _ending_parcels(batches: Batches, trees: Trees, edges: np.ndarray, n_features: int) -> Batches:
-    """Sum the drawn rows by leaf and time before they are sent, so that no tie is a hot key."""
+def _ending_parcels(
+    batches: Batches, trees: Trees, edges: np.ndarray, n_features: int, n_levels: int
+) -> Batches:
+    """Sum the drawn rows by node and time before they are sent, so that no tie is a hot key.
+
+    A row counts for the last ``n_levels`` nodes on the way to its leaf.
+    """
     for chunk in rebatch(batches, CHUNK_ROWS):
         in_order = chunk.sort_by("time_us")
         draws, times, events = columns_of(in_order, "draw", "time_us", "event")
@@ -112,9 +119,10 @@ def _ending_parcels(batches: Batches, trees: Trees, edges: np.ndarray, n_feature
         for tree in range(len(trees)):
             weights = bootstrap_weights(draws, tree).astype(np.int32)
             rows = np.flatnonzero(weights)
-            leaf = trees.route(tree, values, rows).astype(np.min_scalar_type(trees.width))
-            by_leaf = np.argsort(leaf, kind="stable")
-            rows, leaf = rows[by_leaf], leaf[by_leaf]
+            path = trees.route(tree, values, rows)[:, None] >> np.arange(n_levels)
+            leaf = path.ravel().astype(trees.node_type)
+            by_leaf = np.argsort(leaf, kind="stable")[np.count_nonzero(leaf < ROOT) :]
+            rows, leaf = rows[by_leaf // n_levels], leaf[by_leaf]
             starts = run_starts(leaf, times[rows])
             endings = np.empty(len(starts), _ENDING)
             endings["leaf"], endings["time_us"] = leaf[starts], times[rows[starts]]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,39 +13,36 @@ from pyspark.sql import functions as F
 from staycurve.forest.growth import grow_trees
 from staycurve.forest.leaves import leaf_curves
 from staycurve.forest.settings import DEFAULT_FOREST, ForestSettings
-from staycurve.forest.training_set import TrainingSet
+from staycurve.forest.training_set import TrainingRows, TrainingSet
 from staycurve.forest.trees import NO_SPLIT, Trees
-from staycurve.functions.arrays import add_rows, columns_of, lists_of, matrix_of
+from staycurve.functions.arrays import columns_of, matrix_of
 from staycurve.functions.times import DAY_US
 from staycurve.operators.grids import TimeGrid
 from staycurve.operators.joins import fits_broadcast
 from staycurve.operators.scaling import FeatureScaler
+from staycurve.runtime import materialize
 from staycurve.schemas import FEATURES, KEY
 
-# The most leaf values (leaves times grid times) that are sent to a task at once: 64 MB.
+# The most leaf values (leaves times grid times) that a task works on at once: 64 MB. A longer
+# grid is cut into periods.
 MAX_LEAF_VALUES = 2**23
 
 
 @dataclass(frozen=True)
-class SurvivalForest:
-    """A forest with the means and scales of its features.
+class SurvivalForest(TrainingRows):
+    """A forest with the rows that it was grown on, and the means and scales of its features.
 
     Standardizing a feature keeps the order of its values and so changes no split. The trees
     therefore hold their thresholds in each feature's own units, where they can be read, and rows
     only need filling before they are routed.
     """
 
-    settings: ForestSettings
-    scaler: FeatureScaler
     trees: Trees
-    n_rows: int
-    """How many subjects it was trained on."""
-    timeline: DataFrame
-    """Their life table, with the number of ``event_times_left`` from each duration on."""
     leaf_curves: DataFrame
     """The leaves' curves. They grow with the data and stay a distributed table."""
-    leaf_risks: Callable[[], np.ndarray]
-    """Gives the risk of each tree and leaf, which is worked out on first use."""
+    leaf_risks: Callable[..., np.ndarray]
+    """Gives the risk of each tree and leaf. They are worked out on first use, from a stored copy
+    of the leaf curves if one is passed."""
 
     @classmethod
     def fit(
@@ -58,23 +54,38 @@ class SurvivalForest:
         key: str = KEY,
     ) -> SurvivalForest:
         """Train on ``subjects``. Equal rows and settings give equal trees, whatever the layout."""
-        training = TrainingSet.of(subjects, features, settings, scaler, key)
-        return cls.grow(training)[settings.max_depth]
+        return cls.of(TrainingSet.of(subjects, features, settings, scaler, key))
+
+    @classmethod
+    def of(cls, training: TrainingSet) -> SurvivalForest:
+        """The forest of a prepared training set."""
+        return cls.grow(training)[training.settings.max_depth]
 
     @classmethod
     def grow(cls, training: TrainingSet, depths: Sequence[int] = ()) -> dict[int, SurvivalForest]:
         """The forest under its depth, and the shallower ones that it contains at ``depths``."""
-        trees, timeline = grow_trees(training), training.timeline
+        trees = grow_trees(training)
+        shared = training.rows, training.n_rows, training.scaler, training.timeline
 
         def at_depth(depth: int) -> SurvivalForest:
-            shallow = trees.cut_back(len(trees), depth)
+            shallow, known = trees.cut_back(len(trees), depth), []
             curves = leaf_curves(training, shallow)
-            risks = cache(lambda: _leaf_risks(curves, timeline, training.n_rows, shallow))
-            settings = replace(training.settings, max_depth=depth)
-            return cls(settings, training.scaler, shallow, training.n_rows, timeline, curves, risks)
+
+            def risks(stored_curves: DataFrame = curves) -> np.ndarray:
+                if not known:
+                    known.append(_leaf_risks(stored_curves, training, shallow))
+                return known[0]
+
+            return cls(*shared, replace(training.settings, max_depth=depth), shallow, curves, risks)
 
         return {depth: at_depth(depth) for depth in {*depths, training.settings.max_depth}}
 
+    def materialized(self) -> SurvivalForest:
+        """The same forest with its leaf curves and risks worked out now, for several uses."""
+        curves = materialize(self.leaf_curves)
+        self.leaf_risks(curves)
+        return replace(self, leaf_curves=curves)
+
     def first_trees(self, n_trees: int) -> SurvivalForest:
         """The forest that the same settings would grow with fewer trees."""
         return replace(
@@ -82,7 +93,7 @@ class SurvivalForest:
             settings=replace(self.settings, n_trees=n_trees),
             trees=self.trees.cut_back(n_trees, self.settings.max_depth),
             leaf_curves=self.leaf_curves.where(F.col("tree") < n_trees),
-            leaf_risks=lambda: self.leaf_risks()[:n_trees],
+            leaf_risks=lambda *_: self.leaf_risks()[:n_trees],
         )
 
     def nodes(self) -> pa.Table:
@@ -102,24 +113,38 @@ class SurvivalForest:
 
     def risk(self) -> Column:
         """A row's mean cumulative hazard, summed over the training event times. High is early."""
-        return self._mean_over_trees(self.leaf_risks()[self.trees.is_leaf][:, None])[0]
-
-    def survival(self, grid: TimeGrid) -> Column:
-        """A row's survival at every grid time, as an array: the mean of its leaves' curves."""
-        if grid.size > self.max_grid_size:
-            raise ValueError(
-                f"A grid of {grid.size} times is too long for one array; use predict_points."
-            )
-        steps = self.steps(grid).select("leaf_id", "time_us", "survival").toArrow()
-        leaf_ids = np.flatnonzero(self.trees.is_leaf)
-        return self._mean_over_trees(
-            leaf_values(*columns_of(steps, *steps.column_names), leaf_ids, grid.times_us)
-        )
+        return self._mean_over_trees(self.leaf_risks())
 
     def survival_at(self, days: float) -> Column:
-        """A row's survival at one time."""
+        """A row's survival at one time: the mean of its leaves' curves."""
+        return self._mean_over_trees(self.leaf_survival(days))
+
+    def leaf_survival(self, days: float) -> np.ndarray:
+        """The survival at one time by tree and leaf. One value per leaf is fetched."""
+        return _survival_by_node(self.leaf_curves, self.trees, round(days * DAY_US))
+
+    def node_survival(self, days: float) -> np.ndarray:
+        """The same for the inner nodes too, each from all the drawn rows that pass through it."""
         time_us = round(days * DAY_US)
-        return self.survival(TimeGrid(time_us, time_us + 1))[0]
+        # What happens afterwards plays no part, and rows that end together are summed early.
+        followed = {"time_us": F.least("time_us", F.lit(time_us))}
+        followed["event"] = F.col("event") & (F.col("time_us") <= time_us)
+        training = replace(self, rows=self.rows.withColumns(followed))
+        curves = leaf_curves(training, self.trees, with_inner_nodes=True)
+        return _survival_by_node(curves, self.trees, time_us)
+
+    def leaves(self) -> Column:
+        """The leaf that a row reaches in each tree, packed as ``trees.node_type`` numbers."""
+        trees, n_features = self.trees, len(self.scaler.features)
+
+        def route(features: pa.Array) -> pa.Array:
+            values = matrix_of(features, n_features)
+            reached = np.empty((len(values), len(trees)), trees.node_type)
+            for tree in range(len(trees)):
+                reached[:, tree] = trees.route(tree, values)
+            return pa.array(map(np.ndarray.tobytes, reached), pa.binary())
+
+        return F.arrow_udf(route, "binary")(self.scaler.filled_array())
 
     @property
     def durations(self) -> DataFrame:
@@ -129,7 +154,7 @@ class SurvivalForest:
     @property
     def max_grid_size(self) -> int:
         """For how many times a task can hold the values of all leaves."""
-        return MAX_LEAF_VALUES // int(self.trees.is_leaf.sum())
+        return max(MAX_LEAF_VALUES // int(self.trees.is_leaf.sum()), 1)
 
     def steps(self, grid: TimeGrid | None = None) -> DataFrame:
         """The leaf curves' rows by ``leaf_id``; with a grid, only those in force at a grid time."""
@@ -140,18 +165,15 @@ class SurvivalForest:
         leaf_id = F.col("tree") * self.trees.width + F.col("leaf")
         return steps.select(leaf_id.alias("leaf_id"), "time_us", "until_us", "survival")
 
-    def _mean_over_trees(self, per_leaf: np.ndarray) -> Column:
+    def _mean_over_trees(self, by_leaf: np.ndarray) -> Column:
         trees, n_features = self.trees, len(self.scaler.features)
-        row_of_leaf = (trees.is_leaf.cumsum(dtype=np.int32) - 1).reshape(trees.feature.shape)
 
         def average(features: pa.Array) -> pa.Array:
             values = matrix_of(features, n_features)
-            total = np.zeros((len(values), per_leaf.shape[1]))
-            for tree in range(len(trees)):
-                add_rows(total, per_leaf, row_of_leaf[tree][trees.route(tree, values)])
-            return lists_of(total / len(trees))
+            total = sum(by_leaf[tree, trees.route(tree, values)] for tree in range(len(trees)))
+            return pa.array(total / len(trees))
 
-        return F.arrow_udf(average, "array<double>")(self.scaler.filled_array())
+        return F.arrow_udf(average, "double")(self.scaler.filled_array())
 
 
 def leaf_values(
@@ -168,10 +190,19 @@ def leaf_values(
     return np.minimum.accumulate(table[:, :-1], axis=1)
 
 
-def _leaf_risks(curves: DataFrame, timeline: DataFrame, n_rows: int, trees: Trees) -> np.ndarray:
+def _survival_by_node(curves: DataFrame, trees: Trees, time_us: int) -> np.ndarray:
+    in_force = curves.where(f"time_us <= {time_us} AND (until_us > {time_us}) IS NOT FALSE")
+    names = "tree", "leaf", "survival"
+    tree, node, survival = columns_of(in_force.select(*names).toArrow(), *names)
+    values = np.ones(trees.feature.shape)
+    values[tree, node] = survival
+    return values
+
+
+def _leaf_risks(curves: DataFrame, training: TrainingRows, trees: Trees) -> np.ndarray:
     """Each rise of a leaf's hazard counts once for every training event time from then on."""
-    event_times = timeline.where(F.col("n_events") > 0).select("time_us", "event_times_left")
-    if fits_broadcast(event_times, n_rows):
+    event_times = training.timeline.where("n_events > 0").select("time_us", "event_times_left")
+    if fits_broadcast(event_times, training.n_rows):
         event_times = F.broadcast(event_times)
     per_leaf = (
         curves.join(event_times, "time_us")

@@ -3,7 +3,8 @@
 The time axis is cut into *periods*, each with a bounded number of curve steps, and the rows that
 ask about a period are cut into *shards* of bounded size. A cogroup brings one period's steps and
 one shard's rows together in a *tile*. Nothing that grows with the data is broadcast or fetched,
-and a period that many rows ask about simply gets more shards.
+and a period that many rows ask about simply gets more shards. A row is routed through the trees
+once, and takes only its leaves along to the periods.
 """
 
 import math
@@ -19,17 +20,9 @@ from pyspark.sql.types import StructType
 from staycurve.forest.model import SurvivalForest, leaf_values
 from staycurve.forest.timeline import period_length, period_starts
 from staycurve.forest.trees import Trees
-from staycurve.functions.arrays import (
-    Batches,
-    add_rows,
-    columns_of,
-    lists_of,
-    matrix_of,
-    positions_by,
-    unpack,
-)
+from staycurve.functions.arrays import Batches, add_rows, columns_of, lists_of, positions_by, unpack
 from staycurve.operators.grids import TimeGrid
-from staycurve.runtime import materialize, small_table
+from staycurve.runtime import materialize, small_table, task_count
 from staycurve.schemas import KEY
 
 # The most predictions (rows times times) that one tile makes, and the most rows that it routes.
@@ -48,7 +41,7 @@ _ASKED = -1
 def predict_points(
     model: SurvivalForest, rows: DataFrame, grid: TimeGrid | None = None, key: str = KEY
 ) -> DataFrame:
-    """One row per input row and time, with ``time_us`` and ``survival``.
+    """One row per input row and time, with ``time_us`` and ``survival`` in place of the features.
 
     The times are a grid of any length or, without one, all distinct training durations.
     """
@@ -57,9 +50,28 @@ def predict_points(
         timed = shard.append_column("time_us", lists_of(np.broadcast_to(times, survival.shape)))
         return timed.append_column("survival", lists_of(survival))
 
-    schema = _extended(rows, "time_us array<bigint>, survival array<double>")
+    others = rows.drop(*model.scaler.features)
+    schema = _extended(others, "time_us array<bigint>, survival array<double>")
     curves = map_curves(model, rows, grid, as_arrays, schema, key)
-    return curves.select(*rows.columns, F.inline(F.arrays_zip("time_us", "survival")))
+    return curves.select(*others.columns, F.inline(F.arrays_zip("time_us", "survival")))
+
+
+def predict_curves(
+    model: SurvivalForest, rows: DataFrame, grid: TimeGrid, key: str = KEY
+) -> DataFrame:
+    """Each row with a ``survival`` array in place of its features. ``key`` must be unique."""
+
+    def as_piece(shard: pa.Table, times: np.ndarray, survival: np.ndarray) -> pa.Table:
+        timed = shard.append_column("_start_us", pa.repeat(times[0], len(shard)))
+        return timed.append_column("survival", lists_of(survival))
+
+    others = rows.drop(*model.scaler.features)
+    schema = _extended(others, "_start_us bigint, survival array<double>")
+    pieces = map_curves(model, rows, grid, as_piece, schema, key)
+    if grid.size <= _grid_period(model, grid):
+        return pieces.drop("_start_us")
+    in_order = F.sort_array(F.collect_list(F.struct("_start_us", "survival")))
+    return pieces.groupBy(others.columns).agg(F.flatten(in_order["survival"]).alias("survival"))
 
 
 def map_curves(
@@ -71,43 +83,44 @@ def map_curves(
     key: str = KEY,
 ) -> DataFrame:
     """Call ``summarize`` on each tile's rows, its times and their matrix of predicted survival."""
-    spark, trees, n_features = rows.sparkSession, model.trees, len(model.scaler.features)
+    spark, trees = rows.sparkSession, model.trees
     if grid is None:
         (starts, length), times = _timeline_periods(model), model.durations
     else:
-        per_core = math.ceil(grid.size / spark.sparkContext.defaultParallelism)
-        length = min(max(per_core, 64), model.max_grid_size)
+        length = _grid_period(model, grid)
         starts, times = grid.times_us[::length], grid.frame(spark)
     asked = times.select(F.lit(_ASKED), "time_us", F.col("time_us") + 1, F.lit(1.0))
 
     def evaluate(shard: pa.Table, steps: np.ndarray) -> pa.Table:
         tile_times = np.sort(steps["time_us"][steps["leaf_id"] == _ASKED])
-        survival = _on_times(trees, matrix_of(shard["_values"], n_features), steps, tile_times)
-        return summarize(shard.drop_columns("_values"), tile_times, survival)
+        survival = _on_times(trees, shard["_leaves"], steps, tile_times)
+        return summarize(shard.drop_columns("_leaves"), tile_times, survival)
 
-    n_shards = math.ceil(rows.count() / min(TILE_ROWS, max(TILE_VALUES // length, 1)))
-    tiling = _Tiling(starts, dict.fromkeys(range(len(starts) if n_shards else 0), n_shards), key)
-    asking = rows.withColumn("_period", F.explode(F.sequence(F.lit(0), F.lit(len(starts) - 1))))
-    return tiling.run(model, asking, model.steps(grid).union(asked), evaluate, schema)
+    tile_rows = min(TILE_ROWS, max(TILE_VALUES // length, 1))
+    n_rows = rows.count()
+    n_shards = task_count(spark, n_rows, fewest=1_500 * max(len(starts), 1), most=tile_rows)
+    tiling = _Tiling(starts, dict.fromkeys(range(len(starts) if n_rows else 0), n_shards), key)
+    routed = rows.withColumn("_leaves", model.leaves()).drop(*model.scaler.features)
+    asking = routed.withColumn("_period", F.explode(F.sequence(F.lit(0), F.lit(len(starts) - 1))))
+    return tiling.run(asking, model.steps(grid).union(asked), evaluate, schema)
 
 
 def predict_at_own_times(model: SurvivalForest, rows: DataFrame, key: str = KEY) -> DataFrame:
     """Add each row's predicted ``survival`` at exactly its own ``time_us``."""
-    trees, n_features = model.trees, len(model.scaler.features)
-    starts, _ = _timeline_periods(model)
+    trees, (starts, _) = model.trees, _timeline_periods(model)
 
     def period_of(times: pa.Array) -> pa.Array:
         return pa.array(starts[1:].searchsorted(times.to_numpy(), "right"), pa.int32())
 
     def evaluate(shard: pa.Table, steps: np.ndarray) -> pa.Table:
-        values, (times,) = matrix_of(shard["_values"], n_features), columns_of(shard, "time_us")
-        survival = pa.array(_at_own_times(trees, values, steps, times))
-        return shard.drop_columns("_values").append_column("survival", survival)
+        survival = _at_own_times(trees, shard["_leaves"], steps, shard["time_us"].to_numpy())
+        return shard.drop_columns("_leaves").append_column("survival", pa.array(survival))
 
     asking = materialize(rows.withColumn("_period", F.arrow_udf(period_of, "int")("time_us")))
     sizes = asking.groupBy("_period").count().collect()
     tiling = _Tiling(starts, {period: math.ceil(size / TILE_ROWS) for period, size in sizes}, key)
-    return tiling.run(model, asking, model.steps(), evaluate, _extended(rows, "survival double"))
+    routed = asking.withColumn("_leaves", model.leaves())
+    return tiling.run(routed, model.steps(), evaluate, _extended(rows, "survival double"))
 
 
 @dataclass(frozen=True)
@@ -120,7 +133,6 @@ class _Tiling:
 
     def run(
         self,
-        model: SurvivalForest,
         rows: DataFrame,
         steps: DataFrame,
         evaluate: Callable[[pa.Table, np.ndarray], pa.Table],
@@ -137,7 +149,6 @@ class _Tiling:
         first, n_shards = F.col("_first_tile"), F.col("_n_shards")
         shards = rows.join(F.broadcast(periods), "_period").select(
             (first + F.pmod(F.xxhash64(self.key), n_shards)).cast("int").alias("_tile"),
-            model.scaler.filled_array().alias("_values"),
             *rows.drop("_period").columns,
         )
         sheets = (
@@ -171,6 +182,12 @@ class _Tiling:
             )
 
 
+def _grid_period(model: SurvivalForest, grid: TimeGrid) -> int:
+    """How many times of a grid one period holds."""
+    cores = model.timeline.sparkSession.sparkContext.defaultParallelism
+    return min(max(math.ceil(grid.size / cores), 64), model.max_grid_size)
+
+
 def _timeline_periods(model: SurvivalForest) -> tuple[np.ndarray, int]:
     """Where the training timeline's periods start, and the most durations that one holds."""
     cores = model.timeline.sparkSession.sparkContext.defaultParallelism
@@ -179,10 +196,10 @@ def _timeline_periods(model: SurvivalForest) -> tuple[np.ndarray, int]:
     return period_starts(model.timeline, length), length
 
 
-def _on_times(trees: Trees, values: np.ndarray, steps: np.ndarray, times: np.ndarray) -> np.ndarray:
+def _on_times(trees: Trees, leaves: pa.Array, steps: np.ndarray, times: np.ndarray) -> np.ndarray:
     """The predicted survival of every row at every time."""
-    total = np.zeros((len(values), len(times)))
-    for leaf_id, own_steps in _per_tree(trees, values, steps):
+    total = np.zeros((len(leaves), len(times)))
+    for leaf_id, own_steps in _per_tree(trees, leaves, steps):
         reached, slot = np.unique(leaf_id, return_inverse=True)
         needed = own_steps[np.isin(own_steps["leaf_id"], reached)]
         add_rows(total, leaf_values(*(needed[name] for name in _STEP.names), reached, times), slot)
@@ -190,12 +207,12 @@ def _on_times(trees: Trees, values: np.ndarray, steps: np.ndarray, times: np.nda
 
 
 def _at_own_times(
-    trees: Trees, values: np.ndarray, steps: np.ndarray, times: np.ndarray
+    trees: Trees, leaves: pa.Array, steps: np.ndarray, times: np.ndarray
 ) -> np.ndarray:
     """The predicted survival of every row at the time in the same position."""
     distinct, rank = np.unique(times, return_inverse=True)
-    stride, total = len(distinct) + 1, np.zeros(len(values))
-    for leaf_id, own_steps in _per_tree(trees, values, steps):
+    stride, total = len(distinct) + 1, np.zeros(len(leaves))
+    for leaf_id, own_steps in _per_tree(trees, leaves, steps):
         in_order = own_steps.take(np.lexsort((own_steps["time_us"], own_steps["leaf_id"])))
         step_leaves = in_order["leaf_id"].astype(np.int64)
         places = step_leaves * stride + distinct.searchsorted(in_order["time_us"])
@@ -206,13 +223,14 @@ def _at_own_times(
 
 
 def _per_tree(
-    trees: Trees, values: np.ndarray, steps: np.ndarray
+    trees: Trees, leaves: pa.Array, steps: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each tree, the id of the leaf that each row reaches, and the steps of its leaves."""
     positions = dict(positions_by(steps["leaf_id"] // trees.width))
+    reached = unpack(leaves, trees.node_type).reshape(-1, len(trees))
     for tree in range(len(trees)):
         own_steps = steps.take(positions[tree]) if tree in positions else steps[:0]
-        yield tree * trees.width + trees.route(tree, values), own_steps
+        yield tree * trees.width + reached[:, tree].astype(np.int64), own_steps
 
 
 def _extended(rows: DataFrame, columns: str) -> StructType:

@@ -1,6 +1,7 @@
 """The life table of a forest's training rows, by which their time axis is cut into periods."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,10 +16,10 @@ from staycurve.runtime import materialize
 MAX_PERIODS = 16_384
 
 
-def build_timeline(subjects: DataFrame) -> DataFrame:
-    """The subjects' life table, with the number of ``event_times_left`` from each duration on."""
+def build_timeline(subjects: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's life table, with the number of ``event_times_left`` from each duration on."""
     is_event_time = (F.col("n_events") > 0).cast("int")
-    table = life_table(tally(subjects), event_times_left=sum_onwards(is_event_time))
+    table = life_table(tally(subjects, by), by, event_times_left=sum_onwards(is_event_time))
     return materialize(table.frame)
 
 

@@ -6,14 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.forest.settings import ForestSettings
 from staycurve.forest.timeline import build_timeline
 from staycurve.functions.stats import draw
-from staycurve.operators.binning import Cuts, quantile_cuts
-from staycurve.operators.scaling import FeatureScaler
+from staycurve.operators.binning import Cuts, cuts_by_column
+from staycurve.operators.quantiles import bin_limits, feature_values
+from staycurve.operators.scaling import FeatureScaler, fit_fold_scalers
 from staycurve.runtime import concurrently, materialize, task_count
 from staycurve.schemas import KEY
 
@@ -22,18 +24,25 @@ CHUNK_ROWS = 500_000
 
 
 @dataclass(frozen=True)
-class TrainingSet:
-    """Checkpointed ``rows`` (``draw``, ``time_us``, ``event``, ``values``), bins and timeline."""
+class TrainingRows:
+    """Stored ``rows`` (``draw``, ``time_us``, ``event``, filled ``values``) and their timeline."""
 
     rows: DataFrame
     n_rows: int
     scaler: FeatureScaler
+    timeline: DataFrame
+    """Their life table, with the number of ``event_times_left`` from each duration on."""
+    settings: ForestSettings
+
+
+@dataclass(frozen=True)
+class TrainingSet(TrainingRows):
+    """Training rows with the bins in which the split search sees them."""
+
     thresholds: list[np.ndarray]
     """Per feature, the thresholds that a node may split at, in the feature's own units."""
     time_edges: np.ndarray
     """The quantiles of the event times, at which the split search's time bins begin."""
-    timeline: DataFrame
-    settings: ForestSettings
 
     @classmethod
     def of(
@@ -48,28 +57,63 @@ class TrainingSet:
 
         Means and scales are learned from them, unless a ``scaler`` of the same features is given.
         """
+        in_one_fold = subjects.withColumn("fold", F.lit(1))
+        return cls.without_each(in_one_fold, [0], features, settings, scaler, key)[0]
+
+    @classmethod
+    def without_each(
+        cls,
+        subjects: DataFrame,
+        folds: Sequence[int],
+        features: Sequence[str],
+        settings: ForestSettings,
+        scaler: FeatureScaler | None = None,
+        key: str = KEY,
+    ) -> dict[int, TrainingSet]:
+        """For each of ``folds``, the set of the subjects with another ``fold``.
+
+        The sets share every pass and one stored copy of the rows, yet each takes its means, bins
+        and timeline from its own subjects alone.
+        """
         spark = subjects.sparkSession
+        in_sets = subjects.withColumns(
+            {
+                "left_out": F.explode(F.array_remove(F.lit(list(folds)), F.col("fold"))),
+                "event_us": F.expr("IF(event, time_us, NULL)"),
+            }
+        )
+        values = feature_values(in_sets, [*features, "event_us"], keep=["left_out"])
 
-        def fill() -> tuple[DataFrame, int, FeatureScaler]:
-            n_rows, fitted = subjects.count(), scaler or FeatureScaler.fit(subjects, features)
-            rows = subjects.select(
-                draw("bootstrap", settings.seed, key).alias("draw"),
-                "time_us",
-                "event",
-                fitted.filled_array().alias("values"),
-            )
-            n_tasks = task_count(spark, n_rows, fewest=2_000, most=CHUNK_ROWS)
+        def store() -> tuple[DataFrame, dict[int, int]]:
+            sizes = dict(subjects.groupBy("fold").count().collect())
+            drawn = draw("bootstrap", settings.seed, key).alias("draw")
+            rows = subjects.select(drawn, "time_us", "event", "fold", *features)
+            n_tasks = task_count(spark, sum(sizes.values()), fewest=2_000, most=CHUNK_ROWS)
             # A task whose rows are close in time has few periods and time bins to report on.
-            return materialize(rows.repartitionByRange(n_tasks, "time_us", "draw")), n_rows, fitted
+            return materialize(rows.repartitionByRange(n_tasks, "time_us", "draw")), sizes
 
-        def cut() -> list[Cuts]:
-            timed = subjects.withColumn("event_us", F.expr("IF(event, time_us, NULL)"))
-            return quantile_cuts(timed, [*features, "event_us"], settings.n_bins, exact=False)
+        (rows, sizes), scalers, limits, timelines = concurrently(
+            spark,
+            store,
+            lambda: {} if scaler else fit_fold_scalers(subjects, features, folds),
+            bin_limits(values, settings.n_bins, ["left_out", "feature"]).toArrow,
+            lambda: build_timeline(in_sets, ["left_out"]),
+        )
+
+        def without(fold: int) -> TrainingSet:
+            fitted, own = scalers.get(fold, scaler), limits.filter(pc.field("left_out") == fold)
+            filled = fitted.filled_array().alias("values")
+            return cls(
+                rows=rows.where(F.col("fold") != fold).select("draw", "time_us", "event", filled),
+                n_rows=sum(sizes.values()) - sizes.get(fold, 0),
+                scaler=fitted,
+                timeline=timelines.where(F.col("left_out") == fold).drop("left_out"),
+                settings=settings,
+                thresholds=list(map(_thresholds, cuts_by_column(own, features))),
+                time_edges=cuts_by_column(own.filter(own["is_quantile"]), ["event_us"])[0].values,
+            )
 
-        filled, cuts, timeline = concurrently(spark, fill, cut, lambda: build_timeline(subjects))
-        *feature_cuts, time_cuts = cuts
-        thresholds = list(map(_thresholds, feature_cuts))
-        return cls(*filled, thresholds, time_cuts.values, timeline, settings)
+        return {fold: without(fold) for fold in folds}
 
 
 def _thresholds(cuts: Cuts) -> np.ndarray:

@@ -33,6 +33,11 @@ class Trees:
         """Node numbers lie below this, so ``tree * width + node`` identifies a node."""
         return self.feature.shape[1]
 
+    @property
+    def node_type(self) -> np.dtype:
+        """The narrowest type that holds any node number."""
+        return np.min_scalar_type(self.width)
+
     @property
     def is_node(self) -> np.ndarray:
         """Which nodes exist."""

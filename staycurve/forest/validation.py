@@ -31,7 +31,7 @@ class Folds:
     """Subjects dealt into cross-validation folds.
 
     Each fold's forest learns from the other folds alone: its bins too, and its means and scales
-    unless one ``scaler`` is given for all. The folds' jobs are submitted side by side.
+    unless one ``scaler`` is given for all. The folds are prepared together and grown side by side.
     """
 
     def __init__(
@@ -61,11 +61,12 @@ class Folds:
 
     def fit(self, fold: int) -> SurvivalForest:
         """The forest that has not seen a fold."""
-        return SurvivalForest.fit(self.training(fold), self.features, self.settings, self.scaler)
+        return SurvivalForest.of(self._prepare([fold], self.settings)[fold])
 
     def fit_all(self) -> dict[int, SurvivalForest]:
         """Every fold's forest."""
-        return dict(zip(self.numbers, self._each(self.fit)))
+        sets = self._prepare(self.numbers, self.settings)
+        return dict(zip(self.numbers, self._each(lambda fold: SurvivalForest.of(sets[fold]))))
 
     def predict(
         self, forests: Mapping[int, SurvivalForest], **columns: Callable[[SurvivalForest], Column]
@@ -98,10 +99,10 @@ class Folds:
         """
         largest = replace(self.settings, n_trees=max(tree_counts), max_depth=max(depths))
         options = [(n_trees, depth) for n_trees in sorted(tree_counts) for depth in sorted(depths)]
+        sets = self._prepare(self.numbers, largest)
 
         def risks(fold: int) -> DataFrame:
-            training = TrainingSet.of(self.training(fold), self.features, largest, self.scaler)
-            forests = SurvivalForest.grow(training, depths)
+            forests = SurvivalForest.grow(sets[fold], depths)
             per_option = [forests[depth].first_trees(n_trees).risk() for n_trees, depth in options]
             stacked = F.posexplode(F.array(*per_option)).alias("option", "risk")
             return self.test(fold).select("fold", "time_us", "event", stacked)
@@ -121,6 +122,9 @@ class Folds:
             "max_c_index double, chosen boolean",
         )
 
+    def _prepare(self, folds: Sequence[int], settings: ForestSettings) -> dict[int, TrainingSet]:
+        return TrainingSet.without_each(self.rows, folds, self.features, settings, self.scaler)
+
     def _each(self, work: Callable[[int], object]) -> list:
         return concurrently(self.rows.sparkSession, *(partial(work, fold) for fold in self.numbers))
 

@@ -19,11 +19,14 @@ class Cuts(NamedTuple):
     next_values: np.ndarray
 
 
-def quantile_cuts(
-    rows: DataFrame, columns: Sequence[str], n_bins: int, *, exact: bool
-) -> list[Cuts]:
+def quantile_cuts(rows: DataFrame, columns: Sequence[str], n_bins: int) -> list[Cuts]:
     """The fewer than ``n_bins`` values that cut each column into equally full bins."""
-    found = cut_points(feature_values(rows, columns), n_bins, ["feature"], exact=exact).toArrow()
+    found = cut_points(feature_values(rows, columns), n_bins, ["feature"]).toArrow()
+    return cuts_by_column(found, columns)
+
+
+def cuts_by_column(found: pa.Table, columns: Sequence[str]) -> list[Cuts]:
+    """Sort rows of ``feature``, ``value`` and ``next_value`` into the cuts of each column."""
     names, values, following = columns_of(found.sort_by("value"), "feature", "value", "next_value")
     return [Cuts(values[names == column], following[names == column]) for column in columns]
 

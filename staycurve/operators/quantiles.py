@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycurve.functions.times import whole_steps
+from staycurve.functions.times import steps_to_cover, whole_steps
 from staycurve.operators.ordered import Ordered, following, sum_before, sum_onwards
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -53,20 +53,62 @@ def sketched_price_quartiles(cents: str, rank_error: float) -> list[Column]:
     ]
 
 
-def cut_points(values: DataFrame, n_parts: int, by: Sequence[str], *, exact: bool) -> DataFrame:
+def cut_points(values: DataFrame, n_parts: int, by: Sequence[str]) -> DataFrame:
     """The distinct values at the sorted positions ``ceil(k * n / n_parts)``, ``0 < k < n_parts``.
 
     Each comes with ``next_value``, the next larger value of its group, or null if there is none.
-    Unless ``exact``, a cut may move up to a value that is at most 0.1% larger. That spares the
-    sort, and the result still depends on the values alone and not on their layout.
     """
+    is_cut = _cuts_held(n_parts) > 0
+    return _positions(values, by).where(is_cut).select(*by, "value", "next_value")
+
+
+def order_statistics(values: DataFrame, n_parts: int, by: Sequence[str]) -> DataFrame:
+    """For each ``part`` from 0 to ``n_parts``, the value at position ``ceil(part * n / n_parts)``.
+
+    Positions count from 1, and part 0 is the minimum.
+    """
+    position = F.greatest(steps_to_cover(F.col("part") * F.col("n_values"), n_parts), F.lit(1))
+    return (
+        _positions(values, by)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts))))
+        .where((position - F.col("before")).between(1, F.col("count")))
+        .select(*by, "part", "value")
+    )
+
+
+def bin_limits(values: DataFrame, n_bins: int, by: Sequence[str]) -> DataFrame:
+    """Values that end a bin, with their ``next_value``, under two ways to form ``n_bins`` bins.
+
+    ``is_quantile`` marks the :func:`cut_points`, each moved up by at most 0.1%. That spares the
+    sort, and the result still depends on the values alone and not on their layout. ``is_split``
+    also keeps rare values apart from frequent ones: a group with few values keeps them all, and a
+    value that would swallow a cut gets one just below itself.
+    """
+    ascending = Window.partitionBy(*by).orderBy("value")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    held, is_spread = _cuts_held(n_bins), F.col("low") < F.col("value")
+    swallows = held > F.col("next_value").isNotNull().cast("int")
+    buckets = _coarse_positions(values, by).withColumns(
+        {
+            "is_quantile": held > 0,
+            "has_few": F.sum(1 + is_spread.cast("int")).over(whole) <= n_bins,
+            "is_before_frequent": F.lead(swallows, default=False).over(ascending),
+        }
+    )
+    limits = F.expr(
+        "stack(2, value, next_value, is_quantile, is_quantile OR has_few OR is_before_frequent, "
+        "low, value, false, has_few AND low < value) AS (value, next_value, is_quantile, is_split)"
+    )
+    return buckets.select(*by, limits).where("is_split")
+
+
+def _cuts_held(n_parts: int) -> Column:
+    """How many of the cuts into ``n_parts`` equal parts fall on a row of :func:`_positions`."""
 
     def cuts_up_to(position: Column) -> Column:
         return F.least(whole_steps(position * n_parts, F.col("n_values")), F.lit(n_parts - 1))
 
-    holds_a_cut = cuts_up_to(F.col("before") + F.col("count")) > cuts_up_to(F.col("before"))
-    positions = _positions(values, by) if exact else _coarse_positions(values, by)
-    return positions.where(holds_a_cut).select(*by, "value", "next_value")
+    return cuts_up_to(F.col("before") + F.col("count")) - cuts_up_to(F.col("before"))
 
 
 def _positions(values: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -63,13 +63,13 @@ class FeatureScaler:
 
 
 def fit_fold_scalers(
-    rows: DataFrame, features: Sequence[str], n_folds: int
+    rows: DataFrame, features: Sequence[str], folds: Iterable[int]
 ) -> dict[int, FeatureScaler]:
-    """For each ``fold``, a scaler that has seen only the other folds. One pass serves them all."""
+    """For each of ``folds``, a scaler that has seen only the other rows. One pass serves all."""
     moments = _moments(rows, features, by=["fold"])
     return {
         fold: _from_moments([part for part in moments if part.fold != fold], features)
-        for fold in range(1, n_folds + 1)
+        for fold in folds
     }
 
 

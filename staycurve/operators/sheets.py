@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A sheet names its time columns like "Day_30.0000000".
 DAY_PREFIX = "Day_"
-DAY_FORMAT = ".7f"
+DAY_DECIMALS = 7
 
 
 def curve_arrays(points: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -27,9 +27,8 @@ def curve_points(curves: DataFrame, days: Sequence[float]) -> DataFrame:
 def to_sheet(curves: DataFrame, days: Sequence[float]) -> DataFrame:
     """Spread ``survival`` arrays, which hold a value for each of ``days``, over time columns."""
     others = [f"`{name}`" for name in curves.columns if name != "survival"]
-    cells = [
-        f"survival[{step}] AS `{DAY_PREFIX}{day:{DAY_FORMAT}}`" for step, day in enumerate(days)
-    ]
+    labels = [f"{DAY_PREFIX}{day:.{DAY_DECIMALS}f}" for day in days]
+    cells = [f"survival[{step}] AS `{label}`" for step, label in enumerate(labels)]
     return curves.selectExpr(*others, *cells)
 
 
@@ -39,6 +38,10 @@ def from_sheet(sheet: DataFrame) -> DataFrame:
     others = [f"`{name}`" for name in sheet.columns if not name.startswith(DAY_PREFIX)]
     if not labels:
         raise ValueError(f"The sheet has no column starting with {DAY_PREFIX!r}.")
-    time_days = F.substr(F.col("label"), F.lit(len(DAY_PREFIX) + 1)).cast("double")
     cells = sheet.unpivot(others, labels, "label", "survival")
-    return cells.select(*others, "label", time_days.alias("time_days"), "survival")
+    return cells.select(*others, "label", label_days(F.col("label")).alias("time_days"), "survival")
+
+
+def label_days(label: Column) -> Column:
+    """The time that a column's name stands for."""
+    return F.substr(label, F.lit(len(DAY_PREFIX) + 1)).cast("double")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycurve.catalog import job
+from staycurve.functions.times import month_starts
 from staycurve.operators.accounts import user_counts, without_ignored
 from staycurve.operators.activity import (
     MONTHS,
@@ -117,11 +118,7 @@ def feature_backfill(
 
     Each date is one partition of ``backfill``. A rerun replaces only the dates that it covers.
     """
-    last_month = as_of.year * 12 + as_of.month - 1
-    months = range(last_month - n_months + 1, last_month + 1)
-    moments = [datetime(month // 12, month % 12 + 1, 1) for month in months]
-
-    inputs = Inputs(spark, data_dir)
+    inputs, moments = Inputs(spark, data_dir), month_starts(as_of, n_months)
     accounts = without_ignored(inputs.restaurants.withColumnRenamed("id", KEY), inputs.ignored)
     history = past_activity(accounts, inputs.sessions, moments)
     return output_folder(spark, store_dir).write_partitions(

@@ -1,5 +1,7 @@
 """Jobs that fit the survival forest on all labelled restaurants and predict with it.
 
+A job that is given a ``model_dir`` loads the forest saved there, and fits nothing.
+
 The features describe the end of a customer's life so far, while its time runs from sign-up. Scores
 on these rows therefore flatter the model; ``churn_backtest`` measures real forecasting skill.
 """
@@ -15,11 +17,11 @@ from staycurve.catalog import job
 from staycurve.forest.leaves import node_counts
 from staycurve.forest.model import SurvivalForest
 from staycurve.forest.settings import DEFAULT_FOREST, ForestSettings
-from staycurve.forest.tiles import predict_at_own_times
+from staycurve.forest.tiles import predict_at_own_times, predict_points
 from staycurve.forest.training_set import TrainingSet
+from staycurve.functions.times import to_days
 from staycurve.operators.ordered import ranked
 from staycurve.operators.outlook import churn_outlook
-from staycurve.operators.sheets import curve_points
 from staycurve.plans.inputs import Inputs
 from staycurve.runtime import over_all_cores
 from staycurve.schemas import FEATURES, KEY
@@ -39,7 +41,7 @@ def survival_forest_fit(
 ) -> DataFrame:
     """Train the forest, save it with its leaf curves as ``model``, and list its nodes."""
     training = TrainingSet.of(Inputs(spark, data_dir, as_of).training_rows, FEATURES, forest)
-    model = SurvivalForest.grow(training)[forest.max_depth]
+    model = SurvivalForest.of(training)
     save_model(model, output_folder(spark, store_dir) / "model")
     nodes = spark.createDataFrame(model.nodes())
     counted = nodes.join(node_counts(training, model.trees), ["tree", "node"], "left")
@@ -53,10 +55,11 @@ def predict_risk(
     *,
     as_of: datetime = AS_OF,
     forest: ForestSettings = DEFAULT_FOREST,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score every restaurant with one number that is higher the earlier it should cancel."""
     inputs = Inputs(spark, data_dir, as_of)
-    model = SurvivalForest.fit(inputs.training_rows, settings=forest)
+    model = inputs.model(model_dir, forest)
     rows = over_all_cores(inputs.features, KEY)
     return rows.select(KEY, "survival_days", "is_deleted", model.risk().alias("risk"))
 
@@ -68,14 +71,14 @@ def predict_survival_curves(
     *,
     as_of: datetime = AS_OF,
     forest: ForestSettings = DEFAULT_FOREST,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Predict every restaurant's chance of still being a customer, in steps of 30 days."""
     inputs = Inputs(spark, data_dir, as_of)
-    model = SurvivalForest.fit(inputs.training_rows, settings=forest)
+    model = inputs.model(model_dir, forest)
     rows = over_all_cores(inputs.features, KEY)
-    curves = rows.select(KEY, model.survival(MONTHLY_GRID).alias("survival"))
-    points = curve_points(curves, MONTHLY_GRID.days)
-    return points.withColumn("time_days", F.col("time_days").cast("int"))
+    points = predict_points(model, rows.select(KEY, *model.scaler.features), MONTHLY_GRID)
+    return points.select(KEY, to_days("time_us").cast("int").alias("time_days"), "survival")
 
 
 @job
@@ -86,11 +89,12 @@ def churn_watchlist(
     as_of: datetime = AS_OF,
     horizon_days: float = HORIZON_DAYS,
     forest: ForestSettings = DEFAULT_FOREST,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Rank the active customers by their chance of cancelling soon, with the fee at stake."""
-    subjects = Inputs(spark, data_dir, as_of).training_rows
-    model = SurvivalForest.fit(subjects, settings=forest)
-    outlook = forest_outlook(model, subjects, horizon_days, keep=["mrr"]).select(
+    inputs = Inputs(spark, data_dir, as_of)
+    model = inputs.model(model_dir, forest)
+    outlook = forest_outlook(model, inputs.training_rows, horizon_days, keep=["mrr"]).select(
         KEY,
         "age_days",
         "mrr",

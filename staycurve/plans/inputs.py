@@ -6,14 +6,20 @@ from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staycurve.operators.accounts import account_features, customers, lifetime_us
+from staycurve.forest.model import SurvivalForest
+from staycurve.forest.settings import ForestSettings
+from staycurve.functions.times import moment
+from staycurve.operators.accounts import account_features, as_known_at, customers, lifetime_us
 from staycurve.operators.activity import activity_anchors
 from staycurve.operators.features import build_feature_table
 from staycurve.operators.labels import labelled
 from staycurve.runtime import concurrently, materialize, over_all_cores, small_table
-from staycurve.schemas import SOURCES, ddl
+from staycurve.schemas import FEATURES, KEY, SOURCES, ddl
 from staycurve.settings import AS_OF
+from staycurve.sources.folders import Folder
+from staycurve.sources.model_store import load_model
 from staycurve.sources.scoring_lines import parse_lines, read_lines
 from staycurve.sources.tables import read_source
 
@@ -105,3 +111,20 @@ class Inputs:
     def training_rows(self) -> DataFrame:
         """The feature rows with a usable label, as subjects."""
         return labelled(self.features.drop("fantasy_name", "created_at", "deleted_at"))
+
+    def model(self, model_dir: str | None, forest: ForestSettings) -> SurvivalForest:
+        """The model saved in ``model_dir``, or without one a forest of all training rows."""
+        if model_dir is not None:
+            return load_model(Folder(self.spark, model_dir))
+        return SurvivalForest.fit(self.training_rows, settings=forest)
+
+    def past_subjects(self, cutoff: datetime) -> DataFrame:
+        """The labelled feature rows as they stood at ``cutoff``, checkpointed."""
+        features = build_feature_table(
+            as_known_at(self.restaurants, cutoff),
+            self.users,
+            self.sessions.where(F.col("created_at") <= moment(cutoff)),
+            self.ignored,
+            cutoff,
+        )
+        return materialize(labelled(features).select(KEY, "time_us", "event", *FEATURES))

@@ -88,7 +88,7 @@ def fold_preprocessing(
 ) -> DataFrame:
     """Standardize each fold by the other folds' figures, which are saved as ``fold_scalers``."""
     rows = assign_folds(Inputs(spark, data_dir, as_of).training_rows.select(KEY, *FEATURES))
-    scalers = fit_fold_scalers(rows, FEATURES, N_FOLDS)
+    scalers = fit_fold_scalers(rows, FEATURES, range(1, N_FOLDS + 1))
     figures = (
         scaler.to_frame(spark).select(F.lit(fold).alias("fold"), "*")
         for fold, scaler in scalers.items()

@@ -6,28 +6,29 @@ at that path.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycurve.catalog import job
 from staycurve.forest.model import SurvivalForest
-from staycurve.forest.tiles import predict_points
+from staycurve.forest.tiles import predict_curves, predict_points
 from staycurve.functions.text import yes_no_or_blank
 from staycurve.functions.times import to_days
 from staycurve.operators.brier import prediction_brier
 from staycurve.operators.grids import followup_grid
 from staycurve.operators.labels import labelled
+from staycurve.operators.ordered import ranked
 from staycurve.operators.profiling import missing_counts
 from staycurve.operators.reports import scoring_records
 from staycurve.operators.scaling import FeatureScaler
 from staycurve.operators.sheets import from_sheet, to_sheet
 from staycurve.plans.inputs import Inputs
 from staycurve.plans.preparation import saved_scaler
-from staycurve.plans.training import train_churn_model
+from staycurve.plans.training import training_run
 from staycurve.runtime import concurrently, materialize
 from staycurve.schemas import FEATURES, KEY
 from staycurve.settings import AS_OF, MONTHLY_GRID
-from staycurve.sources.feature_csv import read_feature_csv
+from staycurve.sources.curve_sheet import read_sheet, write_sheet
 from staycurve.sources.folders import Folder, output_folder
 from staycurve.sources.model_store import has_model, load_model, save_model
 from staycurve.sources.scoring_lines import rejected_lines, valid_records
@@ -50,19 +51,45 @@ def scoring_report(spark: SparkSession, data_dir: str, *, files: str | None = No
 
 @job
 def prepare_scoring_rows(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    files: str | None = None,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Fill and scale the handed-in records with the training figures, saved as ``scaler``."""
-    inputs = Inputs(spark, data_dir, as_of)
-    scaler = saved_scaler(inputs.training_rows, output_folder(spark, output_dir))
-    return scaler.standardize(valid_records(inputs.lines).select("line_id", KEY, *FEATURES))
+    """Fill and scale the handed-in records with the training figures.
+
+    They come from the model in ``model_dir``, or else are learned and saved as ``scaler``.
+    """
+    inputs = Inputs(spark, data_dir, as_of, files=files)
+    if model_dir is None:
+        scaler = saved_scaler(inputs.training_rows, output_folder(spark, output_dir))
+    else:
+        scaler = load_model(Folder(spark, model_dir)).scaler
+    return scaler.standardize(valid_records(inputs.lines).select("line_id", KEY, *scaler.features))
 
 
 @job
-def scoring_drift(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Show by how many training deviations each feature's mean has moved in the new records."""
-    inputs = Inputs(spark, data_dir, as_of)
-    trained = FeatureScaler.fit(inputs.training_rows, FEATURES).to_frame(spark)
+def scoring_drift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    files: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Show by how many training deviations each feature's mean has moved in the new records.
+
+    The training figures are those of the model in ``model_dir``, or else of the labelled rows.
+    """
+    inputs = Inputs(spark, data_dir, as_of, files=files)
+    if model_dir is None:
+        scaler = FeatureScaler.fit(inputs.training_rows, FEATURES)
+    else:
+        scaler = load_model(Folder(spark, model_dir)).scaler
+    trained = scaler.to_frame(spark)
     handed_in = missing_counts(valid_records(inputs.lines), FEATURES)
     shift = (F.col("scoring_mean") - F.col("train_mean")) / F.col("train_scale")
     return (
@@ -84,27 +111,55 @@ def score_holdout(
     """Predict the held-out restaurants' full curves and put them beside what really happened.
 
     ``training_dir`` is the output of ``train_churn_model``, which is run first if it is not there.
-    Delivers ``curves``, the ``scored_rows`` as read and as ``prepared_rows``, and a ``report``.
+    Delivers ``curves``, a ``curve_sheet`` with a column for every 30 days, the ``scored_rows`` as
+    read and as ``prepared_rows``, and a ``report``.
     """
-    trained = output_folder(spark, training_dir)
-    if not (has_model(trained / "model") and (trained / "holdout").exists()):
-        train_churn_model(spark, data_dir, as_of=as_of, output_dir=trained.path)
-    model, rows = load_model(trained / "model"), read_feature_csv(trained, "holdout")
+    model, rows = training_run(Inputs(spark, data_dir, as_of), training_dir)
     curves = predict_points(model, rows).select(
         KEY,
         "fantasy_name",
         "time_us",
         to_days("time_us").alias("time_days"),
         "survival",
-        F.col("survival_days").alias("observed_days"),
-        yes_no_or_blank("is_deleted").alias("deleted"),
+        *_outcomes(),
     )
     prepared = model.scaler.standardize(rows.select(KEY, *model.scaler.features))
+    monthly = predict_curves(model, rows, MONTHLY_GRID).select("fantasy_name", KEY, "survival")
     return output_folder(spark, output_dir).write_tables(
-        curves=curves, scored_rows=rows, prepared_rows=prepared, report=scoring_records(rows)
+        curves=curves,
+        curve_sheet=to_sheet(monthly, MONTHLY_GRID.days),
+        scored_rows=rows,
+        prepared_rows=prepared,
+        report=scoring_records(rows),
     )["curves"]
 
 
+@job
+def holdout_prediction_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    columns_per_file: int = 1000,
+    training_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Export the held-out restaurants' full curves with a column per time, and read them back.
+
+    ``training_dir`` is as for ``score_holdout``. Delivers the ``scored_rows``, and the ``sheet`` as
+    CSV files that each hold some of the times, so that any spreadsheet can open them.
+    """
+    model, rows = training_run(Inputs(spark, data_dir, as_of), training_dir)
+    out = output_folder(spark, output_dir)
+    points = predict_points(model, rows.select(KEY, "fantasy_name", *model.scaler.features))
+    positions = ranked(model.durations, ["time_us"], "position")
+    write_sheet(points.join(positions, "time_us"), out.fresh("sheet"), columns_per_file)
+    cells = read_sheet(out / "sheet")
+    return cells.join(out.write_table("scored_rows", rows), KEY).select(
+        KEY, "fantasy_name", *cells.drop(KEY).columns, *_outcomes()
+    )
+
+
 @job
 def score_feature_files(
     spark: SparkSession,
@@ -124,8 +179,8 @@ def score_feature_files(
     model, records = concurrently(
         spark, lambda: scoring_model(inputs, model_dir, out), lambda: _ingest(inputs, out)
     )
-    survival = model.survival(MONTHLY_GRID).alias("survival")
-    sheet = to_sheet(records.select("fantasy_name", KEY, "line_id", survival), MONTHLY_GRID.days)
+    rows = records.select("fantasy_name", KEY, "line_id", *model.scaler.features)
+    sheet = to_sheet(predict_curves(model, rows, MONTHLY_GRID, key="line_id"), MONTHLY_GRID.days)
     return from_sheet(out.write_table("curve_sheet", sheet)).select(
         "line_id", KEY, "fantasy_name", F.col("time_days").cast("int"), "survival"
     )
@@ -164,6 +219,11 @@ def scoring_model(inputs: Inputs, model_dir: str | None, out: Folder) -> Surviva
     return load_model(out / "model")
 
 
+def _outcomes() -> list[Column]:
+    observed = F.col("survival_days").alias("observed_days")
+    return [observed, yes_no_or_blank("is_deleted").alias("deleted")]
+
+
 def _ingest(inputs: Inputs, out: Folder) -> DataFrame:
     parsed = materialize(inputs.lines)
     stored = out.write_tables(records=valid_records(parsed), rejected=rejected_lines(parsed))

@@ -79,7 +79,7 @@ def _profile(features: DataFrame, out: Folder) -> _Figures:
 def _model(features: DataFrame, settings: ForestSettings, out: Folder) -> _Figures:
     folds = Folds(labelled(features).select(KEY, "time_us", "event", *FEATURES), settings=settings)
     forests = folds.fit_all()
-    last_forest = forests[folds.last]
+    last_forest = forests[folds.last].materialized()
     scores, importance, brier_curve = concurrently(
         out.spark,
         lambda: folds.scores(folds.predict(forests, risk=SurvivalForest.risk)).collect(),

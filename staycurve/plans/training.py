@@ -15,12 +15,12 @@ from staycurve.operators.labels import label_counts, labelled
 from staycurve.operators.sampling import split_holdout
 from staycurve.operators.scaling import FeatureScaler
 from staycurve.plans.inputs import Inputs
-from staycurve.runtime import concurrently
 from staycurve.schemas import FEATURES, KEY
 from staycurve.settings import AS_OF, HOLDOUT_ROWS, TRAINING_HOLDOUT_SEED
-from staycurve.sources.feature_csv import write_feature_csv
-from staycurve.sources.folders import output_folder
-from staycurve.sources.model_store import save_model
+from staycurve.sources.feature_csv import read_feature_csv, write_feature_csv
+from staycurve.sources.folders import Folder, output_folder
+from staycurve.sources.model_store import has_model, latest_version, load_model, save_model
+from staycurve.sources.versions import Versions
 
 
 @job
@@ -34,9 +34,10 @@ def train_churn_model(
 ) -> DataFrame:
     """Hold a few rows out, cross-validate the forest on the others, and save the last fold's.
 
-    The folds share the means and scales of all training rows. Delivers ``holdout`` (CSV),
-    ``label_counts``, ``model`` and the last fold's daily ``brier_curve``. The result has each
-    fold's concordance.
+    The folds share the means and scales of all training rows. Delivers a new version of ``model``,
+    whose folder also holds the ``holdout`` (CSV), the ``label_counts`` and the last fold's daily
+    ``brier_curve``. They take effect together or not at all. The result has each fold's
+    concordance.
     """
     out = output_folder(spark, output_dir)
     features = Inputs(spark, data_dir, as_of).features
@@ -44,19 +45,29 @@ def train_churn_model(
     subjects = labelled(remaining).select(KEY, "time_us", "event", *FEATURES)
     folds = Folds(subjects, settings=forest, scaler=FeatureScaler.fit(subjects, FEATURES))
     forests = folds.fit_all()
-    model, test = forests[folds.last], folds.test(folds.last)
+    model, test = forests[folds.last].materialized(), folds.test(folds.last)
 
-    def mean_brier() -> float | None:
+    def mean_brier(run: Folder) -> float | None:
         scores = forest_brier(model, test, followup_grid(folds.training(folds.last), test))
         curve = scores.select(to_days("time_us").alias("time_days"), "brier", "baseline_brier")
-        return out.write_table("brier_curve", curve).agg(F.avg("brier")).first()[0]
+        return run.write_table("brier_curve", curve).agg(F.avg("brier")).first()[0]
 
-    scores, brier, *_ = concurrently(
-        spark,
-        lambda: folds.scores(folds.predict(forests, risk=SurvivalForest.risk)),
+    scores, brier, *_ = save_model(
+        model,
+        out / "model",
+        lambda _: folds.scores(folds.predict(forests, risk=SurvivalForest.risk)),
         mean_brier,
-        lambda: write_feature_csv(held_out, out, "holdout"),
-        lambda: out.write_table("label_counts", label_counts(remaining)),
-        lambda: save_model(model, out / "model"),
+        lambda run: write_feature_csv(held_out, run, "holdout"),
+        lambda run: run.write_table("label_counts", label_counts(remaining)),
     )
     return scores.withColumn("mean_brier", F.lit(brier).cast("double"))
+
+
+def training_run(inputs: Inputs, training_dir: str | None) -> tuple[SurvivalForest, DataFrame]:
+    """The model and the held-out rows of the last complete run. Without one, it is run first."""
+    out = output_folder(inputs.spark, training_dir)
+    folder, versions = out / "model", Versions(out / "model")
+    if not (has_model(folder) and (versions.folder(latest_version(folder)) / "holdout").exists()):
+        train_churn_model(inputs.spark, inputs.location, as_of=inputs.as_of, output_dir=out.path)
+    version = latest_version(folder)
+    return load_model(folder, version), read_feature_csv(versions.folder(version), "holdout")

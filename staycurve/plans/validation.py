@@ -12,16 +12,13 @@ from staycurve.forest.model import SurvivalForest
 from staycurve.forest.settings import DEFAULT_FOREST, ForestSettings
 from staycurve.forest.validation import Folds, forest_brier
 from staycurve.functions.times import moment
-from staycurve.operators.accounts import as_known_at
 from staycurve.operators.brier import on_whole_grid
 from staycurve.operators.calibration import calibration, forecast_skill
-from staycurve.operators.features import build_feature_table
 from staycurve.operators.grids import followup_grid
-from staycurve.operators.labels import labelled
 from staycurve.plans.forecasts import forest_outlook
 from staycurve.plans.inputs import Inputs
 from staycurve.runtime import materialize
-from staycurve.schemas import FEATURES, KEY
+from staycurve.schemas import DATED_FEATURES, KEY
 from staycurve.settings import AS_OF, BACKTEST_CUTOFF, HALF_DAY_GRID, HORIZON_DAYS
 from staycurve.sources.folders import output_folder
 
@@ -125,17 +122,9 @@ def churn_backtest(
 ) -> DataFrame:
     """Forecast from what was known at ``cutoff``, and show who really cancelled afterwards."""
     inputs = Inputs(spark, data_dir)
-    past_features = build_feature_table(
-        as_known_at(inputs.restaurants, cutoff),
-        inputs.users,
-        inputs.sessions.where(F.col("created_at") <= moment(cutoff)),
-        inputs.ignored,
-        cutoff,
-    )
-    # The application's session counter has no history, so it would give later activity away.
-    features = [name for name in FEATURES if name != "sessions_count"]
-    subjects = materialize(labelled(past_features).select(KEY, "time_us", "event", *features))
-    outlook = forest_outlook(SurvivalForest.fit(subjects, features, forest), subjects, horizon_days)
+    subjects = inputs.past_subjects(cutoff)
+    model = SurvivalForest.fit(subjects, DATED_FEATURES, forest)
+    outlook = forest_outlook(model, subjects, horizon_days)
 
     in_time = F.col("deleted_at") <= moment(cutoff + timedelta(days=horizon_days))
     outcomes = inputs.restaurants.select(

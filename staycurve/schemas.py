@@ -76,6 +76,9 @@ _NOT_MODEL_INPUTS = {
 }
 FEATURES = tuple(name for name in FEATURE_TABLE if name not in _NOT_MODEL_INPUTS)
 
+# The application's session counter has no history, so at a past date it gives later activity away.
+DATED_FEATURES = tuple(name for name in FEATURES if name != "sessions_count")
+
 SEGMENT_FLAGS = ("has_club", "has_ifood", "is_multistore_related", "has_fiscal", "only_delivery")
 PRODUCT_FLAGS = (*SEGMENT_FLAGS, "has_stone")
 

@@ -1,11 +1,13 @@
 """Saving a survival forest as Parquet tables, and loading it without any source table."""
 
+from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from staycurve.forest.model import SurvivalForest
 from staycurve.forest.settings import ForestSettings
@@ -26,36 +28,47 @@ def has_model(folder: Folder) -> bool:
     return bool(Versions(folder).committed())
 
 
-def save_model(model: SurvivalForest, folder: Folder) -> None:
+def latest_version(folder: Folder) -> int:
+    """The number of the model that is in force in ``folder``."""
+    if not (numbers := Versions(folder).committed()):
+        raise ModelError(f"No model has been saved in {folder.path}.")
+    return numbers[-1]
+
+
+def save_model(
+    model: SurvivalForest, folder: Folder, *companions: Callable[[Folder], object]
+) -> list:
     """Save ``model`` as the folder's next version, which supersedes the earlier ones.
 
-    Jobs that are scoring with an earlier version are not disturbed, and a save that fails halfway
-    leaves that version in force.
+    Each of ``companions`` is called with that version's folder, to store whatever belongs with the
+    model, and their results are returned. The version counts only once everything is written, so a
+    failure leaves the earlier one in force. Jobs that are scoring with that are not disturbed.
     """
-    spark, versions = folder.spark, Versions(folder)
-    parts = {
-        "scaler": lambda: model.scaler.to_frame(spark),
-        "nodes": lambda: spark.createDataFrame(_to_nodes(model)),
-        "timeline": lambda: model.timeline,
-        "leaf_curves": lambda: model.leaf_curves,
-    }
+    spark, versions, parts = folder.spark, Versions(folder), {}
 
-    def save(target: Folder, name: str) -> dict:
-        stored = target.write_table(name, parts[name]())
-        return {"files": len((target / name).names()), "schema": stored.schema.toDDL()}
+    def save(name: str, table: DataFrame, target: Folder) -> DataFrame:
+        stored = target.write_table(name, table)
+        parts[name] = {"files": len((target / name).names()), "schema": stored.schema.toDDL()}
+        return stored
 
+    def save_trees(target: Folder) -> None:
+        risks = model.leaf_risks(save("leaf_curves", model.leaf_curves, target))
+        nodes = model.nodes().append_column("risk", pa.array(risks[model.trees.is_node]))
+        save("nodes", spark.createDataFrame(nodes), target)
+
+    tables = dict(scaler=model.scaler.to_frame(spark), timeline=model.timeline, rows=model.rows)
+    writers = [*companions, save_trees, *(partial(save, *named) for named in tables.items())]
     with versions.attempt(versions.next_number()) as (attempt, note):
-        saved = concurrently(spark, *(partial(save, attempt, name) for name in parts))
-        note["settings"], note["n_rows"] = asdict(model.settings), model.n_rows
-        note["parts"] = dict(zip(parts, saved))
+        results = concurrently(spark, *(partial(write, attempt) for write in writers))
+        note.update(settings=asdict(model.settings), n_rows=model.n_rows, parts=parts)
+    return results[: len(companions)]
 
 
-def load_model(folder: Folder) -> SurvivalForest:
-    """The model that was last saved in ``folder``."""
+def load_model(folder: Folder, version: int | None = None) -> SurvivalForest:
+    """The model that was last saved in ``folder``, or an earlier ``version``."""
     spark, versions = folder.spark, Versions(folder)
-    if not (numbers := versions.committed()):
-        raise ModelError(f"No model has been saved in {folder.path}.")
-    note, source = versions.note(numbers[-1]), versions.folder(numbers[-1])
+    number = latest_version(folder) if version is None else version
+    note, source = versions.note(number), versions.folder(number)
     tables = {}
     for name, part in note["parts"].items():
         if len((source / name).names()) != part["files"]:
@@ -71,6 +84,7 @@ def load_model(folder: Folder) -> SurvivalForest:
         settings=settings,
         scaler=scaler,
         trees=trees,
+        rows=tables["rows"],
         n_rows=note["n_rows"],
         timeline=tables["timeline"],
         leaf_curves=tables["leaf_curves"],
@@ -78,10 +92,6 @@ def load_model(folder: Folder) -> SurvivalForest:
     )
 
 
-def _to_nodes(model: SurvivalForest) -> pa.Table:
-    return model.nodes().append_column("risk", pa.array(model.leaf_risks()[model.trees.is_node]))
-
-
 def _from_nodes(
     nodes: pa.Table, scaler: FeatureScaler, settings: ForestSettings
 ) -> tuple[Trees, np.ndarray]:

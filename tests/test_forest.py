@@ -7,6 +7,7 @@ import pytest
 
 from staycurve.forest import tiles
 from staycurve.forest.draws import bootstrap_weights, shuffled_features
+from staycurve.forest.explanation import feature_contributions, partial_dependence
 from staycurve.forest.leaves import node_counts
 from staycurve.forest.model import SurvivalForest
 from staycurve.forest.settings import ForestSettings
@@ -159,12 +160,56 @@ def test_node_counts_cover_undrawn_rows_too(training, model, oracle):
 
 
 def test_risk_and_survival_columns(spark, model, oracle, unseen, unseen_values):
-    columns = {"risk": model.risk(), "curve": model.survival(GRID), "day_0": model.survival_at(0)}
-    actual = fetch(to_spark(spark, unseen).withColumns(columns), KEY)
+    columns = {"risk": model.risk(), "day_0": model.survival_at(0), "day_90": model.survival_at(90)}
+    rows = to_spark(spark, unseen).withColumns(columns)
+    actual = fetch(tiles.predict_curves(model, rows, GRID), KEY)
     expected = oracle.survival(unseen_values, GRID.times_us)
     np.testing.assert_allclose(actual.risk, oracle.risk(unseen_values))
-    np.testing.assert_allclose(np.stack(actual.curve), expected, atol=1e-12)
-    np.testing.assert_allclose(actual.day_0, expected[:, 0])
+    np.testing.assert_allclose(np.stack(actual.survival), expected, atol=1e-12)
+    np.testing.assert_allclose(actual[["day_0", "day_90"]], expected[:, [0, 12]])
+
+
+def test_contributions_follow_each_path(spark, model, oracle, unseen, unseen_values):
+    expected = np.zeros(unseen_values.shape)
+    for tree, weights in enumerate(oracle.weights):
+        value = {
+            node: brute_force.kaplan_meier(
+                oracle.times[own], oracle.events[own], [90 * DAY_US], weights[own]
+            )[0]
+            for node, own in oracle.members(tree, oracle.values)
+        }
+        for node, rows in list(oracle.members(tree, unseen_values))[1:]:
+            expected[rows, model.trees.feature[tree, node // 2]] += value[node] - value[node // 2]
+    found = fetch(feature_contributions(model, to_spark(spark, unseen), days=90))
+    actual = found.pivot(index=KEY, columns="feature", values="contribution")[FEATURES]
+    np.testing.assert_allclose(actual, expected / SETTINGS.n_trees, atol=1e-12)
+    in_periods = replace(model, settings=replace(SETTINGS, task_rows=300))
+    np.testing.assert_allclose(in_periods.node_survival(90), model.node_survival(90))
+
+
+def test_partial_dependence_matches_altering_the_rows(spark, model, oracle, unseen, unseen_values):
+    found = fetch(partial_dependence(model, to_spark(spark, unseen.assign(empty=np.nan)), days=90))
+    assert len(found) == 66 and found[found.feature == "empty"].mean_survival.isna().all()
+    for feature, decile, value, mean in found.dropna().itertuples(index=False):
+        altered, column = unseen_values.copy(), FEATURES.index(feature)
+        assert value == pytest.approx(np.sort(altered[:, column])[max(15 * decile - 1, 0)])
+        altered[:, column] = value
+        assert mean == pytest.approx(oracle.survival(altered, [90 * DAY_US]).mean())
+
+
+@pytest.mark.parametrize(
+    ("rare", "common"),
+    [([0.0], 1.0), ([1.0], 0.0), ([2023.0], 2024.0), (np.arange(100.0), 500.0)],
+    ids=["flag", "inverse", "close_values", "heavy_top_value"],
+)
+def test_a_lopsided_feature_still_separates_its_rare_rows(spark, rare, common):
+    rows = planted_subjects(4000).assign(lopsided=common)
+    rows.loc[:99, "lopsided"] = np.resize(rare, 100)
+    rows.loc[:99, ["time_us", "event"]] = [DAY_US, True]
+    table = to_spark(spark, rows)
+    model = SurvivalForest.fit(table, ["lopsided"], SETTINGS)
+    survival = fetch(table.withColumn("survival", model.survival_at(30)), KEY).survival
+    assert survival[:100].max() < 0.01 and survival[100:].min() > 0.8
 
 
 @pytest.mark.usefixtures("small_tiles")
@@ -202,7 +247,10 @@ def test_the_last_saved_model_loads_and_predicts_the_same(spark, model, unseen,
     save_model(model.first_trees(2), folder)
     save_model(model, folder)
     loaded, rows = load_model(folder), to_spark(spark, unseen)
-    before, after = (rows.select(m.risk(), m.survival(GRID)).collect() for m in (model, loaded))
+    before, after = (
+        sorted(tiles.predict_curves(m, rows.withColumn("risk", m.risk()), GRID).collect())
+        for m in (model, loaded)
+    )
     assert after == before
     assert (loaded.settings, loaded.scaler) == (model.settings, model.scaler)
 
@@ -217,8 +265,6 @@ def test_an_incomplete_model_does_not_load(spark, model, tmp_path):
         load_model(folder)
 
 
-def test_what_would_not_fit_a_task_is_refused(model):
+def test_what_would_not_fit_a_task_is_refused():
     with pytest.raises(ValueError, match="max_depth"):
         ForestSettings(max_depth=25)
-    with pytest.raises(ValueError, match="predict_points"):
-        model.survival(TimeGrid(0, 10**7, 1))

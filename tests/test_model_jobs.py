@@ -22,6 +22,7 @@ from tests.made_up import awkward_tables, write_sources
 from tests.support import assert_as_defined, assert_rows, defined, fetch, run_all
 
 SAMPLE_JOBS = [
+    "churn_reasons",
     "churn_watchlist",
     "cross_validated_risk",
     "forest_brier_curve",
@@ -75,8 +76,9 @@ def result(spark, small_data, outputs):
 
 def test_training_validates_saves_and_accounts_for_every_row(spark, features, result, outputs):
     folder, scores = outputs / "train_churn_model", result("train_churn_model", "fold")
-    counts = pd.read_parquet(folder / "label_counts").set_index("status").n_rows
-    brier = pd.read_parquet(folder / "brier_curve")
+    (run,) = folder.glob("model/version=0/*")
+    counts = pd.read_parquet(run / "label_counts").set_index("status").n_rows
+    brier = pd.read_parquet(run / "brier_curve")
     assert scores.fold.tolist() == [1, 2, 3, 4, 5]
     assert counts.sum() == len(features) - 25 and scores.n_test.sum() == counts["usable"]
     assert scores.mean_c_index[0] == pytest.approx(scores.c_index.mean())
@@ -97,7 +99,7 @@ def test_the_holdout_is_scored_without_the_sources(spark, features, outputs, tmp
     assert set(curves.columns) <= set(features.drop(curves.index).survival_days)
     np.testing.assert_array_equal(outcomes.observed_days, expected.survival_days)
     assert outcomes.deleted.equals(expected.is_deleted.map({1: "Sim", 0: "Não"}).fillna(""))
-    for name in ("scored_rows", "prepared_rows", "report"):
+    for name in ("scored_rows", "prepared_rows", "report", "curve_sheet"):
         assert sorted(pd.read_parquet(tmp_path / name)[KEY]) == curves.index.tolist()
 
 
@@ -153,6 +155,18 @@ def test_predictions_order_the_cancellations_and_survive_a_reload(result, featur
     np.testing.assert_allclose(reloaded.survival_after, curves[210])
 
 
+def test_the_reasons_add_up_to_each_prediction(result, small_data):
+    reasons = result("churn_reasons", KEY, "place")
+    own = reasons.groupby(KEY)
+    curves = as_curves(result("predict_survival_curves"), KEY, "time_days")
+    np.testing.assert_allclose(own.survival_210.max(), curves[210])
+    np.testing.assert_allclose(own.baseline.max() + own.contribution.sum(), curves[210], atol=1e-9)
+    assert reasons.equals(reasons.sort_values([KEY, "contribution", "feature"]))
+    overall = defined("kaplan_meier", small_data).to_pandas().query("time_days <= 210")
+    assert reasons.baseline[0] == pytest.approx(overall.survival.min(), abs=0.02)
+    assert reasons.contribution.abs().groupby(reasons.feature).mean().idxmax() == "sessions_count"
+
+
 def test_the_watchlist_ranks_every_active_customer(result, features):
     listed = result("churn_watchlist", "place")
     active = features.query("survival_days >= 0 and is_deleted == 0")
