@@ -1,23 +1,36 @@
-"""A Parquet table that only grows, by one version per batch."""
+"""Parquet tables that only grow, by one version per batch."""
 
+from functools import reduce
+from operator import or_
+
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from staycurve.functions.times import whole_steps
+from staycurve.operators.joins import sift
+from staycurve.runtime import small_table
 from staycurve.sources.folders import Folder
 from staycurve.sources.versions import Versions
 
+# So many runs of one size are merged into one.
+MERGED_RUNS = 16
+
+# A look-up describes the keys that it wants to the reader by at most so many ranges.
+MAX_RANGES = 64
+
 
 class BatchLog:
     """A batch number that is already committed is not written again, so nothing is doubled."""
 
-    def __init__(self, folder: Folder, schema: str, partition_by: str | None = None) -> None:
-        self._folder, self._schema, self._partition_by = folder, schema, partition_by
-        self._versions = Versions(folder)
+    def __init__(self, folder: Folder, schema: str) -> None:
+        self._folder, self._schema, self._versions = folder, schema, Versions(folder)
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store the rows of a batch."""
         if batch not in self._versions:
             with self._versions.attempt(batch) as (folder, _):
-                rows.write.parquet(folder.path, partitionBy=self._partition_by)
+                rows.write.parquet(folder.path)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to a number, with their ``batch``."""
@@ -27,3 +40,63 @@ class BatchLog:
             *(self._versions.folder(batch).path for batch in batches)
         )
         return rows.withColumnRenamed("version", "batch").drop("attempt")
+
+
+class SortedLog:
+    """A log in which later batches look rows up by one integer column.
+
+    It lies in runs sorted by that column, so Parquet's statistics let a reader skip all but the
+    pages near the wanted keys. Now and then a batch merges the latest runs into its own, which
+    keeps their number logarithmic in that of the batches. A committed batch is not written again.
+    """
+
+    def __init__(self, folder: Folder, schema: str, key: str) -> None:
+        self.versions = Versions(folder)
+        self._folder, self._schema, self._key = folder, schema, key
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        """Store the rows of a batch. Batch numbers must rise, but may have gaps."""
+        if batch in self.versions:
+            return
+        runs, size = self._runs(batch - 1), 1
+        while len(alike := [run for run in runs if run["batches"] == size]) == MERGED_RUNS - 1:
+            rows, runs = rows.unionByName(self._read(alike)), runs[: -len(alike)]
+            size *= MERGED_RUNS
+        with self.versions.attempt(batch) as (folder, note):
+            ranged = rows.repartitionByRange(self._key) if size > 1 else rows
+            ranged.sortWithinPartitions(self._key).write.parquet(folder.path)
+            note["runs"] = [*runs, {"folder": note["folder"], "batches": size}]
+
+    def read(self, through: int) -> DataFrame:
+        """The rows of the batches up to a number."""
+        return self._read(self._runs(through))
+
+    def look_up(self, through: int, wanted: DataFrame) -> DataFrame:
+        """Those whose key is in ``wanted``, which should be cheap to read, and a few more."""
+        runs, keys = self._runs(through), wanted.select(self._key)
+        if not (ranges := runs and _cover(keys.toDF("key"))):
+            return self._read([])
+        is_near = reduce(or_, (F.col(self._key).between(*limits) for limits in ranges))
+        return sift(self._read(runs).where(is_near), keys, [self._key])
+
+    def _runs(self, through: int) -> list[dict]:
+        latest = next((batch for batch in range(through, -1, -1) if batch in self.versions), None)
+        return [] if latest is None else self.versions.note(latest)["runs"]
+
+    def _read(self, runs: list[dict]) -> DataFrame:
+        spark, paths = self._folder.spark, [(self._folder / run["folder"]).path for run in runs]
+        if not paths:
+            return small_table(spark, [], self._schema)
+        return spark.read.schema(self._schema).parquet(*paths)
+
+
+def _cover(keys: DataFrame) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` ranges that hold every ``key`` and leave out the widest gaps."""
+    low, high = keys.agg(F.min("key"), F.max("key")).first()
+    if low is None:
+        return []
+    cell = whole_steps(F.col("key"), (high - low) // MAX_RANGES**2 + 1)
+    cells = keys.dropna().groupBy(cell).agg(F.min("key"), F.max("key")).collect()
+    firsts, lasts = np.array(sorted(cells))[:, 1:].T
+    breaks = np.sort(np.argsort(lasts[:-1].astype(float) - firsts[1:])[: MAX_RANGES - 1])
+    return list(zip(firsts[np.r_[0, breaks + 1]].tolist(), lasts[np.r_[breaks, -1]].tolist()))

@@ -13,8 +13,9 @@ from staycurve.schemas import FEATURE_TABLE, KEY, ddl
 from staycurve.settings import AS_OF
 from staycurve.sources.keyed_table import KeyedTable
 from staycurve.sources.tables import read_source, stream_source
+from staycurve.streaming.clock import Clock, FutureSessions
 from staycurve.streaming.ledger import ActivityLedger
-from staycurve.streaming.runner import catch_up, job_store, pin_as_of
+from staycurve.streaming.runner import catch_up, job_store
 
 
 @job
@@ -95,19 +96,26 @@ def stream_silent_spells(
     A late session that falls inside a gap shortens the warning, splits it or withdraws it.
     """
     store = job_store(spark, store_dir, stream_silent_spells)
-    pin_as_of(store, as_of)
     sessions = stream_source(spark, data_dir, "table_sessions", files_per_batch)
-    updates = active_stretches(sessions, as_of)
-    stretches = KeyedTable(store / "stretches", updates.schema, [KEY, "stretch"])
+    future, schema = FutureSessions(store / "future"), active_stretches(sessions, as_of).schema
+    stretches = KeyedTable(store / "stretches", schema, ["stretch", KEY])
     spells = KeyedTable(
         store / "silent_spells", silent_spells(stretches.read(), as_of).schema, [KEY, "silent_from"]
     )
 
-    def revise(batch: int, changed: DataFrame) -> None:
-        affected = stretches.upsert(batch, changed).select(KEY).distinct()
-        known = stretches.read(before=batch + 1).join(affected, KEY, "left_semi")
-        previous = spells.read(before=batch).join(affected, KEY, "left_semi")
-        spells.upsert(batch, silent_spells(known, as_of), replacing=previous)
+    def extend(step: int, rows: DataFrame, now: datetime) -> DataFrame:
+        ends = {"first_at": F.min("first_at"), "last_at": F.max("last_at")}
+        return stretches.combine(step, active_stretches(rows, now), **ends)
 
-    catch_up(updates, store, revise, mode="update")
+    def absorb(step: int, rows: DataFrame, now: datetime) -> None:
+        affected = extend(step, future.hold_back(step, rows, now), now).select(KEY).distinct()
+        known = stretches.read(before=step + 1).join(affected, KEY, "left_semi")
+        previous = spells.read(before=step).join(affected, KEY, "left_semi")
+        spells.upsert(step, silent_spells(known, now), replacing=previous)
+
+    def advance(step: int, before: datetime | None, now: datetime) -> None:
+        extend(step, future.reached(step, before, now), now)
+        spells.replace(step, silent_spells(stretches.read(before=step + 1), now))
+
+    Clock(store).follow(sessions, as_of, absorb, advance)
     return spells.read()

@@ -13,10 +13,13 @@ from staycurve.operators.labels import labelled
 from staycurve.operators.life_tables import life_table
 from staycurve.plans.inputs import Inputs
 from staycurve.settings import AS_OF
+from staycurve.sources.batch_log import SortedLog
 from staycurve.sources.keyed_table import KeyedTable
 from staycurve.sources.tables import stream_source
-from staycurve.streaming.runner import catch_up, job_store, pin_as_of
+from staycurve.streaming.clock import Clock
+from staycurve.streaming.runner import job_store
 
+_COUNTS = "cohort string, time_us bigint, n_events bigint, n_censored bigint"
 _LIFE_TABLE = (
     "cohort string, age_days int, at_risk bigint, n_events bigint, n_censored bigint, "
     "survival double"
@@ -34,27 +37,40 @@ def stream_cohort_life_table(
 ) -> DataFrame:
     """Keep each cohort's survival by whole days of age in ``life_tables`` as accounts arrive.
 
-    One new account changes its cohorts' whole curves, so the stream keeps only ``counts`` per
-    cohort and day, and the curves are derived from them again after each batch.
+    One new account changes its cohorts' whole curves, so the stream keeps ``counts`` per cohort
+    and day, and the curves are derived from them again after each batch. A later ``as_of`` ages
+    every active account, so the accounts seen so far are then counted anew.
     """
     inputs = Inputs(spark, data_dir, as_of)
     store = job_store(spark, store_dir, stream_cohort_life_table)
-    pin_as_of(store, as_of)
     restaurants = stream_source(spark, data_dir, "restaurants", files_per_batch)
-    members = customers(account_features(restaurants, as_of), inputs.users, inputs.ignored)
-    subjects = labelled(members, whole_steps(lifetime_us(as_of), DAY_US) * DAY_US)
-    updates = (
-        tag_cohorts(subjects)
-        .groupBy("cohort", "time_us")
-        .agg(F.count_if("event").alias("n_events"), F.count_if(~F.col("event")).alias("n_censored"))
-    )
-    counts = KeyedTable(store / "counts", updates.schema, ["cohort", "time_us"])
+    accounts = SortedLog(store / "accounts", restaurants.schema.toDDL(), "id")
+    counts = KeyedTable(store / "counts", _COUNTS, ["cohort", "time_us"])
     tables = KeyedTable(store / "life_tables", _LIFE_TABLE, ["cohort", "age_days"])
 
-    def rebuild(batch: int, changed: DataFrame) -> None:
-        counts.upsert(batch, changed)
-        curves = life_table(counts.read(before=batch + 1), ["cohort"]).frame
-        tables.replace(batch, curves.withColumn("age_days", whole_steps(F.col("time_us"), DAY_US)))
+    def counted(rows: DataFrame, now: datetime) -> DataFrame:
+        members = customers(account_features(rows, now), inputs.users, inputs.ignored)
+        subjects = labelled(members, whole_steps(lifetime_us(now), DAY_US) * DAY_US)
+        return (
+            tag_cohorts(subjects)
+            .groupBy("cohort", "time_us")
+            .agg(*map(F.expr, ["count_if(event) n_events", "count_if(NOT event) n_censored"]))
+        )
 
-    catch_up(updates, store, rebuild, mode="update")
+    def redraw(step: int) -> None:
+        curves = life_table(counts.read(before=step + 1), ["cohort"]).frame
+        tables.replace(step, curves.withColumn("age_days", whole_steps(F.col("time_us"), DAY_US)))
+
+    def absorb(step: int, rows: DataFrame, now: datetime) -> None:
+        accounts.write(step, rows)
+        sums = {name: F.sum(name) for name in ("n_events", "n_censored")}
+        counts.combine(step, counted(rows, now), **sums)
+        redraw(step)
+
+    def advance(step: int, before: datetime | None, now: datetime) -> None:
+        if before is not None:
+            counts.replace(step, counted(accounts.read(step), now))
+            redraw(step)
+
+    Clock(store).follow(restaurants, as_of, absorb, advance)
     return tables.read()

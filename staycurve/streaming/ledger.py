@@ -3,54 +3,88 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycurve.operators.activity import activity_anchors, activity_features
-from staycurve.runtime import concurrently
-from staycurve.schemas import KEY, PRICE, SOURCES, ddl
-from staycurve.sources.batch_log import BatchLog
+from staycurve.functions.times import day_number, interval
+from staycurve.operators.activity import WEEKS, activity_anchors, features_of_totals, range_totals
+from staycurve.runtime import concurrently, materialize
+from staycurve.schemas import KEY, MONEY_TOTAL, PRICE, SOURCES, ddl
+from staycurve.sources.batch_log import SortedLog
 from staycurve.sources.folders import Folder
 from staycurve.sources.keyed_table import KeyedTable
 
-_ANCHORS = f"{KEY} bigint, last_created_at timestamp_ntz, n_sessions bigint, has_paid boolean"
+_ANCHOR = {"last_created_at": "timestamp_ntz", "n_sessions": "bigint", "has_paid": "boolean"}
+_TOTALS = dict.fromkeys([*WEEKS.revenue, "year_revenue"], MONEY_TOTAL)
+_TOTALS |= dict.fromkeys([*WEEKS.tabs, "year_tabs"], "bigint")
+_SLOTS_PER_DAY = 2**32
 
 
 class ActivityLedger:
-    """Each restaurant's anchor, and a log of the priced sessions by calendar quarter.
+    """Each restaurant's anchor and the totals of its ranges, and a log of the priced sessions.
 
-    A newer session moves all of a restaurant's ranges by an arbitrary amount, so running totals
-    cannot be kept. Instead, the restaurants of a batch are worked out again from the quarters that
-    their ranges reach. No restaurant's sessions ever have to fit into one task.
+    A newer session moves all of a restaurant's ranges. Only the sessions that an edge passes over
+    enter or leave one, so only those are looked up in the log: they count once against the old
+    anchor and once for the new. Edges only move forward, so over time a session is read a few times
+    at most. No restaurant's sessions ever have to fit into one task.
     """
 
     def __init__(self, folder: Folder) -> None:
-        self._anchors = KeyedTable(folder / "anchors", _ANCHORS, [KEY])
-        schema = ddl(SOURCES["table_sessions"] | {"quarter": "int"})
-        self._log = BatchLog(folder / "sessions", schema, partition_by="quarter")
+        self._state = KeyedTable(folder / "totals", ddl({KEY: "bigint"} | _ANCHOR | _TOTALS), [KEY])
+        schema = ddl(SOURCES["table_sessions"] | {"slot": "bigint"})
+        self._log = SortedLog(folder / "sessions", schema, "slot")
 
     def absorb(self, batch: int, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Take in a batch of sessions, and return its restaurants' ids and activity features."""
         named = sessions.where(F.col(KEY).isNotNull())
         priced = named.where(F.col("created_at").isNotNull() & (F.col(PRICE) >= 0))
-        anchors, _ = concurrently(
+        logged = priced.withColumn("slot", _slot(day_number(F.col("created_at"))))
+        totals, _ = concurrently(
             sessions.sparkSession,
-            lambda: self._move_anchors(batch, named),
-            lambda: self._log.write(batch, priced.withColumn("quarter", _quarter("created_at"))),
+            lambda: self._state.upsert(batch, self._new_totals(batch, named)),
+            lambda: self._log.write(batch, logged),
         )
-        latest = anchors.select(_quarter("last_created_at")).dropna().distinct().collect()
-        reached = sorted({quarter - back for (quarter,) in latest for back in range(5)})
-        history = self._log.read(through=batch).where(F.col("quarter").isin(reached))
-        everyone = self._anchors.read(before=batch + 1)
-        return anchors.select(KEY), activity_features(history, anchors, all_anchors=everyone)
-
-    def _move_anchors(self, batch: int, sessions: DataFrame) -> DataFrame:
-        return self._anchors.combine(
-            batch,
-            activity_anchors(sessions),
-            last_created_at=F.max("last_created_at"),
-            n_sessions=F.sum("n_sessions"),
-            has_paid=F.bool_or("has_paid"),
+        return totals.select(KEY), features_of_totals(totals, WEEKS, [KEY])
+
+    def _new_totals(self, batch: int, sessions: DataFrame) -> DataFrame:
+        arrived, everyone = materialize(activity_anchors(sessions)), self._state.read(before=batch)
+        old = materialize(everyone.join(arrived, KEY, "left_semi"))
+        new = (
+            arrived.unionByName(old.select(arrived.columns))
+            .groupBy(KEY)
+            .agg(F.max("last_created_at"), F.sum("n_sessions"), F.bool_or("has_paid"))
+            .toDF(KEY, *_ANCHOR)
+        )
+        passed = self._log.look_up(batch - 1, _passed_slots(old, arrived)).drop("slot")
+        changes = range_totals(
+            _tagged("is_new", {True: sessions, False: passed}),
+            materialize(_tagged("sign", {1: new, -1: old.select(new.columns)})),
+            WEEKS,
+            with_ticket=True,
+            by=[KEY, "sign", "is_new"],
+            all_anchors=everyone.select(arrived.columns).union(arrived),
         )
+        signed = changes.where("sign = 1 OR NOT is_new").select(
+            KEY, *(F.expr(f"IF(sign = 1, {name}, -{name}) AS {name}") for name in _TOTALS)
+        )
+        sums = (F.sum(name).alias(name) for name in _TOTALS)
+        totals = signed.union(old.select(KEY, *_TOTALS)).groupBy(KEY).agg(*sums)
+        return new.join(totals, KEY, "left")
+
+
+def _slot(day: Column) -> Column:
+    """The log's key: sessions are ordered by day, and by restaurant within a day."""
+    return day.cast("bigint") * _SLOTS_PER_DAY + F.pmod(F.col(KEY), F.lit(_SLOTS_PER_DAY))
+
+
+def _passed_slots(old: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The days of each restaurant that an edge of its ranges passes over as its anchor moves."""
+    before, after = F.col("before"), F.col("last_created_at")
+    moved = old.select(KEY, after.alias("before")).join(arrived, KEY).where(after > before)
+    lags = [*(interval(hours=hours) for hours in WEEKS.edge_hours), F.expr("INTERVAL 1 YEAR")]
+    ways = [(before - lag, F.least(after - lag, before)) for lag in lags]
+    days = (F.sequence(day_number(start), day_number(end)) for start, end in ways)
+    passed = materialize(moved).select(KEY, F.explode(F.concat(*days)).alias("day"))
+    return passed.select(_slot(F.col("day")).alias("slot"))
 
 
-def _quarter(time: str) -> Column:
-    day = F.col(time).cast("date")
-    return F.year(day) * 4 + F.quarter(day) - 1
+def _tagged(column: str, tables: dict[bool | int, DataFrame]) -> DataFrame:
+    first, second = (table.withColumn(column, F.lit(tag)) for tag, table in tables.items())
+    return first.unionByName(second)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycurve.catalog import job
-from staycurve.operators.accounts import without_ignored
+from staycurve.functions.times import to_days
+from staycurve.operators.accounts import lifetime_us, without_ignored
 from staycurve.operators.features import accounts_with_logins, feature_rows
 from staycurve.plans.inputs import Inputs
 from staycurve.runtime import materialize
@@ -16,8 +17,9 @@ from staycurve.settings import AS_OF
 from staycurve.sources.folders import Folder
 from staycurve.sources.keyed_table import KeyedTable
 from staycurve.sources.versions import Versions
+from staycurve.streaming.clock import refuse_to_go_back
 from staycurve.streaming.ledger import ActivityLedger
-from staycurve.streaming.runner import job_store, pin_as_of
+from staycurve.streaming.runner import job_store
 
 
 @job
@@ -42,11 +44,11 @@ class FeatureRefresh:
     """A stored feature table, and the ranges of session ids that are due to be merged into it.
 
     Batch 0 is the table without any sessions. Each later batch's range is recorded before it is
-    applied, so a run that stops halfway is continued with exactly the same sessions.
+    applied, so a run that stops halfway is continued with exactly the same sessions. A batch
+    without a range moves the table to a later ``as_of``.
     """
 
     def __init__(self, inputs: Inputs, folder: Folder) -> None:
-        pin_as_of(folder, inputs.as_of)
         self.features = KeyedTable(folder / "features", ddl(FEATURE_TABLE), [KEY])
         self._ranges = Versions(folder / "batches")
         self._ledger = ActivityLedger(folder / "ledger")
@@ -54,6 +56,10 @@ class FeatureRefresh:
         accounts = accounts_with_logins(inputs.restaurants, inputs.users, inputs.as_of)
         self._accounts = materialize(without_ignored(accounts, inputs.ignored))
 
+        self._as_of = inputs.as_of
+        if 0 not in self._ranges:
+            self._ranges.commit(0, {"as_of": inputs.as_of.isoformat(), "last_id": None})
+        refuse_to_go_back(folder, datetime.fromisoformat(self._planned()["as_of"]), inputs.as_of)
         if 0 not in self.features.versions:
             with_login = self._accounts.where(F.col("total_users").isNotNull())
             rows = with_login.unionByName(self.features.read(), allowMissingColumns=True)
@@ -61,15 +67,18 @@ class FeatureRefresh:
 
     def plan(self, n_batches: int) -> None:
         """Divide the session ids above those already planned into equally wide ranges."""
-        planned, unplanned = self._ranges.committed(), self._sessions
-        if planned:
-            unplanned = unplanned.where(F.col("id") > self._ranges.note(planned[-1])["last_id"])
+        planned, unplanned = self._planned(), self._sessions
+        note = {"as_of": self._as_of.isoformat(), "last_id": planned["last_id"]}
+        if note["as_of"] != planned["as_of"]:
+            self._ranges.commit(self._ranges.next_number(), note)
+        if planned["last_id"] is not None:
+            unplanned = unplanned.where(F.col("id") > planned["last_id"])
         low, high = unplanned.agg(F.min("id"), F.max("id")).first()
         if low is None:
             return
         edges = {low + (high + 1 - low) * part // n_batches for part in range(n_batches + 1)}
-        for batch, (first, end) in enumerate(pairwise(sorted(edges)), start=len(planned) + 1):
-            self._ranges.commit(batch, {"first_id": first, "last_id": end - 1})
+        for batch, (first, end) in enumerate(pairwise(sorted(edges)), self._ranges.next_number()):
+            self._ranges.commit(batch, note | {"first_id": first, "last_id": end - 1})
 
     def pending(self) -> list[int]:
         """The planned batches that have not been applied, in order."""
@@ -82,7 +91,14 @@ class FeatureRefresh:
         if self.pending()[:1] != [batch]:
             raise ValueError(f"Batch {batch} is not the next one of those due, {self.pending()}.")
         ids = self._ranges.note(batch)
+        if "first_id" not in ids:
+            aged = to_days(lifetime_us(self._as_of))
+            self.features.replace(batch, self.features.read().withColumn("survival_days", aged))
+            return
         sessions = self._sessions.where(F.col("id").between(ids["first_id"], ids["last_id"]))
         affected, activity = self._ledger.absorb(batch, sessions)
         rows = feature_rows(self._accounts.join(affected, KEY, "left_semi"), activity)
         self.features.upsert(batch, without_ignored(rows, self._ignored), replacing=affected)
+
+    def _planned(self) -> dict:
+        return self._ranges.note(self._ranges.committed()[-1])

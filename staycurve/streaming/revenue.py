@@ -1,20 +1,25 @@
-"""The streaming job that matches bills to sessions, whichever arrives first."""
+"""Streaming jobs over the sessions and their bills."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycurve.catalog import job
-from staycurve.operators.billing import active_ids, recent_sessions
-from staycurve.schemas import KEY, MONEY_TOTAL, PRICE
+from staycurve.operators.billing import active_ids
+from staycurve.schemas import KEY
 from staycurve.settings import AS_OF
-from staycurve.sources.batch_log import BatchLog
 from staycurve.sources.keyed_table import KeyedTable
-from staycurve.sources.tables import read_source, stream_source
-from staycurve.streaming.runner import catch_up, job_store, pin_as_of
-
-_TOTALS = f"{KEY} bigint, n_bills bigint, revenue {MONEY_TOTAL}"
+from staycurve.sources.tables import read_source
+from staycurve.streaming.clock import Clock
+from staycurve.streaming.matching import (
+    BILLED,
+    BillMatcher,
+    billed_sums,
+    recent_totals,
+    sessions_and_bills,
+)
+from staycurve.streaming.monitor import AccountMonitor
+from staycurve.streaming.runner import job_store
 
 
 @job
@@ -26,46 +31,44 @@ def stream_recent_revenue(
     files_per_batch: int | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Keep each active restaurant's bills of the 30 days up to ``as_of`` in ``recent_revenue``.
-
-    Each batch logs one row per session that it mentions: the restaurant, if the session itself
-    came, and the sum of the bills that came. A session with very many bills is thus no hot key.
-    """
+    """Keep each active restaurant's bills of the 30 days up to ``as_of`` in ``recent_revenue``."""
     store = job_store(spark, store_dir, stream_recent_revenue)
-    pin_as_of(store, as_of)
     active = active_ids(read_source(spark, data_dir, "restaurants"))
-    sessions = stream_source(spark, data_dir, "table_sessions", files_per_batch)
-    bills = stream_source(spark, data_dir, "individual_bills", files_per_batch)
-    arrivals = recent_sessions(sessions, as_of).unionByName(
-        bills.where(F.col("session_id").isNotNull()), allowMissingColumns=True
-    )
-    log = BatchLog(store / "arrivals", f"session_id bigint, {_TOTALS}")
-    totals = KeyedTable(store / "recent_revenue", _TOTALS, [KEY])
-    sums = {"n_bills": F.sum("n_bills"), "revenue": F.sum("revenue")}
+    matcher = BillMatcher(store / "bills")
+    totals = KeyedTable(store / "recent_revenue", f"{KEY} bigint, {BILLED}", [KEY])
+
+    def absorb(step: int, arrivals: DataFrame, now: datetime) -> None:
+        gains = recent_totals(matcher.absorb(step, arrivals, now), now)
+        totals.combine(step, gains.join(active, KEY, "left_semi"), **billed_sums())
 
-    def match(batch: int, rows: DataFrame) -> None:
-        per_session = rows.groupBy("session_id").agg(
-            F.max(KEY).alias(KEY),
-            F.count_if(F.col(KEY).isNull()).alias("n_bills"),
-            F.sum(PRICE).alias("revenue"),
-        )
-        log.write(batch, per_session)
-        matched = _newly_matched(log.read(through=batch), batch)
-        gains = matched.groupBy(KEY).agg(*(total.alias(name) for name, total in sums.items()))
-        totals.combine(batch, gains.join(active, KEY, "left_semi"), **sums)
+    def advance(step: int, _: datetime | None, now: datetime) -> None:
+        totals.replace(step, matcher.recent_totals(step, now).join(active, KEY, "left_semi"))
 
-    catch_up(arrivals, store, match)
+    stream = sessions_and_bills(spark, data_dir, files_per_batch)
+    Clock(store).follow(stream, as_of, absorb, advance)
     return totals.read()
 
 
-def _newly_matched(logged: DataFrame, batch: int) -> DataFrame:
-    """The logged bills, with their restaurant, that ``batch`` has brought to their session."""
-    session_id, arrived = F.col("session_id"), logged.where(F.col("batch") == batch)
-    low, high = arrived.agg(F.min(session_id), F.max(session_id)).first()
-    # Ids follow arrival, so this range lets the reader skip most of the older files.
-    nearby = logged.where(session_id.between(low, high))
-    sessions = nearby.where(F.col(KEY).isNotNull()).select(
-        session_id, KEY, F.col("batch").alias("session_batch")
-    )
-    bills = nearby.where(F.col("n_bills") > 0).drop(KEY)
-    return bills.join(sessions, "session_id").where(F.greatest("batch", "session_batch") == batch)
+@job
+def stream_account_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    n_weeks: int = 5,
+    files_per_batch: int | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Keep each active restaurant's age, recent revenue and silence warning, for every ``as_of``.
+
+    The store moves on through the last ``n_weeks`` weekly times up to ``as_of`` that lie on a later
+    day than its own. The rows of earlier times stay in ``accounts``, and late rows correct them.
+    """
+    store = job_store(spark, store_dir, stream_account_monitor)
+    clock, arrivals = Clock(store), sessions_and_bills(spark, data_dir, files_per_batch)
+    monitor = AccountMonitor(store, clock, read_source(spark, data_dir, "restaurants"))
+    times, reached = [as_of - timedelta(weeks=back) for back in range(n_weeks)], clock.times()
+    ahead = [time for time in times if not reached or time.date() > reached[-1].date()]
+    for time in sorted(ahead) or reached[-1:]:
+        clock.follow(arrivals, time, monitor.absorb, monitor.advance)
+    return monitor.accounts.read()

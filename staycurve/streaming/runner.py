@@ -1,7 +1,6 @@
 """Running a stream until it has caught up with its sources."""
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +13,6 @@ def job_store(spark: SparkSession, store_dir: str | None, job: Job) -> Folder:
     return output_folder(spark, store_dir) / job.__name__
 
 
-def pin_as_of(store: Folder, as_of: datetime) -> None:
-    """Refuse to continue stored results that were begun as of another time."""
-    if not (store / "as_of.txt").exists():
-        store.publish_text("as_of.txt", as_of.isoformat())
-    if (pinned := store.read_text("as_of.txt")) != as_of.isoformat():
-        raise ValueError(f"What is stored in {store.path} is as of {pinned}, not {as_of}.")
-
-
 def catch_up(
     stream: DataFrame, store: Folder, save: Callable[[int, DataFrame], object], mode: str = "append"
 ) -> None:

@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import ArithmeticException
+from pyspark.sql import functions as F
 
 from staycurve.runtime import materialize, shared_folder, small_table
 from staycurve.schemas import FEATURE_TABLE, ddl
-from staycurve.sources import keyed_table
-from staycurve.sources.batch_log import BatchLog
+from staycurve.sources import batch_log, keyed_table
+from staycurve.sources.batch_log import BatchLog, SortedLog
 from staycurve.sources.feature_csv import read_snapshot, snapshot_stamps, write_snapshot
 from staycurve.sources.folders import Folder
 from staycurve.sources.keyed_table import KeyedTable
@@ -56,6 +58,19 @@ def test_a_rerun_replaces_its_own_snapshot_only(spark, tmp_path):
         read_snapshot(snapshots, "1-1-2020AT0:0")
 
 
+def test_a_failed_snapshot_is_never_read_and_spares_the_earlier_one(spark, tmp_path):
+    snapshots, good = Folder(spark, str(tmp_path)), feature_rows(spark, ["a", "b"])
+    stamp = write_snapshot(good, snapshots, MORNING)
+    failing = good.repartition(2).withColumn("mrr", F.expr("1 / restaurant_id"))
+    for time in (MORNING, EVENING):
+        with pytest.raises(ArithmeticException):
+            write_snapshot(failing, snapshots, time)
+    assert snapshot_stamps(snapshots) == [stamp]
+    assert_rows(read_snapshot(snapshots, stamp), good.collect())
+    with pytest.raises(SourceError, match="no snapshot"):
+        read_snapshot(snapshots, "5-3-2025AT21:0")
+
+
 def test_keyed_table_through_updates_removals_replays_and_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
     schema = "key int, value string"
@@ -95,6 +110,19 @@ def test_a_log_counts_each_batch_once(spark, tmp_path):
     assert_rows(log.read(through=0), [(5, 0)])
 
 
+def test_a_sorted_log_merges_its_runs_and_finds_scattered_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "MERGED_RUNS", 3)
+    monkeypatch.setattr(batch_log, "MAX_RANGES", 2)
+    log = SortedLog(Folder(spark, str(tmp_path)), "id bigint", "id")
+    for batch in (*range(0, 20, 2), 18):
+        log.write(batch, spark.range(50 * batch - 100, 50 * batch, numPartitions=1))
+    assert_rows(log.read(through=19), zip(range(-100, 900)))
+    assert_rows(log.read(through=7), zip(range(-100, 300)))
+    assert len({file.rpartition("/")[0] for file in log.read(through=19).inputFiles()}) == 2
+    wanted = small_table(spark, zip([-99, 5, 6, 899, 5000, None]), "id bigint")
+    assert_rows(log.look_up(19, wanted), zip([-99, 5, 6, 899]))
+
+
 def test_earlier_results_and_foreign_folders_are_not_written_over(spark, tmp_path):
     out = Folder(spark, str(tmp_path))
     first = out.write_table("result", spark.range(1))

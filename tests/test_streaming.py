@@ -11,6 +11,7 @@ from staycurve.catalog import all_jobs
 from staycurve.plans.inputs import Inputs
 from staycurve.schemas import KEY
 from staycurve.settings import AS_OF
+from staycurve.sources.batch_log import SortedLog
 from staycurve.sources.folders import Folder
 from staycurve.sources.model_store import load_model
 from staycurve.sources.scoring_lines import valid_records
@@ -27,6 +28,15 @@ STREAMED_TABLES = {
     "stream_silent_spells": ["table_sessions"],
     "stream_recent_revenue": ["table_sessions", "individual_bills"],
     "stream_cohort_life_table": ["restaurants"],
+    "stream_account_monitor": ["table_sessions", "individual_bills"],
+}
+
+# The jobs whose stores depend on the reporting time, and what they should hold at the default one.
+MOVING_JOBS = {
+    "stream_silent_spells": "stream_silent_spells",
+    "stream_recent_revenue": "stream_recent_revenue",
+    "stream_cohort_life_table": "stream_cohort_life_table",
+    "incremental_feature_refresh": "feature_table",
 }
 
 
@@ -77,6 +87,52 @@ def test_shuffled_batches_with_a_crash_and_a_restart(batches_followed, name):
     assert batches_followed[name].result() == 3
 
 
+@pytest.fixture(scope="module")
+def stores_moved(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("moves")
+
+    def move(name):
+        data, options = folder / name, {"store_dir": str(folder / "store")}
+        if name not in STREAMED_TABLES:
+            options["n_batches"] = 1
+        parts = deliveries(STREAMED_TABLES.get(name, []), count=2)
+        for number, as_of in enumerate([AS_OF - timedelta(days=12, hours=5), AS_OF]):
+            write_sources(data, number, **parts[number])
+            result = all_jobs()[name](spark, str(data), as_of=as_of, **options)
+        return result, data
+
+    return run_selected(request, move)
+
+
+@pytest.mark.parametrize("name", MOVING_JOBS)
+def test_a_store_moved_to_a_later_time_equals_a_fresh_one(stores_moved, name):
+    result, data = stores_moved[name].result()
+    assert_as_defined(result, MOVING_JOBS[name], data)
+
+
+@pytest.mark.parametrize("name", ["stream_activity_features", "stream_recent_revenue"])
+def test_a_small_batch_with_a_late_row_reads_little_history(spark, tmp_path, monkeypatch, name):
+    def deliver(part, sessions, bills, **tables):
+        data = write_sources(
+            tmp_path / "data", part, table_sessions=sessions, individual_bills=bills, **tables
+        )
+        assert_as_defined(all_jobs()[name](spark, data, store_dir=str(tmp_path)), name, data)
+
+    def counted(*arguments):
+        found = look_up(*arguments)
+        rows_read.append(found.count())
+        return found
+
+    price, rows_read, look_up = Decimal(7), [], SortedLog.look_up
+    history = [(n, n % 30, AS_OF - timedelta(hours=20_024 - n), price) for n in range(20_000)]
+    deliver("old", history, [(n, price) for n in range(20_001)], restaurants=zip(range(30)))
+    monkeypatch.setattr(SortedLog, "look_up", counted)
+    sessions = [(20_000 + n, n, AS_OF, price) for n in range(20)]
+    sessions.append((20_020, 25, AS_OF - timedelta(days=200), price + 1))
+    deliver("new", sessions, [(3, price), (19_900, price), (20_005, price)])
+    assert 0 < sum(rows_read) < len(history) / 50
+
+
 def test_late_sessions_shorten_and_withdraw_a_warning(spark, tmp_path):
     def spells_after(*days_ago):
         sessions = [(days, 1, AS_OF - timedelta(days), None) for days in days_ago]
@@ -145,4 +201,4 @@ def test_a_refresh_removes_a_row_when_nothing_qualifies_any_more(spark, tmp_path
     assert_rows(refreshed((1, 404, datetime(2022, 1, 1), Decimal(12))), [(404, 12.0)])
     assert_rows(refreshed((2, 404, datetime(2024, 1, 1), None)), [])
     with pytest.raises(ValueError, match="is as of 2025-01-01"):
-        refreshed((3, 404, None, None), as_of=datetime(2026, 1, 1))
+        refreshed((3, 404, None, None), as_of=datetime(2024, 1, 1))
