@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from staycurve.schemas import SOURCES
+
 URL_VARIABLE = "STAYCURVE_DB_URL"
 USER_VARIABLE = "STAYCURVE_DB_USER"
 PASSWORD_VARIABLE = "STAYCURVE_DB_PASSWORD"
+TABLES_VARIABLE = "STAYCURVE_DB_TABLES"
 
 # How many connections one read opens at most, unless told otherwise.
 MAX_CONNECTIONS = 16
@@ -30,14 +33,23 @@ class Database:
     url: str
     user: str | None = None
     password: str | None = None
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    """What the database calls the source tables that go by another name there."""
 
     @classmethod
-    def from_environment(cls, url: str | None = None) -> Database:
-        """Take the user, the password and, unless it is given, the URL from the environment."""
+    def from_environment(cls, url: str | None = None, table_names: str | None = None) -> Database:
+        """Take the user, the password and whatever else is not given from the environment.
+
+        Table names are written like ``restaurant_users=users,table_sessions=pos.tabs``.
+        """
         url = url or os.environ.get(URL_VARIABLE)
         if not url:
             raise DatabaseError(f"Set {URL_VARIABLE} to the database's JDBC URL.")
-        return cls(url, os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE))
+        pairs = (table_names or os.environ.get(TABLES_VARIABLE, "")).replace(",", " ").split()
+        names = dict(pair.partition("=")[::2] for pair in pairs)
+        if not (names.keys() <= SOURCES.keys() and all(names.values())):
+            raise DatabaseError(f"Name each table as source=name, for sources of {list(SOURCES)}.")
+        return cls(url, os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE), names)
 
     @property
     def options(self) -> dict[str, str]:
@@ -74,6 +86,15 @@ class Database:
                 )
             return reader.load()
 
+    def table(self, spark: SparkSession, name: str, after: int | None = None) -> DataFrame:
+        """A source table as declared, or its rows whose first column exceeds ``after``."""
+        columns, key = SOURCES[name], next(iter(SOURCES[name]))
+        statement = f"SELECT {', '.join(columns)} FROM {self.table_names.get(name, name)}"
+        if after is not None:
+            statement += f" WHERE {key} > {after:d}"
+        rows = self.query(spark, statement, split_by=key)
+        return rows.select([rows[own].cast(kind).alias(own) for own, kind in columns.items()])
+
     def value_or_zero(self, spark: SparkSession, statement: str) -> object:
         """The first value of a statement's result, or 0 if there is none or it is null."""
         with self.reporting_errors():

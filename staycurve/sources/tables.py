@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staycurve.schemas import SOURCES
 from staycurve.sources.database import Database
 from staycurve.sources.folders import Folder
+from staycurve.sources.replica import Replica
 
 
 class SourceError(ValueError):
@@ -14,16 +15,14 @@ class SourceError(ValueError):
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A source table with exactly its declared columns and types.
 
-    ``location`` is a folder that holds ``<name>.parquet``, as one file or a folder of files, or
-    else the JDBC URL of a database with a table of that name.
+    ``location`` is a folder that holds ``<name>.parquet``, as one file or a folder of files, the
+    store of ``source_sync``, or else the JDBC URL of a database with that table.
     """
     if location.startswith("jdbc:"):
-        columns = list(SOURCES[name])
-        statement = f"SELECT {', '.join(columns)} FROM {name}"
-        table = Database.from_environment(location).query(spark, statement, split_by=columns[0])
-    else:
-        table = spark.read.parquet(_locate(spark, location, name).path)
-    return _conform(table, name)
+        return Database.from_environment(location).table(spark, name)
+    if (replica := Replica(Folder(spark, location))).holds(name):
+        return replica.table(name)
+    return _conform(spark.read.parquet(_locate(spark, location, name).path), name)
 
 
 def stream_source(

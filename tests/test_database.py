@@ -2,9 +2,17 @@
 
 import pytest
 
-from staycurve.plans.extract import database_extract
+from staycurve.plans.extract import database_extract, source_sync
 from staycurve.plans.features import feature_table
-from staycurve.sources.database import PASSWORD_VARIABLE, URL_VARIABLE, Database, DatabaseError
+from staycurve.sources.database import (
+    PASSWORD_VARIABLE,
+    TABLES_VARIABLE,
+    URL_VARIABLE,
+    Database,
+    DatabaseError,
+)
+from staycurve.sources.folders import Folder
+from staycurve.sources.replica import TABLES, Replica
 from staycurve.sources.tables import read_source
 from tests.support import assert_as_defined, assert_rows
 
@@ -39,6 +47,40 @@ def test_jobs_can_read_their_sources_from_the_database(spark, awkward_data, url)
     assert_as_defined(feature_table(spark, url), "feature_table", awkward_data)
 
 
+def test_syncs_follow_a_database_with_its_own_table_names(
+    spark, awkward_data, tmp_path, monkeypatch
+):
+    address, replica = "jdbc:derby:memory:renamed", Replica(Folder(spark, str(tmp_path)))
+    monkeypatch.setenv(URL_VARIABLE, address)
+    monkeypatch.setenv(TABLES_VARIABLE, "restaurant_users=users, table_sessions=tabs")
+    final = [read_source(spark, awkward_data, name) for name in TABLES]
+    accounts, users, sessions = final
+    early = [accounts.withColumn("id", -accounts.id), users.limit(0), sessions.where("id < 900")]
+
+    def assert_stored(tables):
+        for name, rows in zip(TABLES, tables):
+            assert_rows(read_source(spark, str(tmp_path), name), rows.collect())
+
+    for tables in (early, final):
+        for name, rows in zip(("restaurants", "users", "tabs"), tables):
+            named = rows.toDF(*map(str.upper, rows.columns))
+            named.write.jdbc(f"{address};create=true", name, mode="overwrite")
+        source_sync(spark, store_dir=str(tmp_path))
+        assert_stored(tables)
+    assert_rows(read_source(spark, address, "restaurant_users"), users.collect())
+
+    source_sync(spark, store_dir=str(tmp_path))
+    report = replica.history().where("table = 'table_sessions'").drop("table")
+    assert_rows(report, [(0, 905, 905), (1, 1498, 2403), (2, 0, 2403)])
+
+    spark.range(5000, 5001).toDF("ID").write.jdbc(address, "tabs", mode="append")
+    with pytest.raises(DatabaseError):
+        source_sync(spark, table_names="table_sessions=tabs", store_dir=str(tmp_path))
+    assert_stored(final)
+    features = feature_table(spark, str(tmp_path), ignored_ids=[5, 6, 125])
+    assert_as_defined(features, "feature_table", awkward_data)
+
+
 @pytest.mark.parametrize(
     ("statement", "value"),
     [
