@@ -10,21 +10,28 @@ ROWS = {
     "approx_feature_quartiles": 20,
     "baseline_brier_curve": 2998,
     "best_logrank_splits": 19,
+    "churn_by_recent_usage": 0,
+    "churn_reasons": 0,
     "churn_watchlist": 0,
     "cohort_sizes": 8,
     "cohort_study": 4,
     "concordance_index": 1,
     "feature_backfill": 0,
+    "feature_effect_curves": 0,
     "feature_snapshot": 0,
     "hazard_ratios": 6,
+    "holdout_prediction_sheet": 0,
     "incremental_feature_refresh": 0,
     "kaplan_meier": 0,
     "lifetime_profile": 1,
     "logrank_multi_group": 0,
+    "model_promotion": 0,
+    "monthly_churn_report": 0,
     "recent_revenue_total": 1,
     "score_holdout": 0,
     "scoring_drift": 19,
     "source_audit": 16,
+    "stream_account_monitor": 0,
     "stream_recent_revenue": 0,
     "survival_forest_fit": 100,
     "survival_study": 57,
