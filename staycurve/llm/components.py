@@ -42,6 +42,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node points at one root, and no root points anywhere but at itself."""
-    pointers = edges.union(edges.select("root", "root"))
+    pointers = edges.select(F.explode(F.array("node", "root")).alias("node"), "root")
     spread = pointers.groupBy("node").agg((F.min("root") != F.max("root")).alias("is_torn"))
     return spread.where("is_torn").count() == 0

@@ -9,54 +9,62 @@ The method is that of Li, Yu and Koudas, "LES3: Learning-based Exact Set Similar
 4. A set is sent only to the groups whose bound reaches the threshold, and compared there.
 
 Links are never listed. Each comparison of a group with its visitors returns only link counts and a
-spanning forest, so a large family of near copies costs arithmetic, spread over tasks, but few rows.
+spanning forest. Unless links are to be counted, a large family of near copies is not even compared
+pair by pair: its members are tied to a central *leader*, and groups whose leaders are connected do
+not visit each other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.functions.arrays import Batches
 from staycurve.llm.components import smallest_reachable
-from staycurve.llm.ragged import as_lists, portions
+from staycurve.llm.ragged import as_lists
 from staycurve.llm.rows import IDENTITY, doc_id_of, identity, unwrap, whole_row
 from staycurve.llm.shingles import shared_tokens
 from staycurve.llm.token_groups import Members, local_roots
 from staycurve.runtime import materialize, task_count
 
-_GROUP_TOKENS = 1 << 17
 _SET = ["digest", "size"]
 # A set goes by the identity of its first document.
 _NODE = "struct<id: bigint, text_hash: int>"
-_MEMBERS = (
-    f"array<struct<node: {_NODE}, copies: bigint, size: bigint, "
-    "tokens: array<bigint>, weights: array<int>>>"
+_MEMBER = (
+    f"struct<node: {_NODE}, copies: bigint, size: bigint, "
+    "tokens: array<bigint>, weights: array<int>>"
 )
+_VISITS = f"group {_NODE}, visitors array<{_MEMBER}>"
+_LINKS = f"node {_NODE}, other {_NODE}, partners bigint"
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, min_percent: int = 75, group_size: int = 256
+    docs: DataFrame,
+    width: int = 5,
+    min_percent: int = 75,
+    group_size: int = 256,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least ``min_percent``.
 
-    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
-    that links lead to, its own included) and ``n_links`` (the other rows that it links to).
-    Shingles are compared by 64-bit hashes. ``group_size`` changes the cost, never the result.
+    Returns one row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
+    that links lead to, its own included. ``count_links`` adds ``n_links``, the other rows that it
+    links to, at a cost that grows with the square of a family of distinct near copies. Shingles are
+    compared by 64-bit hashes. ``group_size`` changes the cost, never the result.
 
     A null or blank text has no shingles and no links. Repeated rows link to each other. Rows that
     share only an id are separate documents. A null id links like any other but ranks last, so a
     component has a null id only if all its members do. Other columns are ignored.
     """
-    return _components(docs, width, min_percent, group_size).select(
+    return _components(docs, width, _Join(min_percent, group_size, count_links)).select(
         doc_id_of("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         doc_id_of("root.id").alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -67,17 +75,102 @@ def drop_near_duplicates(
 
     Documents without words all stay. Of rows equal in id and text, one stays at most.
     """
-    components = _components(docs, width, min_percent, group_size)
+    components = _components(docs, width, _Join(min_percent, group_size, count_links=False))
     first = components.where(F.col("root") == F.struct(*IDENTITY))
     rows = docs.select(whole_row(docs), *identity()).dropDuplicates(IDENTITY)
     return unwrap(rows.join(first, IDENTITY, "left_semi"))
 
 
-def _components(docs: DataFrame, width: int, min_percent: int, group_size: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Join:
+    """The four steps, for a table of distinct sets."""
+
+    min_percent: int
+    group_size: int
+    count_links: bool
+
+    def __post_init__(self) -> None:
+        if not (0 < self.min_percent <= 100 and self.group_size >= 2):
+            raise ValueError("min_percent must be from 1 to 100, and group_size at least 2.")
+
+    def links(self, sets: DataFrame) -> DataFrame:
+        """Stored rows that say: ``node`` found ``partners`` documents, and reaches ``other``."""
+        n_tasks = task_count(sets.sparkSession, sets.count(), 4 * self.group_size, most=50_000)
+        groups = materialize(self._form_groups(sets, n_tasks))
+        led = groups.where(F.col("leader").isNotNull())
+        ties = led.select(F.explode("members.node"), "leader.node", F.lit(0))
+        head, headed = F.col("leader.node"), groups
+        if led.count() > 1:
+            among_leaders = self.links(materialize(led.select("leader.*")))
+            headed = groups.join(smallest_reachable(among_leaders), head == F.col("node"), "left")
+            ties, head = ties.union(among_leaders), F.coalesce("root", head)
+        # Families with a leader sort first, so that the few sets outside them do the visiting.
+        family = F.struct(head.isNull().alias("is_loose"), F.coalesce(head, "group").alias("head"))
+        hits = _look_up_probes(headed.withColumn("family", family))
+        visits = _beside_members(groups, hits, n_tasks, self._bound, _VISITS)
+        return materialize(_beside_members(groups, visits, n_tasks, self._open, _LINKS).union(ties))
+
+    def _form_groups(self, sets: DataFrame, n_tasks: int) -> DataFrame:
+        """One row per group: its members, their token union, probes and range of sizes."""
+
+        def cut(batches: Batches) -> Batches:
+            for batch in batches:
+                for members, leader in self._groups_of(batch.to_struct_array()):
+                    yield _one_row(
+                        group=members.rows[0]["node"],
+                        leader=leader,
+                        members=members.rows,
+                        union=np.unique(members.tokens),
+                        probes=np.unique(members.tokens[members.probes(self.min_percent)]),
+                        sizes=np.array([members.sizes.min(), members.sizes.max()]),
+                    )
+
+        order = ["typical_token", "node"]
+        ranged = sets.withColumn(order[0], _typical_token()).repartitionByRange(n_tasks, *order)
+        ordered = ranged.sortWithinPartitions(order)
+        return ordered.select("node", "copies", "size", "tokens", "weights").mapInArrow(
+            cut,
+            f"group {_NODE}, leader {_MEMBER}, members array<{_MEMBER}>, "
+            "union array<bigint>, probes array<bigint>, sizes array<bigint>",
+        )
+
+    def _groups_of(self, rows: pa.StructArray) -> Iterator[tuple[Members, pa.StructScalar]]:
+        """Cut sorted sets into groups. Where most link to one of them, those follow its lead."""
+        loose = []
+        for members in Members.in_groups(rows, self.group_size):
+            follows = np.zeros(len(members.rows), bool)
+            if not self.count_links:
+                links = members.links(members, self.min_percent)
+                central = links.sum(axis=1).argmax()
+                if links[central].sum() > max(len(links) // 2, 1):
+                    follows = links[central]
+                    yield Members.of(members.rows.filter(follows)), members.rows[central]
+            loose.append(members.rows.filter(~follows))
+        for members in Members.in_groups(pa.concat_arrays(loose), self.group_size):
+            yield members, pa.scalar(None, rows.type)
+
+    def _bound(self, members: Members, hit: pa.StructScalar) -> Batches:
+        """Send a group's members to the host of a hit, if their bound reaches the threshold."""
+        if hit["host"].is_valid:
+            found, sizes = (hit[name].values.to_numpy() for name in ("found", "sizes"))
+            if (qualifies := members.may_link(found, *sizes, self.min_percent)).any():
+                yield _one_row(group=hit["host"], visitors=members.rows.filter(qualifies))
+
+    def _open(self, hosts: Members, visit: pa.StructScalar) -> Batches:
+        """Compare a group with some visitors, or else with itself."""
+        if visit["visitors"].is_valid:
+            guests = Members.of(visit["visitors"].values)
+            left, right = np.nonzero(hosts.links(guests, self.min_percent))
+            everyone = pa.concat_arrays([hosts.rows, guests.rows])
+            yield _summary(everyone, left, right + len(hosts.rows))
+        elif not visit["is_led"].as_py():
+            is_link = np.triu(hosts.links(hosts, self.min_percent), 1)
+            yield _summary(hosts.rows, *np.nonzero(is_link))
+
+
+def _components(docs: DataFrame, width: int, join: _Join) -> DataFrame:
     """Each row's identity, ``size`` and ``n_links``, and its component's first identity."""
-    if not 0 < min_percent <= 100:
-        raise ValueError("min_percent must be above 0 and at most 100.")
-    rows = materialize(shared_tokens(docs, width, min_percent))
+    rows = materialize(shared_tokens(docs, width, join.min_percent))
     sets = materialize(
         rows.where(F.size("tokens") > 0)
         .groupBy(_SET)
@@ -88,53 +181,19 @@ def _components(docs: DataFrame, width: int, min_percent: int, group_size: int)
             F.first("weights").alias("weights"),
         )
     )
-    groups = materialize(_form_groups(sets, group_size, min_percent))
-    found = materialize(_open_groups(groups, _visitors(groups, min_percent), min_percent))
-
-    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    outcomes = (
-        sets.join(partners, "node", "left")
-        .join(smallest_reachable(found), "node", "left")
-        .select(
-            *_SET,
-            F.coalesce("root", "node").alias("root"),
-            (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
-        )
-    )
+    found = join.links(sets)
+    outcomes = sets.join(smallest_reachable(found), "node", "left")
+    n_links = F.col("copies") - 1
+    if join.count_links:
+        partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+        outcomes = outcomes.join(partners, "node", "left")
+        n_links += F.coalesce("partners", F.lit(0))
+    outcomes = outcomes.select(*_SET, F.nvl("root", "node").alias("root"), n_links.alias("n_links"))
     alone = {"root": F.struct(*IDENTITY), "n_links": F.lit(0)}
     joined = rows.select(*IDENTITY, *_SET).join(materialize(outcomes), _SET, "left")
     return joined.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
 
 
-def _form_groups(sets: DataFrame, group_size: int, min_percent: int) -> DataFrame:
-    """One row per group: its members, their token union, their probes and their range of sizes."""
-
-    def cut(batches: Batches) -> Batches:
-        group = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            counts = batch["tokens"].value_lengths().to_numpy()
-            for rows in portions(np.maximum(counts, _GROUP_TOKENS // group_size), _GROUP_TOKENS):
-                members, group = Members.of(batch[rows].to_struct_array()), group + 1
-                yield _one_row(
-                    group=group,
-                    members=members.rows,
-                    union=np.unique(members.tokens),
-                    probes=np.unique(members.tokens[members.probes(min_percent)]),
-                    min_size=members.sizes.min(),
-                    max_size=members.sizes.max(),
-                )
-
-    n_tasks = task_count(sets.sparkSession, sets.count(), fewest=4 * group_size, most=50_000)
-    order = ["typical_token", "size", "digest"]
-    ranged = sets.withColumn(order[0], _typical_token()).repartitionByRange(n_tasks, *order)
-    ordered = ranged.sortWithinPartitions(order)
-    return ordered.select("node", "copies", "size", "tokens", "weights").mapInArrow(
-        cut,
-        f"group bigint, members {_MEMBERS}, union array<bigint>, probes array<bigint>, "
-        "min_size bigint, max_size bigint",
-    )
-
-
 def _typical_token() -> Column:
     """The token in the middle of a set by weight, so neither a rare edit nor common boilerplate."""
 
@@ -148,51 +207,44 @@ def _typical_token() -> Column:
     return F.get("tokens", middle["place"])
 
 
-def _visitors(groups: DataFrame, min_percent: int) -> DataFrame:
-    """For each ``host`` group, the members of a later group whose bound reaches the threshold."""
-
-    def bound(batches: Batches) -> Batches:
-        for pair in _each_row(batches):
-            members = Members.of(pair["members"].values)
-            sizes = range(pair["min_size"].as_py(), pair["max_size"].as_py() + 1)
-            qualifies = members.may_link(pair["found"].values.to_numpy(), sizes, min_percent)
-            if qualifies.any():
-                yield _one_row(host=pair["host"].as_py(), visitors=members.rows.filter(qualifies))
-
-    host = [F.col("group").alias("host"), "min_size", "max_size"]
-    matrix = groups.select(*host, F.explode("union").alias("token"))
-    probes = groups.select("group", F.explode("probes").alias("token"))
-    hits = (
-        probes.join(matrix, "token")
-        .where(F.col("host") < F.col("group"))
-        .groupBy("group", "host", "min_size", "max_size")
+def _look_up_probes(groups: DataFrame) -> DataFrame:
+    """For each group and each ``host`` of an earlier family, the probes ``found`` in its union.
+
+    Probes meet the families that hold them first, so the groups of one family are never paired.
+    """
+    matrix = groups.selectExpr("group host", "family hosts", "sizes", "explode(union) token")
+    return (
+        groups.select("group", "family", F.explode("probes").alias("token"))
+        .join(matrix.select("token", "hosts").distinct(), "token")
+        .where("hosts < family")
+        .join(matrix, ["token", "hosts"])
+        .groupBy("group", "host", "sizes")
         .agg(F.collect_list("token").alias("found"))
     )
-    asked = hits.join(groups.select("group", "members"), "group")
-    return asked.mapInArrow(bound, f"host bigint, visitors {_MEMBERS}")
 
 
-def _open_groups(groups: DataFrame, visitors: DataFrame, min_percent: int) -> DataFrame:
-    """Compare each group with itself and with its visitors.
+def _beside_members(
+    groups: DataFrame,
+    rows: DataFrame,
+    n_tasks: int,
+    work: Callable[[Members, pa.StructScalar], Batches],
+    schema: str,
+) -> DataFrame:
+    """Call ``work`` with each group's members: once with a row of nulls, then with its ``rows``.
 
-    A row says that ``node`` found ``partners`` more documents, and is connected to ``other``.
+    Unlike a join, this hands the members to Python once, however many rows name their group.
     """
 
-    def compare(batches: Batches) -> Batches:
-        for pair in _each_row(batches):
-            hosts = Members.of(pair["members"].values)
-            if pair["visitors"].is_valid:
-                guests = Members.of(pair["visitors"].values)
-                left, right = np.nonzero(hosts.links(guests, min_percent))
-                everyone = pa.concat_arrays([hosts.rows, guests.rows])
-                yield _summary(everyone, left, right + len(hosts.rows))
-            else:
-                is_link = np.triu(hosts.links(hosts, min_percent), 1)
-                yield _summary(hosts.rows, *np.nonzero(is_link))
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                if row["members"].is_valid:
+                    members = Members.of(row["members"].values)
+                yield from work(members, row)
 
-    hosts = groups.select(F.col("group").alias("host"), "members")
-    pairs = hosts.join(visitors, "host").unionByName(hosts, allowMissingColumns=True)
-    return pairs.mapInArrow(compare, f"node {_NODE}, other {_NODE}, partners bigint")
+    heads = groups.select("group", "members", F.col("leader").isNotNull().alias("is_led"))
+    both = heads.unionByName(rows, allowMissingColumns=True).repartition(n_tasks, "group")
+    return both.sortWithinPartitions("group", F.col("members").isNull()).mapInArrow(run, schema)
 
 
 def _summary(sets: pa.StructArray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
@@ -207,15 +259,10 @@ def _summary(sets: pa.StructArray, left: np.ndarray, right: np.ndarray) -> pa.Re
     return pa.record_batch(summary).filter(partners > 0)
 
 
-def _each_row(batches: Batches) -> Iterator[pa.StructScalar]:
-    for batch in batches:
-        yield from batch.to_struct_array()
+def _one_row(**values: pa.Scalar | np.ndarray | pa.Array) -> pa.RecordBatch:
+    def column(value: pa.Scalar | np.ndarray | pa.Array) -> pa.Array:
+        if isinstance(value, pa.Scalar):
+            return pa.repeat(value, 1)
+        return as_lists(value, np.array([0, len(value)]))
 
-
-def _one_row(**values: int | np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            name: [value] if np.isscalar(value) else as_lists(value, np.array([0, len(value)]))
-            for name, value in values.items()
-        }
-    )
+    return pa.record_batch({name: column(value) for name, value in values.items()})

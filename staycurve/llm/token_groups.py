@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from staycurve.functions.arrays import chunks
-from staycurve.llm.ragged import offsets_of, owners, sums
+from staycurve.llm.ragged import offsets_of, owners, portions, sums
 
+_GROUP_TOKENS = 1 << 17
 _DENSE_COLUMNS = 2048
 
 
@@ -32,21 +34,30 @@ class Members:
         sizes = rows.field("size").to_numpy()
         return cls(rows, sizes, tokens, weights, offsets_of(counts), owners(counts))
 
+    @classmethod
+    def in_groups(cls, rows: pa.StructArray, group_size: int) -> Iterator[Members]:
+        """Consecutive sets, at most ``group_size`` at a time, and fewer if they are large."""
+        counts = rows.field("tokens").value_lengths().to_numpy()
+        loads = np.maximum(counts, _GROUP_TOKENS // group_size)
+        return (cls.of(rows[some]) for some in portions(loads, _GROUP_TOKENS))
+
     def probes(self, min_percent: int) -> np.ndarray:
         """Marks each set's rarest tokens, so many that the rest cannot make a link on their own."""
         running = offsets_of(self.weights)
         from_here_on = running[self.offsets[1:]][self.holders] - running[:-1]
         return 100 * from_here_on >= min_percent * self.sizes[self.holders]
 
-    def may_link(self, found: np.ndarray, size_range: range, min_percent: int) -> np.ndarray:
-        """Whether each set may link to a member of a group whose sizes lie in ``size_range``.
+    def may_link(
+        self, found: np.ndarray, smallest: int, largest: int, min_percent: int
+    ) -> np.ndarray:
+        """Whether each set may link to a member of a group with sizes in the given range.
 
         ``found`` are the probes that the group's union holds. No member can overlap a set in more
         than the found probes and the tokens that were not looked up.
         """
         is_possible = ~self.probes(min_percent) | np.isin(self.tokens, found)
-        overlap = np.minimum(sums(self.weights * is_possible, self.offsets), size_range[-1])
-        union = self.sizes + np.maximum(size_range[0] - overlap, 0)
+        overlap = np.minimum(sums(self.weights * is_possible, self.offsets), largest)
+        union = self.sizes + np.maximum(smallest - overlap, 0)
         return 100 * overlap >= min_percent * union
 
     def links(self, others: Members, min_percent: int) -> np.ndarray:

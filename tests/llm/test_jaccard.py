@@ -5,7 +5,7 @@ import random
 import pandas as pd
 import pytest
 
-from staycurve.llm import census
+from staycurve.llm import census, jaccard
 from staycurve.llm.components import smallest_reachable
 from staycurve.llm.jaccard import drop_near_duplicates, jaccard_join
 from staycurve.llm.queries import near_duplicate_components
@@ -30,19 +30,34 @@ def awkward_corpus():
 
 
 @pytest.mark.usefixtures("spread_out")
-def test_awkward_rows_in_many_small_groups_with_hot_shingles(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_awkward_rows_in_many_small_groups_with_hot_shingles(spark, monkeypatch, count_links):
     monkeypatch.setattr(census, "_PROBED_SHARE", 0.5)
     monkeypatch.setattr(census, "_BUNDLE_BYTES", 20_000)
     rows = awkward_corpus()
-    found = jaccard_join(with_clashes(documents(spark, rows)), group_size=4)
-    assert_rows(found, jaccard_rows(rows))
+    docs = with_clashes(documents(spark, rows))
+    found = jaccard_join(docs, group_size=4, count_links=count_links)
+    assert_rows(found, [row[: 3 + count_links] for row in jaccard_rows(rows)])
 
 
 def test_the_sample_documents(spark, small_data):
     docs = pd.read_parquet(f"{small_data}/documents.parquet")
     found = near_duplicate_components(spark, small_data)
-    assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
-    assert_rows(found, jaccard_rows(list(zip(docs.doc_id, docs.text))))
+    assert found.columns == ["doc_id", "n_shingles", "component_id"]
+    assert_rows(found, [row[:3] for row in jaccard_rows(list(zip(docs.doc_id, docs.text)))])
+
+
+def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def counted(groups):
+        hits = look_up(groups)
+        pairs_of_groups.append(hits.count())
+        return hits
+
+    look_up, pairs_of_groups = jaccard._look_up_probes, []
+    monkeypatch.setattr(jaccard, "_look_up_probes", counted)
+    docs = documents(spark, [(number, edited(prose(0, 200), 2, number)) for number in range(2000)])
+    assert {row.component_id for row in jaccard_join(docs, group_size=40).collect()} == {0}
+    assert sum(pairs_of_groups) < 200
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
