@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from staycurve.functions.arrays import Batches, columns_of, run_starts
-from staycurve.llm.ragged import byte_lengths, portions
+from staycurve.llm.ragged import byte_lengths, portions, release_memory
 from staycurve.llm.rows import IDENTITY
 from staycurve.llm.words import scramble
 
-KEYS_PER_PART = 1_500_000
+KEYS_PER_PART = 1_000_000
 MAX_HOT_KEYS = 1 << 20
 
 _BUNDLE_BYTES = 4 << 20
@@ -107,6 +107,7 @@ class Census:
         def answer(parcels: pa.Table) -> pa.Table:
             is_roll = parcels["is_roll"].to_numpy()
             answers = _answers(parcels.filter(~is_roll), hot)
+            release_memory()
             return pa.concat_tables([parcels.filter(is_roll).cast(_PARCELS), answers])
 
         def gather(parcels: pa.Table) -> pa.Table:
@@ -124,6 +125,7 @@ class Census:
 def _bundles(batches: Batches) -> Batches:
     for batch in batches:
         yield from (batch[rows] for rows in portions(byte_lengths(batch["text"]), _BUNDLE_BYTES))
+        release_memory()
 
 
 def _hot_keys(texts: DataFrame, keys_of: Callable[[pa.Array], Keys], at_least: float) -> HotKeys:

@@ -51,3 +51,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         stop = max(int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1, start + 1)
         yield slice(start, stop)
         start = stop
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
