@@ -52,6 +52,9 @@ class Block(NamedTuple):
     """Whether it lies in a menu, header, footer, sidebar, notice, advert, form or comment."""
     centrality: int
     """2 within an article element, otherwise 1 within the page's main element, otherwise 0."""
+    tag: str
+    depth: int
+    """The name of its block-level element, and how many elements enclose that."""
     kinship: int
     """How many elements enclose both this block and the one before it."""
 
@@ -59,6 +62,7 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     tag: str = ""
     block_tag: str = ""
+    block_depth: int = 0
     is_unread: bool = False
     is_link: bool = False
     is_furniture: bool = False
@@ -99,7 +103,7 @@ class _BlockReader:
             self._after_line_break = True
         if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
             named = {key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)}
-            self._path.append(_child(self._path[-1], tag, named))
+            self._path.append(_child(self._path[-1], len(self._path), tag, named))
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -124,15 +128,14 @@ class _BlockReader:
     def end_block(self) -> None:
         """Turn the text read since the last block into a block, unless it is blank."""
         if text := " ".join("".join(self._parts).split()):
-            element, density = self._path[-1], self._linked / len(text)
-            self.blocks.append(
-                Block(text, density, element.is_furniture, element.centrality, self._kinship)
-            )
+            within, density = self._path[-1], self._linked / len(text)
+            place = within.centrality, within.block_tag, within.block_depth, self._kinship
+            self.blocks.append(Block(text, density, within.is_furniture, *place))
             self._kinship = len(self._path)
         self._parts, self._linked = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
+def _child(parent: _Element, depth: int, tag: str, attributes: dict[str, str]) -> _Element:
     role = attributes.get("role")
     is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
     centrality = 2 if is_article else int("main" in (tag, role))
@@ -149,8 +152,9 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     return _Element(
         tag,
         tag if is_block else parent.block_tag,
+        depth if is_block else parent.block_depth,
         parent.is_unread or tag in _UNREAD or bool(is_hidden or (names and not is_block)),
         parent.is_link or (tag == "a" and "href" in attributes),
-        parent.is_furniture or (bool(names) and is_block),
+        centrality != 1 and (parent.is_furniture or (bool(names) and is_block)),
         max(parent.centrality, centrality),
     )

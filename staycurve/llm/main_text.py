@@ -7,7 +7,7 @@ follows Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import pyarrow as pa
@@ -40,6 +40,8 @@ class BlockRules:
     """Inside a marked article, links are part of the prose unless there is little else."""
     min_length: int = 70
     """A shorter block, in characters, says too little about itself to be decided."""
+    sure_length: int = 200
+    """Prose is content in its own right from this length, or half that of the longest block."""
     min_stop_word_density: float = 0.12
     stop_words: frozenset[str] = frozenset(" ".join(STOP_WORDS.values()).split())
 
@@ -65,7 +67,8 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The content blocks of one page. If it marks an article or a main part, they lie in there."""
     blocks = blocks_of(html)
     centre = max((block.centrality for block in blocks if not block.is_furniture), default=0)
-    lines = []
+    longest = max((len(block.text) for block in blocks if not block.is_furniture), default=0)
+    rules, lines = replace(rules, sure_length=min(rules.sure_length, longest // 2)), []
     for centrality, run in groupby(blocks, lambda block: block.centrality):
         if centrality == centre:
             # An advert in the middle of an article says nothing about the paragraphs around it.
@@ -84,7 +87,7 @@ def _judge(block: Block, rules: BlockRules) -> bool | None:
         return None
     words = block.text.lower().split()
     density = sum(map(rules.stop_words.__contains__, words)) / len(words)
-    if density >= rules.min_stop_word_density:
+    if density >= rules.min_stop_word_density and len(block.text) >= rules.sure_length:
         return True
     return None if density or block.centrality else False
 
@@ -93,22 +96,35 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[bool | None], is_marked:
     """The second pass. The ends count as content if the markup vouches for what is between them.
 
     Where the decided neighbours on the two sides disagree, a marked article keeps the block.
-    Elsewhere the neighbour that is nearer in the element tree prevails, and content on a tie.
+    Elsewhere the neighbour that is nearer in the element tree prevails, and a headline goes with
+    what follows it.
     """
     kinships = [block.kinship for block in blocks]
-    before = _last_decided(labels, kinships, is_marked)
-    after = _last_decided(labels[::-1], [0, *kinships[:0:-1]], is_marked)[::-1]
+    edge = (min(kinships[1:], default=0), is_marked)
+    before = _last_decided(blocks, labels, [math.inf, *kinships[1:]], edge)
+    after = _last_decided(blocks[::-1], labels[::-1], [math.inf, *kinships[:0:-1]], edge)[::-1]
     if is_marked:
         return [left or right for (_, left), (_, right) in zip(before, after)]
-    return [max(left, right)[1] for left, right in zip(before, after)]
+    return [
+        max(left, right)[1] or (block.tag == "h1" and right[1])
+        for block, left, right in zip(blocks, before, after)
+    ]
 
 
 def _last_decided(
-    labels: Sequence[bool | None], kinships: Sequence[int], at_edge: bool
+    blocks: Sequence[Block],
+    labels: Sequence[bool | None],
+    kinships: Sequence[float],
+    edge: tuple[float, bool],
 ) -> list[tuple[float, bool]]:
-    """For each block, its kinship with the latest decided block up to itself, and that label."""
-    found, nearest = [], (0, at_edge)
-    for label, kinship in zip(labels, kinships):
-        nearest = (min(nearest[0], kinship), nearest[1]) if label is None else (math.inf, label)
-        found.append(nearest)
+    """For each block, how near it is to the latest decided block up to itself, and that label.
+
+    Nearness is kinship. On a tie, content wins only over the blocks within its own parent.
+    """
+    found, (kinship, decided), depth = [], edge, 0
+    for block, label, with_previous in zip(blocks, labels, kinships):
+        kinship = min(kinship, with_previous)
+        if label is not None:
+            kinship, decided, depth = math.inf, label, block.depth
+        found.append((kinship - 0.5 * (decided and kinship < depth), decided))
     return found

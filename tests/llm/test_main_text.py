@@ -14,6 +14,7 @@ from tests.support import assert_rows
 
 FIRST = "The kitchen of the old inn is open to guests, and it is the pride of the whole town."
 SECOND = "In the evening the tables are moved to the yard, which is lit by a row of lamps."
+LONG = " ".join([FIRST, SECOND] * 2)
 CHATTER = "This is the best thing that I have read in a long time, and I will be back for more."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/about">About us</a></ul>'
 KEYWORDS = "pizza pasta risotto gelato espresso tiramisu focaccia gnocchi polenta ravioli pesto"
@@ -36,6 +37,12 @@ PAGES = {
         f"<div><p>See also</p><p>{KEYWORDS}</p></div><div>Imprint</div>",
         ["Inn", FIRST, "Yes.", SECOND, "Bye."],
     ),
+    "unnamed_notice_and_footer": (
+        f"<body><div>{CHATTER}</div><div><h1>Inn</h1></div><div><p>{FIRST}<p>{LONG}<p>Bye.</div>"
+        f"<div>&copy; {CHATTER}</div></body>",
+        ["Inn", FIRST, LONG, "Bye."],
+    ),
+    "main_part_within_a_form": (f"<form>Search<main><p>{FIRST}</main></form>", [FIRST]),
     "link_list_in_article": (
         f"<article><p>{FIRST}</p>{MENU}<p>or</p>{MENU}<p>See <a href=x>this page</a> too</article>",
         [FIRST, "See this page too"],
