@@ -109,7 +109,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     classifier = QualityClassifier.fit(docs, _training_labels(spark, folder, "quality"))
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
     scores = ["score", "kept", "content_score", "metadata_score"]
-    return classifier.transform(docs).select("doc_id", held_out, *scores)
+    return classifier.transform(docs).select("doc_id", *scores, held_out)
 
 
 def _training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
