@@ -18,7 +18,7 @@ from staycurve.forest.trees import NO_SPLIT, Trees
 from staycurve.functions.arrays import columns_of, matrix_of
 from staycurve.functions.times import DAY_US
 from staycurve.operators.grids import TimeGrid
-from staycurve.operators.joins import fits_broadcast
+from staycurve.operators.joins import broadcast_if_small
 from staycurve.operators.scaling import FeatureScaler
 from staycurve.runtime import materialize
 from staycurve.schemas import FEATURES, KEY
@@ -202,10 +202,8 @@ def _survival_by_node(curves: DataFrame, trees: Trees, time_us: int) -> np.ndarr
 def _leaf_risks(curves: DataFrame, training: TrainingRows, trees: Trees) -> np.ndarray:
     """Each rise of a leaf's hazard counts once for every training event time from then on."""
     event_times = training.timeline.where("n_events > 0").select("time_us", "event_times_left")
-    if fits_broadcast(event_times, training.n_rows):
-        event_times = F.broadcast(event_times)
     per_leaf = (
-        curves.join(event_times, "time_us")
+        curves.join(broadcast_if_small(event_times, training.n_rows), "time_us")
         .groupBy("tree", "leaf")
         .agg(F.sum(F.col("n_events") / F.col("at_risk") * F.col("event_times_left")).alias("risk"))
     )

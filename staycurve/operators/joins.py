@@ -5,7 +5,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+)
 
 from staycurve.runtime import materialize
 
@@ -29,6 +36,11 @@ def fits_broadcast(frame: DataFrame, n_rows: int | None = None) -> bool:
     return _bytes(frame, frame.count() if n_rows is None else n_rows) <= MEMORY_BYTES
 
 
+def broadcast_if_small(frame: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """``frame``, marked for broadcast if it passes :func:`fits_broadcast`."""
+    return F.broadcast(frame) if fits_broadcast(frame, n_rows) else frame
+
+
 def attach(
     facts: DataFrame,
     dimension: DataFrame,
@@ -86,6 +98,11 @@ def _hot_keys(counts: DataFrame, key: str, partitions: int) -> DataFrame:
 
 
 def _bytes(frame: DataFrame, n_rows: int) -> float:
-    fields = frame.schema.fields
-    is_fixed = all(isinstance(field.dataType, _FIXED_WIDTH) for field in fields)
-    return n_rows * 8 * (len(fields) + 1) if is_fixed else math.inf
+    width = _width(frame.schema)
+    return n_rows * width if width < math.inf else width
+
+
+def _width(kind: DataType) -> float:
+    if isinstance(kind, StructType):
+        return 8 + sum(_width(field.dataType) for field in kind)
+    return 8 if isinstance(kind, _FIXED_WIDTH) else math.inf
