@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from staycurve.functions.arrays import run_starts
 from staycurve.llm.ragged import as_binaries, owners, ranges, sums
-from staycurve.llm.words import Words, gram_hashes
+from staycurve.llm.words import Words, gram_hashes, scramble
 
 _MAX_WINDOWS = 64
 
@@ -32,6 +32,7 @@ class Passages:
     """Its first word, counted over all the texts."""
     n_windows: np.ndarray
     anchors: np.ndarray
+    """Hashed once more, since the smallest of several hashes are not spread evenly."""
     echoes: np.ndarray
     """Whether its anchor turns up again inside it, as it must if two of its windows are equal."""
 
@@ -50,7 +51,7 @@ class Passages:
         ends_on_anchor = phrases[windows + width - phrase_width] == anchors
         ends_on_anchor[firsts] = False
         offsets = np.append(firsts, len(windows))
-        columns = text_of[firsts], windows[firsts], np.diff(offsets), anchors[firsts]
+        columns = text_of[firsts], windows[firsts], np.diff(offsets), scramble(anchors[firsts])
         return cls(words, width, *columns, sums(ends_on_anchor, offsets) > 0)
 
     def take(self, chosen: np.ndarray) -> Passages:
@@ -58,17 +59,11 @@ class Passages:
         columns = self.texts, self.starts, self.n_windows, self.anchors, self.echoes
         return Passages(self.words, self.width, *(column[chosen] for column in columns))
 
-    def split(self, is_split: np.ndarray) -> Passages:
-        """Cut the marked passages into single windows, each anchored on all its words."""
-        if not is_split.any():
-            return self
-        counts = np.where(is_split, self.n_windows, 1)
-        pieces, is_window = self.take(owners(counts)), np.repeat(is_split, counts)
-        pieces.starts[:] = ranges(self.starts, counts)
-        pieces.n_windows[is_window] = 1
-        windows = gram_hashes(self.words.hashes(), self.width)
-        pieces.anchors[is_window] = windows[pieces.starts[is_window]]
-        return pieces
+    def single_windows(self) -> Passages:
+        """Each window as a passage of its own, anchored on all its words."""
+        starts, texts = ranges(self.starts, self.n_windows), np.repeat(self.texts, self.n_windows)
+        anchors, ones = gram_hashes(self.words.hashes(), self.width)[starts], np.ones_like(starts)
+        return Passages(self.words, self.width, texts, starts, ones, anchors, echoes=ones == 0)
 
     @property
     def ends(self) -> np.ndarray:

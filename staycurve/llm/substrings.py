@@ -28,7 +28,7 @@ from staycurve.llm.fm_index import FMIndex
 from staycurve.llm.passages import Passages, anchor_width
 from staycurve.llm.ragged import as_lists, byte_lengths, offsets_of, owners, portions, ranges, sums
 from staycurve.llm.rows import IDENTITY, doc_id_of, identity
-from staycurve.llm.words import PORTION_BYTES, Words, scramble
+from staycurve.llm.words import PORTION_BYTES, Words
 from staycurve.runtime import materialize, task_count
 
 _BYTES_PER_WORD = 6
@@ -112,22 +112,31 @@ def _shared(roll: pa.Table, answers: np.ndarray) -> pa.Table:
 def _deal(docs: pa.RecordBatch, width: int, n_shards: int, hot: HotKeys) -> pa.Table:
     """Address the shared passages of some documents to their shards.
 
-    The windows of a hot anchor are dealt out one by one. Copies of a passage that are at hand here
-    travel as bare intervals, spread by document, so no wording can flood its shard.
+    Copies of a passage that are at hand here travel as bare intervals, spread by document, so no
+    wording can flood its shard. The windows of a hot anchor are dealt out one by one.
     """
-    passages = Passages.of(docs["text"], width).take(np.flatnonzero(docs["is_shared"].flatten()))
-    passages = passages.split(hot.frequency(passages.anchors) > 0)
-    first_word = passages.words.offsets[passages.texts]
-    columns = {name: docs[name].take(passages.texts) for name in IDENTITY} | {
-        "start": (passages.starts - first_word).astype(np.int32),
-        "end": (passages.ends - first_word).astype(np.int32),
-        "wording": passages.wordings(),
-        "shard": (scramble(passages.anchors) % n_shards).astype(np.int32),
-    }
-    originals, copies = _collapse(pa.table(columns))
+
+    def listed(passages: Passages) -> pa.Table:
+        first_word = passages.words.offsets[passages.texts]
+        columns = {
+            "start": (passages.starts - first_word).astype(np.int32),
+            "end": (passages.ends - first_word).astype(np.int32),
+            "wording": passages.wordings(),
+            "shard": (passages.anchors % n_shards).astype(np.int32),
+            "number": np.arange(len(first_word)),
+        }
+        return pa.table({name: docs[name].take(passages.texts) for name in IDENTITY} | columns)
+
+    shared = Passages.of(docs["text"], width).take(np.flatnonzero(docs["is_shared"].flatten()))
+    originals, copies = _collapse(listed(shared))
+    numbers = originals["number"].to_numpy()
+    if (is_hot := hot.frequency(shared.anchors[numbers]) > 0).any():
+        windows, repeats = _collapse(listed(shared.take(numbers[is_hot]).single_windows()))
+        originals = pa.concat_tables([originals.filter(~is_hot), windows])
+        copies = pa.concat_tables([copies, repeats])
     shards = (copies["id"].to_numpy() ^ copies["text_hash"].to_numpy()) % n_shards
     copies = copies.append_column("shard", pa.array(shards, pa.int32()))
-    return pa.concat_tables([originals, copies], promote_options="default")
+    return pa.concat_tables([originals.drop("number"), copies], promote_options="default")
 
 
 def _collapse(passages: pa.Table) -> tuple[pa.Table, pa.Table]:
