@@ -36,9 +36,9 @@ def write_sheet(points: DataFrame, folder: Folder, columns_per_file: int) -> Non
 
 def read_sheet(folder: Folder) -> DataFrame:
     """One row per cell: the id, ``position``, ``label``, its ``time_days`` and ``survival``."""
-    reader = folder.spark.read.schema("value string, from_column string")
-    lines = reader.text(folder.path, wholetext=True).select(
-        F.col("from_column").cast("int"),
+    first = F.regexp_extract("_metadata.file_path", r"from_column=(\d+)/[^/]*$", 1)
+    lines = folder.spark.read.text(folder.path, wholetext=True).select(
+        first.cast("int").alias("from_column"),
         F.split(F.substring_index("value", "\n", 1), ",").alias("label"),
         F.explode(F.regexp_extract_all("value", F.lit(_LINE))).alias("line"),
     )
