@@ -15,13 +15,20 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from staycurve.functions.arrays import Batches
-from staycurve.llm.ragged import as_binaries, byte_lengths, offsets_of, owners, portions
+from staycurve.llm.ragged import (
+    as_binaries,
+    byte_lengths,
+    offsets_of,
+    owners,
+    portions,
+    release_memory,
+)
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PORTION_BYTES = 4 << 20
 _BYTES_PER_CALL = 1 << 14
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 32 << 20
 _ID_LISTS = pa.large_list(pa.uint32())
 _PLAIN_TOKEN = re.compile(r"[\w<>|/\[\]]+", re.ASCII)
 
@@ -39,6 +46,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer_path: str | None =
         for texts in columns:
             for rows in portions(byte_lengths(texts), _PORTION_BYTES):
                 yield pa.array(np.diff(encoder.encode(texts[rows])[1]))
+            release_memory()
 
     return count_tokens(text)
 
@@ -62,6 +70,7 @@ def token_pieces(
                 ids, offsets = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, max_length)
+            release_memory()
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, schema)
@@ -82,7 +91,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._forget()
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's ids begin."""
@@ -98,7 +107,9 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.LargeListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+            # The words that came first are the common ones.
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         asked_for = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked_for[asked_for >= 0]] = np.flatnonzero(asked_for >= 0)
@@ -122,9 +133,6 @@ class Encoder:
         ids = pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
-
 
 def _share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER
