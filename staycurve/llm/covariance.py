@@ -14,9 +14,10 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycurve.operators.joins import fits_broadcast
+from staycurve.operators.joins import broadcast_if_small
 from staycurve.runtime import materialize
 
+_BINS_PER_FLOOR = 8
 _SHELLS_PER_DOUBLING = 16
 _REWEIGHTED_SHARE = 0.975
 _SETTLED = 0.01
@@ -45,7 +46,7 @@ class RobustFit:
         self.estimates = materialize(self._reweight())
 
     def with_distance(self, rows: DataFrame) -> DataFrame:
-        """Add the estimate of each row's scope, and the squared Mahalanobis ``distance`` from it."""
+        """Add the estimate of each row's scope, and its squared Mahalanobis ``distance``."""
         solved = {
             f"z{i}": f"(x{i} - m{i}{''.join(f' - l{i}_{k} * z{k}' for k in range(i))}) / l{i}_{i}"
             for i in self._axes
@@ -55,13 +56,24 @@ class RobustFit:
 
     def if_small(self, per_group: DataFrame) -> DataFrame:
         """Mark a table with one row per group for broadcast, if the groups are few enough."""
-        return F.broadcast(per_group) if fits_broadcast(per_group, self._n_groups) else per_group
+        return broadcast_if_small(per_group, self._n_groups)
 
     def _start(self) -> DataFrame:
-        """Medians and quartile ranges, which a minority of outliers cannot lead astray."""
-        quartiles = (F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000) for i in self._axes)
-        summary = self._rows.groupBy("scope").agg(
-            F.count("*").alias("n"), *(q.alias(f"q{i}") for i, q in enumerate(quartiles))
+        """Medians and quartile ranges, which a minority of outliers cannot lead astray.
+
+        They are read off histograms whose bins are a fraction of a feature's floor wide.
+        """
+        widths = [floor / _BINS_PER_FLOOR for floor in self._floors]
+        rounded = [F.rint(F.col(f"x{i}") / width) * width for i, width in enumerate(widths)]
+        values = self._rows.select("scope", F.posexplode(F.array(rounded)).alias("axis", "value"))
+        quartiles = "percentile(value, array(0.25, 0.5, 0.75), count)"
+        summary = (
+            values.groupBy(values.columns)
+            .count()
+            .groupBy("scope", "axis")
+            .agg(F.sum("count").alias("n"), F.expr(quartiles).alias("q"))
+            .groupBy("scope", "n")
+            .agg(*(F.expr(f"max(q) FILTER (WHERE axis = {i}) AS q{i}") for i in self._axes))
         )
         return self._factorise(
             summary.withColumn("last_log_det", F.lit(0.0)),
@@ -80,7 +92,8 @@ class RobustFit:
         nearer = F.sum("s").over(Window.partitionBy("scope").orderBy("shell")) - F.col("s")
         share = F.least((F.ceil(support * F.col("n")) - nearer) / F.col("s"), F.lit(1))
         weighted = {name: F.col(name) * F.col("share") for name in self._moments()}
-        return self._estimate(shells.withColumn("share", share).where("share > 0"), weighted, support)
+        nearest = shells.withColumn("share", share).where("share > 0")
+        return self._estimate(nearest, weighted, support)
 
     def _reweight(self) -> DataFrame:
         """Estimate once more from every row that is plausible, which is the more precise."""
