@@ -1,47 +1,40 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+"""Connected components by repeated small-star and large-star steps (Kiveris et al., 2014).
 
-Each step is an aggregate and a join. A node with very many links is reduced before the shuffle in
-the one, and split as a skewed partition in the other.
+A round is an aggregate, which reduces a node with very many links before the shuffle, and two
+joins with a stored table. That is broadcast if it is small, and otherwise Spark splits a skewed
+partition.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycurve.operators.joins import broadcast_if_small
 from staycurve.runtime import materialize
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """Each ``node`` that is not the smallest of its component, with that smallest as ``root``.
 
-    ``links`` has the columns ``node`` and ``other``, of any one type that can be ordered.
+    ``links`` has the columns ``node`` and ``other``, of any one type that can be ordered. A small
+    result is marked for broadcast.
     """
-    edges = links.where("node != other").select(
-        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
-    )
-    while not _are_stars(edges):
-        edges = materialize(_large_star(materialize(_small_star(edges))))
-    return edges.distinct()
-
-
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and all its smaller neighbours to the smallest of them."""
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest(edges), "node")
-    return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours on to its smallest one."""
-    joined = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
-    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node points at one root, and no root points anywhere but at itself."""
-    pointers = edges.select(F.explode(F.array("node", "root")).alias("node"), "root")
-    spread = pointers.groupBy("node").agg((F.min("root") != F.max("root")).alias("is_torn"))
-    return spread.where("is_torn").count() == 0
+    while True:
+        edges = links.where("node != other").select(
+            F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+        )
+        # A node is torn if it points at two others, or points at one and is pointed at.
+        nodes = materialize(
+            edges.withColumn("node", F.explode(F.array("node", "other")))
+            .groupBy("node")
+            .agg(F.min("other").alias("root"), (F.min("other") != F.max("other")).alias("is_torn"))
+        )
+        n_nodes, n_torn = nodes.agg(F.count("*"), F.count_if("is_torn")).first()
+        if not n_torn:
+            return broadcast_if_small(nodes.where("node != root").drop("is_torn"), n_nodes)
+        torn = broadcast_if_small(nodes.where("is_torn").drop("is_torn"), n_torn)
+        links = materialize(
+            edges.join(torn, "node", "left")
+            .join(torn.toDF("other", "beyond"), "other", "left")
+            .selectExpr("IF(root != other, root, node) AS node", "nvl(beyond, other) AS other")
+            .distinct()
+        )

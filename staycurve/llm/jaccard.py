@@ -14,6 +14,7 @@ pair by pair: its members are tied to a central *leader*, and groups whose leade
 not visit each other.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -23,14 +24,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycurve.functions.arrays import Batches
+from staycurve.functions.arrays import Batches, columns_of
 from staycurve.llm.components import smallest_reachable
 from staycurve.llm.ragged import as_lists
 from staycurve.llm.rows import IDENTITY, doc_id_of, identity, unwrap, whole_row
 from staycurve.llm.shingles import shared_tokens
 from staycurve.llm.token_groups import Members, local_roots
+from staycurve.operators.joins import broadcast_if_small
 from staycurve.runtime import materialize, task_count
 
+_BAND_GROUPS = 256
 _SET = ["digest", "size"]
 # A set goes by the identity of its first document.
 _NODE = "struct<id: bigint, text_hash: int>"
@@ -99,14 +102,15 @@ class _Join:
         groups = materialize(self._form_groups(sets, n_tasks))
         led = groups.where(F.col("leader").isNotNull())
         ties = led.select(F.explode("members.node"), "leader.node", F.lit(0))
-        head, headed = F.col("leader.node"), groups
-        if led.count() > 1:
+        n_groups, n_led = groups.agg(F.count("*"), F.count("leader")).first()
+        families = groups.withColumn("family", F.col("leader.node"))
+        if n_led > 1:
             among_leaders = self.links(materialize(led.select("leader.*")))
-            headed = groups.join(smallest_reachable(among_leaders), head == F.col("node"), "left")
-            ties, head = ties.union(among_leaders), F.coalesce("root", head)
-        # Families with a leader sort first, so that the few sets outside them do the visiting.
-        family = F.struct(head.isNull().alias("is_loose"), F.coalesce(head, "group").alias("head"))
-        hits = _look_up_probes(headed.withColumn("family", family))
+            roots = smallest_reachable(among_leaders)
+            joined = families.join(roots, F.expr("family = node"), "left")
+            families = joined.withColumn("family", F.coalesce("root", "family"))
+            ties = ties.union(among_leaders)
+        hits = _look_up_probes(families, n_groups)
         visits = _beside_members(groups, hits, n_tasks, self._bound, _VISITS)
         return materialize(_beside_members(groups, visits, n_tasks, self._open, _LINKS).union(ties))
 
@@ -122,7 +126,8 @@ class _Join:
                         members=members.rows,
                         union=np.unique(members.tokens),
                         probes=np.unique(members.tokens[members.probes(self.min_percent)]),
-                        sizes=np.array([members.sizes.min(), members.sizes.max()]),
+                        min_size=pa.scalar(members.sizes.min()),
+                        max_size=pa.scalar(members.sizes.max()),
                     )
 
         order = ["typical_token", "node"]
@@ -131,7 +136,7 @@ class _Join:
         return ordered.select("node", "copies", "size", "tokens", "weights").mapInArrow(
             cut,
             f"group {_NODE}, leader {_MEMBER}, members array<{_MEMBER}>, "
-            "union array<bigint>, probes array<bigint>, sizes array<bigint>",
+            "union array<bigint>, probes array<bigint>, min_size bigint, max_size bigint",
         )
 
     def _groups_of(self, rows: pa.StructArray) -> Iterator[tuple[Members, pa.StructScalar]]:
@@ -150,11 +155,17 @@ class _Join:
             yield members, pa.scalar(None, rows.type)
 
     def _bound(self, members: Members, hit: pa.StructScalar) -> Batches:
-        """Send a group's members to the host of a hit, if their bound reaches the threshold."""
-        if hit["host"].is_valid:
-            found, sizes = (hit[name].values.to_numpy() for name in ("found", "sizes"))
-            if (qualifies := members.may_link(found, *sizes, self.min_percent)).any():
-                yield _one_row(group=hit["host"], visitors=members.rows.filter(qualifies))
+        """Send a group's members to each host for which their bound reaches the threshold."""
+        if not hit["rows"].is_valid:
+            return
+        tokens, lists = hit["rows"].values.flatten()
+        cells = pa.table({"host": lists.flatten()}).flatten().flatten()
+        cells = cells.append_column("token", tokens.take(lists.value_parent_indices()))
+        hosts = cells.group_by(cells.column_names[:-1]).aggregate([("token", "list")])
+        for *host, smallest, largest, found in zip(*columns_of(hosts, *hosts.column_names)):
+            if (qualifies := members.may_link(found, smallest, largest, self.min_percent)).any():
+                address = pa.scalar(tuple(host), hit["group"].type)
+                yield _one_row(group=address, visitors=members.rows.filter(qualifies))
 
     def _open(self, hosts: Members, visit: pa.StructScalar) -> Batches:
         """Compare a group with some visitors, or else with itself."""
@@ -190,7 +201,7 @@ def _components(docs: DataFrame, width: int, join: _Join) -> DataFrame:
         n_links += F.coalesce("partners", F.lit(0))
     outcomes = outcomes.select(*_SET, F.nvl("root", "node").alias("root"), n_links.alias("n_links"))
     alone = {"root": F.struct(*IDENTITY), "n_links": F.lit(0)}
-    joined = rows.select(*IDENTITY, *_SET).join(materialize(outcomes), _SET, "left")
+    joined = rows.join(broadcast_if_small(materialize(outcomes)), _SET, "left")
     return joined.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
 
 
@@ -207,19 +218,27 @@ def _typical_token() -> Column:
     return F.get("tokens", middle["place"])
 
 
-def _look_up_probes(groups: DataFrame) -> DataFrame:
-    """For each group and each ``host`` of an earlier family, the probes ``found`` in its union.
+def _look_up_probes(groups: DataFrame, n_groups: int) -> DataFrame:
+    """The ``rows`` of the matrix for each group's probes: a token, and the ``hosts`` that hold it.
 
-    Probes meet the families that hold them first, so the groups of one family are never paired.
+    The columns are cut into bands of bounded width. A family with a leader has bands of its own,
+    which neither its own groups nor those of earlier families consult.
     """
-    matrix = groups.selectExpr("group host", "family hosts", "sizes", "explode(union) token")
+    n_bands = math.ceil(n_groups / _BAND_GROUPS) or 1
+    matrix = (
+        groups.withColumn("token", F.explode("union"))
+        .withColumn("band", F.pmod(F.hash("group"), F.lit(n_bands)))
+        .groupBy("token", F.col("family").alias("owner"), "band")
+        .agg(F.collect_list(F.struct("group", "min_size", "max_size")).alias("hosts"))
+    )
     return (
         groups.select("group", "family", F.explode("probes").alias("token"))
-        .join(matrix.select("token", "hosts").distinct(), "token")
-        .where("hosts < family")
-        .join(matrix, ["token", "hosts"])
-        .groupBy("group", "host", "sizes")
-        .agg(F.collect_list("token").alias("found"))
+        .join(matrix, "token")
+        .where("family IS NULL OR owner < family")
+        .withColumn("hosts", F.expr("filter(hosts, h -> owner IS NOT NULL OR h.group < group)"))
+        .where("size(hosts) > 0")
+        .groupBy("group", "owner", "band")
+        .agg(F.collect_list(F.struct("token", "hosts")).alias("rows"))
     )
 
 

@@ -48,9 +48,10 @@ def test_the_sample_documents(spark, small_data):
 
 
 def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    def counted(groups):
-        hits = look_up(groups)
-        pairs_of_groups.append(hits.count())
+    def counted(*arguments):
+        hits = look_up(*arguments)
+        pairs = hits.selectExpr("group", "explode(flatten(rows.hosts))").distinct()
+        pairs_of_groups.append(pairs.count())
         return hits
 
     look_up, pairs_of_groups = jaccard._look_up_probes, []
