@@ -151,7 +151,7 @@ def _most_confident(scored: DataFrame, good_share: float, settings: CoTraining)
             surest = confident.orderBy(support[view].desc(), *IDENTITY)
             surest = surest.limit(math.ceil(share * settings.lessons_per_round))
             verdict = [F.lit(label).alias("label"), F.lit(view).alias("teacher")]
-            lists.append(surest.select(*IDENTITY, *verdict))
+            lists.append(surest.select(IDENTITY).distinct().select("*", *verdict))
     return reduce(DataFrame.union, lists)
 
 
