@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from staycurve.functions.arrays import CACHED_ROWS, run_starts
 from staycurve.llm.learning import Adam, mini_batches, sigmoid
 from staycurve.llm.ragged import offsets_of, ranges
 from staycurve.llm.words import WHITE_SPACE, Words, gram_hashes, scramble
@@ -35,6 +36,7 @@ _SPAN = max(FILTER_WIDTHS)
 _MAX_ROWS = 1 << 18
 _MAX_USES = 4
 _MARKER_SHARE = 1e-4
+_EMBEDDING_RATE = 2.0
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,9 +82,15 @@ class ConvNet:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of the label 1 for each text."""
         hashes, counts = hashed_words(texts)
-        windows, starts = _windows(_embed(self.embeddings, self._rows(hashes)), counts)
-        strongest = np.maximum.reduceat(self.filters @ windows.T, starts[:-1], axis=1).T
-        return self._decide(strongest.astype(np.float64))[1]
+        rows, starts = _padded(self._rows(hashes), counts, fill=-1), offsets_of(counts + _SPAN)
+        strongest = np.full((len(texts), len(self.filters)), -np.inf)
+        for first in range(0, starts[-1], CACHED_ROWS):
+            windows = _windows(_embed(self.embeddings, rows[first:][: CACHED_ROWS + _SPAN - 1]))
+            edges = np.clip(starts - first, 0, len(windows))
+            present = np.flatnonzero(np.diff(edges))
+            peaks = np.maximum.reduceat(self.filters @ windows.T, edges[present], axis=1)
+            strongest[present] = np.maximum(strongest[present], peaks.T)
+        return self._decide(strongest)[1]
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -117,7 +125,7 @@ class ConvNet:
             rows, counts = np.concatenate(rows), np.array([len(text) for text in rows])
             vectors = _embed(self.embeddings, rows)
             vectors[:, :_COUNTED] = np.concatenate(evidence)
-            windows, starts = _windows(vectors, counts)
+            windows, starts = _windows(_padded(vectors, counts, 0)), offsets_of(counts + _SPAN)
             responses = np.split(self.filters @ windows.T, starts[1:-1], axis=1)
             peaks = np.stack([text.argmax(axis=1) for text in responses]) + starts[:-1, None]
             pooled, scores = self._decide(np.einsum("tfc,fc->tf", windows[peaks], self.filters))
@@ -134,7 +142,7 @@ class ConvNet:
                 optimiser.step(gradient)
             touched = _padded(rows, counts, fill=-1)[peaks[:, :, None] + np.arange(_SPAN)]
             learned = self.embeddings[:, _COUNTED:]
-            np.subtract.at(learned, touched, 0.5 * at_words[:, :, :, None, _COUNTED:])
+            np.subtract.at(learned, touched, _EMBEDDING_RATE * at_words[:, :, :, None, _COUNTED:])
             learned[-1] = 0
 
 
@@ -149,18 +157,17 @@ def _embed(embeddings: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _padded(values: np.ndarray, counts: np.ndarray, fill: int) -> np.ndarray:
-    """One row per word, with enough filler after each text that no window spans two texts."""
+    """One row per word, with enough filler around each text that its windows see no other."""
     starts = offsets_of(counts + _SPAN)
     padded = np.full((starts[-1] + _SPAN - 1, values.shape[1]), fill, values.dtype)
-    padded[ranges(starts[:-1], counts)] = values
+    padded[ranges(starts[:-1] + _SPAN - 1, counts)] = values
     return padded
 
 
-def _windows(vectors: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row per window, and where each text's windows begin. An empty text has some too."""
-    flat = _padded(vectors, counts, fill=0).ravel()
-    windows = np.lib.stride_tricks.sliding_window_view(flat, _SPAN * _CHANNELS)[::_CHANNELS]
-    return np.ascontiguousarray(windows), offsets_of(counts + _SPAN)
+def _windows(vectors: np.ndarray) -> np.ndarray:
+    """One row for every ``_SPAN`` consecutive vectors."""
+    windows = np.lib.stride_tricks.sliding_window_view(vectors.ravel(), _SPAN * _CHANNELS)
+    return np.ascontiguousarray(windows[::_CHANNELS])
 
 
 def _without_near_copies(texts: Sequence[np.ndarray], labels: np.ndarray) -> list[int]:
@@ -183,13 +190,20 @@ def _count_uses(
 
     A text counts for ``_MAX_USES`` at most. The counts end with a 0 that stands for other hashes.
     """
-    uses, nothing = [], np.empty(0, np.uint32)
-    for text in texts:
-        hashes, repeats = np.unique(text, return_counts=True)
-        uses.append(np.repeat(hashes, np.minimum(repeats, _MAX_USES)))
-    hashes, in_all = np.unique(np.concatenate([nothing, *uses]), return_counts=True)
-    positive = np.sort(np.concatenate([nothing, *compress(uses, labels)]))
-    hashes, in_all = hashes[in_all > 1], in_all[in_all > 1]
+
+    def sorted_uses(chosen: list[np.ndarray]) -> np.ndarray:
+        uses, filled = np.empty(sum(text.size for text in chosen), np.uint32), 0
+        for text in chosen:
+            hashes, repeats = np.unique(text, return_counts=True)
+            own = np.repeat(hashes, np.minimum(repeats, _MAX_USES))
+            uses[filled : filled + len(own)], filled = own, filled + len(own)
+        uses[:filled].sort()
+        return uses[:filled]
+
+    uses, positive = sorted_uses(texts), sorted_uses(list(compress(texts, labels)))
+    starts = run_starts(uses)
+    in_all = np.diff(starts, append=len(uses))
+    hashes, in_all = uses[starts[in_all > 1]], in_all[in_all > 1]
     in_positive = np.searchsorted(positive, hashes, "right") - np.searchsorted(positive, hashes)
     kept = np.lexsort((-in_all, -in_positive))[:_MAX_ROWS]
     return hashes[kept], np.append(in_all[kept], 0), np.append(in_positive[kept], 0)

@@ -7,6 +7,7 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from staycurve.llm.labelled import SampleBound, labelled_sample
 from staycurve.llm.ragged import as_binaries, byte_lengths, offsets_of, portions
 from staycurve.llm.rows import unwrap, whole_row
 from staycurve.llm.words import PORTION_BYTES
-from staycurve.operators.joins import fits_broadcast
+from staycurve.operators.joins import broadcast_if_small
 from staycurve.runtime import materialize
 
 DEFAULT_THRESHOLD = 0.3
@@ -46,9 +47,10 @@ class ToxicityClassifier:
         sample = labelled_sample(docs.select("doc_id", "text"), labels, bound)
         columns = ["doc_id", _hashed("text").alias("hashes"), "label", half]
         sample = sample.select(columns).toArrow()
-        sample = sample.sort_by([("doc_id", "ascending"), ("hashes", "ascending")])
-        texts = [np.frombuffer(text.as_buffer(), (np.uint32, 2)) for text in sample["hashes"]]
-        targets, halves = columns_of(sample, "label", "half")
+        order = pc.sort_indices(sample, [("doc_id", "ascending"), ("hashes", "ascending")])
+        buffers = (sample["hashes"][row].as_buffer() for row in order.to_pylist())
+        texts = [np.frombuffer(buffer, (np.uint32, 2)) for buffer in buffers]
+        targets, halves = columns_of(sample.drop("hashes").take(order), "label", "half")
 
         others = (np.flatnonzero(halves != own) for own in (0, 1))
         judges = [ConvNet.fit([texts[row] for row in rows], targets[rows]) for rows in others]
@@ -63,8 +65,7 @@ class ToxicityClassifier:
         few toxic labels gets ``DEFAULT_THRESHOLD``. Every row comes back, whatever else it holds.
         """
         language = F.xxhash64("lang").alias("language")
-        thresholds = self.thresholds.select(language, "threshold")
-        thresholds = F.broadcast(thresholds) if fits_broadcast(thresholds) else thresholds
+        thresholds = broadcast_if_small(self.thresholds.select(language, "threshold"))
         score = _score(docs.sparkSession, [self.network], F.lit(0)).alias("score")
         scored = (
             docs.select(whole_row(docs), language, score)
@@ -118,7 +119,7 @@ def _score(spark: SparkSession, networks: list[ConvNet], choice: Column) -> Colu
     def toxicity(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         loaded = [ConvNet(*network) for network in arrays.value]
         for texts, choices in columns:
-            for rows in portions(byte_lengths(texts), PORTION_BYTES // 4):
+            for rows in portions(byte_lengths(texts), PORTION_BYTES):
                 chosen, scores = choices[rows].to_numpy(), np.zeros(rows.stop - rows.start)
                 for number in np.unique(chosen):
                     is_own = chosen == number

@@ -45,7 +45,7 @@ def test_scores_ignore_held_out_labels_and_metadata(spark, tiny_data, tmp_path):
     np.testing.assert_allclose(after.score, before.score, atol=1e-6)
 
 
-def test_wider_filters_learn_the_order_of_words():
+def test_wider_filters_learn_the_order_of_words_anywhere_in_their_own_text():
     labels, texts = np.arange(900) % 2, []
     for seed, label in enumerate(labels):
         words = prose(seed, 25).split()
@@ -55,6 +55,11 @@ def test_wider_filters_learn_the_order_of_words():
     network = ConvNet.fit(np.split(hashes, counts.cumsum()[:-1]), labels[:700])
     assert np.mean((network.scores(pa.array(texts[700:])) > 0.5) == labels[700:]) >= 0.95
 
+    neighbours = ["", "get lost", "get", "lost", f"{prose(0, 30_000)} get lost"]
+    alone = [network.scores(pa.array([text]))[0] for text in neighbours]
+    np.testing.assert_allclose(network.scores(pa.array(neighbours)), alone, atol=1e-6)
+    assert alone[-1] > 0.5
+
 
 def test_each_language_gets_its_own_threshold(spark):
     rows = [("en", 0.095, 0), ("en", 0.205, 1), (None, 0.695, 0), (None, 0.905, 1)] * 10
