@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.operators.joins import broadcast_if_small
-from staycurve.runtime import materialize
+from staycurve.runtime import materialize, task_count
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -29,6 +29,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             .agg(F.min("other").alias("root"), (F.min("other") != F.max("other")).alias("is_torn"))
         )
         n_nodes, n_torn = nodes.agg(F.count("*"), F.count_if("is_torn")).first()
+        n_tasks = task_count(links.sparkSession, n_nodes, fewest=10_000, most=1_000_000)
+        nodes = nodes.coalesce(n_tasks)
         if not n_torn:
             return broadcast_if_small(nodes.where("node != root").drop("is_torn"), n_nodes)
         torn = broadcast_if_small(nodes.where("is_torn").drop("is_torn"), n_torn)
@@ -37,4 +39,4 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             .join(torn.toDF("other", "beyond"), "other", "left")
             .selectExpr("IF(root != other, root, node) AS node", "nvl(beyond, other) AS other")
             .distinct()
-        )
+        ).coalesce(n_tasks)

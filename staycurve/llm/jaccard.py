@@ -96,23 +96,26 @@ class _Join:
         if not (0 < self.min_percent <= 100 and self.group_size >= 2):
             raise ValueError("min_percent must be from 1 to 100, and group_size at least 2.")
 
-    def links(self, sets: DataFrame) -> DataFrame:
+    def links(self, sets: DataFrame, n_sets: int) -> DataFrame:
         """Stored rows that say: ``node`` found ``partners`` documents, and reaches ``other``."""
-        n_tasks = task_count(sets.sparkSession, sets.count(), 4 * self.group_size, most=50_000)
-        groups = materialize(self._form_groups(sets, n_tasks))
+        n_tasks = task_count(sets.sparkSession, n_sets, 4 * self.group_size, most=50_000)
+        groups = materialize(self._form_groups(sets.coalesce(n_tasks), n_tasks)).coalesce(n_tasks)
         led = groups.where(F.col("leader").isNotNull())
         ties = led.select(F.explode("members.node"), "leader.node", F.lit(0))
         n_groups, n_led = groups.agg(F.count("*"), F.count("leader")).first()
         families = groups.withColumn("family", F.col("leader.node"))
         if n_led > 1:
-            among_leaders = self.links(materialize(led.select("leader.*")))
+            among_leaders = self.links(materialize(led.select("leader.*")), n_led)
             roots = smallest_reachable(among_leaders)
             joined = families.join(roots, F.expr("family = node"), "left")
             families = joined.withColumn("family", F.coalesce("root", "family"))
             ties = ties.union(among_leaders)
-        hits = _look_up_probes(families, n_groups)
-        visits = _beside_members(groups, hits, n_tasks, self._bound, _VISITS)
-        return materialize(_beside_members(groups, visits, n_tasks, self._open, _LINKS).union(ties))
+        visits = None
+        if n_groups > 1:
+            hits = _look_up_probes(families, n_groups)
+            visits = _beside_members(groups, hits, n_tasks, self._bound, _VISITS)
+        found = _beside_members(groups, visits, n_tasks, self._open, _LINKS)
+        return materialize(found.union(ties)).coalesce(2 * n_tasks)
 
     def _form_groups(self, sets: DataFrame, n_tasks: int) -> DataFrame:
         """One row per group: its members, their token union, probes and range of sizes."""
@@ -131,7 +134,8 @@ class _Join:
                     )
 
         order = ["typical_token", "node"]
-        ranged = sets.withColumn(order[0], _typical_token()).repartitionByRange(n_tasks, *order)
+        keyed = sets.withColumn(order[0], _typical_token())
+        ranged = keyed.repartitionByRange(n_tasks, *order) if n_tasks > 1 else keyed
         ordered = ranged.sortWithinPartitions(order)
         return ordered.select("node", "copies", "size", "tokens", "weights").mapInArrow(
             cut,
@@ -169,7 +173,7 @@ class _Join:
 
     def _open(self, hosts: Members, visit: pa.StructScalar) -> Batches:
         """Compare a group with some visitors, or else with itself."""
-        if visit["visitors"].is_valid:
+        if not visit["members"].is_valid:
             guests = Members.of(visit["visitors"].values)
             left, right = np.nonzero(hosts.links(guests, self.min_percent))
             everyone = pa.concat_arrays([hosts.rows, guests.rows])
@@ -192,7 +196,7 @@ def _components(docs: DataFrame, width: int, join: _Join) -> DataFrame:
             F.first("weights").alias("weights"),
         )
     )
-    found = join.links(sets)
+    found = join.links(sets, n_sets := sets.count())
     outcomes = sets.join(smallest_reachable(found), "node", "left")
     n_links = F.col("copies") - 1
     if join.count_links:
@@ -201,7 +205,7 @@ def _components(docs: DataFrame, width: int, join: _Join) -> DataFrame:
         n_links += F.coalesce("partners", F.lit(0))
     outcomes = outcomes.select(*_SET, F.nvl("root", "node").alias("root"), n_links.alias("n_links"))
     alone = {"root": F.struct(*IDENTITY), "n_links": F.lit(0)}
-    joined = rows.join(broadcast_if_small(materialize(outcomes)), _SET, "left")
+    joined = rows.join(broadcast_if_small(outcomes, n_sets), _SET, "left")
     return joined.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
 
 
@@ -244,12 +248,12 @@ def _look_up_probes(groups: DataFrame, n_groups: int) -> DataFrame:
 
 def _beside_members(
     groups: DataFrame,
-    rows: DataFrame,
+    rows: DataFrame | None,
     n_tasks: int,
     work: Callable[[Members, pa.StructScalar], Batches],
     schema: str,
 ) -> DataFrame:
-    """Call ``work`` with each group's members: once with a row of nulls, then with its ``rows``.
+    """Call ``work`` with each group's members: once with its own row, then with its ``rows``.
 
     Unlike a join, this hands the members to Python once, however many rows name their group.
     """
@@ -262,6 +266,8 @@ def _beside_members(
                 yield from work(members, row)
 
     heads = groups.select("group", "members", F.col("leader").isNotNull().alias("is_led"))
+    if rows is None:
+        return heads.mapInArrow(run, schema)
     both = heads.unionByName(rows, allowMissingColumns=True).repartition(n_tasks, "group")
     return both.sortWithinPartitions("group", F.col("members").isNull()).mapInArrow(run, schema)
 
