@@ -38,33 +38,34 @@ def pack(
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2.")
-    # Each row starts as a sequence of its own. Storing them pins their numbers for any retry.
-    waiting = materialize(
-        pieces.select(
-            whole_row(pieces),
-            F.coalesce(F.col("length").cast("bigint"), F.lit(0)).alias("length"),
-            F.monotonically_increasing_id().alias("sequence_id"),
-            F.lit(0).cast("bigint").alias("offset"),
-            F.lit(False).alias("is_final"),
-        )
+    # Storing the rows pins their numbers for any retry. Only numbers and lengths are packed.
+    number = F.monotonically_increasing_id().alias("item")
+    rows = materialize(pieces.select(whole_row(pieces), number))
+    n_parts = max(math.ceil(rows.count() / part_items), 1)
+    waiting = rows.selectExpr(
+        "item",
+        "coalesce(bigint(row.length), 0) AS length",
+        "item AS sequence_id",
+        "0L AS offset",
+        "false AS is_final",
+        f"int(pmod(xxhash64(item), {n_parts})) AS part",
     )
-    n_parts = max(math.ceil(waiting.count() / part_items), 1)
-    waiting = waiting.withColumn("part", F.pmod(F.xxhash64("sequence_id"), F.lit(n_parts)))
-
-    def pack_part(rows: pa.Table) -> pa.Table:
-        return _merge_sequences(rows, capacity, full_share, max(part_items // fan_in, 1))
-
-    levels = []
-    while True:
-        parts = waiting.withColumn("part", F.col("part").cast("int"))
-        placed = parts.repartitionById(n_parts, "part").groupBy("part")
-        packed = placed.applyInArrow(pack_part, parts.schema)
-        if n_parts == 1:
-            return unwrap(reduce(DataFrame.union, levels, packed), "sequence_id", "offset")
-        packed = materialize(packed)
-        levels.append(packed.where("is_final"))
+
+    def pack_part(items: pa.Table) -> pa.Table:
+        return _merge_sequences(items, capacity, full_share, max(part_items // fan_in, 1))
+
+    def packed(items: DataFrame, n_tasks: int) -> DataFrame:
+        parts = items.repartitionById(n_tasks, "part").groupBy("part")
+        return parts.applyInArrow(pack_part, items.schema)
+
+    finished = []
+    while n_parts > 1:
+        level = materialize(packed(waiting, n_parts))
+        finished.append(level.where("is_final"))
         n_parts = math.ceil(n_parts / fan_in)
-        waiting = packed.where("NOT is_final").withColumn("part", F.col("part") % n_parts)
+        waiting = level.where("NOT is_final").withColumn("part", F.col("part") % n_parts)
+    places = reduce(DataFrame.union, finished, packed(waiting, 1))
+    return unwrap(rows.join(places.hint("shuffle_hash"), "item"), "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
