@@ -26,9 +26,9 @@ from staycurve.llm.ragged import (
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
 _BYTES_PER_CALL = 1 << 14
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 16 << 20
 _ID_LISTS = pa.large_list(pa.uint32())
 _PLAIN_TOKEN = re.compile(r"[\w<>|/\[\]]+", re.ASCII)
 
@@ -46,7 +46,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer_path: str | None =
         for texts in columns:
             for rows in portions(byte_lengths(texts), _PORTION_BYTES):
                 yield pa.array(np.diff(encoder.encode(texts[rows])[1]))
-            release_memory()
+                release_memory()
 
     return count_tokens(text)
 
@@ -70,7 +70,7 @@ def token_pieces(
                 ids, offsets = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, max_length)
-            release_memory()
+                release_memory()
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, schema)
