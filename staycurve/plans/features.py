@@ -21,6 +21,7 @@ from staycurve.operators.features import past_activity
 from staycurve.plans.inputs import Inputs
 from staycurve.schemas import KEY
 from staycurve.settings import AS_OF
+from staycurve.sources.dated_table import DatedTable
 from staycurve.sources.feature_csv import read_snapshot, write_snapshot
 from staycurve.sources.folders import output_folder
 from staycurve.sources.scoring_lines import valid_records
@@ -116,17 +117,16 @@ def feature_backfill(
 ) -> DataFrame:
     """Rebuild the activity features as they stood on the last ``n_months`` firsts of the month.
 
-    Each date is one partition of ``backfill``. A rerun replaces only the dates that it covers.
+    Each date is one snapshot of the :class:`DatedTable` ``backfill``. A rerun supersedes only the
+    dates that it covers, and only once it is complete.
     """
     inputs, moments = Inputs(spark, data_dir), month_starts(as_of, n_months)
     accounts = without_ignored(inputs.restaurants.withColumnRenamed("id", KEY), inputs.ignored)
     history = past_activity(accounts, inputs.sessions, moments)
-    return output_folder(spark, store_dir).write_partitions(
-        "backfill",
-        history.withColumn("as_of", F.col("as_of").cast("date")),
-        column="as_of",
-        values=[moment.date() for moment in moments],
-    )
+    backfill = DatedTable(output_folder(spark, store_dir).claim("backfill"))
+    days = [moment.date() for moment in moments]
+    backfill.write(history.withColumn("as_of", F.col("as_of").cast("date")), days)
+    return backfill.read(days)
 
 
 def _period_features(inputs: Inputs, periods: Periods) -> DataFrame:

@@ -4,22 +4,19 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from staycurve.runtime import concurrently, materialize, shared_folder
+from staycurve.runtime import concurrently, shared_folder
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Folder:
-    """A path, with the few operations that jobs need. None of them removes the folder itself."""
+    """A path, with the few operations that jobs need. None of them removes anything."""
 
     spark: SparkSession
     path: str
@@ -51,7 +48,7 @@ class Folder:
         return self / name
 
     def claim(self, name: str) -> Folder:
-        """A subfolder for snapshots, which reruns replace. One made by anyone else is refused."""
+        """A subfolder for snapshots, which reruns supersede. One made by anyone else is refused."""
         marker = f".{name}.staycurve"
         if not (self / marker).exists():
             if (self / name).exists():
@@ -70,20 +67,6 @@ class Folder:
         writes = (partial(self.write_table, name, table) for name, table in tables.items())
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
-    def write_partitions(
-        self, name: str, table: DataFrame, column: str, values: Collection[date | int]
-    ) -> DataFrame:
-        """Replace the given partitions of the table ``name``, and read them. Others stay."""
-        folder, rows = self.claim(name), materialize(table)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder.path, mode="overwrite", partitionBy=column)
-        filled = {row[column] for row in rows.select(column).distinct().collect()}
-        for value in set(values) - filled:
-            nothing = rows.drop(column).where(F.lit(False))
-            nothing.write.parquet((folder / f"{column}={value}").path, mode="overwrite")
-        stored = self.spark.read.schema(table.schema).parquet(folder.path)
-        return stored.where(F.col(column).isin(list(values))).select(*table.columns)
-
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
         files, draft = (self / f".{name}.{uuid.uuid4().hex}")._hadoop()

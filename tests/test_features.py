@@ -9,6 +9,8 @@ import pytest
 
 from staycurve.operators.activity import WEEKS
 from staycurve.plans.features import average_ticket, feature_backfill, feature_table
+from staycurve.sources.dated_table import DatedTable
+from staycurve.sources.folders import Folder
 from staycurve.sources.tables import SourceError
 from tests.made_up import write_sources
 from tests.support import assert_rows
@@ -95,7 +97,7 @@ def test_a_backfill_rerun_replaces_only_its_own_dates(spark, hand_worked, empty_
     def backfill(data, month, n_months):
         as_of = datetime(2024, month, 15)
         feature_backfill(spark, data, as_of=as_of, n_months=n_months, store_dir=str(tmp_path))
-        stored = spark.read.parquet(str(tmp_path / "backfill"))
+        stored = DatedTable(Folder(spark, str(tmp_path / "backfill"))).read()
         return dict(stored.groupBy("as_of").count().collect())
 
     february, march, april = (date(2024, month, 1) for month in (2, 3, 4))

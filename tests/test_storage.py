@@ -1,6 +1,6 @@
 """CSV snapshots, keyed tables and the shared folder."""
 
-from datetime import datetime
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +13,7 @@ from staycurve.runtime import materialize, shared_folder, small_table
 from staycurve.schemas import FEATURE_TABLE, ddl
 from staycurve.sources import batch_log, keyed_table
 from staycurve.sources.batch_log import BatchLog, SortedLog
+from staycurve.sources.dated_table import DatedTable
 from staycurve.sources.feature_csv import read_snapshot, snapshot_stamps, write_snapshot
 from staycurve.sources.folders import Folder
 from staycurve.sources.keyed_table import KeyedTable
@@ -71,6 +72,23 @@ def test_a_failed_snapshot_is_never_read_and_spares_the_earlier_one(spark, tmp_p
         read_snapshot(snapshots, "5-3-2025AT21:0")
 
 
+def test_dated_snapshots_change_together_and_no_file_is_removed(spark, tmp_path):
+    table, may, june = DatedTable(Folder(spark, str(tmp_path))), date(2024, 5, 1), date(2024, 6, 1)
+    with pytest.raises(SourceError, match="no snapshot"):
+        table.read()
+    rows = small_table(spark, [(may, 1), (june, 0)], "as_of date, value bigint")
+    table.write(rows, [may, june])
+    files = set(tmp_path.rglob("*"))
+    with pytest.raises(ArithmeticException):
+        table.write(rows.repartition(2).withColumn("value", F.expr("7 DIV value")), [may, june])
+    assert sorted(table.read().collect()) == [(may, 1), (june, 0)]
+    table.write(rows.where("value = 0").withColumn("value", F.expr("5L")), [june])
+    assert sorted(table.read().collect()) == [(may, 1), (june, 5)]
+    assert table.read([june]).collect() == [(june, 5)]
+    assert table.read([date(2020, 1, 1)]).collect() == []
+    assert files < set(tmp_path.rglob("*"))
+
+
 def test_keyed_table_through_updates_removals_replays_and_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
     schema = "key int, value string"
