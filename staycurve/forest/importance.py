@@ -37,7 +37,8 @@ def feature_importance(
         (F.col("variant") != unchanged) | (F.col("repeat") == 1)
     )
     sizes = (n_rows, n_rows * (n_repeats * len(features) + 1))
-    found = concordance(risks, ["variant", "repeat"], sizes=sizes).collect()
+    judged = concordance(risks, ["variant", "repeat"], sizes=sizes)
+    found = judged.select("variant", "repeat", "c_index").collect()
 
     base = next((row.c_index for row in found if row.variant == unchanged), None)
     losses = dict.fromkeys(features)

@@ -81,7 +81,8 @@ class Folds:
 
     def scores(self, risks: DataFrame) -> DataFrame:
         """Per fold: its sizes, the ``c_index`` of its risks, and the plain mean over the folds."""
-        found = concordance(risks, ["fold"], sizes=(self.n_test(1), self.n_rows)).collect()
+        judged = concordance(risks, ["fold"], sizes=(self.n_test(1), self.n_rows))
+        found = judged.select("fold", "c_index").collect()
         indexes = {row.fold: row.c_index for row in found if row.c_index is not None}
         mean = fmean(indexes.values()) if indexes else None
         rows = [
@@ -109,7 +110,8 @@ class Folds:
 
         sizes = (self.n_test(1), self.n_rows * len(options))
         stacked_risks = reduce(DataFrame.union, self._each(risks))
-        found = concordance(stacked_risks, ["option", "fold"], sizes=sizes).dropna().collect()
+        judged = concordance(stacked_risks, ["option", "fold"], sizes=sizes)
+        found = judged.select("option", "c_index").dropna().collect()
         summaries = [
             _summary([row.c_index for row in found if row.option == option])
             for option in range(len(options))

@@ -42,7 +42,7 @@ def forecast_skill(forecasts: DataFrame) -> DataFrame:
     """
     probability, outcome = F.col("churn_probability"), F.col("cancelled").cast("double")
     at_one_time = forecasts.selectExpr("0L time_us", "cancelled event", "churn_probability risk")
-    auc = concordance(at_one_time).first().c_index
+    auc = concordance(at_one_time).select("c_index").first().c_index
     return forecasts.agg(
         F.count("*").alias("n_restaurants"),
         F.avg(probability).alias("predicted_rate"),

@@ -14,9 +14,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from staycurve.functions.arrays import columns_of
 from staycurve.operators.ordered import range_blocks
@@ -27,10 +27,9 @@ TIE = 1e-8
 # The most subjects whose pairs one task counts. Larger groups are split.
 TASK_ROWS = 250_000
 
-# With more subjects in one group, the number of pairs would overflow a bigint.
-MAX_GROUP_ROWS = 2**32
-
-_COUNTS = ("n_rows", "comparable", "below", "not_above")
+# From about 2 ** 32 subjects on, their pairs outgrow a bigint, so these counts are decimals.
+_PAIR_COUNTS = ("comparable", "below", "not_above")
+_DIGITS = 38
 
 
 def concordance(
@@ -43,14 +42,13 @@ def concordance(
     """Exact pair counts and ``c_index`` of the ``risk`` column, per group. Null risks are skipped.
 
     ``sizes`` gives upper bounds on the rows of the largest group and of all groups together.
-    Without it they are counted, which reads ``subjects`` a second time.
+    Without it they are counted, which reads ``subjects`` a second time. A group may have any size,
+    unless a pair count is selected that does not fit in a bigint.
     """
     scored = subjects.where(F.col("risk").isNotNull() & ~F.isnan("risk")).select(
         *by, "time_us", "event", F.col("risk").cast("double")
     )
     largest, total = sizes or group_sizes(scored, by)
-    if largest > MAX_GROUP_ROWS:
-        raise OverflowError(f"The pairs of {largest} subjects cannot be counted in 64 bits.")
     if largest <= task_rows:
         n_tasks = task_count(subjects.sparkSession, total, fewest=20_000, most=4 * task_rows)
         counts = count_pairs(whole_entries(scored.withColumn("count", F.lit(1))), by, n_tasks)
@@ -59,15 +57,28 @@ def concordance(
         block_rows = max(task_rows, math.ceil(largest ** (2 / 3)))
         n_blocks = task_count(subjects.sparkSession, 2 * total, fewest=1, most=block_rows)
         counts = _count_in_blocks(scored, by, n_blocks)
+    return pair_totals(counts, by)
+
+
+def pair_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sum the results of :func:`count_pairs` into the columns of :func:`concordance`."""
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    def as_bigint(pairs: Column) -> Column:
+        too_many = F.raise_error("The pairs outnumber a bigint; select only n_rows and c_index.")
+        return F.coalesce(pairs.try_cast("bigint"), too_many)
 
-    n_rows, comparable, below, not_above = (F.coalesce(F.sum(name), F.lit(0)) for name in _COUNTS)
+    comparable, below, not_above = map(total, _PAIR_COUNTS)
+    score = (below + not_above).cast("double") / 2
     return counts.groupBy(*by).agg(
-        n_rows.alias("n_rows"),
-        comparable.alias("comparable"),
-        below.alias("concordant"),
-        (comparable - not_above).alias("discordant"),
-        (not_above - below).alias("tied"),
-        F.try_divide(below + (not_above - below) / 2, comparable).alias("c_index"),
+        total("n_rows").alias("n_rows"),
+        as_bigint(comparable).alias("comparable"),
+        as_bigint(below).alias("concordant"),
+        as_bigint(comparable - not_above).alias("discordant"),
+        as_bigint(not_above - below).alias("tied"),
+        F.try_divide(score, comparable.cast("double")).alias("c_index"),
     )
 
 
@@ -98,11 +109,15 @@ def count_pairs(entries: DataFrame, by: Sequence[str], n_tasks: int) -> DataFram
     )
 
     def count(group: pa.Table) -> pa.Table:
-        totals = _sweep(*columns_of(group, "place", "risk", "as_later", "as_lower", "as_upper"))
-        counts = {name: pa.array([total], pa.int64()) for name, total in zip(_COUNTS, totals)}
+        columns = columns_of(group, "place", "risk", "as_later", "as_lower", "as_upper")
+        n_rows, *pairs = _sweep(*columns)
+        counts = {"n_rows": pa.array([n_rows], pa.int64())}
+        for name, total in zip(_PAIR_COUNTS, pairs):
+            counts[name] = pa.array([total], pa.decimal128(_DIGITS))
         return pa.table({key: group[key].slice(0, 1) for key in by} | counts)
 
-    fields = [narrow.schema[key] for key in by] + [StructField(n, LongType()) for n in _COUNTS]
+    fields = [*(narrow.schema[key] for key in by), StructField("n_rows", LongType())]
+    fields += [StructField(name, DecimalType(_DIGITS)) for name in _PAIR_COUNTS]
     return narrow.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(count, StructType(fields))
 
 
@@ -154,7 +169,7 @@ def _split_entries(counted: DataFrame, by: Sequence[str]) -> DataFrame:
 def _sweep(
     place: np.ndarray, risk: np.ndarray, later: np.ndarray, lower: np.ndarray, upper: np.ndarray
 ) -> tuple[int, int, int, int]:
-    """The figures of ``_COUNTS`` for one task's entries, in O(n log n)."""
+    """The subjects and the ``_PAIR_COUNTS`` of one task's entries, in O(n log n)."""
     latest_first = np.flatnonzero(later)
     latest_first = latest_first[np.argsort(-place[latest_first])]
     weights = later[latest_first].astype(np.int64)
@@ -167,12 +182,12 @@ def _sweep(
         np.searchsorted(levels, risk[asks_upper] + TIE, side="right"),
     ]
     below = _weight_below(ranks, weights, n_later, bounds, len(levels).bit_length())
-    n_lower = len(asks_lower)
+    n_lower, lower, upper = len(asks_lower), lower[asks_lower].tolist(), upper[asks_upper].tolist()
     return (
         weights.sum(),
-        lower[asks_lower] @ _prefix_sums(weights)[n_later[:n_lower]],
-        lower[asks_lower] @ below[:n_lower],
-        upper[asks_upper] @ below[n_lower:],
+        math.sumprod(lower, _prefix_sums(weights)[n_later[:n_lower]].tolist()),
+        math.sumprod(lower, below[:n_lower].tolist()),
+        math.sumprod(upper, below[n_lower:].tolist()),
     )
 
 

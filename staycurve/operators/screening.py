@@ -133,7 +133,7 @@ def _score_ranges(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
     )
     n_tasks = task_count(cells.sparkSession, 3 * cells.count(), fewest=1, most=4 * TASK_ROWS)
-    score = F.col("below") / 2 + F.col("not_above") / 2
+    score = (F.col("below") + F.col("not_above")).cast("double") / 2
     return (
         count_pairs(entries, [*keys, "hopeful"], n_tasks)
         .groupBy(*keys, "n_rows", "comparable")

@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from staycurve.operators import screening
-from staycurve.operators.concordance import concordance
+from staycurve.operators.concordance import concordance, count_pairs, pair_totals, whole_entries
 from staycurve.operators.screening import bounded_screen
 from staycurve.plans.baselines import approx_concordance
 from tests import brute_force
@@ -61,6 +62,16 @@ def test_without_comparable_pairs_there_is_no_index(spark):
     assert_rows(concordance(to_spark(spark, subjects)), [(3, 0, 0, 0, 0, None)])
 
 
+def test_the_index_of_more_pairs_than_a_bigint_holds(spark):
+    many = 2**33
+    rows = [(1, True, 2.0, many), (2, False, 1.0, 3 * many), (2, False, 2.0, many)]
+    counted = to_spark(spark, pd.DataFrame(rows, columns=["time_us", "event", "risk", "count"]))
+    totals = pair_totals(count_pairs(whole_entries(counted), [], n_tasks=1), [])
+    assert_rows(totals.select("n_rows", "c_index"), [(5 * many, 0.875)])
+    with pytest.raises(SparkRuntimeException, match="outnumber a bigint"):
+        totals.collect()
+
+
 @pytest.mark.parametrize("max_error", [0.005, 0.1])
 def test_estimates_from_cells_keep_their_bound(spark, max_error):
     subjects = planted_subjects(3000).assign(group="broad")
