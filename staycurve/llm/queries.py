@@ -20,7 +20,7 @@ from staycurve.llm.toxicity import DEFAULT_THRESHOLD, ToxicityClassifier
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of shingles, its group of near duplicates and its number of links."""
+    """Each document's number of shingles, and the smallest id of its group of near duplicates."""
     return jaccard_join(read_documents(spark, folder))
 
 
