@@ -48,8 +48,8 @@ class Block(NamedTuple):
 
     text: str
     link_density: float
-    is_furniture: bool
-    """Whether it lies in a menu, header, footer, sidebar, notice, advert, form or comment."""
+    furniture: int
+    """The number of the innermost menu, sidebar, advert, form or the like around it; 0 if none."""
     centrality: int
     """2 within an article element, otherwise 1 within the page's main element, otherwise 0."""
     tag: str
@@ -65,7 +65,7 @@ class _Element(NamedTuple):
     block_depth: int = 0
     is_unread: bool = False
     is_link: bool = False
-    is_furniture: bool = False
+    furniture: int = 0
     centrality: int = 0
 
 
@@ -89,7 +89,7 @@ class _BlockReader:
         self.blocks: list[Block] = []
         self._path, self._open = [_Element()], Counter()
         self._parts: list[str] = []
-        self._linked = self._kinship = 0
+        self._linked = self._kinship = self._n_elements = 0
         self._after_line_break = False
 
     def open(self, tag: str, attributes: str) -> None:
@@ -103,7 +103,8 @@ class _BlockReader:
             self._after_line_break = True
         if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
             named = {key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)}
-            self._path.append(_child(self._path[-1], len(self._path), tag, named))
+            self._n_elements += 1
+            self._path.append(_child(self._path[-1], self._n_elements, len(self._path), tag, named))
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -130,12 +131,14 @@ class _BlockReader:
         if text := " ".join("".join(self._parts).split()):
             within, density = self._path[-1], self._linked / len(text)
             place = within.centrality, within.block_tag, within.block_depth, self._kinship
-            self.blocks.append(Block(text, density, within.is_furniture, *place))
+            self.blocks.append(Block(text, density, within.furniture, *place))
             self._kinship = len(self._path)
         self._parts, self._linked = [], 0
 
 
-def _child(parent: _Element, depth: int, tag: str, attributes: dict[str, str]) -> _Element:
+def _child(
+    parent: _Element, number: int, depth: int, tag: str, attributes: dict[str, str]
+) -> _Element:
     role = attributes.get("role")
     is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
     centrality = 2 if is_article else int("main" in (tag, role))
@@ -149,12 +152,13 @@ def _child(parent: _Element, depth: int, tag: str, attributes: dict[str, str]) -
         names.discard("header")
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
     is_block = tag in _BLOCKS
+    furniture = number if names and is_block else parent.furniture
     return _Element(
         tag,
         tag if is_block else parent.block_tag,
         depth if is_block else parent.block_depth,
         parent.is_unread or tag in _UNREAD or bool(is_hidden or (names and not is_block)),
         parent.is_link or (tag == "a" and "href" in attributes),
-        centrality != 1 and (parent.is_furniture or (bool(names) and is_block)),
+        0 if centrality == 1 else furniture,
         max(parent.centrality, centrality),
     )

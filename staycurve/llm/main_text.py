@@ -6,6 +6,7 @@ follows Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -65,23 +66,40 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The content blocks of one page. If it marks an article or a main part, they lie in there."""
-    blocks = blocks_of(html)
-    centre = max((block.centrality for block in blocks if not block.is_furniture), default=0)
-    longest = max((len(block.text) for block in blocks if not block.is_furniture), default=0)
+    blocks = _unwrapped(blocks_of(html))
+    centre = max((block.centrality for block in blocks if not block.furniture), default=0)
+    longest = max((len(block.text) for block in blocks if not block.furniture), default=0)
     rules, lines = replace(rules, sure_length=min(rules.sure_length, longest // 2)), []
     for centrality, run in groupby(blocks, lambda block: block.centrality):
         if centrality == centre:
             # An advert in the middle of an article says nothing about the paragraphs around it.
-            stretch = [block for block in run if not (centre and block.is_furniture)]
+            stretch = [block for block in run if not (centre and block.furniture)]
             labels = _inherit(stretch, [_judge(block, rules) for block in stretch], centre > 0)
             lines += [block.text for block, is_content in zip(stretch, labels) if is_content]
     return "\n".join(lines)
 
 
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """Clear the blocks of an element that only looks like furniture, such as a form around a page.
+
+    It is a mere wrapper if it holds an article's headline and most of the page's text, and no
+    article or main part lies outside the furniture.
+    """
+    if any(block.centrality and not block.furniture for block in blocks):
+        return blocks
+    lengths = Counter()
+    for block in blocks:
+        lengths[block.furniture] += len(block.text)
+    half = lengths.total() / 2
+    headlines = (block for block in blocks if block.tag == "h1" and block.centrality == 2)
+    wrappers = {block.furniture for block in headlines if lengths[block.furniture] > half}
+    return [b._replace(furniture=0) if b.furniture in wrappers else b for b in blocks]
+
+
 def _judge(block: Block, rules: BlockRules) -> bool | None:
     """The first pass: true for content, false for boilerplate and None if ambiguous."""
     link_limit = rules.max_article_link_density if block.centrality else rules.max_link_density
-    if block.is_furniture or block.link_density > link_limit:
+    if block.furniture or block.link_density > link_limit:
         return False
     if len(block.text) < rules.min_length:
         return None

@@ -43,6 +43,23 @@ PAGES = {
         ["Inn", FIRST, LONG, "Bye."],
     ),
     "main_part_within_a_form": (f"<form>Search<main><p>{FIRST}</main></form>", [FIRST]),
+    "article_within_a_form": (
+        f"<form>Search<nav>{MENU}</nav><article><h1>Inn</h1><p>{LONG}</article></form>",
+        ["Inn", LONG],
+    ),
+    "wrapper_named_like_furniture": (
+        f"<div class='layout sidebar-left'><article><h1>Inn</h1><p>{LONG}<div class='ad'>Buy</div>"
+        f"<p>Bye.</article><div id='comments'><article><h1>Re</h1>{CHATTER}</article></div></div>",
+        ["Inn", LONG, "Bye."],
+    ),
+    "teaser_beside_unmarked_content": (
+        f"<div><p>{LONG}</div><div class='related'><article><h1>More</h1>{CHATTER}</article></div>",
+        [LONG],
+    ),
+    "comment_longer_than_its_article": (
+        f"<article><p>{FIRST}</article><article class='comment'><h1>Re</h1><p>{LONG}</article>",
+        [FIRST],
+    ),
     "link_list_in_article": (
         f"<article><p>{FIRST}</p>{MENU}<p>or</p>{MENU}<p>See <a href=x>this page</a> too</article>",
         [FIRST, "See this page too"],
