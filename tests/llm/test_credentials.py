@@ -57,7 +57,7 @@ def strong_spans(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -80,6 +80,13 @@ def test_strong_findings_on_jumbled_and_odd_texts(spark, tmp_path):
     assert_rows(secret_findings(spark, str(tmp_path)).drop("spans"), expected)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    documents(spark, [(1, f"🍕 Token = '{HEX}' x")]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:35,hex:11:35"
+    expected = (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert_rows(secret_findings(spark, str(tmp_path)), [expected])
+
+
 def test_redaction_leaves_nothing_to_find_and_changes_nothing_else(spark):
     redacted = redact_secrets(documents(spark, enumerate([*CASES, *ODD_TEXTS])))
     rows = sorted(scan_secrets(redacted).collect())
