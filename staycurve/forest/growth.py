@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from staycurve.forest.draws import bootstrap_weights
-from staycurve.forest.parcels import PARCELS, deliver, parcel_batch
+from staycurve.forest.parcels import PARCELS, deliver, open_parcel, parcel_batch, records_of
 from staycurve.forest.splitting import SPLIT, SplitSearch
 from staycurve.forest.training_set import CHUNK_ROWS, TrainingSet
 from staycurve.forest.trees import ROOT, Trees
@@ -63,8 +63,8 @@ class _Pass:
             tree, node = (part.as_py() for part in address)
             total = np.zeros((1, ends[-1]))
             for batch in batches:
-                for parcel in batch["parcel"].to_pylist():
-                    total += np.frombuffer(parcel, dtype=f"u{len(parcel) // ends[-1]}")
+                for cells in map(open_parcel, batch["parcel"]):
+                    total += cells.ravel().view(f"u{cells.shape[1]}")
             splits = self.search.best_splits(tree, np.array([node]), np.hsplit(total, ends[:-1]))
             yield pa.record_batch({"splits": [splits.tobytes()]})
 
@@ -78,7 +78,7 @@ class _Pass:
 
         def finish(address: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
             tree, node = (part.as_py() for part in address)
-            drawn = unpack(parcels["parcel"], self.search.row_type)
+            drawn = records_of(parcels["parcel"], self.search.row_type)
             return pa.table({"splits": [self.search.grow_subtree(tree, node, drawn).tobytes()]})
 
         parcels = rows.mapInArrow(self._row_parcels, PARCELS)

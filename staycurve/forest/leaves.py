@@ -1,12 +1,17 @@
-"""What the leaves of a forest know: their exact curves, and how many rows reach them."""
+"""What the leaves of a forest know: their exact curves and risks, and how many rows reach them."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycurve.forest.draws import bootstrap_weights
-from staycurve.forest.parcels import PARCELS, deliver, parcel_batch
+from staycurve.forest.parcels import PARCELS, deliver, parcel_batch, records_of
 from staycurve.forest.timeline import period_length, period_starts
 from staycurve.forest.training_set import CHUNK_ROWS, TrainingRows
 from staycurve.forest.trees import ROOT, Trees
@@ -17,9 +22,8 @@ from staycurve.functions.arrays import (
     positions_by,
     rebatch,
     run_starts,
-    unpack,
 )
-from staycurve.runtime import materialize
+from staycurve.runtime import materialize, small_table
 from staycurve.schemas import ddl
 
 # One row per leaf and event time. Its values hold until ``until_us``, or forever if that is null.
@@ -42,42 +46,142 @@ _INHERITED = {"later_weight": 0, "survival_before": 1.0, "hazard_before": 0.0, "
 
 _PERIOD_CURVES = f"part int, {ddl(LEAF_CURVES)}"
 
+# Each parcel comes with the total weight of each of its leaves.
+_WEIGHED_PARCELS = f"{PARCELS}, leaf array<int>, weight array<bigint>"
+
+# So many trees share one copy of a period's event times.
+_BUNDLE_TREES = 5
+
 
-def leaf_curves(training: TrainingRows, trees: Trees, with_inner_nodes: bool = False) -> DataFrame:
-    """The Kaplan-Meier and Nelson-Aalen curves of each leaf's drawn rows, on unbinned durations.
+@dataclass(frozen=True)
+class LeafEndings:
+    """When the drawn rows of each leaf end, and what follows from that, on unbinned durations.
 
     A leaf may hold most of the data, so the work is divided by tree and period of time, with about
-    ``task_rows`` rows in a period. With several periods, two earlier passes find what each
-    inherits: first the weight that outlasts it, then the curve that leads up to it.
-    ``with_inner_nodes`` lists every node as if it were a leaf.
+    ``task_rows`` rows in a period. With several periods, the rows are routed once for all uses.
+    Nothing is worked out before it is asked for.
     """
-    n_features, n_records = len(training.scaler.features), training.n_rows * len(trees)
-    length = period_length(training.n_rows, training.settings.task_rows)
-    edges = np.empty(0, np.int64)
-    if training.n_rows > length:
-        edges = period_starts(training.timeline, length)[1:]
-    n_levels = trees.width.bit_length() - 1 if with_inner_nodes else 1
-    parcels = training.rows.mapInArrow(
-        lambda batches: _ending_parcels(batches, trees, edges, n_features, n_levels), PARCELS
-    )
 
-    def curves(group: pa.Table, inherited: pa.Table) -> pa.Table:
-        return _period_curves(group, inherited, trees.width)
+    training: TrainingRows
+    trees: Trees
+
+    def curves(self) -> DataFrame:
+        """The Kaplan-Meier and Nelson-Aalen curves of each leaf, as ``LEAF_CURVES``.
+
+        With several periods, an earlier pass finds the curve that leads up to each.
+        """
+        width, parcels = self.trees.width, deliver(self._parcels, self._n_records)
+        if not len(self._edges):
+            whole = parcels.applyInArrow(
+                lambda group: _period_curves(group, pa.table({}), width), _PERIOD_CURVES
+            )
+            return whole.drop("part")
+
+        def given(inherited: DataFrame) -> DataFrame:
+            return parcels.cogroup(deliver(inherited, self._n_records)).applyInArrow(
+                lambda group, own: _period_curves(group, own, width), _PERIOD_CURVES
+            )
+
+        handovers = _handovers(self._outlasting, given(self._outlasting))
+        return given(materialize(handovers)).drop("part")
+
+    def risks(self, depths: Sequence[int]) -> np.ndarray:
+        """The risk by tree and node, for the leaves of the trees cut back to each of ``depths``.
+
+        Each rise of a node's hazard counts once for every training event time from then on.
+        """
+        edges, width = self._edges, self.trees.width
+
+        def period_of(times: pa.Array) -> pa.Array:
+            return pa.array(edges.searchsorted(times.to_numpy(), "right"), pa.int32())
+
+        def period_risks(parcels: pa.Table, known: pa.Table) -> pa.Table:
+            timeline = known.select(["time_us", "event_times_left"]).drop_null().sort_by("time_us")
+            event_times, n_left = columns_of(timeline, "time_us", "event_times_left")
 
-    if not len(edges):
-        whole = deliver(parcels, n_records).applyInArrow(
-            lambda group: curves(group, pa.table({})), _PERIOD_CURVES
+            def summed(starts: np.ndarray, times: np.ndarray, hazards: np.ndarray) -> np.ndarray:
+                return np.add.reduceat(hazards * n_left[event_times.searchsorted(times)], starts)
+
+            return _node_values(parcels, known, width, depths, summed)
+
+        event_times = self.training.timeline.where("n_events > 0").select(
+            (F.arrow_udf(period_of, "int")("time_us") if len(edges) else F.lit(0)).alias("part"),
+            "time_us",
+            "event_times_left",
+            F.explode(F.lit(list(range(0, len(self.trees), _BUNDLE_TREES)))).alias("bundle"),
+        )
+        return self._by_node(period_risks, event_times, F.sum, 0.0)
+
+    def final_survival(self) -> np.ndarray:
+        """The last Kaplan-Meier value by tree and node, inner nodes included."""
+        width, depths = self.trees.width, range(self.trees.width.bit_length() - 1)
+
+        def kept(starts: np.ndarray, _: np.ndarray, hazards: np.ndarray) -> np.ndarray:
+            return np.multiply.reduceat(1 - hazards, starts)
+
+        def period_survival(parcels: pa.Table, known: pa.Table) -> pa.Table:
+            return _node_values(parcels, known, width, depths, kept)
+
+        return self._by_node(period_survival, None, F.product, 1.0)
+
+    def _by_node(
+        self,
+        of_period: Callable[[pa.Table, pa.Table], pa.Table],
+        shared: DataFrame | None,
+        combine: Callable[[str], Column],
+        default: float,
+    ) -> np.ndarray:
+        """Fetch one value per node, combined from those of its periods.
+
+        ``of_period`` gets the parcels of a bundle of trees, and one table with both the weights
+        that outlast the period and the bundle's ``shared`` rows.
+        """
+        bundle = F.col("tree") - F.col("tree") % _BUNDLE_TREES
+        known = self._outlasting.withColumn("bundle", bundle)
+        if shared is not None:
+            known = known.unionByName(shared, allowMissingColumns=True)
+        left, right = (
+            deliver(side, self._n_records, by="bundle")
+            for side in (self._parcels.withColumn("bundle", bundle), known)
         )
-        return whole.drop("part")
+        periods = left.cogroup(right).applyInArrow(of_period, "tree int, node int, value double")
+        found = periods.groupBy("tree", "node").agg(combine("value").alias("value")).toArrow()
+        tree, node, value = columns_of(found, "tree", "node", "value")
+        values = np.full(self.trees.feature.shape, default)
+        values[tree, node] = value
+        return values
 
-    parcels = materialize(parcels)
+    @property
+    def _n_records(self) -> int:
+        return self.training.n_rows * len(self.trees)
+
+    @cached_property
+    def _edges(self) -> np.ndarray:
+        """Where the periods after the first begin."""
+        length = period_length(self.training.n_rows, self.training.settings.task_rows)
+        if self.training.n_rows <= length:
+            return np.empty(0, np.int64)
+        return period_starts(self.training.timeline, length)[1:]
+
+    @cached_property
+    def _weighed_parcels(self) -> DataFrame:
+        trees, edges, n_features = self.trees, self._edges, len(self.training.scaler.features)
+        parcels = self.training.rows.mapInArrow(
+            lambda batches: _ending_parcels(batches, trees, edges, n_features), _WEIGHED_PARCELS
+        )
+        return materialize(parcels) if len(edges) else parcels
 
-    def curves_given(inherited: DataFrame) -> DataFrame:
-        groups = deliver(parcels, n_records).cogroup(deliver(inherited, n_records))
-        return groups.applyInArrow(curves, _PERIOD_CURVES)
+    @property
+    def _parcels(self) -> DataFrame:
+        return self._weighed_parcels.drop("leaf", "weight")
 
-    outlasting = materialize(_later_weights(parcels))
-    return curves_given(materialize(_handovers(outlasting, curves_given(outlasting)))).drop("part")
+    @cached_property
+    def _outlasting(self) -> DataFrame:
+        """The ``later_weight`` of each leaf that has rows beyond a period, or within it."""
+        if len(self._edges):
+            return materialize(_later_weights(self._weighed_parcels))
+        schema = "tree int, part int, leaf int, later_weight bigint"
+        return small_table(self.training.rows.sparkSession, [], schema)
 
 
 def node_counts(training: TrainingRows, trees: Trees) -> DataFrame:
@@ -104,13 +208,8 @@ def node_counts(training: TrainingRows, trees: Trees) -> DataFrame:
     )
 
 
-def _ending_parcels(
-    batches: Batches, trees: Trees, edges: np.ndarray, n_features: int, n_levels: int
-) -> Batches:
-    """Sum the drawn rows by node and time before they are sent, so that no tie is a hot key.
-
-    A row counts for the last ``n_levels`` nodes on the way to its leaf.
-    """
+def _ending_parcels(batches: Batches, trees: Trees, edges: np.ndarray, n_features: int) -> Batches:
+    """Sum the drawn rows by leaf and time before they are sent, so that no tie is a hot key."""
     for chunk in rebatch(batches, CHUNK_ROWS):
         in_order = chunk.sort_by("time_us")
         draws, times, events = columns_of(in_order, "draw", "time_us", "event")
@@ -119,36 +218,45 @@ def _ending_parcels(
         for tree in range(len(trees)):
             weights = bootstrap_weights(draws, tree).astype(np.int32)
             rows = np.flatnonzero(weights)
-            path = trees.route(tree, values, rows)[:, None] >> np.arange(n_levels)
-            leaf = path.ravel().astype(trees.node_type)
-            by_leaf = np.argsort(leaf, kind="stable")[np.count_nonzero(leaf < ROOT) :]
-            rows, leaf = rows[by_leaf // n_levels], leaf[by_leaf]
+            leaf = trees.route(tree, values, rows).astype(trees.node_type)
+            by_leaf = np.argsort(leaf, kind="stable")
+            rows, leaf = rows[by_leaf], leaf[by_leaf]
             starts = run_starts(leaf, times[rows])
             endings = np.empty(len(starts), _ENDING)
             endings["leaf"], endings["time_us"] = leaf[starts], times[rows[starts]]
             endings["weight"] = np.add.reduceat(weights[rows], starts)
             endings["events"] = np.add.reduceat((weights * events)[rows], starts)
             parts = positions_by(period[rows[starts]])
-            yield parcel_batch(tree, {part: endings.take(own) for part, own in parts})
+            yield _weighed_batch(tree, {part: endings.take(own) for part, own in parts})
+
+
+def _weighed_batch(tree: int, parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Rows of ``_WEIGHED_PARCELS``, from endings that are sorted by leaf."""
+    leaves, weights = [], []
+    for endings in parts.values():
+        starts = run_starts(endings["leaf"])
+        leaves.append(endings["leaf"][starts])
+        weights.append(np.add.reduceat(endings["weight"], starts, dtype=np.int64))
+    return (
+        parcel_batch(tree, parts)
+        .append_column("leaf", pa.array(leaves, pa.list_(pa.int32())))
+        .append_column("weight", pa.array(weights, pa.list_(pa.int64())))
+    )
 
 
 def _later_weights(parcels: DataFrame) -> DataFrame:
-    def weigh(batches: Batches) -> Batches:
-        for batch in batches:
-            for tree, part, parcel in zip(*batch.to_pydict().values()):
-                endings = np.frombuffer(parcel, _ENDING)
-                starts = run_starts(endings["leaf"])
-                address = np.full((len(starts), 2), [tree, part], np.int32).T
-                weights = np.add.reduceat(endings["weight"], starts, dtype=np.int64)
-                yield pa.record_batch(
-                    [*address, endings["leaf"][starts], weights], ["tree", "part", "leaf", "weight"]
-                )
-
-    later = Window.partitionBy("tree", "leaf").orderBy(F.desc("part"))
+    """A leaf is also listed for the periods that it only outlasts, as its ancestors need that."""
+    later = Window.partitionBy("tree", "leaf").orderBy(F.desc("ending"))
+    reaching = F.sum("weight").over(later)
+    since = F.lead("ending", default=-1).over(later) + 1
+    ended = F.when(F.col("part") == F.col("ending"), F.col("weight")).otherwise(0)
     return (
-        parcels.mapInArrow(weigh, "tree int, part int, leaf int, weight bigint")
-        .groupBy("tree", "part", "leaf")
-        .agg((F.sum(F.sum("weight")).over(later) - F.sum("weight")).alias("later_weight"))
+        parcels.select("tree", "part", F.inline(F.arrays_zip("leaf", "weight")))
+        .groupBy("tree", "leaf", F.col("part").alias("ending"))
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns({"reaching": reaching, "since": since})
+        .withColumn("part", F.explode(F.sequence("since", "ending")))
+        .select("tree", "part", "leaf", (F.col("reaching") - ended).alias("later_weight"))
     )
 
 
@@ -170,21 +278,76 @@ def _handovers(outlasting: DataFrame, unlinked_curves: DataFrame) -> DataFrame:
     )
 
 
-def _period_curves(parcels: pa.Table, inherited: pa.Table, width: int) -> pa.Table:
-    """The curves of one tree's leaves over one period."""
-    endings = unpack(parcels["parcel"], _ENDING)
-    endings = endings.take(np.lexsort((endings["time_us"], endings["leaf"])))
-    starts = run_starts(endings["leaf"], endings["time_us"])
+def _event_steps(
+    endings: np.ndarray, node_of: np.ndarray, later_weight: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The node, time, weight at risk and events of each step, from endings in order of time.
+
+    Each leaf counts for its entry in ``node_of``. The steps are ordered by node, then by time.
+    """
+    nodes = node_of[endings["leaf"]]
+    by_node = np.argsort(nodes, kind="stable")
+    nodes, endings = nodes[by_node], endings.take(by_node)
+    starts = run_starts(nodes, endings["time_us"])
     n_events = np.add.reduceat(endings["events"], starts, dtype=np.int64)
     starts, n_events = starts[n_events > 0], n_events[n_events > 0]
-    leaf, times = endings["leaf"][starts], endings["time_us"][starts]
-    later_weight, survival_before, hazard_before, next_event_us = (
-        _by_leaf(inherited, name, default, width)[leaf] for name, default in _INHERITED.items()
-    )
+    node, outlasting = nodes[starts].astype(np.int32), np.zeros_like(later_weight)
+    np.add.at(outlasting, node_of, later_weight)
 
     weight_before = np.r_[0, endings["weight"].cumsum(dtype=np.int64)]
-    leaf_end = np.bincount(endings["leaf"], minlength=width).cumsum()[leaf]
-    at_risk = weight_before[leaf_end] - weight_before[starts] + later_weight
+    node_end = np.bincount(nodes, minlength=len(node_of)).cumsum()[node]
+    at_risk = weight_before[node_end] - weight_before[starts] + outlasting[node]
+    return node, endings["time_us"][starts], at_risk, n_events
+
+
+def _in_time_order(parcels: pa.ChunkedArray) -> np.ndarray:
+    endings = records_of(parcels, _ENDING)
+    return endings.take(np.argsort(endings["time_us"]))
+
+
+def _ancestors(width: int, depth: int) -> np.ndarray:
+    """For each node its ancestor at ``depth``, or itself if it lies no deeper."""
+    nodes = [node >> max(node.bit_length() - 1 - depth, 0) for node in range(width)]
+    return np.array(nodes, np.min_scalar_type(width))
+
+
+def _node_values(
+    parcels: pa.Table,
+    known: pa.Table,
+    width: int,
+    depths: Sequence[int],
+    summarize: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+) -> pa.Table:
+    """One period's value of each node that has events in it and is a leaf at one of ``depths``.
+
+    ``summarize`` is given where each node's steps start, and the steps' times and hazards.
+    """
+    cuts, tables = [_ancestors(width, depth) for depth in depths], []
+    for tree, own in positions_by(parcels["tree"].to_numpy()):
+        endings = _in_time_order(parcels["parcel"].take(own))
+        inherited = known.filter(pc.equal(known["tree"], tree))
+        later_weight, values = _by_leaf(inherited, "later_weight", 0, width), np.full(width, np.nan)
+        for node_of in cuts:
+            node, times, at_risk, n_events = _event_steps(endings, node_of, later_weight)
+            starts = run_starts(node)
+            values[node[starts]] = summarize(starts, times, n_events / at_risk)
+        node = np.flatnonzero(~np.isnan(values)).astype(np.int32)
+        columns = [np.full_like(node, tree), node, values[node]]
+        tables.append(pa.table(columns, ["tree", "node", "value"]))
+    return pa.concat_tables(tables) if tables else pa.table({})
+
+
+def _period_curves(parcels: pa.Table, inherited: pa.Table, width: int) -> pa.Table:
+    """The curves of one tree's leaves over one period."""
+    if not len(parcels):
+        return pa.table({})
+    later_weight, *handed_over = (
+        _by_leaf(inherited, name, default, width) for name, default in _INHERITED.items()
+    )
+    leaves = np.arange(width, dtype=np.min_scalar_type(width))
+    endings = _in_time_order(parcels["parcel"])
+    leaf, times, at_risk, n_events = _event_steps(endings, leaves, later_weight)
+    survival_before, hazard_before, next_event_us = (values[leaf] for values in handed_over)
     hazards = np.split(n_events / at_risk, run_starts(leaf)[1:])
     until_us = np.where(np.diff(leaf, append=-1) == 0, np.roll(times, -1), next_event_us)
     columns = [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.forest.growth import grow_trees
-from staycurve.forest.leaves import leaf_curves
+from staycurve.forest.leaves import LeafEndings
 from staycurve.forest.settings import DEFAULT_FOREST, ForestSettings
 from staycurve.forest.training_set import TrainingRows, TrainingSet
 from staycurve.forest.trees import NO_SPLIT, Trees
 from staycurve.functions.arrays import columns_of, matrix_of
 from staycurve.functions.times import DAY_US
 from staycurve.operators.grids import TimeGrid
-from staycurve.operators.joins import broadcast_if_small
 from staycurve.operators.scaling import FeatureScaler
 from staycurve.runtime import materialize
 from staycurve.schemas import FEATURES, KEY
@@ -38,11 +38,10 @@ class SurvivalForest(TrainingRows):
     """
 
     trees: Trees
-    leaf_curves: DataFrame
-    """The leaves' curves. They grow with the data and stay a distributed table."""
-    leaf_risks: Callable[..., np.ndarray]
-    """Gives the risk of each tree and leaf. They are worked out on first use, from a stored copy
-    of the leaf curves if one is passed."""
+    curves: Callable[[], DataFrame]
+    """Gives the :attr:`leaf_curves`, which are prepared on first use."""
+    leaf_risks: Callable[[], np.ndarray]
+    """Gives the risk of each tree and leaf. They are worked out on first use."""
 
     @classmethod
     def fit(
@@ -67,24 +66,31 @@ class SurvivalForest(TrainingRows):
         trees = grow_trees(training)
         shared = training.rows, training.n_rows, training.scaler, training.timeline
 
+        endings, cuts = LeafEndings(training, trees), sorted({*depths, training.settings.max_depth})
+        node_risks = cache(lambda: endings.risks(cuts))
+
         def at_depth(depth: int) -> SurvivalForest:
-            shallow, known = trees.cut_back(len(trees), depth), []
-            curves = leaf_curves(training, shallow)
+            shallow = trees.cut_back(len(trees), depth)
+            own = endings if shallow.width == trees.width else LeafEndings(training, shallow)
+
+            def risks() -> np.ndarray:
+                return np.where(shallow.is_leaf, node_risks()[:, : shallow.width], 0.0)
 
-            def risks(stored_curves: DataFrame = curves) -> np.ndarray:
-                if not known:
-                    known.append(_leaf_risks(stored_curves, training, shallow))
-                return known[0]
+            settings = replace(training.settings, max_depth=depth)
+            return cls(*shared, settings, shallow, cache(own.curves), risks)
 
-            return cls(*shared, replace(training.settings, max_depth=depth), shallow, curves, risks)
+        return {depth: at_depth(depth) for depth in cuts}
 
-        return {depth: at_depth(depth) for depth in {*depths, training.settings.max_depth}}
+    @property
+    def leaf_curves(self) -> DataFrame:
+        """The leaves' curves. They grow with the data and stay a distributed table."""
+        return self.curves()
 
     def materialized(self) -> SurvivalForest:
         """The same forest with its leaf curves and risks worked out now, for several uses."""
         curves = materialize(self.leaf_curves)
-        self.leaf_risks(curves)
-        return replace(self, leaf_curves=curves)
+        self.leaf_risks()
+        return replace(self, curves=lambda: curves)
 
     def first_trees(self, n_trees: int) -> SurvivalForest:
         """The forest that the same settings would grow with fewer trees."""
@@ -92,8 +98,8 @@ class SurvivalForest(TrainingRows):
             self,
             settings=replace(self.settings, n_trees=n_trees),
             trees=self.trees.cut_back(n_trees, self.settings.max_depth),
-            leaf_curves=self.leaf_curves.where(F.col("tree") < n_trees),
-            leaf_risks=lambda *_: self.leaf_risks()[:n_trees],
+            curves=lambda: self.leaf_curves.where(F.col("tree") < n_trees),
+            leaf_risks=lambda: self.leaf_risks()[:n_trees],
         )
 
     def nodes(self) -> pa.Table:
@@ -130,8 +136,7 @@ class SurvivalForest(TrainingRows):
         followed = {"time_us": F.least("time_us", F.lit(time_us))}
         followed["event"] = F.col("event") & (F.col("time_us") <= time_us)
         training = replace(self, rows=self.rows.withColumns(followed))
-        curves = leaf_curves(training, self.trees, with_inner_nodes=True)
-        return _survival_by_node(curves, self.trees, time_us)
+        return LeafEndings(training, self.trees).final_survival()
 
     def leaves(self) -> Column:
         """The leaf that a row reaches in each tree, packed as ``trees.node_type`` numbers."""
@@ -197,17 +202,3 @@ def _survival_by_node(curves: DataFrame, trees: Trees, time_us: int) -> np.ndarr
     values = np.ones(trees.feature.shape)
     values[tree, node] = survival
     return values
-
-
-def _leaf_risks(curves: DataFrame, training: TrainingRows, trees: Trees) -> np.ndarray:
-    """Each rise of a leaf's hazard counts once for every training event time from then on."""
-    event_times = training.timeline.where("n_events > 0").select("time_us", "event_times_left")
-    per_leaf = (
-        curves.join(broadcast_if_small(event_times, training.n_rows), "time_us")
-        .groupBy("tree", "leaf")
-        .agg(F.sum(F.col("n_events") / F.col("at_risk") * F.col("event_times_left")).alias("risk"))
-    )
-    tree, leaf, risk = columns_of(per_leaf.toArrow(), "tree", "leaf", "risk")
-    risks = np.zeros(trees.feature.shape)
-    risks[tree, leaf] = risk
-    return risks

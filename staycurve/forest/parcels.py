@@ -1,5 +1,7 @@
 """Sending arrays to the task that handles one part of one tree."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -8,6 +10,9 @@ from staycurve.runtime import task_count
 
 PARCELS = "tree int, part int, parcel binary"
 
+# A parcel begins with the size of a record and their number, as two 32-bit integers.
+_HEADER_BYTES = 8
+
 
 def parcel_batch(tree: int, parcels: dict[int, np.ndarray]) -> pa.RecordBatch:
     """Rows of ``PARCELS`` for some parts of one tree."""
@@ -15,15 +20,36 @@ def parcel_batch(tree: int, parcels: dict[int, np.ndarray]) -> pa.RecordBatch:
         {
             "tree": pa.array([tree] * len(parcels), pa.int32()),
             "part": pa.array(list(parcels), pa.int32()),
-            "parcel": pa.array([parcel.tobytes() for parcel in parcels.values()], pa.binary()),
+            "parcel": pa.array([_pack(parcel) for parcel in parcels.values()], pa.binary()),
         }
     )
 
 
-def deliver(addressed: DataFrame, n_records: int) -> GroupedData:
-    """Group rows by ``tree`` and ``part``, over as many tasks as ``n_records`` records are worth.
+def open_parcel(parcel: pa.BinaryScalar) -> np.ndarray:
+    """The bytes of a parcel's records, one record per row."""
+    packed = parcel.as_buffer()
+    size, count = np.frombuffer(packed[:_HEADER_BYTES], np.uint32).tolist()
+    planes = pa.decompress(packed[_HEADER_BYTES:], size * count, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, count).T)
+
+
+def records_of(parcels: Iterable[pa.BinaryScalar], record: np.dtype) -> np.ndarray:
+    """All records of some parcels."""
+    none = np.empty((0, record.itemsize), np.uint8)
+    return np.concatenate([none, *map(open_parcel, parcels)]).ravel().view(record)
+
+
+def deliver(addressed: DataFrame, n_records: int, by: str = "tree") -> GroupedData:
+    """Group rows by ``by`` and ``part``, over as many tasks as ``n_records`` records are worth.
 
     Left to itself, Spark would size the tasks by bytes, and these bytes are a lot of work.
     """
     n_tasks = task_count(addressed.sparkSession, n_records, fewest=5_000, most=4_000_000)
-    return addressed.repartition(n_tasks, "tree", "part").groupBy("tree", "part")
+    return addressed.repartition(n_tasks, by, "part").groupBy(by, "part")
+
+
+def _pack(records: np.ndarray) -> bytes:
+    """Compress the records' first bytes, then their second ones and so on, as those are alike."""
+    planes = records.view(np.uint8).reshape(len(records), records.itemsize).T
+    header = np.array(planes.shape, np.uint32).tobytes()
+    return header + pa.compress(planes.tobytes(), "zstd", asbytes=True)

@@ -52,7 +52,8 @@ def save_model(
         return stored
 
     def save_trees(target: Folder) -> None:
-        risks = model.leaf_risks(save("leaf_curves", model.leaf_curves, target))
+        save("leaf_curves", model.leaf_curves, target)
+        risks = model.leaf_risks()
         nodes = model.nodes().append_column("risk", pa.array(risks[model.trees.is_node]))
         save("nodes", spark.createDataFrame(nodes), target)
 
@@ -87,7 +88,7 @@ def load_model(folder: Folder, version: int | None = None) -> SurvivalForest:
         rows=tables["rows"],
         n_rows=note["n_rows"],
         timeline=tables["timeline"],
-        leaf_curves=tables["leaf_curves"],
+        curves=lambda: tables["leaf_curves"],
         leaf_risks=lambda: risks,
     )
 
