@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.functions import exact
-from staycurve.functions.times import day_number, moment
+from staycurve.functions.times import day_number, interval, moment
 from staycurve.operators.joins import attach, sift
 from staycurve.runtime import materialize
 from staycurve.schemas import KEY, PRICE
@@ -22,8 +22,8 @@ DAY_START_HOURS = 3
 
 AVERAGE_TICKET = "average_table_session"
 
-_YEAR_BOUNDS = ("last_created_at - INTERVAL 1 YEAR AS year_start", "last_created_at AS year_end")
-_IN_YEAR = "created_at BETWEEN year_start AND year_end"
+_YEAR_LENGTH = "last_created_at - (last_created_at - INTERVAL 1 YEAR) AS year_length"
+_IN_YEAR = "(created_at <= last_created_at AND age <= year_length)"
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ def paid_sessions(sessions: DataFrame) -> DataFrame:
 
 def last_year_sessions(sessions: DataFrame, anchors: DataFrame) -> DataFrame:
     """The sessions priced 0 or more, in ``cents``, in the calendar year up to their anchor."""
-    return _with_bounds(sessions, anchors, [KEY], _YEAR_BOUNDS).where(_IN_YEAR)
+    return _with_age(sessions, anchors, [KEY]).where(_IN_YEAR)
 
 
 def average_tickets(sessions: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -151,25 +151,21 @@ def range_totals(
     They are the periods' revenue and tabs, and ``year_revenue`` and ``year_tabs`` for the ticket.
     ``by`` may name columns of the sessions as well as of the anchors.
     """
-    bounds = [
-        f"last_created_at - INTERVAL {hours} HOURS AS edge_{index}"
-        for index, hours in enumerate(periods.edge_hours)
-    ]
-    earliest = f"edge_{len(periods.revenue)}"
-    wanted, measures = f"created_at BETWEEN {earliest} AND edge_0", {}
+    edges = [f"INTERVAL {hours} HOURS" for hours in periods.edge_hours]
+    wanted, measures = f"(age <= {edges[-1]} AND age >= {edges[0]})", {}
     for index, (revenue, tabs) in enumerate(zip(periods.revenue, periods.tabs, strict=True)):
-        inside = f"created_at BETWEEN edge_{index + 1} AND edge_{index}"
+        inside = f"age BETWEEN {edges[index]} AND {edges[index + 1]}"
         paid = f"IF(cents > 0 AND {inside}, cents, NULL)"
         measures |= {revenue: exact.total(paid), tabs: f"count({paid})"}
     if with_ticket:
-        bounds, wanted = [*bounds, *_YEAR_BOUNDS], f"{_IN_YEAR} OR {wanted}"
+        wanted = f"{_IN_YEAR} OR {wanted}"
         priced = f"IF({_IN_YEAR}, cents, NULL)"
         measures |= {"year_revenue": exact.total(priced), "year_tabs": f"count({priced})"}
 
     # A year holds most of the sessions, so only the periods alone are worth sifting for.
-    reach = None if with_ticket else (earliest, "edge_0", periods.days)
+    reach = None if with_ticket else periods
     return (
-        _with_bounds(sessions, anchors, by, bounds, all_anchors, reach)
+        _with_age(sessions, anchors, by, all_anchors, reach)
         .where(wanted)
         .groupBy(*by)
         .agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
@@ -204,29 +200,35 @@ def near_ranges(
     return sift(dated, reached, [KEY, "_stretch"]).drop("_stretch")
 
 
-def _with_bounds(
+def _with_age(
     sessions: DataFrame,
     anchors: DataFrame,
     by: Sequence[str],
-    bounds: Sequence[str],
     all_anchors: DataFrame | None = None,
-    reach: tuple[str, str, int] | None = None,
+    reach: Periods | None = None,
 ) -> DataFrame:
-    """Priced sessions beside their range bounds, which are worked out once per anchor.
+    """Priced sessions with their ``age`` at the anchor, and the ``year_length`` up to that.
 
-    ``reach`` gives the last three arguments of :func:`near_ranges`.
+    Ranges are stated as ages, so an anchor brings no bounds along and is cheap to broadcast.
+    Sessions far outside the periods of ``reach`` may be left out.
     """
     priced = sessions.where(f"{PRICE} >= 0 AND created_at IS NOT NULL")
     priced = priced.withColumn("cents", F.expr(exact.cents(PRICE))).drop(PRICE)
     own = [name for name in by if name in anchors.columns]
-    ranges = anchors.where("last_created_at IS NOT NULL").selectExpr(*own, *bounds)
+    dated = anchors.where("last_created_at IS NOT NULL")
+    ends = dated.selectExpr(*own, "last_created_at", _YEAR_LENGTH)
     everyone = anchors if all_anchors is None else all_anchors
     counts = everyone.groupBy(KEY).agg(F.max("n_sessions").alias("count"))
 
     def thin_out(rows: DataFrame) -> DataFrame:
-        return rows if reach is None else near_ranges(rows, ranges, *reach)
-
-    return attach(priced, ranges, KEY, fact_id="id", fact_counts=counts, thin_out=thin_out)
+        if reach is None:
+            return rows
+        edges = [F.col("last_created_at") - interval(hours=hours) for hours in reach.edge_hours]
+        ranges = dated.select(KEY, edges[-1].alias("start"), edges[0].alias("end"))
+        return near_ranges(rows, ranges, "start", "end", reach.days)
+
+    joined = attach(priced, ends, KEY, fact_id="id", fact_counts=counts, thin_out=thin_out)
+    return joined.withColumn("age", F.col("last_created_at") - F.col("created_at"))
 
 
 def _spread(values: Sequence[str], variance_name: str, std_dev_name: str) -> list[str]:

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DayTimeIntervalType,
     NumericType,
     StructType,
     TimestampNTZType,
@@ -22,7 +23,7 @@ MEMORY_BYTES = 64 * 1024 * 1024
 # The 64-bit words of a bitmap of wanted keys. Its non-zero words fit in ``MEMORY_BYTES``.
 SIEVE_WORDS = 2**21
 
-_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
+_FIXED_WIDTH = (BooleanType, DateType, DayTimeIntervalType, NumericType, TimestampNTZType)
 
 
 def fits_broadcast(frame: DataFrame, n_rows: int | None = None) -> bool:

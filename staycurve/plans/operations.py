@@ -86,7 +86,9 @@ class PredictionHistory:
             previous = self.read(stored[place - 1]) if place else run.limit(0)
             before = previous.select(KEY, F.col("churn_probability").alias("before"))
             change = F.col("churn_probability") - F.col("before")
-            return run.join(before, KEY, "left").withColumn("probability_change", change)
+            # Two columns of a run look small enough to broadcast, and those of all runs add up.
+            paired = run.join(before.hint("merge"), KEY, "left")
+            return paired.withColumn("probability_change", change)
 
         return reduce(DataFrame.union, map(compared, days)).drop("before")
 

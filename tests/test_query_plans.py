@@ -29,6 +29,12 @@ def test_all_activity_features_share_one_pass_after_the_anchors(spark, tiny_data
     assert not re.search("Python|Window|Cartesian|NestedLoop", plan)
 
 
+def test_anchors_are_broadcast_without_their_range_bounds(spark, tiny_data, plan_of):
+    plan = plan_of(feature_table(spark, tiny_data))
+    (sent,) = re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*year_.*)", plan)
+    assert re.findall(r"(\w+)#", sent) == ["restaurant_id", "last_created_at", "year_length"]
+
+
 @pytest.mark.usefixtures("spread_out")
 def test_without_a_broadcast_sessions_are_shuffled_by_slice(spark, tiny_data, plan_of):
     plan = plan_of(feature_table(spark, tiny_data))
