@@ -19,8 +19,9 @@ from staycurve.operators.scaling import FeatureScaler, fit_fold_scalers
 from staycurve.runtime import concurrently, materialize, task_count
 from staycurve.schemas import KEY
 
-# A task works on at most about this many training rows at a time.
-CHUNK_ROWS = 500_000
+# A task reads at most about this many training rows, and works on a chunk of them at a time.
+PARTITION_ROWS = 500_000
+CHUNK_ROWS = 30_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ class TrainingSet(TrainingRows):
             sizes = dict(subjects.groupBy("fold").count().collect())
             drawn = draw("bootstrap", settings.seed, key).alias("draw")
             rows = subjects.select(drawn, "time_us", "event", "fold", *features)
-            n_tasks = task_count(spark, sum(sizes.values()), fewest=2_000, most=CHUNK_ROWS)
+            n_tasks = task_count(spark, sum(sizes.values()), fewest=2_000, most=PARTITION_ROWS)
             # A task whose rows are close in time has few periods and time bins to report on.
             return materialize(rows.repartitionByRange(n_tasks, "time_us", "draw")), sizes
 
