@@ -32,3 +32,10 @@ def test_binning_four_times_the_rows_takes_no_more_memory():
     search = SplitSearch(ForestSettings(n_trees=1, max_depth=1), N_FEATURES)
     step = growth._Pass(search, STUMP, STUMP.is_leaf, [NO_EDGES] * N_FEATURES, NO_EDGES)
     assert 1.2 * peak_bytes(step._row_parcels, 10) > peak_bytes(step._row_parcels, 40)
+
+
+def test_routing_four_times_the_rows_takes_no_more_memory():
+    def route(batches):
+        return leaves._ending_parcels(batches, STUMP, NO_EDGES, N_FEATURES)
+
+    assert 1.2 * peak_bytes(route, 10) > peak_bytes(route, 40)
