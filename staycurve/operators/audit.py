@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.functions.times import moment
+from staycurve.operators.totals import summing_tasks, sums_by
 from staycurve.schemas import KEY, PRICE
 
 
@@ -20,7 +21,8 @@ def audit_sources(
     """One row per source table and problem, with ``bad_rows`` out of ``total_rows``.
 
     Child tables are reduced to counters per parent id before they meet their parents, so neither
-    a busy parent nor a flood of null ids weighs on a join.
+    a busy parent nor a flood of null ids weighs on a join. Sessions are about as many as bills, so
+    these two meet in as many tasks as their rows call for.
     """
     created, price = F.col("created_at"), F.col(PRICE)
     price_problems = {"null_price": price.isNull(), "negative_price": price < 0}
@@ -53,8 +55,11 @@ def audit_sources(
     }
 
     session_ids = sessions.select(F.col("id").alias("session_id"), F.lit(1).alias("table_sessions"))
-    per_session = _counters(bills, "individual_bills", "session_id", price_problems).join(
-        session_ids, "session_id", "left"
+    marks = [F.when(found, 1).otherwise(0).alias(name) for name, found in price_problems.items()]
+    marked = bills.select("session_id", F.lit(1).alias("individual_bills"), *marks)
+    n_tasks = summing_tasks(bills, sessions)
+    per_session = sums_by(marked, ["session_id"], n_tasks).join(
+        session_ids.repartition(n_tasks, "session_id"), "session_id", "left"
     )
     by_session = {
         "individual_bills": _orphans("individual_bills", "session", "table_sessions")
