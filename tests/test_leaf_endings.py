@@ -41,3 +41,9 @@ def test_the_risks_of_all_depths_share_one_shuffle(training, shuffled):
     assert len(shuffled) == 1
     for depth, forest in SurvivalForest.grow(training, depths=[0, 2]).items():
         np.testing.assert_allclose(risks[depth], forest.leaf_risks(), rtol=1e-12)
+
+
+def test_a_forest_prepares_no_curves_until_they_are_read(training, shuffled):
+    forest = SurvivalForest.of(replace(training, settings=IN_PERIODS))
+    assert not shuffled
+    assert forest.leaf_curves is forest.leaf_curves
