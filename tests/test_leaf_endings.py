@@ -43,6 +43,14 @@ def test_the_risks_of_all_depths_share_one_shuffle(training, shuffled):
         np.testing.assert_allclose(risks[depth], forest.leaf_risks(), rtol=1e-12)
 
 
+def test_inner_nodes_send_no_more_than_the_leaves(training, shuffled):
+    forest = SurvivalForest.of(training)
+    by_leaf, by_node = forest.leaf_survival(9000), forest.node_survival(9000)
+    for_leaves, for_nodes = (t.selectExpr("sum(length(parcel))").first()[0] for t in shuffled)
+    assert for_nodes <= 1.05 * for_leaves
+    np.testing.assert_allclose(by_node[forest.trees.is_leaf], by_leaf[forest.trees.is_leaf])
+
+
 def test_a_forest_prepares_no_curves_until_they_are_read(training, shuffled):
     forest = SurvivalForest.of(replace(training, settings=IN_PERIODS))
     assert not shuffled
