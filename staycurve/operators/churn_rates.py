@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staycurve.functions.times import interval, micros_between, moment, to_days
 from staycurve.operators.activity import paid_sessions
 from staycurve.operators.ordered import Ordered, following, running_sum
+from staycurve.operators.totals import partial_sums, sum_columns, summing_tasks
 from staycurve.schemas import KEY, MONEY_TOTAL
 
 
@@ -54,6 +55,7 @@ def rates_by_usage(
 
     Tabs entering and leaving that range, and lives beginning and ending, become changes on one time
     line per restaurant. It is summed block by block, so a busy restaurant spreads over many tasks.
+    The number of blocks follows the number of rows.
     """
 
     def change(time: Column, tabs: int = 0, lives: int = 0, event: Column | int = 0) -> Column:
@@ -63,14 +65,11 @@ def rates_by_usage(
     start, end = F.col("created_at"), F.coalesce("deleted_at", moment(as_of))
     tabs = F.array(change(start, tabs=1), change(start + interval(days=days), tabs=-1))
     lives = F.array(change(start, lives=1), change(end, lives=-1, event=F.col("event").cast("int")))
-    changes = (
-        paid_sessions(sessions)
-        .select(KEY, F.inline(tabs))
-        .union(subjects.select(KEY, F.inline(lives)))
-        .groupBy(KEY, "time")
-        .agg(*(F.sum(name).alias(name) for name in ("tabs", "lives", "n_events")))
-    )
-    states = Ordered.of(changes, ["time"], [KEY]).scan(
+    changes = paid_sessions(sessions).select(KEY, F.inline(tabs))
+    changes = changes.union(subjects.select(KEY, F.inline(lives)))
+    point, n_tasks = [KEY, "time"], summing_tasks(sessions, subjects, copies=2)
+    ranged = partial_sums(changes, point, n_tasks).repartitionByRange(n_tasks, *point)
+    states = Ordered.of_ranges(sum_columns(ranged, point), ["time"], [KEY]).scan(
         recent_sessions=running_sum(F.col("tabs")),
         alive=running_sum(F.col("lives")),
         until=following(F.col("time")),

@@ -97,6 +97,15 @@ class Ordered:
         blocks = range_blocks(frame, [*by, *order], _BLOCK)
         return cls(blocks, blocks.rdd.getNumPartitions(), order, by)
 
+    @classmethod
+    def of_ranges(
+        cls, ranged: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
+    ) -> Ordered:
+        """Take as blocks the partitions of a table that is ranged by ``by`` and then ``order``."""
+        blocks = _numbered(ranged, [*by, *order], _BLOCK)
+        cut = cls(blocks, blocks.rdd.getNumPartitions(), order, by)
+        return replace(cut, blocks=cut._placed(), is_placed=True) if cut.n_blocks > 1 else cut
+
     @property
     def frame(self) -> DataFrame:
         """The rows, with every column scanned so far."""
@@ -147,7 +156,7 @@ def range_blocks(
     otherwise disagree with totals taken earlier. Without ``n_blocks``, Spark sizes the partitions.
     """
     ranged = frame.repartitionByRange(*([n_blocks] if n_blocks else []), *order)
-    return materialize(ranged.sortWithinPartitions(*order).withColumn(name, F.spark_partition_id()))
+    return _numbered(ranged, order, name)
 
 
 def ranked(
@@ -158,6 +167,10 @@ def ranked(
     return earlier.withColumn(name, F.col(name) + 1)
 
 
+def _numbered(ranged: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    return materialize(ranged.sortWithinPartitions(*order).withColumn(name, F.spark_partition_id()))
+
+
 def _running(
     value: Column,
     aggregate: Callable[[Column], Column],

@@ -31,3 +31,11 @@ def test_bills_meet_their_sessions_in_small_tasks(spark, awkward_data, capsys):
     counts = re.findall(r"hashpartitioning\(session_id#[^)]*, (\d+)\)", capsys.readouterr().out)
     assert set(counts) == {"20"}
     assert_as_defined(audit, "source_audit", awkward_data)
+
+
+def test_usage_is_followed_in_small_blocks(spark, awkward_data, capsys):
+    rates = all_jobs()["churn_by_recent_usage"](spark, awkward_data)
+    rates.explain("formatted")
+    shuffles = re.findall(r"Arguments: \w+\(\S*_block#.*, (\d+)\), [A-Z]", capsys.readouterr().out)
+    assert shuffles and min(map(int, shuffles)) >= 25
+    assert_as_defined(rates, "churn_by_recent_usage", awkward_data)
