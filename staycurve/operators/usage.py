@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staycurve.functions.times import DAY_US, interval, micros_between, moment, to_days
 from staycurve.operators.activity import DAY_START_HOURS, paid_sessions
+from staycurve.operators.totals import sum_columns, summing_tasks, sums_by
 from staycurve.schemas import KEY, MONEY_TOTAL, PRICE
 
 SILENCE_DAYS = 21
@@ -18,11 +19,14 @@ _SKETCH_BITS = 14
 def daily_activity(sessions: DataFrame) -> DataFrame:
     """Paid tabs and their revenue per restaurant and business day."""
     business_day = (F.col("created_at") - interval(hours=DAY_START_HOURS)).cast("date")
-    return (
-        paid_sessions(sessions)
-        .groupBy(KEY, business_day.alias("business_day"))
-        .agg(F.count("*").alias("n_sessions"), F.sum(PRICE).cast(MONEY_TOTAL).alias("revenue"))
-    )
+    columns = {"business_day": business_day, "n_sessions": F.lit(1), "revenue": F.col(PRICE)}
+    tabs = paid_sessions(sessions).withColumns(columns).select(KEY, *columns)
+    key = [KEY, "business_day"]
+    if sessions.isStreaming:
+        days = sum_columns(tabs, key)
+    else:
+        days = sums_by(tabs, key, summing_tasks(sessions))
+    return days.withColumn("revenue", F.col("revenue").cast(MONEY_TOTAL))
 
 
 def rolling_active(sessions: DataFrame, days: int = 30) -> DataFrame:

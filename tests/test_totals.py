@@ -39,3 +39,9 @@ def test_usage_is_followed_in_small_blocks(spark, awkward_data, capsys):
     shuffles = re.findall(r"Arguments: \w+\(\S*_block#.*, (\d+)\), [A-Z]", capsys.readouterr().out)
     assert shuffles and min(map(int, shuffles)) >= 25
     assert_as_defined(rates, "churn_by_recent_usage", awkward_data)
+
+
+def test_a_large_batch_of_days_is_stored_by_small_tasks(spark, awkward_data, tmp_path):
+    days = all_jobs()["stream_daily_activity"](spark, awkward_data, store_dir=str(tmp_path))
+    assert len(days.inputFiles()) == 13
+    assert_as_defined(days, "stream_daily_activity", awkward_data)
