@@ -4,7 +4,8 @@ The time axis is cut into *periods*, each with a bounded number of curve steps,
 ask about a period are cut into *shards* of bounded size. A cogroup brings one period's steps and
 one shard's rows together in a *tile*. Nothing that grows with the data is broadcast or fetched,
 and a period that many rows ask about simply gets more shards. A row is routed through the trees
-once, and takes only its leaves along to the periods.
+once, and takes only its leaves along to the periods. A tile keeps its steps packed, and opens
+those of one tree at a time.
 """
 
 import math
@@ -18,9 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycurve.forest.model import SurvivalForest, leaf_values
+from staycurve.forest.parcels import PARCELS, parcel_batch, records_of
 from staycurve.forest.timeline import period_length, period_starts
 from staycurve.forest.trees import Trees
-from staycurve.functions.arrays import Batches, add_rows, columns_of, lists_of, positions_by, unpack
+from staycurve.functions.arrays import (
+    Batches,
+    add_rows,
+    chunks,
+    columns_of,
+    lists_of,
+    positions_by,
+    unpack,
+)
 from staycurve.operators.grids import TimeGrid
 from staycurve.runtime import materialize, small_table, task_count
 from staycurve.schemas import KEY
@@ -29,12 +39,15 @@ from staycurve.schemas import KEY
 TILE_VALUES = 2**23
 TILE_ROWS = 200_000
 
+# A tile works on about this many of its predictions at a time.
+SLICE_VALUES = 2**21
+
 # The training subjects in one period. Each can add a step to one leaf of every tree.
 PERIOD_SUBJECTS = 16_384
 
 _STEP = np.dtype([("leaf_id", np.int32), ("time_us", np.int64), ("survival", np.float64)])
 
-# The times to predict at travel with the steps, under this leaf id.
+# The times to predict at travel with the steps, under this leaf id and tree.
 _ASKED = -1
 
 
@@ -82,7 +95,7 @@ def map_curves(
     schema: StructType | str,
     key: str = KEY,
 ) -> DataFrame:
-    """Call ``summarize`` on each tile's rows, its times and their matrix of predicted survival."""
+    """Call ``summarize`` on each slice of a tile's rows, its times and their predicted survival."""
     spark, trees = rows.sparkSession, model.trees
     if grid is None:
         (starts, length), times = _timeline_periods(model), model.durations
@@ -91,10 +104,15 @@ def map_curves(
         starts, times = grid.times_us[::length], grid.frame(spark)
     asked = times.select(F.lit(_ASKED), "time_us", F.col("time_us") + 1, F.lit(1.0))
 
-    def evaluate(shard: pa.Table, steps: np.ndarray) -> pa.Table:
-        tile_times = np.sort(steps["time_us"][steps["leaf_id"] == _ASKED])
-        survival = _on_times(trees, shard["_leaves"], steps, tile_times)
-        return summarize(shard.drop_columns("_leaves"), tile_times, survival)
+    def evaluate(shard: pa.Table, sheet: pa.Table) -> pa.Table:
+        tile_times = np.sort(_steps_of(sheet, _ASKED)["time_us"])
+
+        def of_slice(part: pa.Table) -> pa.Table:
+            survival = _on_times(trees, part["_leaves"], sheet, tile_times)
+            return summarize(part.drop_columns("_leaves"), tile_times, survival)
+
+        parts = chunks(max(len(shard), 1), 1 + SLICE_VALUES // max(len(tile_times), 1))
+        return pa.concat_tables(of_slice(shard[part]) for part in parts)
 
     tile_rows = min(TILE_ROWS, max(TILE_VALUES // length, 1))
     n_rows = rows.count()
@@ -102,7 +120,7 @@ def map_curves(
     tiling = _Tiling(starts, dict.fromkeys(range(len(starts) if n_rows else 0), n_shards), key)
     routed = rows.withColumn("_leaves", model.leaves()).drop(*model.scaler.features)
     asking = routed.withColumn("_period", F.explode(F.sequence(F.lit(0), F.lit(len(starts) - 1))))
-    return tiling.run(asking, model.steps(grid).union(asked), evaluate, schema)
+    return tiling.run(asking, model.steps(grid).union(asked), trees.width, evaluate, schema)
 
 
 def predict_at_own_times(model: SurvivalForest, rows: DataFrame, key: str = KEY) -> DataFrame:
@@ -112,15 +130,16 @@ def predict_at_own_times(model: SurvivalForest, rows: DataFrame, key: str = KEY)
     def period_of(times: pa.Array) -> pa.Array:
         return pa.array(starts[1:].searchsorted(times.to_numpy(), "right"), pa.int32())
 
-    def evaluate(shard: pa.Table, steps: np.ndarray) -> pa.Table:
-        survival = _at_own_times(trees, shard["_leaves"], steps, shard["time_us"].to_numpy())
+    def evaluate(shard: pa.Table, sheet: pa.Table) -> pa.Table:
+        survival = _at_own_times(trees, shard["_leaves"], sheet, shard["time_us"].to_numpy())
         return shard.drop_columns("_leaves").append_column("survival", pa.array(survival))
 
     asking = materialize(rows.withColumn("_period", F.arrow_udf(period_of, "int")("time_us")))
     sizes = asking.groupBy("_period").count().collect()
     tiling = _Tiling(starts, {period: math.ceil(size / TILE_ROWS) for period, size in sizes}, key)
     routed = asking.withColumn("_leaves", model.leaves())
-    return tiling.run(routed, model.steps(), evaluate, _extended(rows, "survival double"))
+    schema = _extended(rows, "survival double")
+    return tiling.run(routed, model.steps(), trees.width, evaluate, schema)
 
 
 @dataclass(frozen=True)
@@ -135,7 +154,8 @@ class _Tiling:
         self,
         rows: DataFrame,
         steps: DataFrame,
-        evaluate: Callable[[pa.Table, np.ndarray], pa.Table],
+        tree_width: int,
+        evaluate: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType | str,
     ) -> DataFrame:
         """Call ``evaluate`` on each tile's rows, which name their ``_period``, and its steps."""
@@ -152,13 +172,15 @@ class _Tiling:
             *rows.drop("_period").columns,
         )
         sheets = (
-            steps.mapInArrow(self._by_period, "_period int, parcel binary")
+            steps.mapInArrow(lambda batches: self._by_period(batches, tree_width), PARCELS)
+            .withColumnRenamed("part", "_period")
             .join(F.broadcast(periods), "_period")
-            .select(F.explode(F.sequence(first, first + n_shards - 1)).alias("_tile"), "parcel")
+            .withColumn("_tile", F.explode(F.sequence(first, first + n_shards - 1)))
+            .select("_tile", "tree", "parcel")
         )
 
         def tile(shard: pa.Table, sheet: pa.Table) -> pa.Table:
-            return evaluate(shard.drop_columns("_tile"), unpack(sheet["parcel"], _STEP))
+            return evaluate(shard.drop_columns("_tile"), sheet)
 
         left, right = (
             side.repartitionById(max(sum(counts), 1), F.col("_tile")).groupBy("_tile")
@@ -166,8 +188,8 @@ class _Tiling:
         )
         return left.cogroup(right).applyInArrow(tile, schema)
 
-    def _by_period(self, batches: Batches) -> Batches:
-        """Pack each step into a parcel for every period in which it is in force."""
+    def _by_period(self, batches: Batches, tree_width: int) -> Batches:
+        """Pack each step into its tree's parcel for every period in which it is in force."""
         for batch in batches:
             steps = np.rec.fromarrays(columns_of(batch, *_STEP.names), dtype=_STEP)
             until = batch["until_us"].fill_null(np.iinfo(np.int64).max).to_numpy()
@@ -175,11 +197,10 @@ class _Tiling:
             spans = self.starts[1:].searchsorted(until, "left") - first + 1
             step = np.repeat(np.arange(len(steps)), spans)
             period = first[step] + np.arange(len(step)) - (spans.cumsum() - spans)[step]
-            parcels = {n: steps.take(step[rows]).tobytes() for n, rows in positions_by(period)}
-            yield pa.record_batch(
-                [pa.array(parcels.keys(), pa.int32()), pa.array(parcels.values(), pa.binary())],
-                ["_period", "parcel"],
-            )
+            copies = steps.take(step)
+            for tree, own in positions_by(copies["leaf_id"] // tree_width):
+                parts = positions_by(period[own])
+                yield parcel_batch(tree, {n: copies.take(own[rows]) for n, rows in parts})
 
 
 def _grid_period(model: SurvivalForest, grid: TimeGrid) -> int:
@@ -196,10 +217,10 @@ def _timeline_periods(model: SurvivalForest) -> tuple[np.ndarray, int]:
     return period_starts(model.timeline, length), length
 
 
-def _on_times(trees: Trees, leaves: pa.Array, steps: np.ndarray, times: np.ndarray) -> np.ndarray:
+def _on_times(trees: Trees, leaves: pa.Array, sheet: pa.Table, times: np.ndarray) -> np.ndarray:
     """The predicted survival of every row at every time."""
     total = np.zeros((len(leaves), len(times)))
-    for leaf_id, own_steps in _per_tree(trees, leaves, steps):
+    for leaf_id, own_steps in _per_tree(trees, leaves, sheet):
         reached, slot = np.unique(leaf_id, return_inverse=True)
         needed = own_steps[np.isin(own_steps["leaf_id"], reached)]
         add_rows(total, leaf_values(*(needed[name] for name in _STEP.names), reached, times), slot)
@@ -207,12 +228,12 @@ def _on_times(trees: Trees, leaves: pa.Array, steps: np.ndarray, times: np.ndarr
 
 
 def _at_own_times(
-    trees: Trees, leaves: pa.Array, steps: np.ndarray, times: np.ndarray
+    trees: Trees, leaves: pa.Array, sheet: pa.Table, times: np.ndarray
 ) -> np.ndarray:
     """The predicted survival of every row at the time in the same position."""
     distinct, rank = np.unique(times, return_inverse=True)
     stride, total = len(distinct) + 1, np.zeros(len(leaves))
-    for leaf_id, own_steps in _per_tree(trees, leaves, steps):
+    for leaf_id, own_steps in _per_tree(trees, leaves, sheet):
         in_order = own_steps.take(np.lexsort((own_steps["time_us"], own_steps["leaf_id"])))
         step_leaves = in_order["leaf_id"].astype(np.int64)
         places = step_leaves * stride + distinct.searchsorted(in_order["time_us"])
@@ -223,14 +244,17 @@ def _at_own_times(
 
 
 def _per_tree(
-    trees: Trees, leaves: pa.Array, steps: np.ndarray
+    trees: Trees, leaves: pa.Array, sheet: pa.Table
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each tree, the id of the leaf that each row reaches, and the steps of its leaves."""
-    positions = dict(positions_by(steps["leaf_id"] // trees.width))
     reached = unpack(leaves, trees.node_type).reshape(-1, len(trees))
     for tree in range(len(trees)):
-        own_steps = steps.take(positions[tree]) if tree in positions else steps[:0]
-        yield tree * trees.width + reached[:, tree].astype(np.int64), own_steps
+        yield tree * trees.width + reached[:, tree].astype(np.int64), _steps_of(sheet, tree)
+
+
+def _steps_of(sheet: pa.Table, tree: int) -> np.ndarray:
+    parcels, own = sheet["parcel"], np.flatnonzero(sheet["tree"].to_numpy() == tree)
+    return records_of((parcels[row] for row in own.tolist()), _STEP)
 
 
 def _extended(rows: DataFrame, columns: str) -> StructType:

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from staycurve.forest import tiles
@@ -242,6 +243,22 @@ def test_brier_score(spark, subjects, model, oracle, unseen, unseen_values):
         np.testing.assert_allclose(scores, brute_force.brier(subjects, unseen, times, survival))
 
 
+def test_a_tile_predicts_a_slice_at_a_time(spark, monkeypatch, model, unseen):
+    def measure(rows, times, survival):
+        return pa.table({"n_values": [survival.size], "total": [survival.sum()]})
+
+    def slices():
+        schema = "n_values bigint, total double"
+        return fetch(tiles.map_curves(model, to_spark(spark, unseen), GRID, measure, schema))
+
+    whole = slices()
+    monkeypatch.setattr(tiles, "SLICE_VALUES", 500)
+    sliced = slices()
+    assert sliced.n_values.max() <= 500 + GRID.size < whole.n_values.max()
+    assert sliced.n_values.sum() == len(unseen) * GRID.size
+    assert sliced.total.sum() == pytest.approx(whole.total.sum(), rel=1e-12)
+
+
 def test_the_last_saved_model_loads_and_predicts_the_same(spark, model, unseen, tmp_path):
     folder = Folder(spark, str(tmp_path))
     save_model(model.first_trees(2), folder)
