@@ -1,17 +1,18 @@
 """What the leaves of a forest know: their exact curves and risks, and how many rows reach them."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from staycurve.forest.draws import bootstrap_weights
-from staycurve.forest.parcels import PARCELS, deliver, parcel_batch, records_of
+from staycurve.forest.parcels import deliver, open_ordered, pack, pack_ordered, records_of
 from staycurve.forest.timeline import period_length, period_starts
 from staycurve.forest.training_set import CHUNK_ROWS, TrainingRows
 from staycurve.forest.trees import ROOT, Trees
@@ -46,20 +47,26 @@ _INHERITED = {"later_weight": 0, "survival_before": 1.0, "hazard_before": 0.0, "
 
 _PERIOD_CURVES = f"part int, {ddl(LEAF_CURVES)}"
 
-# Each parcel comes with the total weight of each of its leaves.
-_WEIGHED_PARCELS = f"{PARCELS}, leaf array<int>, weight array<bigint>"
-
-# So many trees share one copy of a period's event times.
+# So many trees share one parcel of endings, and one copy of a period's event times.
 _BUNDLE_TREES = 5
 
+# A parcel comes with its distinct ``times``, and with the total weight of each of its leaves.
+_WEIGHED_PARCELS = (
+    "bundle int, part int, times binary, parcel binary, leaf_id array<int>, weight array<bigint>"
+)
+
+# An ending in a parcel. Its cell is ``leaf_id * len(times)`` plus the position of its time, and
+# only the ``gap`` from the cell before is sent.
+_SENT_ENDING = np.dtype([("gap", "i8"), ("events", "i4"), ("censored", "i4")])
+
 
 @dataclass(frozen=True)
 class LeafEndings:
     """When the drawn rows of each leaf end, and what follows from that, on unbinned durations.
 
-    A leaf may hold most of the data, so the work is divided by tree and period of time, with about
-    ``task_rows`` rows in a period. With several periods, the rows are routed once for all uses.
-    Nothing is worked out before it is asked for.
+    A leaf may hold most of the data, so the work is divided by bundle of trees and period of time,
+    with about ``task_rows`` rows in a period. With several periods, the rows are routed once for
+    all uses. Nothing is worked out before it is asked for.
     """
 
     training: TrainingRows
@@ -70,7 +77,7 @@ class LeafEndings:
 
         With several periods, an earlier pass finds the curve that leads up to each.
         """
-        width, parcels = self.trees.width, deliver(self._parcels, self._n_records)
+        width, parcels = self.trees.width, self._by_bundle(self._parcels)
         if not len(self._edges):
             whole = parcels.applyInArrow(
                 lambda group: _period_curves(group, pa.table({}), width), _PERIOD_CURVES
@@ -78,7 +85,7 @@ class LeafEndings:
             return whole.drop("part")
 
         def given(inherited: DataFrame) -> DataFrame:
-            return parcels.cogroup(deliver(inherited, self._n_records)).applyInArrow(
+            return parcels.cogroup(self._by_bundle(inherited)).applyInArrow(
                 lambda group, own: _period_curves(group, own, width), _PERIOD_CURVES
             )
 
@@ -92,23 +99,24 @@ class LeafEndings:
         """
         edges, width = self._edges, self.trees.width
 
-        def period_of(times: pa.Array) -> pa.Array:
-            return pa.array(edges.searchsorted(times.to_numpy(), "right"), pa.int32())
-
         def period_risks(parcels: pa.Table, known: pa.Table) -> pa.Table:
-            timeline = known.select(["time_us", "event_times_left"]).drop_null().sort_by("time_us")
-            event_times, n_left = columns_of(timeline, "time_us", "event_times_left")
+            # The later an event time, the fewer are left, so sorting pairs the two up again.
+            event_times = np.sort(open_ordered(known["event_times"].drop_null()))
+            n_left = np.sort(open_ordered(known["event_times_left"].drop_null()))[::-1]
 
             def summed(starts: np.ndarray, times: np.ndarray, hazards: np.ndarray) -> np.ndarray:
                 return np.add.reduceat(hazards * n_left[event_times.searchsorted(times)], starts)
 
             return _node_values(parcels, known, width, depths, summed)
 
-        event_times = self.training.timeline.where("n_events > 0").select(
-            (F.arrow_udf(period_of, "int")("time_us") if len(edges) else F.lit(0)).alias("part"),
-            "time_us",
-            "event_times_left",
-            F.explode(F.lit(list(range(0, len(self.trees), _BUNDLE_TREES)))).alias("bundle"),
+        event_times = (
+            self.training.timeline.where("n_events > 0")
+            .select("time_us", "event_times_left")
+            .mapInArrow(
+                lambda batches: _packed_event_times(batches, edges),
+                "part int, event_times binary, event_times_left binary",
+            )
+            .withColumn("bundle", F.explode(F.lit(list(range(0, len(self.trees), _BUNDLE_TREES)))))
         )
         return self._by_node(period_risks, event_times, F.sum, 0.0)
 
@@ -136,14 +144,10 @@ class LeafEndings:
         ``of_period`` gets the parcels of a bundle of trees, and one table with both the weights
         that outlast the period and the bundle's ``shared`` rows.
         """
-        bundle = F.col("tree") - F.col("tree") % _BUNDLE_TREES
-        known = self._outlasting.withColumn("bundle", bundle)
+        known = self._outlasting
         if shared is not None:
             known = known.unionByName(shared, allowMissingColumns=True)
-        left, right = (
-            deliver(side, self._n_records, by="bundle")
-            for side in (self._parcels.withColumn("bundle", bundle), known)
-        )
+        left, right = map(self._by_bundle, (self._parcels, known))
         periods = left.cogroup(right).applyInArrow(of_period, "tree int, node int, value double")
         found = periods.groupBy("tree", "node").agg(combine("value").alias("value")).toArrow()
         tree, node, value = columns_of(found, "tree", "node", "value")
@@ -151,9 +155,8 @@ class LeafEndings:
         values[tree, node] = value
         return values
 
-    @property
-    def _n_records(self) -> int:
-        return self.training.n_rows * len(self.trees)
+    def _by_bundle(self, addressed: DataFrame) -> GroupedData:
+        return deliver(addressed, self.training.n_rows * len(self.trees), by="bundle")
 
     @cached_property
     def _edges(self) -> np.ndarray:
@@ -173,14 +176,14 @@ class LeafEndings:
 
     @property
     def _parcels(self) -> DataFrame:
-        return self._weighed_parcels.drop("leaf", "weight")
+        return self._weighed_parcels.drop("leaf_id", "weight")
 
     @cached_property
     def _outlasting(self) -> DataFrame:
         """The ``later_weight`` of each leaf that has rows beyond a period, or within it."""
         if len(self._edges):
-            return materialize(_later_weights(self._weighed_parcels))
-        schema = "tree int, part int, leaf int, later_weight bigint"
+            return materialize(_later_weights(self._weighed_parcels, self.trees.width))
+        schema = "bundle int, tree int, part int, leaf int, later_weight bigint"
         return small_table(self.training.rows.sparkSession, [], schema)
 
 
@@ -209,54 +212,82 @@ def node_counts(training: TrainingRows, trees: Trees) -> DataFrame:
 
 
 def _ending_parcels(batches: Batches, trees: Trees, edges: np.ndarray, n_features: int) -> Batches:
-    """Sum the drawn rows by leaf and time before they are sent, so that no tie is a hot key."""
+    """Rows of ``_WEIGHED_PARCELS``, one per chunk of training rows, period and bundle."""
+    for part, rows in _by_period(batches, edges):
+        draws, durations, events = columns_of(rows, "draw", "time_us", "event")
+        values = matrix_of(rows["values"], n_features)
+        times, position = np.unique(durations, return_inverse=True)
+        packed_times = pack_ordered(times)
+        for bundle in range(0, len(trees), _BUNDLE_TREES):
+            members = range(bundle, min(bundle + _BUNDLE_TREES, len(trees)))
+            routed = (_drawn_by_leaf(trees, tree, draws, values) for tree in members)
+            drawn, leaf_id, weight = map(np.concatenate, zip(*routed))
+            if not len(drawn):
+                continue
+            cells, starts = leaf_id * len(times) + position[drawn], run_starts(leaf_id)
+            yield pa.record_batch(
+                {
+                    "bundle": pa.array([bundle], pa.int32()),
+                    "part": pa.array([part], pa.int32()),
+                    "times": [packed_times],
+                    "parcel": [pack(_summed_endings(cells, weight, events[drawn]))],
+                    "leaf_id": [leaf_id[starts].astype(np.int32)],
+                    "weight": [np.add.reduceat(weight, starts, dtype=np.int64)],
+                }
+            )
+
+
+def _by_period(batches: Batches, edges: np.ndarray) -> Iterator[tuple[int, pa.Table]]:
+    """Chunk by chunk, each period with its rows in order of time."""
     for chunk in rebatch(batches, CHUNK_ROWS):
         in_order = chunk.sort_by("time_us")
-        draws, times, events = columns_of(in_order, "draw", "time_us", "event")
-        values = matrix_of(in_order["values"], n_features)
-        period = edges.searchsorted(times, "right").astype(np.int16)
-        for tree in range(len(trees)):
-            weights = bootstrap_weights(draws, tree).astype(np.int32)
-            rows = np.flatnonzero(weights)
-            leaf = trees.route(tree, values, rows).astype(trees.node_type)
-            by_leaf = np.argsort(leaf, kind="stable")
-            rows, leaf = rows[by_leaf], leaf[by_leaf]
-            starts = run_starts(leaf, times[rows])
-            endings = np.empty(len(starts), _ENDING)
-            endings["leaf"], endings["time_us"] = leaf[starts], times[rows[starts]]
-            endings["weight"] = np.add.reduceat(weights[rows], starts)
-            endings["events"] = np.add.reduceat((weights * events)[rows], starts)
-            parts = positions_by(period[rows[starts]])
-            yield _weighed_batch(tree, {part: endings.take(own) for part, own in parts})
-
-
-def _weighed_batch(tree: int, parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-    """Rows of ``_WEIGHED_PARCELS``, from endings that are sorted by leaf."""
-    leaves, weights = [], []
-    for endings in parts.values():
-        starts = run_starts(endings["leaf"])
-        leaves.append(endings["leaf"][starts])
-        weights.append(np.add.reduceat(endings["weight"], starts, dtype=np.int64))
-    return (
-        parcel_batch(tree, parts)
-        .append_column("leaf", pa.array(leaves, pa.list_(pa.int32())))
-        .append_column("weight", pa.array(weights, pa.list_(pa.int64())))
-    )
+        for part, own in positions_by(edges.searchsorted(in_order["time_us"].to_numpy(), "right")):
+            yield part, in_order.slice(own[0], len(own))
+
+
+def _drawn_by_leaf(
+    trees: Trees, tree: int, draws: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions, leaf ids and weights of a tree's drawn rows, by leaf and then by position."""
+    weights = bootstrap_weights(draws, tree)
+    drawn = np.flatnonzero(weights)
+    leaf = trees.route(tree, values, drawn)
+    by_leaf = np.argsort(leaf.astype(trees.node_type), kind="stable")
+    return drawn[by_leaf], tree * trees.width + leaf[by_leaf], weights[drawn[by_leaf]]
+
+
+def _summed_endings(cells: np.ndarray, weight: np.ndarray, event: np.ndarray) -> np.ndarray:
+    """Sum the drawn rows by leaf and time before they are sent, so that no tie is a hot key."""
+    starts = run_starts(cells)
+    endings = np.empty(len(starts), _SENT_ENDING)
+    endings["gap"] = np.diff(cells[starts], prepend=0)
+    endings["events"] = np.add.reduceat(weight * event, starts, dtype=np.int32)
+    endings["censored"] = np.add.reduceat(weight * ~event, starts, dtype=np.int32)
+    return endings
+
 
+def _packed_event_times(batches: Batches, edges: np.ndarray) -> Batches:
+    for part, rows in _by_period(batches, edges):
+        times, n_left = map(pack_ordered, columns_of(rows, "time_us", "event_times_left"))
+        columns = [pa.array([part], pa.int32()), [times], [n_left]]
+        yield pa.record_batch(columns, ["part", "event_times", "event_times_left"])
 
-def _later_weights(parcels: DataFrame) -> DataFrame:
+
+def _later_weights(parcels: DataFrame, width: int) -> DataFrame:
     """A leaf is also listed for the periods that it only outlasts, as its ancestors need that."""
     later = Window.partitionBy("tree", "leaf").orderBy(F.desc("ending"))
     reaching = F.sum("weight").over(later)
     since = F.lead("ending", default=-1).over(later) + 1
     ended = F.when(F.col("part") == F.col("ending"), F.col("weight")).otherwise(0)
+    leaf_id = F.col("leaf_id")
     return (
-        parcels.select("tree", "part", F.inline(F.arrays_zip("leaf", "weight")))
-        .groupBy("tree", "leaf", F.col("part").alias("ending"))
+        parcels.select("bundle", "part", F.inline(F.arrays_zip("leaf_id", "weight")))
+        .withColumns({"tree": F.floor(leaf_id / width).cast("int"), "leaf": leaf_id % width})
+        .groupBy("bundle", "tree", "leaf", F.col("part").alias("ending"))
         .agg(F.sum("weight").alias("weight"))
         .withColumns({"reaching": reaching, "since": since})
         .withColumn("part", F.explode(F.sequence("since", "ending")))
-        .select("tree", "part", "leaf", (F.col("reaching") - ended).alias("later_weight"))
+        .select("bundle", "tree", "part", "leaf", (F.col("reaching") - ended).alias("later_weight"))
     )
 
 
@@ -300,9 +331,21 @@ def _event_steps(
     return node, endings["time_us"][starts], at_risk, n_events
 
 
-def _in_time_order(parcels: pa.ChunkedArray) -> np.ndarray:
-    endings = records_of(parcels, _ENDING)
-    return endings.take(np.argsort(endings["time_us"]))
+def _endings_by_tree(parcels: pa.Table, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each tree of a bundle's parcels, with its endings in order of time."""
+    pieces = defaultdict(list)
+    for packed_times, parcel in zip(parcels["times"], parcels["parcel"]):
+        times, sent = open_ordered([packed_times]), records_of([parcel], _SENT_ENDING)
+        leaf_id, position = np.divmod(sent["gap"].cumsum(), len(times))
+        endings = np.empty(len(sent), _ENDING)
+        tree_of, endings["leaf"] = np.divmod(leaf_id, width)
+        endings["time_us"], endings["events"] = times[position], sent["events"]
+        endings["weight"] = sent["events"] + sent["censored"]
+        for tree, own in positions_by(tree_of):
+            pieces[tree].append(endings.take(own))
+    for tree in sorted(pieces):
+        endings = np.concatenate(pieces.pop(tree))
+        yield tree, endings.take(np.argsort(endings["time_us"]))
 
 
 def _ancestors(width: int, depth: int) -> np.ndarray:
@@ -323,9 +366,8 @@ def _node_values(
     ``summarize`` is given where each node's steps start, and the steps' times and hazards.
     """
     cuts, tables = [_ancestors(width, depth) for depth in depths], []
-    for tree, own in positions_by(parcels["tree"].to_numpy()):
-        endings = _in_time_order(parcels["parcel"].take(own))
-        inherited = known.filter(pc.equal(known["tree"], tree))
+    for tree, endings in _endings_by_tree(parcels, width):
+        inherited = _of_tree(known, tree)
         later_weight, values = _by_leaf(inherited, "later_weight", 0, width), np.full(width, np.nan)
         for node_of in cuts:
             node, times, at_risk, n_events = _event_steps(endings, node_of, later_weight)
@@ -338,20 +380,27 @@ def _node_values(
 
 
 def _period_curves(parcels: pa.Table, inherited: pa.Table, width: int) -> pa.Table:
-    """The curves of one tree's leaves over one period."""
+    """The curves of one bundle's leaves over one period."""
     if not len(parcels):
         return pa.table({})
+    curves = pa.concat_tables(
+        _tree_curves(tree, endings, _of_tree(inherited, tree), width)
+        for tree, endings in _endings_by_tree(parcels, width)
+    )
+    return curves.add_column(0, "part", pa.repeat(parcels["part"][0], len(curves)))
+
+
+def _tree_curves(tree: int, endings: np.ndarray, inherited: pa.Table, width: int) -> pa.Table:
     later_weight, *handed_over = (
         _by_leaf(inherited, name, default, width) for name, default in _INHERITED.items()
     )
     leaves = np.arange(width, dtype=np.min_scalar_type(width))
-    endings = _in_time_order(parcels["parcel"])
     leaf, times, at_risk, n_events = _event_steps(endings, leaves, later_weight)
     survival_before, hazard_before, next_event_us = (values[leaf] for values in handed_over)
     hazards = np.split(n_events / at_risk, run_starts(leaf)[1:])
     until_us = np.where(np.diff(leaf, append=-1) == 0, np.roll(times, -1), next_event_us)
     columns = [
-        *(pa.repeat(parcels[name][0], len(leaf)) for name in ("part", "tree")),
+        np.full_like(leaf, tree),
         leaf,
         times,
         pa.array(until_us, mask=until_us < 0),
@@ -360,7 +409,11 @@ def _period_curves(parcels: pa.Table, inherited: pa.Table, width: int) -> pa.Tab
         survival_before * np.concatenate([(1 - hazard).cumprod() for hazard in hazards]),
         hazard_before + np.concatenate([hazard.cumsum() for hazard in hazards]),
     ]
-    return pa.table(columns, ["part", *LEAF_CURVES])
+    return pa.table(columns, list(LEAF_CURVES))
+
+
+def _of_tree(known: pa.Table, tree: int) -> pa.Table:
+    return known.filter(pc.equal(known["tree"], tree)) if len(known) else known
 
 
 def _by_leaf(inherited: pa.Table, name: str, default: float, width: int) -> np.ndarray:

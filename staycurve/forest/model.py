@@ -162,11 +162,14 @@ class SurvivalForest(TrainingRows):
         return max(MAX_LEAF_VALUES // int(self.trees.is_leaf.sum()), 1)
 
     def steps(self, grid: TimeGrid | None = None) -> DataFrame:
-        """The leaf curves' rows by ``leaf_id``; with a grid, only those in force at a grid time."""
+        """The leaf curves' rows by ``leaf_id``.
+
+        With a grid, only those in force at a grid time, and grid positions stand for their times.
+        """
         steps = self.leaf_curves
         if grid is not None:
             first, end = grid.steps_between(F.col("time_us"), F.col("until_us"))
-            steps = steps.where(first < end)
+            steps = steps.where(first < end).withColumns({"time_us": first, "until_us": end})
         leaf_id = F.col("tree") * self.trees.width + F.col("leaf")
         return steps.select(leaf_id.alias("leaf_id"), "time_us", "until_us", "survival")
 

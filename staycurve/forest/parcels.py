@@ -20,7 +20,7 @@ def parcel_batch(tree: int, parcels: dict[int, np.ndarray]) -> pa.RecordBatch:
         {
             "tree": pa.array([tree] * len(parcels), pa.int32()),
             "part": pa.array(list(parcels), pa.int32()),
-            "parcel": pa.array([_pack(parcel) for parcel in parcels.values()], pa.binary()),
+            "parcel": pa.array([pack(parcel) for parcel in parcels.values()], pa.binary()),
         }
     )
 
@@ -48,8 +48,19 @@ def deliver(addressed: DataFrame, n_records: int, by: str = "tree") -> GroupedDa
     return addressed.repartition(n_tasks, by, "part").groupBy(by, "part")
 
 
-def _pack(records: np.ndarray) -> bytes:
+def pack(records: np.ndarray) -> bytes:
     """Compress the records' first bytes, then their second ones and so on, as those are alike."""
     planes = records.view(np.uint8).reshape(len(records), records.itemsize).T
     header = np.array(planes.shape, np.uint32).tobytes()
     return header + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def pack_ordered(numbers: np.ndarray) -> bytes:
+    """Pack rising or falling integers as their differences, which are far smaller."""
+    return pack(np.diff(numbers.astype(np.int64), prepend=0))
+
+
+def open_ordered(parcels: Iterable[pa.BinaryScalar]) -> np.ndarray:
+    """All integers of some results of :func:`pack_ordered`."""
+    runs = (records_of([parcel], np.dtype(np.int64)).cumsum() for parcel in parcels)
+    return np.concatenate([np.empty(0, np.int64), *runs])

@@ -35,7 +35,7 @@ from staycurve.operators.grids import TimeGrid
 from staycurve.runtime import materialize, small_table, task_count
 from staycurve.schemas import KEY
 
-# The most predictions (rows times times) that one tile makes, and the most rows that it routes.
+# The most predictions (rows times times) that one tile returns, and the most rows that it routes.
 TILE_VALUES = 2**23
 TILE_ROWS = 200_000
 
@@ -94,27 +94,35 @@ def map_curves(
     summarize: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
     schema: StructType | str,
     key: str = KEY,
+    *,
+    sums_rows: bool = False,
 ) -> DataFrame:
-    """Call ``summarize`` on each slice of a tile's rows, its times and their predicted survival."""
+    """Call ``summarize`` on each slice of a tile's rows, its times and their predicted survival.
+
+    If it ``sums_rows``, a tile keeps no predictions and takes more rows, so fewer need the steps.
+    """
     spark, trees = rows.sparkSession, model.trees
     if grid is None:
         (starts, length), times = _timeline_periods(model), model.durations
     else:
+        # Times travel as positions on the grid, which pack far smaller than microseconds.
         length = _grid_period(model, grid)
-        starts, times = grid.times_us[::length], grid.frame(spark)
+        starts = np.arange(0, grid.size, length)
+        times = spark.range(0, grid.size, numPartitions=1).toDF("time_us")
     asked = times.select(F.lit(_ASKED), "time_us", F.col("time_us") + 1, F.lit(1.0))
 
     def evaluate(shard: pa.Table, sheet: pa.Table) -> pa.Table:
         tile_times = np.sort(_steps_of(sheet, _ASKED)["time_us"])
+        times_us = tile_times if grid is None else grid.start_us + grid.step_us * tile_times
 
         def of_slice(part: pa.Table) -> pa.Table:
             survival = _on_times(trees, part["_leaves"], sheet, tile_times)
-            return summarize(part.drop_columns("_leaves"), tile_times, survival)
+            return summarize(part.drop_columns("_leaves"), times_us, survival)
 
         parts = chunks(max(len(shard), 1), 1 + SLICE_VALUES // max(len(tile_times), 1))
         return pa.concat_tables(of_slice(shard[part]) for part in parts)
 
-    tile_rows = min(TILE_ROWS, max(TILE_VALUES // length, 1))
+    tile_rows = TILE_ROWS if sums_rows else min(TILE_ROWS, max(TILE_VALUES // length, 1))
     n_rows = rows.count()
     n_shards = task_count(spark, n_rows, fewest=1_500 * max(len(starts), 1), most=tile_rows)
     tiling = _Tiling(starts, dict.fromkeys(range(len(starts) if n_rows else 0), n_shards), key)

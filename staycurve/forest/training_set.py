@@ -90,8 +90,9 @@ class TrainingSet(TrainingRows):
             drawn = draw("bootstrap", settings.seed, key).alias("draw")
             rows = subjects.select(drawn, "time_us", "event", "fold", *features)
             n_tasks = task_count(spark, sum(sizes.values()), fewest=2_000, most=PARTITION_ROWS)
-            # A task whose rows are close in time has few periods and time bins to report on.
-            return materialize(rows.repartitionByRange(n_tasks, "time_us", "draw")), sizes
+            # A chunk whose rows are close in time has few periods and time bins to report on.
+            ranged = rows.repartitionByRange(n_tasks, "time_us", "draw")
+            return materialize(ranged.sortWithinPartitions("time_us")), sizes
 
         (rows, sizes), scalers, limits, timelines = concurrently(
             spark,

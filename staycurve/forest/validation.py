@@ -140,7 +140,7 @@ def forest_brier(model: SurvivalForest, test: DataFrame, grid: TimeGrid) -> Data
     weighted = materialize(censoring_weights(inputs, model.timeline))
     schema = "time_us bigint, " + ", ".join(f"{name} double" for name in _LOSSES)
     losses = (
-        map_curves(model, weighted, grid, _tile_losses, schema)
+        map_curves(model, weighted, grid, _tile_losses, schema, sums_rows=True)
         .groupBy("time_us")
         .agg(*(F.sum(name).alias(name) for name in _LOSSES))
     )
