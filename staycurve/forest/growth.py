@@ -105,6 +105,9 @@ class _Pass:
             binned = np.zeros(len(values), self.search.row_type)
             binned["bins"], binned["event"] = bin_numbers(values, self.thresholds), events
             binned["time_bin"] = len(self.time_edges) - self.time_edges.searchsorted(times, "right")
+            # The order of rows changes no count, and parcels of sorted rows compress better.
+            alike = np.lexsort(binned["bins"].T[np.argsort([-len(t) for t in self.thresholds])])
+            binned, draws, values = binned.take(alike), draws[alike], values[alike]
             for tree in np.flatnonzero(self.chosen.any(axis=1)).tolist():
                 binned["weight"] = weights = bootstrap_weights(draws, tree)
                 rows = np.flatnonzero(weights)
