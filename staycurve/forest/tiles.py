@@ -127,8 +127,12 @@ def map_curves(
     n_shards = task_count(spark, n_rows, fewest=1_500 * max(len(starts), 1), most=tile_rows)
     tiling = _Tiling(starts, dict.fromkeys(range(len(starts) if n_rows else 0), n_shards), key)
     routed = rows.withColumn("_leaves", model.leaves()).drop(*model.scaler.features)
+    steps = model.steps(grid)
+    if grid is None and n_rows * len(trees) < trees.is_leaf.sum():
+        routed = materialize(routed)
+        steps = steps.join(F.broadcast(_reached_leaves(routed, trees)), "leaf_id", "left_semi")
     asking = routed.withColumn("_period", F.explode(F.sequence(F.lit(0), F.lit(len(starts) - 1))))
-    return tiling.run(asking, model.steps(grid).union(asked), trees.width, evaluate, schema)
+    return tiling.run(asking, steps.union(asked), trees.width, evaluate, schema)
 
 
 def predict_at_own_times(model: SurvivalForest, rows: DataFrame, key: str = KEY) -> DataFrame:
@@ -211,6 +215,18 @@ class _Tiling:
                 yield parcel_batch(tree, {n: copies.take(own[rows]) for n, rows in parts})
 
 
+def _reached_leaves(routed: DataFrame, trees: Trees) -> DataFrame:
+    """Each row's ``leaf_id`` in each tree. A few rows need the curves of only a few leaves."""
+    first_ids, node_type = np.arange(len(trees)) * trees.width, trees.node_type
+
+    def leaf_ids(batches: Batches) -> Batches:
+        for batch in batches:
+            reached = unpack(batch["_leaves"], node_type).reshape(-1, len(first_ids)) + first_ids
+            yield pa.record_batch({"leaf_id": reached.ravel().astype(np.int32)})
+
+    return routed.select("_leaves").mapInArrow(leaf_ids, "leaf_id int")
+
+
 def _grid_period(model: SurvivalForest, grid: TimeGrid) -> int:
     """How many times of a grid one period holds."""
     cores = model.timeline.sparkSession.sparkContext.defaultParallelism

@@ -1,5 +1,7 @@
 """Training and judging a forest send few bytes per row and tree."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,8 +14,9 @@ from staycurve.forest.validation import forest_brier
 from staycurve.functions.arrays import lists_of
 from staycurve.functions.times import DAY_US
 from staycurve.operators.grids import TimeGrid
+from staycurve.schemas import KEY
 from tests.made_up import planted_subjects
-from tests.support import to_spark
+from tests.support import assert_rows, to_spark
 
 N_ROWS = 20_000
 NO_EDGES = np.empty(0, np.int64)
@@ -40,13 +43,16 @@ def model(spark):
 @pytest.fixture
 def tilings(monkeypatch):
     """Records the shards per period and the curve steps of each tiled prediction."""
-    calls, run = [], tiles._Tiling.run
+    calls, tiling = [], tiles._Tiling
+
+    def recording(starts, n_shards, key):
+        def run(rows, steps, *arguments):
+            calls.append((n_shards, steps))
+            return tiling(starts, n_shards, key).run(rows, steps, *arguments)
 
-    def recording(tiling, rows, steps, *arguments):
-        calls.append((tiling.n_shards, steps))
-        return run(tiling, rows, steps, *arguments)
+        return SimpleNamespace(run=run)
 
-    monkeypatch.setattr(tiles._Tiling, "run", recording)
+    monkeypatch.setattr(tiles, "_Tiling", recording)
     return calls
 
 
@@ -61,3 +67,11 @@ def test_a_long_grid_does_not_multiply_the_copies_of_the_curves(spark, monkeypat
     forest_brier(model, to_spark(spark, planted_subjects(300, seed=9)), TimeGrid.of_days(0, 900))
     ((n_shards, _),) = tilings
     assert set(n_shards.values()) == {1}
+
+
+def test_a_few_rows_are_sent_only_the_curves_of_their_own_leaves(spark, model, tilings):
+    rows = planted_subjects(300, seed=9)[[KEY, "strong", "weak"]]
+    alone, among_all = (tiles.predict_points(model, to_spark(spark, r)) for r in (rows[:1], rows))
+    (_, steps), _ = tilings
+    assert steps.where("leaf_id >= 0").select("leaf_id").distinct().count() <= len(model.trees)
+    assert_rows(alone, among_all.where(f"{KEY} = {rows[KEY][0]}").collect())
