@@ -4,15 +4,15 @@ from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycurve.forest.model import SurvivalForest
-from staycurve.functions.arrays import chunks, lists_of, matrix_of
+from staycurve.functions.arrays import chunks, matrix_of
 from staycurve.functions.stats import draw
-from staycurve.operators.concordance import concordance
+from staycurve.operators.concordance import Variants, concordance
 from staycurve.operators.ordered import ranked
-from staycurve.runtime import small_table, task_count
+from staycurve.runtime import small_table
 from staycurve.schemas import KEY
 
 N_REPEATS = 10
@@ -29,17 +29,11 @@ def feature_importance(
     """
     spark, features, n_rows = test.sparkSession, model.scaler.features, test.count()
     subjects = test.select(KEY, "time_us", "event", model.scaler.filled_array().alias("own"))
-    n_tasks = task_count(spark, n_rows * n_repeats, fewest=500, most=200_000)
-    pairs = with_donors(subjects, n_repeats, seed).repartition(n_tasks, KEY)
-    variants = F.posexplode_outer(_risks_with_swaps(model)).alias("variant", "risk")
-    unchanged = len(features)
-    risks = pairs.select("repeat", "time_us", "event", variants).where(
-        (F.col("variant") != unchanged) | (F.col("repeat") == 1)
-    )
-    sizes = (n_rows, n_rows * (n_repeats * len(features) + 1))
-    judged = concordance(risks, ["variant", "repeat"], sizes=sizes)
+    pairs, sizes = with_donors(subjects, n_repeats, seed), (n_rows, n_rows * n_repeats)
+    judged = concordance(pairs, ["repeat"], sizes=sizes, variants=_risks_with_swaps(model))
     found = judged.select("variant", "repeat", "c_index").collect()
 
+    unchanged = len(features)
     base = next((row.c_index for row in found if row.variant == unchanged), None)
     losses = dict.fromkeys(features)
     if base is not None:
@@ -65,7 +59,7 @@ def with_donors(subjects: DataFrame, n_repeats: int, seed: int) -> DataFrame:
     return lined_up.where(F.col("repeat") > 0).join(donors, "place")
 
 
-def _risks_with_swaps(model: SurvivalForest) -> Column:
+def _risks_with_swaps(model: SurvivalForest) -> Variants:
     """A subject's risk with each feature in turn taken from its donor, and last with none."""
     trees, leaf_risks, n_features = model.trees, model.leaf_risks(), len(model.scaler.features)
 
@@ -83,9 +77,9 @@ def _risks_with_swaps(model: SurvivalForest) -> Column:
             total += risk
         return total / len(trees)
 
-    def risks(own_lists: pa.Array, donated_lists: pa.Array) -> pa.Array:
-        own, donated = matrix_of(own_lists, n_features), matrix_of(donated_lists, n_features)
+    def risks(pairs: pa.RecordBatch) -> np.ndarray:
+        own, donated = matrix_of(pairs["own"], n_features), matrix_of(pairs["donated"], n_features)
         parts = [swapped_risks(own[part], donated[part]) for part in chunks(len(own), 1_500)]
-        return lists_of(np.concatenate(parts))
+        return np.concatenate(parts)
 
-    return F.arrow_udf(risks, "array<double>")("own", "donated")
+    return risks
